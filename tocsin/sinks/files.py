@@ -1,0 +1,47 @@
+"""The few file system calls that the sinks need, on whichever Hadoop-compatible store a path names."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    store, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and the folders above it; fails if it exists."""
+    store, location = _locate(spark, path)
+    store.create(location, False).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one store."""
+    store, location = _locate(spark, source)
+    if not store.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolder:
+    """A folder that this process made. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store, self._location = _locate(spark, path)
+        if self._store.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._store.delete(self._location, True)
