@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests import awkward_fleet
+from tests.support import write_tables
 from tocsin.operators.skew import MAX_GROUP_ROWS_SETTING
 from tocsin.session import build_session
 
@@ -33,6 +35,16 @@ def small_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_fleet.tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def max_group_rows(spark):
     """Call this with a small number to send ordinary groups down the path for heavy ones."""

@@ -76,7 +76,7 @@ def sql_rows(name, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-        return _plain(connection.execute(statement(name)).to_arrow_table())
+        return _plain(connection.sql(statement(name)).to_arrow_table())
 
 
 def _same(left, right):

@@ -3,24 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import contains_any, evaluate_once
-
-
-class Pattern(NamedTuple):
-    """A regular expression, searched without regard to case.
-
-    ``hints`` are ASCII texts of which every match contains at least one. They are optional and change no result:
-    a line without any of them skips the expression, which is many times slower than a substring test.
-    """
-
-    regex: str
-    hints: tuple[str, ...] = ()
-
+from tocsin.functions.patterns import Pattern, hint_test, unicode_regex
+from tocsin.functions.text import evaluate_once, sql_text
 
 Patterns = Mapping[str, Pattern | str]
 
@@ -64,24 +52,16 @@ ENDPOINT = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}:\d+"
 EXCEPTION_TYPE = r"[A-Z][a-zA-Z]+Error|[A-Z][a-zA-Z]+Exception"
 
 
-def unicode_regex(regex: str, ignore_case: bool = False) -> str:
-    """Make word boundaries, digits and spaces follow Unicode, and a dot match anything but a line feed."""
-    return f"(?{'i' if ignore_case else ''}dU){regex}"
-
-
 def with_flags(lines: DataFrame, patterns: Patterns = ISSUE_PATTERNS) -> DataFrame:
-    """Add one 0/1 column per pattern, telling whether it occurs in ``message``."""
+    """Add one 0/1 column per pattern, telling whether it occurs in ``message``, ignoring case."""
     # Going down and up in case, and dropping the dot that 'İ' leaves behind, brings every letter that an
     # expression would take for an ASCII letter to that letter.
-    lines = evaluate_once(lines, "_folded", F.replace(F.upper(F.lower("message")), F.lit("\u0307")))
-    message, folded = F.col("message"), F.col("_folded")
+    lines = evaluate_once(lines, "_folded", F.upper(F.replace(F.lower("message"), F.lit("\u0307"))))
 
     def flag(pattern: Pattern | str) -> Column:
         regex, hints = Pattern(pattern) if isinstance(pattern, str) else pattern
-        found = message.rlike(unicode_regex(regex, ignore_case=True))
-        if hints:
-            found = contains_any(folded, map(str.upper, hints)) & found
-        return found.cast("int")
+        matches = f"message rlike {sql_text(unicode_regex(regex, ignore_case=True))}"
+        return F.expr(f"int({hint_test('_folded', map(str.upper, hints))} and {matches})")
 
     return lines.withColumns({name: flag(pattern) for name, pattern in patterns.items()}).drop("_folded")
 
@@ -105,8 +85,3 @@ def is_severe() -> Column:
 def is_network_failure() -> Column:
     """The line reports a connection, route or TCP failure."""
     return F.expr("is_connection_fail = 1 or is_no_route = 1 or is_tcp_error = 1")
-
-
-def find_all(text: Column | str, regex: str) -> Column:
-    """All non-overlapping matches, left to right."""
-    return F.regexp_extract_all(text, F.lit(unicode_regex(regex)), 0)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 def series_text(labels: str) -> Column:
     """A label map as 'name=value' pairs, sorted by name and joined by commas; empty values count as absent."""
-    entries = f"sort_array(filter(map_entries({labels}), entry -> entry.value <> ''))"
-    return F.expr(f"concat_ws(',', transform({entries}, entry -> concat(entry.key, '=', entry.value)))")
+    pair = "entry -> if(entry.value = '', null, concat(entry.key, '=', entry.value))"
+    return F.expr(f"concat_ws(',', transform(sort_array(map_entries({labels})), {pair}))")
 
 
 class Matcher(NamedTuple):

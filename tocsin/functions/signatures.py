@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.issues import unicode_regex
+from tocsin.functions.patterns import Pattern, hint_test, unicode_regex
+from tocsin.functions.text import sql_text
 
 # The token that stands for any token in a template.
 WILDCARD = "<*>"
@@ -13,23 +14,30 @@ WILDCARD = "<*>"
 # The share of positions in which two token lists must agree to be one template.
 SIMILARITY = 0.4
 
-# The variable parts of a message and their placeholders, in the order in which they are masked.
-MASKS = (
-    (r"\d{1,3}(?:\.\d{1,3}){3}(:\d+)?", "<IP>"),
-    (r"0x[0-9a-fA-F]+", "<HEX>"),
-    (r"\b\d+\b", "<NUM>"),
-    (r"""["'`].*?["'`]""", "<STR>"),
-)
+# The variable parts of a message under their placeholders, in the order in which they are masked.
+MASKS = {
+    "<IP>": Pattern(r"\d{1,3}(?:\.\d{1,3}){3}(:\d+)?", (".",)),
+    "<HEX>": Pattern(r"0x[0-9a-fA-F]+", ("0x",)),
+    "<NUM>": Pattern(r"\b\d+\b"),
+    "<STR>": Pattern(r"""["'`].*?["'`]""", ('"', "'", "`")),
+}
+
+# Any white space other than a single plain space.
+_UNEVEN_SPACE = Pattern(r"\s(?:\s+|(?<! ))")
 
 # Only token lists of the same shape are ever compared.
 SHAPE = ["token_count", "first_token"]
 
 
-def signature(message: Column | str) -> Column:
-    """The signature of a stripped message; empty only if the message is."""
-    for regex, placeholder in MASKS:
-        message = F.regexp_replace(message, unicode_regex(regex), placeholder)
-    return F.regexp_replace(message, unicode_regex(r"\s+"), " ")
+def with_signature(lines: DataFrame) -> DataFrame:
+    """Add the ``signature`` of the stripped ``message``; it is empty only if the message is."""
+    lines = lines.selectExpr("*", "message as signature")
+    for placeholder, pattern in (*MASKS.items(), (" ", _UNEVEN_SPACE)):
+        masked = f"regexp_replace(signature, {sql_text(unicode_regex(pattern.regex))}, '{placeholder}')"
+        lines = lines.withColumn(
+            "signature", F.expr(f"if({hint_test('signature', pattern.hints)}, {masked}, signature)")
+        )
+    return lines
 
 
 def shape_of(tokens: str) -> dict[str, Column]:

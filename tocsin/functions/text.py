@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,11 @@ WHITE_SPACE = (
 )
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; ``trim`` would remove only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -54,17 +57,6 @@ def lookup(key: Column | str, table: Mapping[str, object], default: object = Non
     return F.coalesce(F.try_element_at(entries, key), F.lit(default))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any condition holds; false without conditions."""
-    conditions = list(conditions)
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
-
-
-def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """True if the text contains one of the words, compared exactly."""
-    return any_of(text.contains(word) for word in words)
-
-
 def joined_in_order(text: Column, order: Sequence[Column | str], separator: str) -> Column:
     """Aggregate: the group's texts, sorted by ``order`` and joined."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], separator)

@@ -51,7 +51,9 @@ class Surroundings:
 
 def _keyed(rows: DataFrame, *identity: str) -> DataFrame:
     """Add ``alert_key``, which is unique, and the short ``alert_id`` for people. Both are the same on every rerun."""
-    return rows.selectExpr("*", f"to_json(struct({', '.join(identity)})) as alert_key").withColumn("alert_id", short_hash("alert_key"))
+    return rows.selectExpr("*", f"to_json(struct({', '.join(identity)})) as alert_key").withColumn(
+        "alert_id", short_hash("alert_key")
+    )
 
 
 def keyed_webhook_alerts(deliveries: DataFrame) -> DataFrame:

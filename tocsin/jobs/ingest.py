@@ -52,7 +52,9 @@ def store_log_responses(responses: DataFrame, output: str, batch_id: int | None
 def store_instant_responses(responses: DataFrame, output: str) -> AppendTable:
     """Add every instant response to ``outcomes``, the usable ones to ``readings`` and failed ones to ``quarantine``."""
     spark = responses.sparkSession
-    outcomes, readings, quarantine = (AppendTable(spark, f"{output}/{name}") for name in ("outcomes", "readings", "quarantine"))
+    outcomes, readings, quarantine = (
+        AppendTable(spark, f"{output}/{name}") for name in ("outcomes", "readings", "quarantine")
+    )
     with cached(metric_responses.parse_responses(responses, "instant")) as parsed:
         answers = metric_responses.instant_readings(parsed)
         usable = answers.where("outcome = 'ok'").select("site", "metric_id", "ts", "value", *RESPONSE)

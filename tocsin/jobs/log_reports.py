@@ -95,7 +95,9 @@ def write_basic_report(
     tables = {
         "header": header,
         "anomalous_lines": anomalies.select("response_id", "ts", "container", "source", "message"),
-        "anomalies_by_container": anomalies.groupBy("response_id", "container").agg(F.count("*").alias("anomaly_count")),
+        "anomalies_by_container": anomalies.groupBy("response_id", "container").agg(
+            F.count("*").alias("anomaly_count")
+        ),
         "scored_lines": scored,
         "rejected": rejects(entries),
     }

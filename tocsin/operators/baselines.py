@@ -71,7 +71,9 @@ def baseline_alerts(trace: DataFrame) -> DataFrame:
     return alerts.withColumn("severity", lookup("alert_type", ALERT_SEVERITIES))
 
 
-def updated_baselines(trace: DataFrame, keys: Sequence[str], saved: DataFrame, keep_first: Sequence[str] = ()) -> DataFrame:
+def updated_baselines(
+    trace: DataFrame, keys: Sequence[str], saved: DataFrame, keep_first: Sequence[str] = ()
+) -> DataFrame:
     """The saved baselines brought up to the end of a trace.
 
     The columns in ``keep_first`` retain the value that they had when the pattern became known.

@@ -6,14 +6,15 @@ before it. That is a chain, which no window frame can follow.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MICROS
 from tocsin.operators.ordering import look_back, scan_in_order
-from tocsin.operators.skew import split_heavy
+from tocsin.operators.skew import Split
 from tocsin.sinks.scratch import materialize
 
 COOLDOWN_SECONDS = 900
@@ -41,44 +42,49 @@ def _follow_heavy_chains(candidates: DataFrame, keys: list[str], seconds: int) -
     # Time runs backwards here, which turns looking back into looking ahead.
     sources = candidates.selectExpr(*keys, "_time as source", f"-(_time + {quiet}) as as_of", "1 as wanted")
     targets = candidates.selectExpr(*keys, "-_time as reversed")
-    links = materialize(look_back(sources, targets, keys, "reversed", MICROS).selectExpr(*keys, "source", "-reversed as target"))
+    links = materialize(
+        look_back(sources, targets, keys, "reversed", MICROS).selectExpr(*keys, "source", "-reversed as target")
+    )
     alerts = candidates.groupBy(*keys).agg(F.min("_time").alias("source"))
     while not links.isEmpty():
         alerts = materialize(alerts.union(alerts.join(links, [*keys, "source"]).select(*keys, "target")))
         onward = links.selectExpr(*keys, "source as target", "target as further")
         links = materialize(links.join(onward, [*keys, "target"]).selectExpr(*keys, "source", "further as target"))
 
-    # Alerts lie a cooldown apart, so a candidate meets at most two of them when both are put into periods of that length.
-    periods = alerts.selectExpr(
-        *keys, "source as _alert_time", f"explode(sequence(source div {quiet}, (source + {quiet}) div {quiet})) as _period"
-    )
+    # Alerts lie a cooldown apart, so in periods of that length a candidate meets at most two of them.
+    covered = f"sequence(source div {quiet}, (source + {quiet}) div {quiet})"
+    periods = alerts.selectExpr(*keys, "source as _alert_time", f"explode({covered}) as _period")
     paired = candidates.selectExpr("*", f"_time div {quiet} as _period").join(materialize(periods), [*keys, "_period"])
     return paired.where(f"_time >= _alert_time and _time < _alert_time + {quiet}")
 
 
-def with_alert_time(candidates: DataFrame, keys: Sequence[str], seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+def with_alert_time(candidates: Split, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Add ``alert_ts``: a candidate's own ``ts`` if it becomes an alert, else that of the alert that holds it back.
 
-    A key has at most one candidate per time.
+    Each group of the split has its own cooldown, and at most one candidate per time.
     """
     if seconds <= 0:
-        return candidates.withColumn("alert_ts", F.col("ts"))
-    keys = list(keys)
-    timed = materialize(candidates.withColumn("_time", F.unix_micros("ts")))
-    chained = split_heavy(timed, keys).map(
-        light=lambda rows: scan_in_order(rows, keys, ["_time"], ["_time"], "_alert_time bigint", lambda: cooldown_gate(seconds)),
-        heavy=lambda rows: _follow_heavy_chains(rows, keys, seconds),
+        return candidates.union().withColumn("alert_ts", F.col("ts"))
+
+    def walk(rows: DataFrame) -> DataFrame:
+        return scan_in_order(
+            rows, candidates.keys, ["ts"], ["_time"], "_alert_time bigint", partial(cooldown_gate, seconds)
+        )
+
+    timed = candidates.map(lambda rows: rows.withColumn("_time", F.unix_micros("ts")))
+    chained = timed.map(
+        light=walk, heavy=lambda rows: _follow_heavy_chains(materialize(rows), candidates.keys, seconds)
     )
-    return chained.union().select(*candidates.columns, F.timestamp_micros("_alert_time").alias("alert_ts"))
+    return chained.union().selectExpr("* except (_time, _alert_time)", "timestamp_micros(_alert_time) as alert_ts")
 
 
-def apply_cooldown(candidates: DataFrame, keys: Sequence[str], seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """The candidates that become alerts: per key in time order, those at least ``seconds`` after the last alert."""
-    return with_alert_time(candidates, keys, seconds).where("ts = alert_ts").drop("alert_ts")
+def apply_cooldown(candidates: Split, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+    """The candidates that become alerts: per group in time order, those at least ``seconds`` after the last alert."""
+    return with_alert_time(candidates, seconds).where("ts = alert_ts").drop("alert_ts")
 
 
-def apply_cooldown_counting(candidates: DataFrame, keys: Sequence[str], seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+def apply_cooldown_counting(candidates: Split, seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Like ``apply_cooldown``, with the number of candidates that each alert ``suppressed``."""
-    alert = F.first(F.when(F.expr("ts = alert_ts"), F.struct(*candidates.columns)), ignorenulls=True)
-    episodes = with_alert_time(candidates, keys, seconds).groupBy(*keys, "alert_ts")
+    alert = F.first(F.when(F.expr("ts = alert_ts"), F.struct(*candidates.light.columns)), ignorenulls=True)
+    episodes = with_alert_time(candidates, seconds).groupBy(*candidates.keys, "alert_ts")
     return episodes.agg(alert.alias("alert"), F.expr("count(*) - 1 as suppressed")).select("alert.*", "suppressed")

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.numbers import TOLERANCE, is_finite, without_noise
 from tocsin.operators.isolation import CONTAMINATION, score_windows
 from tocsin.operators.ordering import number_rows, top_rows
-from tocsin.operators.skew import max_group_rows, split_heavy
+from tocsin.operators.skew import Split, max_group_rows, split_heavy
 
 CHECK = ["site", "metric_id"]
+READING = [*CHECK, "ts", "value"]
 
 # A reading is judged among the last 60 of its check: itself and up to 59 before it, its history.
 WINDOW = 60
@@ -54,32 +53,27 @@ def current_history(readings: DataFrame) -> DataFrame:
     )
 
 
-def _over_history(readings: DataFrame, summaries: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-    """Add aggregates over each reading's history.
-
-    A heavy check is cut into slices of consecutive readings. Each slice borrows the readings just before it, so
-    that its first rows see their whole history, and gives them back afterwards.
-    """
-    limit = max_group_rows(readings)
-
-    def summarize(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.withColumns(summaries(Window.partitionBy(*CHECK, *keys).orderBy("ts").rowsBetween(-HISTORY, -1)))
-
-    def summarize_slices(rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, CHECK, F.unix_seconds("ts"), ["ts"])
-        slices = F.expr(f"explode(sequence(place div {limit}, (place + {HISTORY}) div {limit}))")
-        return summarize(numbered.withColumn("slice", slices), "slice").where(f"slice = place div {limit}")
+def _summarize_history(readings: DataFrame, *keys: str) -> DataFrame:
+    history = Window.partitionBy(*CHECK, *keys).orderBy("ts").rowsBetween(-HISTORY, -1)
+    return readings.withColumns(
+        {
+            "history_size": F.count("*").over(history).cast("int"),
+            "history_mean": F.avg("value").over(history),
+            "history_spread": F.stddev_pop("value").over(history),
+            "window_values": F.collect_list("value").over(history.rowsBetween(-HISTORY, Window.currentRow)),
+        }
+    )
 
-    return split_heavy(readings, CHECK).map(summarize, summarize_slices).union()
 
+def _summarize_history_by_slice(readings: DataFrame) -> DataFrame:
+    """Cut heavy checks into slices of consecutive readings.
 
-def _history_summaries(history: WindowSpec) -> dict[str, Column]:
-    return {
-        "history_size": F.count("*").over(history).cast("int"),
-        "history_mean": F.avg("value").over(history),
-        "history_spread": F.stddev_pop("value").over(history),
-        "window_values": F.collect_list("value").over(history.rowsBetween(-HISTORY, Window.currentRow)),
-    }
+    Each slice borrows the readings just before it, so that its first rows see their whole history.
+    """
+    limit = max_group_rows(readings)
+    numbered = number_rows(readings, CHECK, F.unix_seconds("ts"), ["ts"])
+    slices = F.expr(f"explode(sequence(place div {limit}, (place + {HISTORY}) div {limit}))")
+    return _summarize_history(numbered.withColumn("slice", slices), "slice").where(f"slice = place div {limit}")
 
 
 def isolation_scores(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray, contamination: float) -> np.ndarray:
@@ -101,26 +95,35 @@ def _isolation_column(windows: str, contamination: float) -> Column:
     return isolation(windows)
 
 
-def score_readings(readings: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Judge every reading by its history. Spark computes only the tests whose columns are used.
+def _score_checks(polls: DataFrame, contamination: float) -> Split:
+    z = without_noise(F.expr("try_divide(value - history_mean, history_spread)"))
+    tests = {
+        "z": F.when(F.col("history_size") >= ZSCORE_MIN_HISTORY, z),
+        "isolation": _isolation_column("window_values", contamination),
+    }
+
+    def judge(summarized: DataFrame) -> DataFrame:
+        return summarized.withColumns(tests).selectExpr(
+            *READING,
+            "history_size",
+            "z",
+            f"coalesce(abs(z) > {ZSCORE_LIMIT + TOLERANCE}d, false) as zscore_flag",
+            "isolation.*",
+            "coalesce(isolation.score > isolation.cutoff, false) as ml_flag",
+        )
+
+    checks = split_heavy(polls.select(READING), CHECK).map(clean_readings)
+    return checks.map(_summarize_history, _summarize_history_by_slice).map(judge)
+
+
+def score_readings(polls: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+    """Clean polls and judge every reading by its history. Spark computes only the tests whose columns are used.
 
     Adds ``history_size``; ``z`` and ``zscore_flag``; and the isolation ``score``, the ``cutoff`` that
     ``contamination`` of its window lies above, and ``ml_flag``. By construction that last test flags about the
     same share of perfectly normal readings. No row depends on a later reading.
     """
-    z = F.when(
-        F.col("history_size") >= ZSCORE_MIN_HISTORY,
-        without_noise(F.expr("try_divide(value - history_mean, history_spread)")),
-    )
-    scored = _over_history(readings, _history_summaries).select(
-        *readings.columns, "history_size", z.alias("z"), _isolation_column("window_values", contamination).alias("test")
-    )
-    return scored.selectExpr(
-        "* except (test)",
-        f"coalesce(abs(z) > {ZSCORE_LIMIT + TOLERANCE}d, false) as zscore_flag",
-        "test.*",
-        "coalesce(test.score > test.cutoff, false) as ml_flag",
-    )
+    return _score_checks(polls, contamination).union()
 
 
 def with_votes(flagged: DataFrame) -> DataFrame:
@@ -130,10 +133,13 @@ def with_votes(flagged: DataFrame) -> DataFrame:
 
 
 def flag_readings(
-    readings: DataFrame, checks: DataFrame, isolation: bool = True, contamination: float = CONTAMINATION
-) -> DataFrame:
-    """The readings of catalogued checks that at least one detector flags."""
-    scored = score_readings(readings.join(checks, "metric_id", "semi").select(readings.columns), contamination)
-    flags = scored.select(*readings.columns, "ml_flag" if isolation else F.lit(False).alias("ml_flag"), "zscore_flag")
-    flagged = with_check(flags, checks).withColumn("static_flag", F.expr("value > threshold"))
-    return with_votes(flagged.where(" or ".join(DETECTOR_NAMES)))
+    polls: DataFrame, checks: DataFrame, isolation: bool = True, contamination: float = CONTAMINATION
+) -> Split:
+    """The readings of catalogued checks that at least one detector flags, still split by check for a cooldown."""
+
+    def vote(scored: DataFrame) -> DataFrame:
+        flags = scored.selectExpr(*READING, "ml_flag" if isolation else "false as ml_flag", "zscore_flag")
+        flagged = with_check(flags, checks).withColumn("static_flag", F.expr("value > threshold"))
+        return with_votes(flagged.where(" or ".join(DETECTOR_NAMES)))
+
+    return _score_checks(polls, contamination).map(vote)

@@ -122,7 +122,7 @@ def _blocks(templates: DataFrame, limit: int, thorough: bool) -> DataFrame:
 
 
 def _merge_heavy_shapes(templates: DataFrame, limit: int, similarity: float) -> DataFrame:
-    """Like ``_merge_blocks`` for shapes too large for one block: pass after pass, until a thorough one finds nothing."""
+    """Like ``_merge_blocks`` for shapes too large for one block: in passes, until a thorough one finds nothing."""
     current = templates.selectExpr(*SHAPE, "template", "template as original")
     thorough = False
     while True:

@@ -50,7 +50,7 @@ def _extended(rows: DataFrame, added: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(added).fields)
 
 
-def _with_columns(group: pa.Table, **columns: np.ndarray) -> pa.Table:
+def _with_columns(group: pa.Table, **columns: Sequence) -> pa.Table:
     """Extend a group for Spark, which hands timestamps over in the session's zone but takes them back only in UTC."""
     utc = pa.timestamp("us", "UTC")
     kept = [column.cast(utc) if getattr(column.type, "tz", None) else column for column in group.columns]
@@ -77,7 +77,7 @@ def _fit_forests(vectors: DataFrame, keys: list[str], features: list[str]) -> Da
     def fit(group: pa.Table) -> pa.Table:
         points, index = distinct_points(_points(group.select(features).columns))
         forest = grow_forest(points, np.bincount(index, group["copies"].to_numpy()).astype(int))
-        return pa.table({key: group[key][:1] for key in keys} | _forest_columns(forest))
+        return _with_columns(group.select(keys)[:1], **_forest_columns(forest))
 
     return pool.where("copies > 0").groupBy(*keys).applyInArrow(fit, _extended(pool.select(*keys), _FOREST_SCHEMA))
 

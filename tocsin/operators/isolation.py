@@ -84,7 +84,9 @@ def grow_forest(points: np.ndarray, copies: np.ndarray) -> Forest:
         sizes = np.diff(starts, append=len(node))
         divisible = sizes > 1
         in_play = np.repeat(divisible, sizes)
-        nodes, sizes, node, point, weight = nodes[divisible], sizes[divisible], node[in_play], point[in_play], weight[in_play]
+        nodes, sizes, node, point, weight = nodes[
+            divisible
+        ], sizes[divisible], node[in_play], point[in_play], weight[in_play]
         starts, values = np.cumsum(sizes) - sizes, columns.take(point, axis=1)
         low, high = np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
         chosen = np.argmax(random.random(low.shape) + (high > low), axis=0), np.arange(len(nodes))

@@ -43,17 +43,14 @@ def with_time_bucket(lines: DataFrame) -> DataFrame:
 
 
 def _count_company_in_place(lines: DataFrame) -> DataFrame:
-    """One shuffle by report serves both counts and the forest after them. The hash only speeds up the sorts."""
+    """Count within whole reports, without a shuffle. The hash only speeds up the sorts."""
     counts = {name: F.count("*").over(Window.partitionBy(F.xxhash64(*keys), *keys)) for name, keys in _COMPANY.items()}
-    return lines.repartition(*REPORT).withColumns(counts)
+    return lines.withColumns(counts)
 
 
-def _count_company_by_slice(lines: DataFrame) -> DataFrame:
-    return count_across_slices(lines, _COMPANY)
-
-
-def _split_reports(lines: DataFrame) -> Split:
-    return split_heavy(with_time_bucket(with_report(lines)), REPORT)
+def _counted_reports(lines: DataFrame) -> Split:
+    reports = split_heavy(with_report(lines), REPORT).map(with_time_bucket)
+    return reports.map(light=_count_company_in_place, heavy=lambda rows: count_across_slices(rows, _COMPANY))
 
 
 def _detailed_features(lines: DataFrame, patterns: Patterns, all_flags: bool) -> Split:
@@ -62,14 +59,12 @@ def _detailed_features(lines: DataFrame, patterns: Patterns, all_flags: bool) ->
     def rate(rows: DataFrame) -> DataFrame:
         return with_severity(with_flags(rows, patterns)).drop(*unused)
 
-    return _split_reports(lines).map(
-        light=lambda rows: _count_company_in_place(rate(rows)), heavy=lambda rows: rate(_count_company_by_slice(rows))
-    )
+    return _counted_reports(lines).map(rate)
 
 
 def with_company_counts(lines: DataFrame) -> DataFrame:
     """Add how many lines the container wrote in the same ten seconds, and how often it wrote this in the report."""
-    return _split_reports(lines).map(_count_company_in_place, _count_company_by_slice).union()
+    return _counted_reports(lines).union()
 
 
 def with_basic_features(lines: DataFrame) -> DataFrame:

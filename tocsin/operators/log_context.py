@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MINUTE, NANOS, floor_div, to_nanos
-from tocsin.functions.text import contains_any
+from tocsin.functions.text import sql_text
 from tocsin.operators.ordering import look_back
 from tocsin.sinks.scratch import materialize
 
@@ -64,15 +64,14 @@ _AUDIENCE = ["site", "for_all", "service"]
 _CHANNEL = ["site", "selector", "service"]
 
 
-def _contained_services(texts: DataFrame, services: DataFrame) -> DataFrame:
+def _contained_services(texts: DataFrame, services: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Which ``service`` of a site occurs in which of its label ``text``.
 
-    Each text is cut into all pieces as long as one of the site's services, which makes the test an equi-join.
+    Each text is cut into all pieces of the ``lengths`` that services have, which makes the test an equi-join.
     """
-    lengths = services.groupBy("site").agg(F.collect_set(F.length("service")).alias("lengths"))
     return (
-        texts.join(lengths, "site")
-        .selectExpr("site", "text", "explode(filter(lengths, size -> size <= length(text))) as size")
+        texts.selectExpr("*", f"explode(cast(array({', '.join(map(str, lengths))}) as array<int>)) as size")
+        .where("size <= length(text)")
         .selectExpr("*", "explode(sequence(1, length(text) - size + 1)) as start")
         .selectExpr("site", "text", "substring(text, start, size) as service", "start")
         .where("start = locate(service, text)")
@@ -81,29 +80,25 @@ def _contained_services(texts: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def _channel_minutes(lines: DataFrame, services: DataFrame) -> DataFrame:
+def _channel_minutes(lines: DataFrame, services: DataFrame, service_lengths: Sequence[int]) -> DataFrame:
     """Count the lines per label set and minute, and give each count a row for every channel that it feeds."""
-    counts = materialize(
-        lines.groupBy("site", "label_set", "minute").agg(
-            F.count("*").alias("lines"), F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns")
-        )
+    counts = lines.groupBy("site", "label_set", "minute").agg(
+        F.expr("count(*) as lines"), F.expr("min(ts_ns) as first_ns"), F.expr("max(ts_ns) as last_ns")
     )
-
-    def offers(test: str) -> DataFrame:
-        tried = [f"{number}, label_set.{label}" for number, (label, how) in SELECTORS.items() if how == test]
-        offered = counts.selectExpr("*", f"stack({len(tried)}, {', '.join(tried)}) as (selector, text)")
-        return offered.where("text is not null").withColumn("for_all", F.lit(test == "any"))
-
-    contained = _contained_services(offers("contains").select("site", "text").distinct(), services)
-    return (
-        offers("equals")
-        .withColumn("service", F.col("text"))
-        .unionByName(offers("contains").join(contained, ["site", "text"]))
-        .unionByName(offers("any").where("text <> ''").withColumn("service", F.lit("")))
+    tried = ", ".join(f"{number}, '{test}', label_set.{label}" for number, (label, test) in SELECTORS.items())
+    offers = materialize(counts).selectExpr("*", f"stack({len(SELECTORS)}, {tried}) as (selector, test, text)")
+    searched = offers.where("test = 'contains' and text is not null")
+    contained = materialize(_contained_services(searched.select("site", "text").distinct(), services, service_lengths))
+    direct = offers.selectExpr(
+        "*", "case when test = 'equals' then text when test = 'any' and text <> '' then '' end as service"
     )
+    fed = direct.where("service is not null").unionByName(searched.join(contained, ["site", "text"]))
+    return fed.selectExpr("* except (test, text)", "test = 'any' as for_all")
 
 
-def _reading_plan(asks: DataFrame, keys: Sequence[str], channel_minutes: DataFrame, minutes: int, limit: int) -> DataFrame:
+def _reading_plan(
+    asks: DataFrame, keys: Sequence[str], channel_minutes: DataFrame, minutes: int, limit: int
+) -> DataFrame:
     """One row per alert and minute that it must read, all from the first channel with a line in its lookback."""
     totals = channel_minutes.groupBy(*_AUDIENCE, "selector", "minute").agg(
         F.sum("lines").alias("lines"), F.min("first_ns").alias("first_ns"), F.max("last_ns").alias("last_ns")
@@ -136,13 +131,13 @@ def context_lines(
     minutes: int = LOOKBACK_MINUTES,
     limit: int = CONTEXT_LINES,
 ) -> DataFrame:
-    """For alerts with ``site``, ``service`` and ``ts``: their newest exported lines, both ends of the lookback included.
+    """For alerts with ``site``, ``service`` and ``ts``: their newest lines, both ends of the lookback included.
 
     Returns the alerts' ``keys``, ``place`` (1 is newest), ``selector``, ``ts_ns`` and the unchanged ``message``.
     """
     asks = alerts.select(F.struct(*keys).alias("alert"), "site", "service", to_nanos("ts").alias("as_of"))
     asks = materialize(asks.where("as_of is not null").withColumn("since", F.col("as_of") - minutes * MINUTE * NANOS))
-    since, until = asks.agg(F.min("since"), F.max("as_of")).first()
+    since, until, lengths = asks.selectExpr("min(since)", "max(as_of)", "collect_set(length(service))").first()
     lines = exported.where(F.col("ts_ns").between(F.lit(since), F.lit(until))).select(
         "site",
         F.struct(*(F.col("labels")[label].alias(label) for label in _LABELS)).alias("label_set"),
@@ -150,7 +145,7 @@ def context_lines(
         "ts_ns",
         "message",
     )
-    channel_minutes = _channel_minutes(lines, asks.select("site", "service").distinct())
+    channel_minutes = _channel_minutes(lines, asks.select("site", "service").distinct(), lengths)
     plan = materialize(_reading_plan(asks, ["alert"], channel_minutes, minutes, limit))
 
     to_fetch = channel_minutes.join(plan.select(*_CHANNEL, "minute").distinct(), [*_CHANNEL, "minute"], "semi")
@@ -162,9 +157,11 @@ def context_lines(
 
 def relevant_logs(context: DataFrame, keys: Sequence[str], keywords: Sequence[str] = TROUBLE_KEYWORDS) -> DataFrame:
     """Per alert with context, the array ``logs``: its newest lines with a keyword or, without any, a few others."""
-    is_relevant = contains_any(F.lower("message"), map(str.lower, keywords))
-    marked = context.withColumn("is_relevant", is_relevant)
-    per_alert = marked.groupBy(*keys).agg(F.expr("sort_array(collect_list((place, ts_ns, message, is_relevant))) as lines"))
+    tests = [f"contains(lower(message), {sql_text(keyword.lower())})" for keyword in keywords]
+    marked = context.selectExpr("*", f"{' or '.join(tests) or 'false'} as is_relevant")
+    per_alert = marked.groupBy(*keys).agg(
+        F.expr("sort_array(collect_list((place, ts_ns, message, is_relevant))) as lines")
+    )
     return per_alert.selectExpr(
         *keys,
         f"""if(array_contains(lines.is_relevant, true),

@@ -45,17 +45,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], band: Column, order: Order
     of their own, and show that of the last counted row before them.
     """
     banded = [*keys, "_band"]
-    so_far = Window.partitionBy(*banded).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_band", band)
-    rows = materialize(rows.withColumn("place", F.sum(F.expr(f"int({counted})")).over(so_far)))
+    in_band = Window.partitionBy(*banded).orderBy(*order)
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_band = {
+        "place": F.sum(F.expr(f"int({counted})")).over(so_far),
+        "_is_last": F.lead(F.lit(False), 1, True).over(in_band),
+    }
+    rows = materialize(rows.withColumn("_band", band).withColumns(within_band))
     group = Window.partitionBy(*keys)
-    sizes = rows.groupBy(*banded).agg(F.max("place").alias("size"))
+    sizes = rows.where("_is_last").selectExpr(*banded, "place as size")
     starts = sizes.select(
         *banded,
         (F.sum("size").over(group.orderBy("_band")) - F.col("size")).alias("_start"),
         F.sum("size").over(group).alias("group_size"),
     )
-    return rows.join(starts, banded).withColumn("place", F.expr("_start + place")).drop("_band", "_start")
+    return rows.join(starts, banded).withColumn("place", F.expr("_start + place")).drop("_band", "_is_last", "_start")
 
 
 def look_back(
@@ -109,20 +113,22 @@ def scan_in_order(
     added_fields = list(to_arrow_schema(added))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, step = None, None
+        step = None
         for batch in batches:
-            groups = zip(*(_python_values(batch[name]) for name in keys))
             arguments = zip(*(_python_values(batch[name]) for name in inputs))
             results = []
-            for group, values in zip(groups, arguments):
-                if group != current:
-                    current, step = group, new_step()
+            for is_first, values in zip(_python_values(batch["_is_first"]), arguments):
+                if is_first:
+                    step = new_step()
                 results.append(step(*values))
             for index, field in enumerate(added_fields):
                 batch = batch.append_column(field, pa.array([result[index] for result in results], field.type))
-            yield batch
-
-    # Leading with a hash lets the sort tell most groups apart without comparing their texts.
-    hashed = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
-    ordered = hashed.sortWithinPartitions("_hash", *keys, *order).drop("_hash")
+            yield batch.drop_columns("_is_first")
+
+    # The window brings each group into one partition, shuffling only if it isn't there yet. Leading with a hash lets
+    # the sort tell most groups apart without comparing their texts.
+    grouping = ["_hash", *keys]
+    is_first = F.row_number().over(Window.partitionBy(*grouping).orderBy(*order)) == 1
+    marked = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_is_first", is_first)
+    ordered = marked.sortWithinPartitions(*grouping, *order).drop("_hash")
     return ordered.mapInArrow(scan, StructType(rows.schema.fields + added.fields))

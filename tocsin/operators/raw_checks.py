@@ -90,7 +90,9 @@ def latency_samples(scraped: DataFrame) -> DataFrame:
 def latency_p99(rates: DataFrame) -> DataFrame:
     """Per histogram and window, the request rate and the time within which 99% of requests were served."""
     buckets = rates.withColumn("bound", parse_number(F.col("le"))).where(is_finite("bound") | (F.col("le") == "+Inf"))
-    return histogram_quantile(buckets, ["site", "series", "window_end"], 0.99).withColumnRenamed("quantile", "p99_seconds")
+    return histogram_quantile(
+        buckets, ["site", "series", "window_end"], 0.99
+    ).withColumnRenamed("quantile", "p99_seconds")
 
 
 def pod_restarts(scraped: DataFrame) -> DataFrame:
@@ -116,8 +118,12 @@ FORMULAS: Mapping[str, Formula] = {
     "cpu_high": lambda scraped: _per_window(cpu_usage(scraped), "cpu_percent"),
     "memory_high": lambda scraped: _used(scraped, "memory_high"),
     "disk_usage": lambda scraped: _used(scraped, "disk_usage"),
-    "http_error_rate": lambda scraped: _per_window(error_share(counter_windows(request_samples(scraped))), "error_percent"),
-    "http_latency_p99": lambda scraped: _per_window(latency_p99(counter_windows(latency_samples(scraped))), "p99_seconds"),
+    "http_error_rate": lambda scraped: _per_window(
+        error_share(counter_windows(request_samples(scraped))), "error_percent"
+    ),
+    "http_latency_p99": lambda scraped: _per_window(
+        latency_p99(counter_windows(latency_samples(scraped))), "p99_seconds"
+    ),
     "pod_restarts": lambda scraped: _per_window(pod_restarts(scraped), "restarts"),
     "db_connections": lambda scraped: gauge_values(scraped, DB_CONNECTIONS),
     "queue_backlog": lambda scraped: gauge_values(scraped, QUEUE_READY, Matcher("queue", "=", "orders")),

@@ -16,10 +16,10 @@ from tocsin.functions.issues import (
     EXCEPTION_TYPE,
     ISSUE_PATTERNS,
     SEVERITY_SCORES,
-    find_all,
     is_network_failure,
     is_severe,
 )
+from tocsin.functions.patterns import find_all
 from tocsin.functions.text import bar, head
 from tocsin.operators.log_anomalies import with_time_bucket
 from tocsin.operators.log_lines import REPORT

@@ -92,7 +92,7 @@ def with_prompt(alerts: DataFrame) -> DataFrame:
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Add to rows with ``http_status`` and ``reply_text`` their ``outcome`` and, if that is 'ok', the struct ``answer``.
+    """Add to rows with ``http_status`` and ``reply_text`` their ``outcome`` and, if 'ok', the struct ``answer``.
 
     Models wrap their JSON in prose and code fences, so the text from the first '{' to the last '}' is what counts.
     """
@@ -123,7 +123,9 @@ def model_replies(alerts: DataFrame, keys: Sequence[str], model: Model) -> DataF
     return answered.selectExpr(*keys, "if(model_error is null, 200, null) as http_status", "reply_text")
 
 
-def with_analysis(alerts: DataFrame, keys: Sequence[str], rules: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+def with_analysis(
+    alerts: DataFrame, keys: Sequence[str], rules: DataFrame, replies: DataFrame | None = None
+) -> DataFrame:
     """Add ``rca``, its ``rca_source`` and the ``reply_outcome``, given at most one reply per alert.
 
     A usable reply is taken as it is: the fields that it leaves out are not filled from the rules.

@@ -64,7 +64,9 @@ def resample(samples: DataFrame, stale_minutes: int = STALE_MINUTES) -> DataFram
     next_minute = F.lead("minute").over(Window.partitionBy(*series).orderBy("minute"))
     spans = minutes.withColumn("until", F.least(next_minute, F.col("minute") + stale_minutes))
     steps = spans.withColumn("step", F.expr("explode(sequence(minute, until - 1))"))
-    return steps.selectExpr(*series, f"timestamp_seconds(step * {MINUTE}) as step_ts", "sample.ts as sample_ts", "sample.value")
+    return steps.selectExpr(
+        *series, f"timestamp_seconds(step * {MINUTE}) as step_ts", "sample.ts as sample_ts", "sample.value"
+    )
 
 
 def counter_windows(samples: DataFrame, minutes: int = RATE_MINUTES) -> DataFrame:
@@ -134,10 +136,9 @@ def histogram_quantile(buckets: DataFrame, keys: Sequence[str], quantile: float)
         F.max("rate").over(upward.rowsBetween(Window.unboundedPreceding, -1)).alias("below"),
         F.when(F.max("bound").over(whole) == float("inf"), F.max("rate").over(whole)).alias("total_rate"),
     ).withColumn("target", F.col("total_rate") * quantile)
-    within_bucket = """
-        if(bound = double('inf'), lower_bound,
-           nvl(lower_bound, 0) + (bound - nvl(lower_bound, 0)) * try_divide(target - nvl(below, 0), reached - nvl(below, 0)))
-    """
+    share = "try_divide(target - nvl(below, 0), reached - nvl(below, 0))"
+    interpolated = f"nvl(lower_bound, 0) + (bound - nvl(lower_bound, 0)) * {share}"
+    within_bucket = f"if(bound = double('inf'), lower_bound, {interpolated})"
     reaches_target = f"total_rate > 0 and reached >= target - {TOLERANCE}"
     return steps.groupBy(*keys).agg(
         F.max("total_rate").alias("total_rate"),

@@ -18,6 +18,10 @@ from tocsin.sinks.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.tocsin.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Work on light groups is bound by processor time, so their tasks are sized by rows rather than by shuffled bytes.
+_LEAST_TASK_ROWS = 5_000
+_MOST_TASK_ROWS = 250_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -30,6 +34,7 @@ def max_group_rows(rows: DataFrame) -> int:
 class Split:
     """Rows divided by the size of their group.
 
+    ``light`` is partitioned by the ``keys``, so that all work within its groups needs no further shuffle.
     ``heavy`` is None when all groups are light. Otherwise its rows carry ``slices``, the number of task-sized parts
     of their group, and ``slice``, the part that they were dealt to.
     """
@@ -54,12 +59,16 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
     on it, so a retried task sees the same one.
     """
     keys, limit = list(keys), limit or max_group_rows(rows)
-    sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) as slices")).where("slices > 1")
-    if sizes.isEmpty():
-        return Split(keys, rows, None)
-    sizes = materialize(sizes)
-    dealt = rows.join(sizes, keys).select(*rows.columns, "slices", F.expr("int(rand(0) * slices) as slice"))
-    return Split(keys, rows.join(sizes, keys, "anti").select(rows.columns), materialize(dealt))
+    sizes = rows.groupBy(*keys).count()
+    largest, light_rows = sizes.selectExpr("nvl(max(count), 0)", f"nvl(sum(if(count > {limit}, 0, count)), 0)").first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(min(light_rows // _LEAST_TASK_ROWS, cores - 1), light_rows // _MOST_TASK_ROWS)
+    if largest <= limit:
+        return Split(keys, rows.repartition(tasks, *keys), None)
+    heavy = materialize(sizes.where(f"count > {limit}").selectExpr(*keys, f"int(ceil(count / {limit})) as slices"))
+    dealt = rows.join(heavy, keys).select(*rows.columns, "slices", F.expr("int(rand(0) * slices) as slice"))
+    light = rows.join(heavy, keys, "anti").select(rows.columns)
+    return Split(keys, light.repartition(tasks, *keys), materialize(dealt))
 
 
 def count_across_slices(heavy: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -20,7 +20,9 @@ def status_board(polls: DataFrame, checks: DataFrame) -> DataFrame:
     """
     latest = polls.groupBy(*CHECK).agg(F.expr("max(struct(ts, nanvl(value, null) as value)) as poll"))
     catalogued = checks.agg(F.collect_list("metric_id")).scalar()
-    expected = polls.select("site").distinct().withColumn("ids", catalogued).selectExpr("site", "explode(ids) as metric_id")
+    expected = polls.select("site").distinct().withColumn("ids", catalogued).selectExpr(
+        "site", "explode(ids) as metric_id"
+    )
     board = expected.join(checks, "metric_id").join(latest, CHECK, "left")
     return board.selectExpr(
         *CHECK,

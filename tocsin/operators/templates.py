@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import NANOS, floor_div
-from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of, signature
+from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of, with_signature
 from tocsin.functions.text import short_hash
 from tocsin.operators.log_lines import RUN
 from tocsin.operators.ordering import number_rows, scan_in_order, top_rows
@@ -71,7 +71,7 @@ class _Bucket:
 def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int = TEMPLATES_PER_BUCKET) -> DataFrame:
     """Add to lines with a ``run_end`` the ``template`` that each took when its turn came, and its ``template_id``.
 
-    ``slot`` tells the templates of a bucket apart, and ``turned`` marks the lines that founded or widened one.
+    ``slot`` tells the templates of a bucket apart; it is null for a line that found its bucket full.
     """
 
     def scan(rows: DataFrame, keys: list[str] = BUCKET, order: list[str] = LINE_ORDER) -> DataFrame:
@@ -81,9 +81,10 @@ def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int
     def scan_slices(rows: DataFrame) -> DataFrame:
         """Label heavy buckets slice by slice, with the result of one scan over each.
 
-        However many lines a bucket has, at most ``capacity`` times its token count of them turn it. A slice that
-        is also shown all those lines goes through the same states as the whole bucket. They are found by trial:
-        any line that still turns its slice is shown to all slices in the next pass, until there is none.
+        A line turns its bucket if it founds or widens a template. However many lines there are, at most
+        ``capacity`` times their token count can do so, and a slice that is also shown all of those goes through the
+        same states as the whole bucket. They are found by trial: any line that still turns its slice is shown to
+        all slices in the next pass, until there is none.
         """
         own, shown = rows.withColumn("own", F.lit(True)), rows.limit(0)
         while True:
@@ -96,12 +97,14 @@ def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int
             earliest = top_rows(surprises, BUCKET, LINE_ORDER, _TURNING_LINES_PER_PASS).drop("place")
             shown = materialize(shown.unionByName(earliest))
 
+    def sign(rows: DataFrame) -> DataFrame:
+        return with_signature(rows).withColumns(shape_of("signature"))
+
     def scan_heavy_runs(rows: DataFrame) -> DataFrame:
-        return split_heavy(rows.drop("slices", "slice"), BUCKET).map(scan, scan_slices).union()
+        return split_heavy(materialize(rows.drop("slices", "slice")), BUCKET).map(scan, scan_slices).union()
 
     # Runs are counted before buckets because that needs no masking, which is the costly step.
-    signed = lines.withColumn("signature", signature("message")).withColumns(shape_of("signature"))
-    labelled = split_heavy(signed, RUN).map(scan, scan_heavy_runs).union()
+    labelled = split_heavy(lines, RUN).map(sign).map(scan, scan_heavy_runs).union().drop("turned")
     is_empty = F.col("message") == ""
     return labelled.withColumns(
         {
@@ -111,10 +114,10 @@ def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int
     )
 
 
-def _lines_with_tokens(lines: DataFrame) -> DataFrame:
-    """Just what counting needs. A row stands for as many equal lines as its ``copies`` says, if it has that column."""
+def _label_for_counting(lines: DataFrame) -> DataFrame:
+    """The labelled lines that have tokens. A row stands for as many lines as its ``copies`` says, if it has any."""
     copies = "copies" if "copies" in lines.columns else "1 as copies"
-    return lines.where("message <> ''").selectExpr(*RUN, *LINE_ORDER, copies)
+    return label_lines(lines.selectExpr(*RUN, *LINE_ORDER, copies)).where("message <> ''")
 
 
 def count_templates(lines: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def count_templates(lines: DataFrame) -> DataFrame:
     Containers are listed in order of first appearance.
     """
     per_container = (
-        label_lines(_lines_with_tokens(lines))
+        _label_for_counting(lines)
         .groupBy("template_id", *RUN, "container")
         .agg(F.sum("copies").alias("line_count"), F.min(F.struct(*LINE_ORDER, "template")).alias("first_line"))
     )
@@ -145,17 +148,18 @@ def final_templates(lines: DataFrame) -> DataFrame:
 
     Lines that found their bucket full share ``cluster_no`` 0, which has no template.
     """
-    labelled = label_lines(_lines_with_tokens(lines))
-    turn = f"if(turned, struct({', '.join(LINE_ORDER)}, template), null)"
+    labelled = _label_for_counting(lines)
+    turn = F.struct(*LINE_ORDER, "template")
     cluster = F.expr(f"if(slot is null, null, struct({', '.join(SHAPE)}, slot)) as cluster")
     clusters = labelled.groupBy(*RUN, cluster).agg(
-        F.sum("copies").alias("line_count"), F.expr(f"min({turn}) as founder"), F.expr(f"max({turn}).template as template")
+        F.sum("copies").alias("line_count"),
+        F.min(turn).alias("founder"),
+        F.max(F.when(F.isnotnull("slot"), turn))["template"].alias("template"),
     )
-    band = F.coalesce(floor_div("founder.ts_ns", NANOS), F.lit(0))
-    numbered = number_rows(clusters, RUN, band, ["founder"], counted="founder is not null")
+    numbered = number_rows(clusters, RUN, floor_div("founder.ts_ns", NANOS), ["founder"], counted="cluster is not null")
     return numbered.select(
         *RUN,
-        F.expr("int(if(founder is null, 0, place)) as cluster_no"),
+        F.expr("int(if(cluster is null, 0, place)) as cluster_no"),
         short_hash("template").alias("template_id"),
         "template",
         "line_count",
@@ -164,7 +168,7 @@ def final_templates(lines: DataFrame) -> DataFrame:
 
 def sign_lines(lines: DataFrame) -> DataFrame:
     """The lines that have tokens, with their ``signature``."""
-    return lines.where("message <> ''").withColumn("signature", signature("message"))
+    return with_signature(lines.where("message <> ''"))
 
 
 def count_signatures(lines: DataFrame) -> DataFrame:
@@ -172,6 +176,10 @@ def count_signatures(lines: DataFrame) -> DataFrame:
     counted = (
         sign_lines(lines)
         .groupBy("signature")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("host").alias("hosts"), F.min("ts_ns").alias("first_ts_ns"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("host").alias("hosts"),
+            F.min("ts_ns").alias("first_ts_ns"),
+        )
     )
     return counted.withColumns({"signature_id": short_hash("signature"), **shape_of("signature")})

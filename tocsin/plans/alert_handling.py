@@ -14,7 +14,7 @@ from tocsin.operators.detectors import CHECK, flag_readings
 from tocsin.operators.log_context import TROUBLE_KEYWORDS
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL, with_recipients
-from tocsin.plans.inputs import output_folder, readings, surroundings, webhook_alerts
+from tocsin.plans.inputs import output_folder, polls, surroundings, webhook_alerts
 from tocsin.sinks.outbox import Outbox
 from tocsin.sinks.scratch import materialize
 from tocsin.sources.tables import load
@@ -36,8 +36,8 @@ WEBHOOK_ALERT_REPORT = [
 def metric_anomaly_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None, on_call: str = ON_CALL, model: Model | None = None
 ) -> DataFrame:
-    """Test all readings with three detectors, hold back repeats, and queue a mail with logs and root cause per alert."""
-    alerts = apply_cooldown(flag_readings(readings(spark, data_dir), load(spark, data_dir, "metric_checks")), CHECK)
+    """Test all readings with three detectors, hold back repeats, and queue an explained mail per alert."""
+    alerts = apply_cooldown(flag_readings(polls(spark, data_dir), load(spark, data_dir, "metric_checks")))
     job = AlertHandling(spark, output_folder(spark, output))
     job.handle_check_alerts(alerts, surroundings(spark, data_dir, on_call, model))
     return job.alerts.read().where("delivery_id is null").selectExpr(CHECK_ALERT_REPORT)
@@ -100,7 +100,9 @@ def alert_rca_with_fallback(spark: SparkSession, data_dir: str, *, model: Model
 
 def model_root_cause_analysis(spark: SparkSession, data_dir: str, *, model: Model) -> DataFrame:
     """Ask a language model for each webhook alert's root cause; where it fails or rambles, the rules answer."""
-    return _analyses(spark, data_dir, root_cause.model_replies(_alerts_with_logs(spark, data_dir), WEBHOOK_ALERT, model))
+    return _analyses(
+        spark, data_dir, root_cause.model_replies(_alerts_with_logs(spark, data_dir), WEBHOOK_ALERT, model)
+    )
 
 
 def alert_recipients(spark: SparkSession, data_dir: str, *, on_call: str = ON_CALL) -> DataFrame:
@@ -124,8 +126,8 @@ def alert_email_outbox(
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each site's fifty newest anomalies from checks and webhooks, with their stock root causes."""
     shown = ["ts", "service", "metric_id", "value", "severity", "detected_by"]
-    flagged = flag_readings(readings(spark, data_dir), load(spark, data_dir, "metric_checks"), isolation=False)
-    detected = apply_cooldown(flagged.select("site", "threshold", *shown), CHECK)
+    flagged = flag_readings(polls(spark, data_dir), load(spark, data_dir, "metric_checks"), isolation=False)
+    detected = apply_cooldown(flagged).select("site", "threshold", *shown)
     newest = status.newest_anomalies(detected.union(webhook_alerts(spark, data_dir).select(detected.columns)))
     analysed = root_cause.with_rule_analysis(newest, load(spark, data_dir, "rca_rules"))
     return analysed.selectExpr("site", "place", *shown, *SUMMARY, "on_dashboard")

@@ -19,7 +19,17 @@ from tocsin.plans import (
     raw_series,
 )
 
-_MODULES = (ingestion, log_views, log_reports, log_templates, log_alerting, metric_checks, raw_series, alert_handling, live)
+_MODULES = (
+    ingestion,
+    log_views,
+    log_reports,
+    log_templates,
+    log_alerting,
+    metric_checks,
+    raw_series,
+    alert_handling,
+    live,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

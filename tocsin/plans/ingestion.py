@@ -29,7 +29,9 @@ def ingest_log_responses(
 
 def ingest_instant_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn each instant answer of a metric store into one reading, and tell a failure from an empty answer."""
-    return ingest.store_instant_responses(load(spark, data_dir, "metric_responses"), output_folder(spark, output)).read()
+    return ingest.store_instant_responses(
+        load(spark, data_dir, "metric_responses"), output_folder(spark, output)
+    ).read()
 
 
 def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -39,7 +41,7 @@ def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | No
 
 
 def ingest_alert_webhooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Bring the firing alerts of both webhook shapes into one table, counting a delivery once however often it was logged."""
+    """Bring the firing alerts of both webhook shapes into one table, counting a repeated delivery once."""
     return ingest.store_webhooks(load(spark, data_dir, "alert_webhooks"), output_folder(spark, output)).read()
 
 
@@ -63,7 +65,9 @@ def merge_log_archive(spark: SparkSession, data_dir: str, *, output: str | None
     return archive.read()
 
 
-def upsert_metric_history(spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 3) -> DataFrame:
+def upsert_metric_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 3
+) -> DataFrame:
     """Merge overlapping range answers, load by load, into a history in which later answers correct earlier ones."""
     history = UpsertTable(spark, f"{output_folder(spark, output)}/metric_history")
     for responses in _in_loads(load(spark, data_dir, "metric_responses"), loads):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.jobs.alert_handling import Surroundings
-from tocsin.operators.detectors import clean_readings
 from tocsin.operators.log_lines import clean_lines
 from tocsin.operators.models import Model
 from tocsin.sinks.scratch import new_folder
@@ -29,9 +28,9 @@ def log_responses(spark: SparkSession, data_dir: str, json_files: bool = False)
     return read_response_files(spark, data_dir) if json_files else load(spark, data_dir, "log_responses")
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned readings of all checks."""
-    return clean_readings(load(spark, data_dir, "check_readings"))
+def polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls of all checks, as they were recorded."""
+    return load(spark, data_dir, "check_readings")
 
 
 def webhook_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

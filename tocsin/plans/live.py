@@ -111,7 +111,7 @@ def stream_log_alert_job(
     every: str | None = None,
     model: Model | None = None,
 ) -> DataFrame:
-    """Run log alerting as a service: alerts, digests and planned actions as each run closes, with memory across restarts."""
+    """Run log alerting as a service that alerts as each run closes, and keeps what it learned across restarts."""
     job = partial(
         logs.alert_on_logs,
         run_states=load(spark, data_dir, "run_states"),

@@ -17,6 +17,7 @@ from tocsin.operators.log_lines import CONTAINER, REPORT, select_lines, with_rep
 from tocsin.plans.inputs import log_responses, log_table, output_folder
 from tocsin.sinks.scratch import materialize
 from tocsin.sources.log_responses import ENTRY
+from tocsin.sources.tables import spread
 
 _FEATURE_INPUTS = [*CONTAINER, "ts_ns", "message", "message_length"]
 _SCORED_LINE = [*REPORT, "container", "ts_ns", "message", *DETAILED_FEATURES[:4], "score"]
@@ -40,7 +41,7 @@ def detailed_log_report_job(
     until: datetime | None = None,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
-    """Write the detailed report of every host and hour, with all sections and a CSV of all lines; return the headers."""
+    """Write every host and hour's detailed report, with its sections and a CSV of all lines; return the headers."""
     lines = select_lines(log_table(spark, data_dir), host, since and epoch_nanos(since), until and epoch_nanos(until))
     return write_detailed_report(lines, output_folder(spark, output), contamination)["header"]
 
@@ -55,7 +56,7 @@ def basic_log_report_job(
     json_files: bool = False,
 ) -> DataFrame:
     """Write a quick report per log store response, judging lines by length and error words; return all scored lines."""
-    responses = log_responses(spark, data_dir, json_files)
+    responses = spread(log_responses(spark, data_dir, json_files), "response_id")
     scored = write_basic_report(responses, output_folder(spark, output), contamination, csv_output)["scored_lines"]
     verdict = ["score", "is_anomaly", "anomaly_score", "status"]
     return scored.select(*ENTRY, "container", "source", "ts", "message", *BASIC_FEATURES, *verdict)
@@ -69,7 +70,7 @@ def log_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_forest_scores(
     spark: SparkSession, data_dir: str, *, output: str | None = None, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """Learn and save one forest for the whole fleet, so that scores compare across hosts, and score every line with it."""
+    """Learn and save one forest for the whole fleet, so that scores compare across hosts, and score every line."""
     model_path = f"{output_folder(spark, output)}/model"
     lines = materialize(with_detailed_features(log_table(spark, data_dir).select(_FEATURE_INPUTS)))
     ForestModel.fit(lines, DETAILED_FEATURES, contamination).save(spark, model_path)

@@ -21,7 +21,11 @@ from tocsin.sources.tables import load
 LINE = [*CONTAINER, "ts_ns", "message"]
 
 # The streams that the error panel of a dashboard watches: standard error of production containers.
-ERROR_PANEL = (Matcher("source", "=", "stderr"), Matcher("env", "!=", "stage"), Matcher("job", "=~", "containers|prod/.*"))
+ERROR_PANEL = (
+    Matcher("source", "=", "stderr"),
+    Matcher("env", "!=", "stage"),
+    Matcher("job", "=~", "containers|prod/.*"),
+)
 
 
 def log_issue_flags(spark: SparkSession, data_dir: str, *, patterns: Patterns | None = None) -> DataFrame:

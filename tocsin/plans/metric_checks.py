@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators import detectors, sketches, status
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown_counting
-from tocsin.operators.detectors import CHECK, DETECTOR_NAMES
+from tocsin.operators.detectors import DETECTOR_NAMES, READING
 from tocsin.operators.isolation import CONTAMINATION
-from tocsin.plans.inputs import readings
+from tocsin.plans.inputs import polls
 from tocsin.sources.tables import load
 
-READING = [*CHECK, "ts", "value"]
-
 
 def check_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every check at every site with its latest value, and whether that is over the threshold or missing."""
@@ -21,41 +19,44 @@ def check_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every reading above the threshold that the catalogue sets for its check."""
-    catalogued = detectors.with_check(readings(spark, data_dir), load(spark, data_dir, "metric_checks"))
+    readings = detectors.clean_readings(polls(spark, data_dir))
+    catalogued = detectors.with_check(readings, load(spark, data_dir, "metric_checks"))
     return catalogued.where("value > threshold").drop("metric_desc")
 
 
 def metric_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each check's last sixty values, raw and standardised, so that detectors can start warm."""
-    return detectors.current_history(readings(spark, data_dir))
+    return detectors.current_history(detectors.clean_readings(polls(spark, data_dir)))
 
 
 def metric_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many standard deviations every reading lies from the readings just before it."""
-    scored = detectors.score_readings(readings(spark, data_dir))
+    scored = detectors.score_readings(polls(spark, data_dir))
     return scored.selectExpr(*READING, "history_size", "z", "zscore_flag as is_outlier")
 
 
 def metric_isolation_check(spark: SparkSession, data_dir: str, *, contamination: float = CONTAMINATION) -> DataFrame:
     """Flag readings that stand apart from their check's recent values, even if they are below the threshold."""
-    scored = detectors.score_readings(readings(spark, data_dir), contamination)
+    scored = detectors.score_readings(polls(spark, data_dir), contamination)
     return scored.selectExpr(*READING, "history_size", "score", "cutoff", "ml_flag as is_outlier")
 
 
 def metric_detector_votes(spark: SparkSession, data_dir: str, *, contamination: float = CONTAMINATION) -> DataFrame:
     """List the readings that threshold, isolation or z-score flags, naming the detectors that agree."""
     checks = load(spark, data_dir, "metric_checks")
-    flagged = detectors.flag_readings(readings(spark, data_dir), checks, contamination=contamination)
-    return flagged.select(*READING, "threshold", "severity", "service", *DETECTOR_NAMES, "detected_by")
+    flagged = detectors.flag_readings(polls(spark, data_dir), checks, contamination=contamination)
+    return flagged.union().select(*READING, "threshold", "severity", "service", *DETECTOR_NAMES, "detected_by")
 
 
 def metric_alert_cooldown(spark: SparkSession, data_dir: str, *, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Raise threshold and z-score alerts, at most one per check and cooldown, and count the repeats held back."""
-    flagged = detectors.flag_readings(readings(spark, data_dir), load(spark, data_dir, "metric_checks"), isolation=False)
-    candidates = flagged.select(*READING, "service", "threshold", "severity", "detected_by")
-    return apply_cooldown_counting(candidates, CHECK, cooldown_seconds)
+    flagged = detectors.flag_readings(polls(spark, data_dir), load(spark, data_dir, "metric_checks"), isolation=False)
+    alerts = apply_cooldown_counting(flagged, cooldown_seconds)
+    return alerts.select(*READING, "service", "threshold", "severity", "detected_by", "suppressed")
 
 
-def approx_contamination_cutoffs(spark: SparkSession, data_dir: str, *, contamination: float = CONTAMINATION) -> DataFrame:
-    """Estimate per check the z-score limit that would flag a given share of readings, to compare with the fixed three."""
-    return sketches.zscore_cutoffs(detectors.score_readings(readings(spark, data_dir)), contamination)
+def approx_contamination_cutoffs(
+    spark: SparkSession, data_dir: str, *, contamination: float = CONTAMINATION
+) -> DataFrame:
+    """Estimate per check the z-score limit that would flag a given share of readings, to compare with three."""
+    return sketches.zscore_cutoffs(detectors.score_readings(polls(spark, data_dir)), contamination)

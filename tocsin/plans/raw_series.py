@@ -8,6 +8,7 @@ from tocsin.functions.numbers import TOLERANCE
 from tocsin.operators import raw_checks, series
 from tocsin.operators.cooldown import apply_cooldown
 from tocsin.operators.detectors import CHECK, with_check
+from tocsin.operators.skew import split_heavy
 from tocsin.plans.inputs import output_folder
 from tocsin.sinks.tables import SnapshotTable
 from tocsin.sources.tables import SCHEMAS, load
@@ -67,4 +68,4 @@ def checks_from_raw_samples(spark: SparkSession, data_dir: str, *, output: str |
     values = SnapshotTable(spark, f"{output_folder(spark, output)}/check_readings", SCHEMAS["check_readings"])
     values.replace(raw_checks.check_values(_scraped(spark, data_dir)))
     catalogued = with_check(values.read(), load(spark, data_dir, "metric_checks")).drop("metric_desc")
-    return apply_cooldown(catalogued.where(f"nanvl(value - threshold, 0) > {TOLERANCE}"), CHECK)
+    return apply_cooldown(split_heavy(catalogued.where(f"nanvl(value - threshold, 0) > {TOLERANCE}"), CHECK))

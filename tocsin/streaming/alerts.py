@@ -16,11 +16,15 @@ from tocsin.streaming.metrics import DISORDER_SECONDS, check_alerts
 from tocsin.streaming.service import Service
 
 
-def handle_readings(service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings]) -> AppendTable:
+def handle_readings(
+    service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings]
+) -> AppendTable:
     """Judge readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
     job = AlertHandling(service.spark, service.output)
     alerts = check_alerts(feed, checks)
-    service.each_result(alerts, "checks", lambda batch, batch_id: job.handle_check_alerts(batch, surroundings(), batch_id))
+    service.each_result(
+        alerts, "checks", lambda batch, batch_id: job.handle_check_alerts(batch, surroundings(), batch_id)
+    )
     return job.alerts
 
 
@@ -28,7 +32,9 @@ def handle_webhooks(service: Service, feed: Feed, surroundings: Callable[[], Sur
     """Handle each webhook delivery once, as it arrives. ``surroundings`` is read anew for every batch."""
     job = AlertHandling(service.spark, service.output)
     deliveries = parse_deliveries(feed.rows())
-    service.each_result(deliveries, "webhooks", lambda batch, batch_id: job.handle_deliveries(batch, surroundings(), batch_id))
+    service.each_result(
+        deliveries, "webhooks", lambda batch, batch_id: job.handle_deliveries(batch, surroundings(), batch_id)
+    )
     return job.alerts
 
 
@@ -41,7 +47,9 @@ def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed)
     """
     spark = service.spark
     schema = "delivery_id bigint, alert_index int, place int, selector int, ts_ns bigint, message string"
-    context, stored_lines = AppendTable(spark, f"{service.output}/alert_context", schema), AppendTable(spark, f"{service.output}/lines")
+    context, stored_lines = AppendTable(spark, f"{service.output}/alert_context", schema), AppendTable(
+        spark, f"{service.output}/lines"
+    )
     lines = on_time(log_feed.rows()).select("site", "labels", "ts_ns", "message", "received_at")
     calls = webhook_feed.rows()
 
@@ -55,4 +63,5 @@ def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed)
     waiting = webhook_feed.with_watermark(calls, "received_at", DISORDER_SECONDS).groupBy(*calls.columns).count()
     passing = log_feed.with_watermark(lines, "received_at", LATENESS_SECONDS + DISORDER_SECONDS)
     service.each_result(waiting.unionByName(passing, allowMissingColumns=True), "context", attach)
+    service.before_start += [webhook_feed.repeat_closing, log_feed.repeat_closing]
     return context

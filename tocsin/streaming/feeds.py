@@ -40,13 +40,20 @@ class Feed:
 
     def heartbeat(self, moment: datetime) -> None:
         """Promise that no row will arrive with a time before ``moment``."""
-        beat = self.spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({epoch_nanos(moment) // 1000}) as heartbeat")
-        beat.write.parquet(f"{self.path}/heartbeat-{uuid.uuid4().hex}")
+        beat = self.spark.range(1, numPartitions=1).selectExpr(
+            f"timestamp_micros({epoch_nanos(moment) // 1000}) as heartbeat"
+        )
+        beat.write.parquet(f"{self.path}/heartbeat-{moment:%Y%m%d}-{uuid.uuid4().hex}")
 
     def close(self) -> None:
         """Promise that no more rows will arrive, so that everything still open is finished."""
         self.heartbeat(_END_OF_TIME)
 
+    def repeat_closing(self) -> None:
+        """Close a closed feed once more. A restarted query remembers only the lowest of its feeds' watermarks."""
+        if files.glob(self.spark, f"{self.path}/heartbeat-{_END_OF_TIME:%Y%m%d}-*"):
+            self.close()
+
     @cached_property
     def _stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(f"{SCHEMAS[self.table]}, heartbeat timestamp").options(**self._options)

@@ -55,7 +55,9 @@ def _closed_runs(feed: Feed, lines: DataFrame, keys: list[str], *totals: Column)
 
 def ingest_responses(service: Service, feed: Feed) -> AppendTable:
     """Flatten log store responses into the log table as they arrive."""
-    service.each_batch(feed.rows(), "ingest", lambda batch, batch_id: store_log_responses(batch, service.output, batch_id))
+    service.each_batch(
+        feed.rows(), "ingest", lambda batch, batch_id: store_log_responses(batch, service.output, batch_id)
+    )
     return fetched_lines(service.spark, service.output)
 
 
@@ -98,7 +100,9 @@ def lateness_totals(counts: DataFrame) -> DataFrame:
 def alert_on_bursts(service: Service, feed: Feed, more_than: int = BURST_LINES) -> SinkTable:
     """Write each burst of a container to ``burst_alerts`` once, with its final count."""
     bucket = F.window("ts", f"{BURST_SECONDS} seconds")
-    counted = _closed_windows(feed, clean_lines(on_time(feed.rows())), bucket, CONTAINER, F.count("*").alias("burst_count"))
+    counted = _closed_windows(
+        feed, clean_lines(on_time(feed.rows())), bucket, CONTAINER, F.count("*").alias("burst_count")
+    )
     bursts = counted.where(F.col("burst_count") > more_than)
     return service.append(bursts.selectExpr(*CONTAINER, "window.start as time_bucket", "burst_count"), "burst_alerts")
 
@@ -106,7 +110,9 @@ def alert_on_bursts(service: Service, feed: Feed, more_than: int = BURST_LINES)
 def track_volume(service: Service, feed: Feed) -> SinkTable:
     """Write every container's line rate to ``volume_rates`` as each sliding window closes."""
     window = F.window("ts", f"{VOLUME_WINDOW_MINUTES} minutes", "1 minute")
-    counted = _closed_windows(feed, clean_lines(on_time(feed.rows())), window, CONTAINER, F.count("*").alias("line_count"))
+    counted = _closed_windows(
+        feed, clean_lines(on_time(feed.rows())), window, CONTAINER, F.count("*").alias("line_count")
+    )
     rates = with_line_rate(counted.selectExpr(*CONTAINER, "window.end as window_end", "line_count"))
     return service.append(rates, "volume_rates")
 
@@ -144,7 +150,7 @@ def alert_on_silence(service: Service, feed: Feed) -> AppendTable:
 
 
 def alert_on_signatures(service: Service, feed: Feed) -> AppendTable:
-    """Append new and spiking signatures to ``signature_alerts`` as runs close, keeping their averages in ``baselines``."""
+    """Append new and spiking signatures to ``signature_alerts`` as runs close; averages go to ``baselines``."""
     spark, keys = service.spark, ["host", "signature"]
     alerts = AppendTable(
         spark,
@@ -171,7 +177,9 @@ def alert_on_signatures(service: Service, feed: Feed) -> AppendTable:
 
 
 def alert_on_logs(
-    service: Service, feed: Feed, run_states: DataFrame, container_states: Callable[[], DataFrame], model: Model | None = None
+    service: Service, feed: Feed, run_states: DataFrame, container_states: Callable[
+        [], DataFrame
+    ], model: Model | None = None
 ) -> AppendTable:
     """All of log alerting, live. ``container_states`` is called for every batch, so that it can read fresh looks.
 
@@ -181,6 +189,8 @@ def alert_on_logs(
     job = LogAlerting(service.spark, service.output, model=model)
     lines = clean_lines(on_time(feed.rows()))
     closed = _closed_runs(feed, lines, [*CONTAINER, "ts_ns", "message"], F.count("*").alias("copies"))
-    service.each_result(closed, "log_alerts", lambda runs, batch_id: job.advance(runs, run_states, container_states(), batch_id))
+    service.each_result(
+        closed, "log_alerts", lambda runs, batch_id: job.advance(runs, run_states, container_states(), batch_id)
+    )
     account_for_lateness(service, feed)
     return job.alerts

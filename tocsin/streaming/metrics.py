@@ -62,7 +62,9 @@ def _judge(contamination: float | None, cooldown_seconds: int) -> Callable[...,
     def judge(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
         site, metric_id, threshold = key
         history, waiting_times, waiting_values, last_alert = memory.getOption or ([], [], [], None)
-        arrivals = [] if memory.hasTimedOut else [(part["micros"].to_numpy(), part["value"].to_numpy()) for part in arrivals]
+        arrivals = [] if memory.hasTimedOut else [
+            (part["micros"].to_numpy(), part["value"].to_numpy()) for part in arrivals
+        ]
         times, values = _greatest_per_time(
             *map(np.concatenate, zip((np.array(waiting_times, dtype=np.int64), np.array(waiting_values)), *arrivals))
         )
@@ -110,7 +112,9 @@ def judge_readings(
         readings = readings.join(checks.select("metric_id", "threshold"), "metric_id")
     per_check = feed.with_watermark(readings, "ts", DISORDER_SECONDS).groupBy(*CHECK, "threshold")
     verdicts = per_check.applyInPandasWithState(
-        _judge(contamination, cooldown_seconds), _VERDICT_SCHEMA, _MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _judge(
+            contamination, cooldown_seconds
+        ), _VERDICT_SCHEMA, _MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return verdicts.selectExpr(*CHECK, "timestamp_micros(micros) as ts", "* except (site, metric_id, micros)")
 
@@ -134,7 +138,9 @@ def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> SinkTa
     return service.append(alerts.select(columns), "check_alerts")
 
 
-def _track_rates(service: Service, feed: Feed, name: str, schema: str, select: Transform, combine: Transform) -> AppendTable:
+def _track_rates(
+    service: Service, feed: Feed, name: str, schema: str, select: Transform, combine: Transform
+) -> AppendTable:
     """Append what ``combine`` makes of counter rates to the table ``name`` as their windows close.
 
     Every window gathers its own samples, so a step or a reset between two batches needs no further state.
@@ -144,7 +150,9 @@ def _track_rates(service: Service, feed: Feed, name: str, schema: str, select: T
     # Rate windows include their end and not their start; Spark's windows do the opposite.
     shifted = samples.withColumn("just_before", F.expr("timestamp_micros(unix_micros(ts) - 1)"))
     window = F.window("just_before", f"{RATE_MINUTES} minutes", "1 minute")
-    per_time = feed.with_watermark(shifted, "just_before", DISORDER_SECONDS).groupBy(window, *samples.drop("value").columns)
+    per_time = feed.with_watermark(shifted, "just_before", DISORDER_SECONDS).groupBy(
+        window, *samples.drop("value").columns
+    )
     closed = per_time.agg(F.max("value").alias("value")).selectExpr("window.end as closed_end", "* except (window)")
 
     def rate(batch: DataFrame, batch_id: int) -> None:

@@ -44,6 +44,7 @@ class Service:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self.before_start: list[Callable[[], None]] = []
         self._writers: list[DataStreamWriter] = []
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
@@ -80,6 +81,8 @@ class Service:
 
         ``settings`` apply to these queries only.
         """
+        for prepare in self.before_start:
+            prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _settings(self.spark, settings or {}):
             return [writer.trigger(**trigger).start() for writer in self._writers]
