@@ -1,3 +1,4 @@
+import html
 import json
 import re
 from datetime import timedelta
@@ -6,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, line, ns, only, rows_of, sql_rows, tuples_of
 from tocsin.operators.log_context import context_lines, relevant_logs
-from tocsin.operators.mail import PLACEHOLDERS
+from tocsin.operators.mail import MAIL_COLOURS, PLACEHOLDERS
 from tocsin.operators.models import with_retries
 from tocsin.operators.root_cause import RCA_FIELDS
 from tocsin.operators.routing import with_recipients
@@ -76,6 +77,9 @@ def test_mails_hold_the_analysis_with_placeholders_for_what_is_missing(spark, aw
     assert_fixed_parts_match(mails, awkward_data)
     queued = ("recipients", "subject", "body")
     assert_same_rows(rows_of(Outbox(spark, str(tmp_path)).read(), *queued), only(mails, *queued))
+    for body, html_body in tuples_of(Outbox(spark, str(tmp_path)).read(), "body", "html_body"):
+        assert html.escape(body, quote=False) in html_body
+        assert ("Severity critical" in body) == (MAIL_COLOURS["critical"] in html_body)
     analyses = by_alert(sql_rows("alert_rca_with_fallback", awkward_data))
     for key, mail in by_alert(mails).items():
         assert mail["subject"] == f"{mail['subject_head']} | ID: {mail['alert_id']}"

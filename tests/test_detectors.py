@@ -1,10 +1,11 @@
+import json
 from datetime import timedelta
 from itertools import groupby
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, frame, only, rows_of, sql_rows, tuples_of
+from tests.support import assert_same_rows, at, frame, only, rows_of, sql_rows, tuples_of, write_tables
 from tocsin.operators.cooldown import apply_cooldown_counting
 from tocsin.operators.isolation import score_windows
 from tocsin.operators.skew import split_heavy
@@ -77,3 +78,16 @@ def test_a_long_chain_of_cooldowns(spark, limit):
         frame(spark, "name string, ts timestamp", [{"name": "a", "ts": time} for time in times]), ["name"], limit
     )
     assert tuples_of(apply_cooldown_counting(candidates), "ts", "suppressed") == list(map(tuple, expected))
+
+
+def test_a_row_in_a_json_catalogue_adds_a_check_for_raw_answers(spark, tmp_path):
+    def answer(minute, value):
+        body = json.dumps({"data": {"result": [{"value": [at(minute * 60).timestamp(), value]}]}})
+        return {"response_id": minute, "site": "s1", "metric_id": "fan_speed", "kind": "instant", "body": body}
+
+    values = ["10", "11"] * 10 + ["NaN", "+Inf", "90", "95"]
+    data = write_tables(tmp_path, metric_responses=[answer(*entry) for entry in enumerate(values)])
+    check = {"metric_id": "fan_speed", "threshold": 80, "severity": "info", "service": "racks", "description": "Fan"}
+    (tmp_path / "metric_checks.json").write_text(json.dumps([check], indent=2))
+    alerts = metric_checks.polled_metric_alerts(spark, data)
+    assert tuples_of(alerts, "ts", "value", "service", "detected_by") == [(at(1320), 90.0, "racks", "static+ml+zscore")]

@@ -20,6 +20,11 @@ def test_the_forest_agrees_with_a_textbook_one(size):
     assert np.abs(forest_scores(rows) - plain_scores(rows)).mean() < 0.015
 
 
+def test_many_features_with_many_values_each():
+    rows = list(map(tuple, np.random.default_rng(0).lognormal(size=(300, 12)).tolist()))
+    assert np.abs(forest_scores(rows) - plain_scores(rows)).mean() < 0.015
+
+
 @pytest.mark.parametrize("size", [1, 2, 50, 1000])
 def test_equal_points_are_all_ordinary(size):
     assert set(forest_scores([(3, 1)] * size)) == {0.5}

@@ -9,7 +9,7 @@ from tocsin.operators.skew import split_heavy
 
 
 def test_even_identical_rows_of_a_heavy_group_are_dealt_evenly(spark):
-    split = split_heavy(spark.range(3000).selectExpr("if(id < 1000, -1, id) as key"), ["key"], limit=100)
+    split = split_heavy(spark.range(3000).selectExpr("if(id < 1000, -1, id) as key"), ["key"], limit=500)
     slices = Counter(tuples_of(split.heavy, "slice"))
     assert len(slices) == 10 and max(slices.values()) < 150
     assert (split.light.count(), split.union().count()) == (2000, 3000)

@@ -12,6 +12,7 @@ from tests import awkward_fleet
 from tests.plain_forest import plain_scores
 from tests.support import arrow_table, assert_same_rows, at, line, only, rows_of, sql_rows, tuples_of
 from tocsin.plans import live
+from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks.tables import AppendTable, SnapshotTable
 from tocsin.sources.tables import load
 from tocsin.streaming import alerts, logs, metrics
@@ -49,7 +50,8 @@ def trickle(service, feed, pieces):
         service.run()
 
 
-def test_copies_of_a_reading_may_come_in_different_batches(spark, service, feed_of, awkward_data):
+def test_copies_of_a_reading_may_come_in_different_batches(spark, service, feed_of, awkward_data, monkeypatch):
+    monkeypatch.setattr(metrics, "_READINGS_AT_ONCE", 7)
     feed = feed_of("check_readings")
     scores = metrics.track_zscores(service, feed)
     raised = metrics.alert_on_breaches(service, feed, load(spark, awkward_data, "metric_checks"))
@@ -132,6 +134,25 @@ def test_a_job_with_an_inbox_picks_up_where_it_stopped_and_keeps_late_lines(spar
     assert tuples_of(AppendTable(spark, f"{tmp_path}/output/late_lines").read(), "message") == [("tardy",)]
 
 
+@pytest.mark.parametrize("name", ["stream_log_alert_job", "stream_signature_alerts"])
+def test_a_backfill_that_crashes_before_saving_its_state_resumes_exactly(
+    spark, awkward_data, tmp_path, monkeypatch, name
+):
+    replace = SnapshotTable.replace
+
+    def crash_on_the_second_state(table, rows, batch_id=None):
+        if table.latest():
+            raise OSError("made-up failure of the store")
+        replace(table, rows, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SnapshotTable, "replace", crash_on_the_second_state)
+        QUERIES[name](spark, awkward_data, output=str(tmp_path))
+    for _ in range(2):
+        result = QUERIES[name](spark, awkward_data, output=str(tmp_path))
+        assert_same_rows(rows_of(result), sql_rows(name, awkward_data))
+
+
 def test_every_arriving_line_is_scored_by_the_same_forest(spark, awkward_data):
     scored = rows_of(live.stream_forest_scoring(spark, awkward_data))
     columns = ("host", "container", "ts_ns", "message", "message_length")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +58,18 @@ def lookup(key: Column | str, table: Mapping[str, object], default: object = Non
     return F.coalesce(F.try_element_at(entries, key), F.lit(default))
 
 
-def joined_in_order(text: Column, order: Sequence[Column | str], separator: str) -> Column:
-    """Aggregate: the group's texts, sorted by ``order`` and joined."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], separator)
+def escape_html(text: Column | str) -> Column:
+    """A text that is safe to put between HTML tags."""
+    for special, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(special), F.lit(entity))
+    return text
+
+
+def fill(template: str, fields: Mapping[str, Column | str]) -> Column:
+    """Fill each ``{name}`` in a template from ``fields``, or else from the column of that name."""
+    parts = list(Formatter().parse(template))
+    pattern = "".join(text.replace("%", "%%") + ("%s" if name else "") for text, name, _, _ in parts)
+    return F.format_string(pattern, *(fields.get(name, name) for _, name, _, _ in parts if name))
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

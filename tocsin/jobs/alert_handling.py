@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tocsin.functions.text import short_hash
 from tocsin.jobs.ingest import record_deliveries
@@ -108,7 +109,7 @@ class AlertHandling:
         )
         in_parallel(
             self.spark,
-            lambda: self.alerts.append_once(enriched.to(self.alerts.read().schema), KEY, batch_id),
+            lambda: self.alerts.append_once(enriched.to(StructType.fromDDL(ALERT_SCHEMA)), KEY, batch_id),
             lambda: self.history.append_once(summaries, KEY, batch_id),
             lambda: self.outbox.queue_mails(enriched, batch_id),
         )

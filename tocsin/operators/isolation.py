@@ -56,12 +56,34 @@ def distinct_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _draw_samples(copies: np.ndarray, size: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Each tree's sample, drawn without replacement, as parallel arrays of tree, point and times drawn."""
-    population = np.repeat(np.arange(len(copies)), copies)
-    if len(population) > size:
-        population = population[np.array([random.choice(len(population), size, replace=False) for _ in range(TREES)])]
-    pairs, drawn = np.unique(np.arange(TREES)[:, None] * len(copies) + population, return_counts=True)
-    return *np.divmod(pairs, len(copies)), drawn
+    """Each tree's sample, as parallel arrays of tree, point and times drawn.
+
+    All copies are shuffled into a ring once, and every tree takes another stretch of it. Each stretch is an even
+    draw without replacement, and together they use all copies about equally often.
+    """
+    ring = random.permutation(np.repeat(np.arange(len(copies)), copies))
+    stretches = np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[:size]]), size)
+    samples = np.sort(stretches[np.arange(TREES) * len(ring) // TREES].astype(np.int32), axis=1)
+    firsts = np.flatnonzero(np.diff(samples, axis=1, prepend=-1))
+    return firsts // size, samples.ravel()[firsts].astype(np.intp), np.diff(firsts, append=samples.size)
+
+
+def _pack_ranks(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rank of each point in each feature as bit fields of a few words, and every feature's word and bit mask.
+
+    The bits in which a node's points differ then show at once which features still vary there.
+    """
+    words, word_of, mask_of, shift = [np.zeros(len(points), dtype=np.int64)], [], [], 0
+    for column in points.T:
+        values, ranks = np.unique(column, return_inverse=True)
+        width = (len(values) - 1).bit_length()
+        if shift + width > 63:
+            words, shift = [*words, np.zeros_like(words[0])], 0
+        words[-1] |= ranks << shift
+        word_of.append(len(words) - 1)
+        mask_of.append([(2**width - 1) << shift])
+        shift += width
+    return np.array(words), np.array(word_of), np.array(mask_of)
 
 
 def grow_forest(points: np.ndarray, copies: np.ndarray) -> Forest:
@@ -71,31 +93,35 @@ def grow_forest(points: np.ndarray, copies: np.ndarray) -> Forest:
     height = max(sample_size - 1, 1).bit_length()
     bottom = TREES << height
     feature, cut, depth = np.zeros(bottom, dtype=np.intp), np.full(bottom, np.inf), np.zeros(bottom)
+    typical = typical_depth(np.arange(sample_size + 1))
+    words, word_of, mask_of = _pack_ranks(points)
 
+    # One entry per tree and sampled point that hasn't reached its leaf, kept sorted by node.
     tree, point, weight = _draw_samples(copies, sample_size, random)
-    node, columns = tree + TREES, np.ascontiguousarray(points.T)
+    node = (tree + TREES).astype(np.min_scalar_type(2 * bottom))
     for level in range(height + 1):
-        starts = np.flatnonzero(np.diff(node, prepend=0))
-        nodes = node[starts]
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        nodes, sizes = node[starts].astype(np.intp), np.diff(starts, append=len(node))
         # Every node counts as a leaf until its left child overwrites the entry.
-        depth[(nodes << (height - level)) - bottom] = level + typical_depth(np.add.reduceat(weight, starts))
-        if level == height or len(starts) == len(node):
-            break
-        sizes = np.diff(starts, append=len(node))
+        depth[(nodes << (height - level)) - bottom] = level + typical[np.add.reduceat(weight, starts)]
         divisible = sizes > 1
-        in_play = np.repeat(divisible, sizes)
-        nodes, sizes, node, point, weight = nodes[
-            divisible
-        ], sizes[divisible], node[in_play], point[in_play], weight[in_play]
-        starts, values = np.cumsum(sizes) - sizes, columns.take(point, axis=1)
-        low, high = np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
-        chosen = np.argmax(random.random(low.shape) + (high > low), axis=0), np.arange(len(nodes))
-        feature[nodes] = chosen[0]
-        cut[nodes] = random.uniform(low[chosen], high[chosen])
-        node = 2 * node + (points[point, feature[node]] > cut[node])
+        if level == height or not divisible.any():
+            break
+        staying = np.flatnonzero(np.repeat(divisible, sizes))
+        nodes, sizes, point = nodes[divisible], sizes[divisible], point[staying]
+        starts, ranks = np.cumsum(sizes) - sizes, words.take(point, axis=1)
+        differing = np.bitwise_or.reduceat(ranks, starts, axis=1) ^ np.bitwise_and.reduceat(ranks, starts, axis=1)
+        varying_so_far = np.cumsum(differing[word_of] & mask_of != 0, axis=0, dtype=np.int16)
+        pick = (random.random(len(nodes)) * varying_so_far[-1]).astype(np.int16)
+        feature[nodes] = chosen = (varying_so_far <= pick).sum(axis=0)
+
+        values = points.take(point * points.shape[1] + np.repeat(chosen, sizes))
+        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        cut[nodes] = cuts = low + random.random(len(nodes)) * (high - low)
+        node = 2 * node[staying] + (values > np.repeat(cuts, sizes))
         order = np.argsort(node, kind="stable")
-        node, point, weight = node[order], point[order], weight[order]
-    return Forest(feature, cut, depth / typical_depth(sample_size) if sample_size > 1 else np.ones(bottom))
+        node, point, weight = node[order], point[order], weight[staying[order]]
+    return Forest(feature, cut, depth / typical[-1] if sample_size > 1 else np.ones(bottom))
 
 
 def score_points(forest: Forest, points: np.ndarray) -> np.ndarray:

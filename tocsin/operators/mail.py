@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from string import Formatter
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import utc_text
-from tocsin.functions.text import fixed, lookup, or_default
+from tocsin.functions.text import escape_html, fill, fixed, lookup, or_default
 from tocsin.operators.log_context import MAIL_LINES
 from tocsin.operators.root_cause import RCA_FIELDS
 
@@ -46,16 +44,21 @@ From the logs:
 {log_snippet}
 """
 
+# The colour of each severity in HTML mails, and that of any other.
+MAIL_COLOURS = {"critical": "#dc2626", "warning": "#d97706", "info": "#2563eb"}
+OTHER_MAIL_COLOUR = "#6b7280"
 
-def _fill(template: str, fields: dict[str, Column]) -> Column:
-    """Fill each ``{name}`` in a template from ``fields`` or else from the column of that name."""
-    parts = list(Formatter().parse(template))
-    pattern = "".join(text.replace("%", "%%") + ("%s" if name else "") for text, name, _, _ in parts)
-    return F.format_string(pattern, *(fields.get(name, name) for _, name, _, _ in parts if name))
+HTML_BODY = """\
+<!DOCTYPE html>
+<html><head><meta charset="utf-8"></head><body style="font-family:sans-serif">
+<h2 style="background:{colour};color:white;padding:12px">{heading}</h2>
+<div style="white-space:pre-wrap;border-left:4px solid {colour};padding-left:12px">{text}</div>
+</body></html>
+"""
 
 
 def with_mail(alerts: DataFrame) -> DataFrame:
-    """Add ``subject`` and ``body``, and their main parts, to alerts with an id, logs, an analysis and recipients."""
+    """Add ``subject``, ``body``, ``html_body`` and their parts to alerts with an id, logs, analysis and recipients."""
     parts = alerts.selectExpr(
         "*",
         r"""concat_ws('\n', transform(rca.remediation, (step, index) -> concat('  ', index + 1, '. ', nvl(step, '?'))))
@@ -73,4 +76,10 @@ def with_mail(alerts: DataFrame) -> DataFrame:
         **{field: or_default(f"rca.{field}", PLACEHOLDERS.get(field, "?")) for field in RCA_FIELDS},
     }
     texts = {"subject_head": SUBJECT_HEAD, "subject": SUBJECT, "body": BODY}
-    return parts.withColumns({name: _fill(template, fields) for name, template in texts.items()})
+    html_fields = {
+        "colour": lookup("severity", MAIL_COLOURS, OTHER_MAIL_COLOUR),
+        "heading": escape_html("subject_head"),
+        "text": escape_html("body"),
+    }
+    plain = parts.withColumns({name: fill(template, fields) for name, template in texts.items()})
+    return plain.withColumn("html_body", fill(HTML_BODY, html_fields))

@@ -22,6 +22,9 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 _LEAST_TASK_ROWS = 5_000
 _MOST_TASK_ROWS = 250_000
 
+# Slices are smaller than the limit, because hashing may put several of them into one task.
+_SLICES_PER_LIMIT = 5
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -35,7 +38,7 @@ class Split:
     """Rows divided by the size of their group.
 
     ``light`` is partitioned by the ``keys``, so that all work within its groups needs no further shuffle.
-    ``heavy`` is None when all groups are light. Otherwise its rows carry ``slices``, the number of task-sized parts
+    ``heavy`` is None when all groups are light. Otherwise its rows carry ``slices``, the number of parts
     of their group, and ``slice``, the part that they were dealt to.
     """
 
@@ -65,7 +68,8 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
     tasks = 1 + max(min(light_rows // _LEAST_TASK_ROWS, cores - 1), light_rows // _MOST_TASK_ROWS)
     if largest <= limit:
         return Split(keys, rows.repartition(tasks, *keys), None)
-    heavy = materialize(sizes.where(f"count > {limit}").selectExpr(*keys, f"int(ceil(count / {limit})) as slices"))
+    slices = f"int(ceil(count * {_SLICES_PER_LIMIT} / {limit})) as slices"
+    heavy = materialize(sizes.where(f"count > {limit}").selectExpr(*keys, slices))
     dealt = rows.join(heavy, keys).select(*rows.columns, "slices", F.expr("int(rand(0) * slices) as slice"))
     light = rows.join(heavy, keys, "anti").select(rows.columns)
     return Split(keys, light.repartition(tasks, *keys), materialize(dealt))

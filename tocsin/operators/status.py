@@ -1,4 +1,4 @@
-"""The two views of a status page: where every check stands, and what has alerted lately."""
+"""The views of a status page: where every check stands, what has alerted lately, and whether the stores answer."""
 
 from __future__ import annotations
 
@@ -42,3 +42,14 @@ def newest_anomalies(history: DataFrame, limit: int = HISTORY_LENGTH) -> DataFra
     """Each site's newest anomalies; ``place`` 1 is the newest, and the first ten are ``on_dashboard``."""
     newest = top_rows(history, ["site"], [F.desc("ts"), "metric_id", "service", "severity", "detected_by"], limit)
     return newest.withColumn("on_dashboard", F.col("place") <= DASHBOARD_LENGTH)
+
+
+def fetch_health(fetches: DataFrame) -> DataFrame:
+    """Per ``store`` and ``target``: whether the latest fetch ``failed``, how many did, and the last good one."""
+    return fetches.groupBy("store", "target").agg(
+        F.expr("if(max((fetched_at, response_id, failed)).failed, 'down', 'up') as status"),
+        F.count("*").alias("fetches"),
+        F.count_if("failed").alias("failures"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.expr("max(fetched_at) filter (where not failed) as last_success_at"),
+    )

@@ -127,12 +127,12 @@ def count_templates(lines: DataFrame) -> DataFrame:
     """
     per_container = (
         _label_for_counting(lines)
-        .groupBy("template_id", *RUN, "container")
-        .agg(F.sum("copies").alias("line_count"), F.min(F.struct(*LINE_ORDER, "template")).alias("first_line"))
+        .groupBy("run_end", "host", "template", "container")
+        .agg(F.sum("copies").alias("line_count"), F.min(F.struct(*LINE_ORDER)).alias("first_line"))
     )
-    counted = per_container.groupBy("template_id", *RUN).agg(
+    counted = per_container.groupBy(short_hash("template").alias("template_id"), *RUN).agg(
         F.sum("line_count").alias("line_count"),
-        F.min("first_line").alias("first_line"),
+        F.min(F.col("first_line").withField("template", F.col("template"))).alias("first_line"),
         F.expr("sort_array(collect_list(struct(first_line.ts_ns, container))).container as container_list"),
     )
     return counted.selectExpr(

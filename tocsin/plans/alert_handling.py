@@ -118,9 +118,9 @@ def alert_email_outbox(
     alerts = keyed_webhook_alerts(parse_deliveries(load(spark, data_dir, "alert_webhooks")))
     parts = ["alert_id", "recipients", "subject_head", "subject", "steps_text", "log_snippet", "body"]
     enriched = enrich(alerts, surroundings(spark, data_dir, on_call, model, recorded_replies=True))
-    mails = materialize(enriched.select(*WEBHOOK_ALERT, *parts, "alert_key", "ts"))
+    mails = materialize(enriched.select(*WEBHOOK_ALERT, *parts, "alert_key", "ts", "html_body"))
     Outbox(spark, output_folder(spark, output)).queue_mails(mails)
-    return mails.drop("alert_key", "ts")
+    return mails.drop("alert_key", "ts", "html_body")
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

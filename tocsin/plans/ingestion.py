@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.jobs import ingest
 from tocsin.jobs.log_alerting import report_corrupt_states
+from tocsin.operators.status import fetch_health
 from tocsin.plans import inputs
 from tocsin.plans.inputs import output_folder
 from tocsin.sinks.tables import UpsertTable
+from tocsin.sources import log_responses, metric_responses
 from tocsin.sources.run_states import state_entries
 from tocsin.sources.tables import load
 from tocsin.streaming.replay import time_portions
@@ -73,3 +75,13 @@ def upsert_metric_history(
     for responses in _in_loads(load(spark, data_dir, "metric_responses"), loads):
         ingest.merge_into_history(responses, history)
     return history.read().select(*ingest.HISTORY_POINT, "value", "response_id", "fetched_at")
+
+
+def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each host's log store and each site's metric store answers; one that doesn't hides all else."""
+    logs = log_responses.parse_responses(load(spark, data_dir, "log_responses"))
+    metrics = metric_responses.parse_responses(load(spark, data_dir, "metric_responses"))
+    fetch = ["fetched_at", "response_id"]
+    of_logs = logs.selectExpr("'logs' as store", "host as target", *fetch, "failure is not null as failed")
+    of_metrics = metrics.selectExpr("'metrics' as store", "site as target", *fetch, "reason is not null as failed")
+    return fetch_health(of_logs.unionByName(of_metrics))

@@ -38,7 +38,7 @@ def _serve(
 ) -> DataFrame:
     service = Service(spark, output_folder(spark, output))
     with scratch_scope():
-        folder = inbox or new_folder(spark, "inbox")
+        folder = inbox or (f"{output}/backfill" if output else new_folder(spark, "backfill"))
         feeds = [Feed(spark, folder, table) for table in tables]
         result = job(service, *feeds)
         if inbox:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators import detectors, sketches, status
-from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown_counting
+from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown, apply_cooldown_counting
 from tocsin.operators.detectors import DETECTOR_NAMES, READING
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.plans.inputs import polls
+from tocsin.sinks.scratch import materialize
+from tocsin.sources.metric_responses import instant_readings, parse_responses
 from tocsin.sources.tables import load
 
 
@@ -60,3 +62,11 @@ def approx_contamination_cutoffs(
 ) -> DataFrame:
     """Estimate per check the z-score limit that would flag a given share of readings, to compare with three."""
     return sketches.zscore_cutoffs(detectors.score_readings(polls(spark, data_dir)), contamination)
+
+
+def polled_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from a metric store's raw instant answers straight to the alerts that the three detectors raise."""
+    answers = instant_readings(parse_responses(load(spark, data_dir, "metric_responses"), "instant"))
+    readings = materialize(answers.where("outcome = 'ok' and ts is not null").select(READING))
+    alerts = apply_cooldown(detectors.flag_readings(readings, load(spark, data_dir, "metric_checks")))
+    return alerts.select(*READING, "service", "threshold", "severity", "detected_by")

@@ -19,28 +19,31 @@ BODY_SCHEMA = """
 ENTRY = ["response_id", "stream_index", "entry_index"]
 LINE_COLUMNS = ["host", "container", "source", "compose_service", "ts_ns", "ts", "message"]
 
-# Reasons for which a whole response, and for which a single entry, is set aside.
+# Reasons for which a whole response is set aside. For a single entry, they are 'bad_time' and 'no_line'.
 RESPONSE_FAULTS = ("no_body", "unreadable_body", "unsuccessful")
-ENTRY_FAULTS = ("bad_time", "no_line")
 
 
-def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One row per entry of a successful response, and one per failed response.
-
-    ``reason`` is null for valid entries and names the fault otherwise. Positions count from 0 over all entries,
-    valid or not, so they point into the original body.
-    """
-    parsed = with_document(responses, "body", BODY_SCHEMA).selectExpr(
-        "response_id",
-        "fetched_at",
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """The responses with their list of ``streams``, or with the ``failure`` and the ``failed_body``."""
+    return with_document(responses, "body", BODY_SCHEMA).selectExpr(
+        "* except (body, document)",
         """case when body is null then 'no_body'
                 when document is null then 'unreadable_body'
                 when document.status is distinct from 'success' then 'unsuccessful' end as failure""",
         "if(document.status = 'success', null, body) as failed_body",
         "if(document.status = 'success', document.data.result, null) as streams",
     )
+
+
+def flatten_responses(responses: DataFrame) -> DataFrame:
+    """One row per entry of a successful response, and one per failed response.
+
+    ``reason`` is null for valid entries and names the fault otherwise. Positions count from 0 over all entries,
+    valid or not, so they point into the original body.
+    """
     entries = (
-        parsed.selectExpr("*", "posexplode_outer(streams) as (stream_index, result)")
+        parse_responses(responses)
+        .selectExpr("*", "posexplode_outer(streams) as (stream_index, result)")
         .selectExpr("* except (streams, result)", "result.*")
         .selectExpr("* except (values)", "posexplode_outer(values) as (entry_index, entry)")
         .where("failure is not null or entry_index is not null")

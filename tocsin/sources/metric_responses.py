@@ -15,10 +15,10 @@ BODY_SCHEMA = """
 """
 
 
-def parse_responses(responses: DataFrame, kind: str) -> DataFrame:
-    """The responses of one kind with their list of series as ``result``, which is null for a failed response."""
-    parsed = with_document(responses.where(F.col("kind") == kind), "body", BODY_SCHEMA)
-    return parsed.selectExpr(
+def parse_responses(responses: DataFrame, kind: str | None = None) -> DataFrame:
+    """The responses, or those of one kind, with their list of series as ``result``; it is null for a failed one."""
+    chosen = responses if kind is None else responses.where(F.col("kind") == kind)
+    return with_document(chosen, "body", BODY_SCHEMA).selectExpr(
         "* except (body, document)",
         "document.data.result",
         "if(document.data.result is null, body, null) as failed_body",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.sinks import files
+
 SCHEMAS = {
     "log_lines": (
         "ts_ns bigint, site string, host string, container_name string, source string, compose_service string, "
@@ -27,21 +29,21 @@ SCHEMAS = {
     "service_owners": "service string, owners array<string>",
 }
 
-
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read one input table from Parquet or, for catalogues that people edit, from a JSON list of objects."""
-    reader = spark.read.schema(SCHEMAS[table])
-    return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+# The small tables that people edit. They don't grow with the fleet.
+CATALOGUES = ("metric_checks", "rca_rules", "service_owners")
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in a folder that holds all of them."""
+    """Where a table lies in a folder that holds all of them; a Parquet file or a folder of such files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table from a folder that holds all of them."""
-    return read_table(spark, table, table_path(data_dir, table))
+    """Read one input table. A catalogue is read from ``<table>.json``, a list of objects, if that file exists."""
+    reader = spark.read.schema(SCHEMAS[table])
+    if table in CATALOGUES and files.exists(spark, edited := f"{data_dir}/{table}.json"):
+        return reader.json(edited, multiLine=True, mode="FAILFAST")
+    return reader.parquet(table_path(data_dir, table))
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,43 +20,45 @@ from tocsin.sources.tables import SCHEMAS
 ARRIVAL_COLUMNS = {
     "log_lines": "received_at",
     "log_responses": "fetched_at",
-    "metric_responses": "fetched_at",
     "alert_webhooks": "received_at",
     "check_readings": "ts",
     "metric_samples": "ts",
 }
 
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+
+
+def write_heartbeat(spark: SparkSession, folder: str, moment: datetime) -> None:
+    """Put a heartbeat into a folder: a file with the single column ``heartbeat``, which the table's own files lack."""
+    micros = epoch_nanos(moment) // 1000
+    beat = spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({micros}) as heartbeat")
+    beat.write.parquet(f"{folder}/heartbeat-{moment:%Y%m%d}-{uuid.uuid4().hex}")
 
 
 class Feed:
     """The subfolder of an ``inbox`` that is named after a table."""
 
-    def __init__(self, spark: SparkSession, inbox: str, table: str, max_files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, inbox: str, table: str):
         self.spark, self.table, self.path = spark, table, f"{inbox}/{table}"
-        self.arrival = ARRIVAL_COLUMNS[table]
-        self._options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        self.arrival, self.has_watermark = ARRIVAL_COLUMNS[table], False
         files.make_folder(spark, self.path)
 
     def heartbeat(self, moment: datetime) -> None:
         """Promise that no row will arrive with a time before ``moment``."""
-        beat = self.spark.range(1, numPartitions=1).selectExpr(
-            f"timestamp_micros({epoch_nanos(moment) // 1000}) as heartbeat"
-        )
-        beat.write.parquet(f"{self.path}/heartbeat-{moment:%Y%m%d}-{uuid.uuid4().hex}")
+        write_heartbeat(self.spark, self.path, moment)
 
     def close(self) -> None:
         """Promise that no more rows will arrive, so that everything still open is finished."""
-        self.heartbeat(_END_OF_TIME)
+        self.heartbeat(END_OF_TIME)
 
     def repeat_closing(self) -> None:
         """Close a closed feed once more. A restarted query remembers only the lowest of its feeds' watermarks."""
-        if files.glob(self.spark, f"{self.path}/heartbeat-{_END_OF_TIME:%Y%m%d}-*"):
+        if files.glob(self.spark, f"{self.path}/heartbeat-{END_OF_TIME:%Y%m%d}-*"):
             self.close()
 
     @cached_property
     def _stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(f"{SCHEMAS[self.table]}, heartbeat timestamp").options(**self._options)
+        reader = self.spark.readStream.schema(f"{SCHEMAS[self.table]}, heartbeat timestamp")
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def rows(self) -> DataFrame:
@@ -69,6 +71,7 @@ class Feed:
         Filter before this step, not after it: the optimizer would move a later filter ahead of the watermark,
         where it would take the heartbeats out.
         """
+        self.has_watermark = True
         beats = self._stream.where("heartbeat is not null").selectExpr(f"heartbeat as {time}", "heartbeat")
         marked = rows.unionByName(beats, allowMissingColumns=True).withWatermark(time, f"{delay_seconds} seconds")
         return marked.where(f"not {time} <=> heartbeat").drop("heartbeat")

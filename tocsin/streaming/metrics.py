@@ -15,6 +15,7 @@ from tocsin.operators import raw_checks
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, cooldown_gate
 from tocsin.operators.detectors import (
     CHECK,
+    DETECTOR_NAMES,
     HISTORY,
     ZSCORE_LIMIT,
     ZSCORE_MIN_HISTORY,
@@ -32,6 +33,9 @@ from tocsin.streaming.service import Service, SinkTable
 # Readings and samples may be this many seconds out of order. Until then, a greater value for the same time can come.
 DISORDER_SECONDS = 5
 
+# A check's readings are judged so many at a time, which bounds the memory that their windows take.
+_READINGS_AT_ONCE = 10_000
+
 _MEMORY_SCHEMA = "history array<double>, waiting_times array<bigint>, waiting_values array<double>, last_alert bigint"
 _VERDICT_SCHEMA = (
     "site string, metric_id string, micros bigint, value double, history_size int, z double, "
@@ -56,38 +60,52 @@ def _greatest_per_time(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarra
     return distinct, values[order][first]
 
 
+def _verdicts(
+    history: np.ndarray, values: np.ndarray, threshold: float, contamination: float | None
+) -> dict[str, np.ndarray]:
+    """The detectors' columns for consecutive readings. Without a ``contamination``, isolation isn't tested."""
+    series = np.concatenate([history, values])
+    position = np.arange(len(history), len(series))
+    history_size, z = np.minimum(position, HISTORY), _zscores(series, len(values))
+    isolated = np.zeros(len(values), dtype=bool)
+    if contamination is not None:
+        isolated = np.greater(*isolation_scores(series, position + 1, history_size + 1, contamination))
+    return {
+        "value": values,
+        "history_size": history_size,
+        "z": z,
+        "static_flag": values > threshold,
+        "ml_flag": isolated,
+        "zscore_flag": np.abs(z) > ZSCORE_LIMIT + TOLERANCE,
+    }
+
+
 def _judge(contamination: float | None, cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """The function that takes one check through one batch. Without a ``contamination``, isolation isn't tested."""
+    """The function that takes one check through one batch."""
 
     def judge(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
         site, metric_id, threshold = key
         history, waiting_times, waiting_values, last_alert = memory.getOption or ([], [], [], None)
-        arrivals = [] if memory.hasTimedOut else [
-            (part["micros"].to_numpy(), part["value"].to_numpy()) for part in arrivals
-        ]
-        times, values = _greatest_per_time(
-            *map(np.concatenate, zip((np.array(waiting_times, dtype=np.int64), np.array(waiting_values)), *arrivals))
-        )
+        parts = [(np.array(waiting_times, dtype=np.int64), np.array(waiting_values, dtype=float))]
+        if not memory.hasTimedOut:
+            parts += [(part["micros"].to_numpy(), part["value"].to_numpy()) for part in arrivals]
+        times, values = _greatest_per_time(*map(np.concatenate, zip(*parts)))
         final = int(np.searchsorted(times, memory.getCurrentWatermarkMs() * 1000, side="right"))
-        series = np.concatenate([history, values[:final]])
-        if final:
-            position = np.arange(len(history), len(series))
-            history_size = np.minimum(position, HISTORY)
-            z = _zscores(series, final)
-            flags = {
-                "static_flag": values[:final] > threshold,
-                "ml_flag": np.zeros(final, dtype=bool),
-                "zscore_flag": np.abs(z) > ZSCORE_LIMIT + TOLERANCE,
-            }
-            if contamination is not None:
-                flags["ml_flag"] = np.greater(*isolation_scores(series, position + 1, history_size + 1, contamination))
-            is_alert, admit = np.any(list(flags.values()), axis=0), cooldown_gate(cooldown_seconds, last_alert)
+
+        admit = cooldown_gate(cooldown_seconds, last_alert)
+        for start in range(0, final, _READINGS_AT_ONCE):
+            chunk = slice(start, min(start + _READINGS_AT_ONCE, final))
+            verdicts = _verdicts(np.array(history), values[chunk], threshold, contamination)
+            is_alert = np.any([verdicts[flag] for flag in DETECTOR_NAMES], axis=0)
             for index in np.flatnonzero(is_alert):
-                (last_alert,) = admit(int(times[index]))
-                is_alert[index] = last_alert == times[index]
-            reading = {"site": site, "metric_id": metric_id, "micros": times[:final], "value": values[:final]}
-            yield pd.DataFrame({**reading, "history_size": history_size, "z": z, **flags, "is_alert": is_alert})
-        memory.update((series[-HISTORY:].tolist(), times[final:].tolist(), values[final:].tolist(), last_alert))
+                (last_alert,) = admit(int(times[start + index]))
+                is_alert[index] = last_alert == times[start + index]
+            history = [*history, *values[chunk].tolist()][-HISTORY:]
+            yield pd.DataFrame(
+                {"site": site, "metric_id": metric_id, "micros": times[chunk], **verdicts, "is_alert": is_alert}
+            )
+
+        memory.update((history, times[final:].tolist(), values[final:].tolist(), last_alert))
         if final < len(times):
             memory.setTimeoutTimestamp(int(times[final]) // 1000)
 
@@ -156,7 +174,9 @@ def _track_rates(
     closed = per_time.agg(F.max("value").alias("value")).selectExpr("window.end as closed_end", "* except (window)")
 
     def rate(batch: DataFrame, batch_id: int) -> None:
-        table.append(combine(counter_windows(batch).where("window_end = closed_end")), batch_id)
+        first, last = batch.selectExpr("unix_seconds(min(closed_end))", "unix_seconds(max(closed_end))").first()
+        rates = counter_windows(batch.drop("closed_end")).where(f"unix_seconds(window_end) between {first} and {last}")
+        table.append(combine(rates), batch_id)
 
     service.each_result(closed, name, rate)
     return table

@@ -8,14 +8,17 @@ from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.sinks import files
-from tocsin.sinks.scratch import new_folder, scratch_scope
-from tocsin.streaming.feeds import Feed
+from tocsin.sinks.tables import CommitFolder
+from tocsin.streaming.feeds import END_OF_TIME, Feed, write_heartbeat
 from tocsin.streaming.service import Service
 
-# A backfill works in portions of about this many rows per core, which bounds what the state stores must hold.
-PORTION_ROWS_PER_CORE = 500_000
+# The mean size of a portion. The first figure bounds what the state stores hold, and the second what a single key
+# can bring to its task in one batch.
+PORTION_ROWS_PER_CORE = 250_000
+MAX_PORTION_ROWS = 50_000_000
 
 
 def time_portions(rows: DataFrame, time: str, at_least: int) -> tuple[Column, int]:
@@ -24,38 +27,50 @@ def time_portions(rows: DataFrame, time: str, at_least: int) -> tuple[Column, in
     if not count:
         return F.lit(0), 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    portions = max(at_least, math.ceil(count / (PORTION_ROWS_PER_CORE * cores)))
+    portions = max(at_least, math.ceil(count / min(PORTION_ROWS_PER_CORE * cores, MAX_PORTION_ROWS)))
     return F.expr(f"(unix_micros({time}) - {first}) div {(last - first) // portions + 1}"), portions
 
 
 def _stage(rows: DataFrame, feed: Feed, at_least: int) -> list[str]:
-    """Write a table as one folder per portion, in a single pass, and list the folders in order."""
-    staging = new_folder(feed.spark, "staging")
-    portion, _ = time_portions(rows, feed.arrival, at_least)
-    rows.withColumn("portion", F.lpad(portion, 8, "0")).write.partitionBy("portion").parquet(staging)
-    return files.glob(feed.spark, f"{staging}/portion=*")
+    """The portions of a table that are still to be delivered, as folders in order; the last one closes the feed.
+
+    The first call for a feed writes them, in a single pass.
+    """
+    staging = CommitFolder(feed.spark, f"{feed.path}-staging")
+    if staging.latest() is None:
+        with staging.commit() as folder:
+            portion, count = time_portions(rows, feed.arrival, at_least)
+            rows.withColumn("portion", F.lpad(portion, 8, "0")).write.partitionBy("portion").parquet(folder)
+            write_heartbeat(feed.spark, f"{folder}/portion={count - 1:08d}", END_OF_TIME)
+    return files.glob(feed.spark, f"{staging.latest()}/portion=*")
+
+
+def _catch_up(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
 
-@scratch_scope()
 def replay(service: Service, tables: Mapping[Feed, DataFrame], at_least: int = 2) -> None:
-    """Deliver each table to its feed portion by portion, close the feeds, and let the service finish.
+    """Run a service, deliver each table to its feed portion by portion, close the feeds, and stop.
 
-    The service catches up and stops after every portion, and resumes from its checkpoints for the next. The feeds
-    must lie on the store of the shared checkpoint folder.
+    A backfill that was stopped continues with the portions that are left. Each portion appears by one rename, so
+    the feeds' store must rename a folder at once, as HDFS does.
     """
     spark = service.spark
+    staged = [_stage(rows, feed, at_least) for feed, rows in tables.items()]
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    steps = list(zip_longest(*(_stage(rows, feed, at_least) for feed, rows in tables.items()))) or [()]
-    for number, folders in enumerate(steps, start=1):
-        for feed, folder in zip(tables, folders):
-            if folder is not None:
-                files.move(spark, folder, f"{feed.path}/portion-{number}")
-        is_last = number == len(steps)
-        for feed in tables if is_last else ():
-            feed.close()
-        # What one portion makes final comes out with the next, so only the last needs an extra batch for that.
-        settings = {
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
-            "spark.sql.shuffle.partitions": str(partitions),
-        }
-        service.run(settings=settings)
+    # What one portion makes final comes out with the next, which saves a batch per portion.
+    settings = {
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    with service.running("0 seconds", settings) as queries:
+        for folders in list(zip_longest(*staged)) or [()]:
+            for feed, folder in zip(tables, folders):
+                if folder is not None:
+                    files.move(spark, folder, f"{feed.path}/portion-{folder.rpartition('=')[2]}")
+            _catch_up(queries)
+        # One more heartbeat starts the batch that emits what the closing has made final.
+        if clocked := [feed for feed in tables if feed.has_watermark]:
+            clocked[0].close()
+            _catch_up(queries)

@@ -76,23 +76,29 @@ class Service:
 
         self.each_batch(rows, name, store_and_handle)
 
-    def start(self, every: str | None = None, settings: Mapping[str, str] | None = None) -> list[StreamingQuery]:
-        """Start the queries, to run at the interval ``every`` or, without one, until they have caught up.
+    @contextmanager
+    def running(
+        self, every: str | None = None, settings: Mapping[str, str] | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run the queries during a block: at the interval ``every`` or, without one, until they have caught up.
 
         ``settings`` apply to these queries only.
         """
         for prepare in self.before_start:
             prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _settings(self.spark, settings or {}):
-            return [writer.trigger(**trigger).start() for writer in self._writers]
-
-    def run(self, every: str | None = None, settings: Mapping[str, str] | None = None) -> None:
-        """Start the queries and wait for them. If one fails, the others are stopped and its error is raised."""
-        queries = self.start(every, settings)
+        queries = []
         try:
-            while queries := [query for query in queries if not query.awaitTermination(1)]:
-                continue
+            with _settings(self.spark, settings or {}):
+                for writer in self._writers:
+                    queries.append(writer.trigger(**trigger).start())
+            yield queries
         finally:
             for query in queries:
                 query.stop()
+
+    def run(self, every: str | None = None) -> None:
+        """Run the queries to their end. If one fails, the others are stopped and its error is raised."""
+        with self.running(every) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
