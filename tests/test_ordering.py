@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples_of
 from tocsin.operators.ordering import look_back, number_rows, scan_in_order, top_rows
-from tocsin.operators.skew import split_heavy
+from tocsin.operators.skew import copy_to_slices, deal_slices, split_heavy
 
 
 def test_even_identical_rows_of_a_heavy_group_are_dealt_evenly(spark):
     split = split_heavy(spark.range(3000).selectExpr("if(id < 1000, -1, id) as key"), ["key"], limit=500)
-    slices = Counter(tuples_of(split.heavy, "slice"))
+    slices = Counter(tuples_of(deal_slices(split.heavy), "slice"))
     assert len(slices) == 10 and max(slices.values()) < 150
     assert (split.light.count(), split.union().count()) == (2000, 3000)
 
 
+def test_a_row_is_copied_to_each_slice_once(spark):
+    copies = copy_to_slices(frame(spark, "slices int", [{"slices": count} for count in (1, 1000, 2001)]))
+    assert tuples_of(copies) == [(count, index) for count in (1, 1000, 2001) for index in range(count)]
+
+
 def test_top_rows_are_the_same_when_merged_in_two_steps(spark):
     rows = spark.range(1000, numPartitions=9).selectExpr("id % 2 as key", "id")
     expected = [(key, 998 + key - 2 * index, index + 1) for key in (0, 1) for index in range(20)]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, tuples_of
+from tocsin.files import OwnFolder
+from tocsin.scratch import materialize, scratch_scope, shared_folder
 from tocsin.sinks.csv import read_csv, write_csv
-from tocsin.sinks.files import OwnFolder
-from tocsin.sinks.scratch import materialize, scratch_scope, shared_folder
 from tocsin.sinks.tables import AppendTable, SnapshotTable, UpsertTable, in_parallel
 
 
@@ -76,9 +76,10 @@ def test_a_scope_removes_its_own_scratch_tables_also_those_of_parallel_writes(sp
     assert outside.count() == 1
 
 
-def test_an_existing_folder_is_never_taken_for_ones_own(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))
+def test_removing_an_own_folder_leaves_its_neighbours_alone(spark, tmp_path):
+    (tmp_path / "precious").touch()
+    OwnFolder(spark, str(tmp_path)).remove()
+    assert [path.name for path in tmp_path.iterdir()] == ["precious"]
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():

@@ -23,7 +23,15 @@ def test_on_the_stored_tables(spark, small_data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["log_line_features", "log_line_templates", "template_clusters", "metric_zscores", "metric_alert_cooldown"]
+    "name",
+    [
+        "log_line_features",
+        "log_line_templates",
+        "template_clusters",
+        "metric_zscores",
+        "metric_alert_cooldown",
+        "alert_log_context",
+    ],
 )
 def test_heavy_groups_give_the_same_rows(spark, awkward_data, max_group_rows, name):
     max_group_rows(25)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import at, frame, line, rows_of, sql_rows, tuples_of
+from tocsin.operators import templates
 from tocsin.operators.baselines import trace_baselines
 from tocsin.operators.dictionary import build_dictionary, merge_templates
 from tocsin.operators.log_lines import clean_lines, with_run
@@ -39,6 +40,17 @@ def test_a_line_turned_away_by_a_full_bucket_may_be_taken_later(spark, max_group
     assert labels(spark, messages, capacity=1) == ["k a b c d", "k w x y z", "k a b c <*>", *["k <*> <*> <*> <*>"] * 2]
 
 
+def test_heavy_buckets_that_need_several_passes(spark, max_group_rows, monkeypatch):
+    rng = random.Random(2)
+    messages = [
+        " ".join([rng.choice("pq"), *rng.choices([*"abcdefgh", "<*>"], k=rng.choice([1, 7]))]) for _ in range(120)
+    ]
+    in_one_piece = labels(spark, messages, capacity=3)
+    max_group_rows(10)
+    monkeypatch.setattr(templates, "_SUSPECTS_PER_PASS", 4)
+    assert labels(spark, messages, capacity=3) == in_one_piece
+
+
 def merged_pair_by_pair(signatures):
     """The dictionary by its definition: merge any two groups that may merge, until none may."""
     groups = [(signature.split(" "), [signature]) for signature in set(signatures)]

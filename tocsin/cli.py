@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from tocsin.plans.catalogue import QUERIES
+from tocsin.scratch import scratch_scope
 from tocsin.session import build_session
-from tocsin.sinks.scratch import scratch_scope
 
 # How an option is read, by the type of the parameter that it fills.
 _OPTION_KINDS = {

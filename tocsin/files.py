@@ -1,7 +1,9 @@
-"""The few file system calls that the sinks need, on whichever Hadoop-compatible store a path names."""
+"""The few file system calls that the library needs, on whichever Hadoop-compatible store a path names."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,12 +44,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder that this process made. It is the only kind of path that the library ever removes."""
+    """A folder that is made here and now, under a random name. The library never removes anything else."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store, self._location = _locate(spark, path)
-        if self._store.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tocsin-{uuid.uuid4().hex}"
+        self._store, self._location = _locate(spark, self.path)
+        self._store.mkdirs(self._location)
 
     def remove(self) -> None:
         self._store.delete(self._location, True)

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation import evaluate_once
 from tocsin.functions.patterns import Pattern, hint_test, unicode_regex
-from tocsin.functions.text import evaluate_once, sql_text
+from tocsin.functions.text import sql_text
 
 Patterns = Mapping[str, Pattern | str]
 

@@ -15,8 +15,8 @@ from tocsin.operators.mail import with_mail
 from tocsin.operators.models import Model
 from tocsin.operators.root_cause import RCA_FIELDS, latest_replies, model_replies, with_analysis
 from tocsin.operators.routing import ON_CALL, with_recipients
+from tocsin.scratch import materialize, scratch_scope
 from tocsin.sinks.outbox import Outbox
-from tocsin.sinks.scratch import materialize, scratch_scope
 from tocsin.sinks.tables import AppendTable, in_parallel
 from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts
 

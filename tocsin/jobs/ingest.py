@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, NANOS, floor_div, utc_date
 from tocsin.operators.log_lines import clean_lines
-from tocsin.sinks.scratch import cached
+from tocsin.scratch import cached
 from tocsin.sinks.tables import AppendTable, SnapshotTable, UpsertTable, in_parallel
 from tocsin.sources import log_responses, metric_responses, webhooks
 

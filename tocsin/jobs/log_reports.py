@@ -14,8 +14,8 @@ from tocsin.operators import report_sections as sections
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.operators.log_anomalies import score_reports, score_responses
 from tocsin.operators.log_lines import REPORT
+from tocsin.scratch import materialize, scratch_scope
 from tocsin.sinks.csv import write_csv
-from tocsin.sinks.scratch import materialize, scratch_scope
 from tocsin.sinks.tables import CommitFolder, in_parallel
 from tocsin.sources.log_responses import flatten_responses, rejects, valid_lines
 

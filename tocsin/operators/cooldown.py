@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.clock import MICROS
 from tocsin.operators.ordering import look_back, scan_in_order
 from tocsin.operators.skew import Split
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 
 COOLDOWN_SECONDS = 900
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of
 from tocsin.functions.text import short_hash
 from tocsin.operators.skew import max_group_rows, split_heavy
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 
 # The most templates of one shape that are put into one block.
 BLOCK_TEMPLATES = 5000

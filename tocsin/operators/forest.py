@@ -7,6 +7,7 @@ the pool, and scored in parallel. Features are numeric and never null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tocsin.operators.isolation import (
     CONTAMINATION,
+    SCORE_DECIMALS,
     TREE_SAMPLE,
     TREES,
     Forest,
@@ -25,8 +27,8 @@ from tocsin.operators.isolation import (
     grow_forest,
     score_points,
 )
-from tocsin.operators.skew import Split
-from tocsin.sinks.scratch import materialize
+from tocsin.operators.skew import Split, copy_to_slices, deal_slices
+from tocsin.scratch import materialize
 from tocsin.sinks.tables import SnapshotTable
 
 _POOL_ROWS = TREES * TREE_SAMPLE
@@ -96,14 +98,11 @@ def _score_heavy(rows: DataFrame, keys: list[str], features: list[str], level: f
         points, index = distinct_points(_points(part.select(features).columns))
         return _with_columns(part, score=score_points(_forest_from(fitted), points)[index])
 
-    rows, sliced = materialize(rows), [*keys, "slice"]
-    forests = materialize(_fit_forests(materialize(rows.groupBy(*keys, *features).count()), keys, features))
-    forest_per_slice = materialize(rows.select(*sliced).distinct()).join(forests, keys)
-    scored = materialize(
-        rows.groupBy(*sliced)
-        .cogroup(forest_per_slice.groupBy(*sliced))
-        .applyInArrow(score, _extended(rows, "score double"))
-    )
+    rows, sliced = deal_slices(rows), [*keys, "slice"]
+    vectors = materialize(rows.groupBy(*keys, "slices", *features).count())
+    forests = copy_to_slices(_fit_forests(vectors, [*keys, "slices"], features))
+    slices_with_forest = rows.groupBy(*sliced).cogroup(forests.groupBy(*sliced))
+    scored = materialize(slices_with_forest.applyInArrow(score, _extended(rows, "score double")))
     return scored.join(materialize(scored.groupBy(*keys).agg(F.percentile("score", level).alias("cutoff"))), keys)
 
 
@@ -140,16 +139,26 @@ class ForestModel:
     forest: Forest
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], contamination: float = CONTAMINATION) -> ForestModel:
-        """Learn from a whole table. The cutoff is exact over all its rows; a model of no rows marks nothing."""
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], contamination: float = CONTAMINATION, interpolate: bool = True
+    ) -> ForestModel:
+        """Learn from a whole table; a model of no rows marks nothing.
+
+        The cutoff is an exact percentile over all rows. Without ``interpolate`` it is the score of a row, which
+        never marks more than ``contamination`` of even a small table.
+        """
         features, level = list(features), _quantile_level(contamination)
         vectors = materialize(rows.groupBy(*features).count().withColumn("whole_table", F.lit(True)))
         fitted = _fit_forests(vectors, ["whole_table"], features).toArrow()
         if not fitted.num_rows:
             return cls(features, 1.0, grow_forest(np.zeros((1, len(features))), np.ones(1, dtype=int)))
+        if not interpolate:
+            total = vectors.agg(F.sum("count")).first()[0]
+            level = (math.ceil(level * total) - 1) / max(total - 1, 1)
         forest = _forest_from(fitted)
         scored = vectors.select(_score_column(forest, features).alias("score"), "count")
-        return cls(features, scored.agg(F.percentile("score", level, F.col("count"))).first()[0], forest)
+        cutoff = scored.agg(F.percentile("score", level, F.col("count"))).first()[0]
+        return cls(features, cutoff if interpolate else round(cutoff, SCORE_DECIMALS), forest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestModel:

@@ -10,7 +10,7 @@ from tocsin.functions.issues import ISSUE_PATTERNS, LEVEL_PATTERNS, Patterns, wi
 from tocsin.operators.forest import score_groups
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.operators.log_lines import REPORT, with_report
-from tocsin.operators.skew import Split, count_across_slices, split_heavy
+from tocsin.operators.skew import Split, count_across_slices, deal_slices, split_heavy
 
 BURST_SECONDS = 10
 
@@ -50,7 +50,9 @@ def _count_company_in_place(lines: DataFrame) -> DataFrame:
 
 def _counted_reports(lines: DataFrame) -> Split:
     reports = split_heavy(with_report(lines), REPORT).map(with_time_bucket)
-    return reports.map(light=_count_company_in_place, heavy=lambda rows: count_across_slices(rows, _COMPANY))
+    return reports.map(
+        light=_count_company_in_place, heavy=lambda rows: count_across_slices(deal_slices(rows), _COMPANY)
+    )
 
 
 def _detailed_features(lines: DataFrame, patterns: Patterns, all_flags: bool) -> Split:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MINUTE, NANOS, floor_div, to_nanos
 from tocsin.functions.text import sql_text
-from tocsin.operators.ordering import look_back
-from tocsin.sinks.scratch import materialize
+from tocsin.operators.ordering import look_back, top_rows
+from tocsin.operators.skew import max_group_rows
+from tocsin.scratch import materialize
 
 LOOKBACK_MINUTES = 15
 
@@ -57,6 +58,10 @@ PLAIN_LINES = 10
 # A mail shows the last so many of the kept lines.
 MAIL_LINES = 10
 
+# The nanoseconds of a channel that one task sorts: usually, and when some minute has too many lines for one task.
+_BAND = MINUTE * NANOS
+_BUSY_BAND = NANOS // 10
+
 _LABELS = list(dict.fromkeys(label for label, _ in SELECTORS.values()))
 
 # The last selector serves every service of a site alike, so its channel is marked instead of being named after one.
@@ -121,7 +126,9 @@ def _reading_plan(
         }
     )
     needed = ranked.where("selector = chosen and nvl(newer_lines, 0) < wanted")
-    return needed.selectExpr(*keys, *_CHANNEL, "minute", "as_of", "since", "wanted", "newer_lines is null as is_newest")
+    return needed.selectExpr(
+        *keys, *_CHANNEL, "minute", "lines", "as_of", "since", "wanted", "newer_lines is null as is_newest"
+    )
 
 
 def context_lines(
@@ -150,8 +157,12 @@ def context_lines(
 
     to_fetch = channel_minutes.join(plan.select(*_CHANNEL, "minute").distinct(), [*_CHANNEL, "minute"], "semi")
     fetched = lines.join(to_fetch, ["site", "label_set", "minute"]).select(*_CHANNEL, "ts_ns", "message")
-    probes = plan.where("is_newest").drop("minute", "is_newest")
-    found = look_back(probes, fetched, _CHANNEL, "ts_ns", 10 * NANOS, ties=["message"])
+    is_busy = not plan.where(F.col("lines") > max_group_rows(plan)).isEmpty()
+    if is_busy:
+        # No band can part the lines of one instant, but only the first of them can ever be picked.
+        fetched = top_rows(fetched, [*_CHANNEL, "ts_ns"], ["message"], limit).drop("place")
+    probes = plan.where("is_newest").drop("minute", "lines", "is_newest")
+    found = look_back(probes, fetched, _CHANNEL, "ts_ns", _BUSY_BAND if is_busy else _BAND, ties=["message"])
     return found.where("ts_ns >= since").select("alert.*", "place", "selector", "ts_ns", "message")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, MINUTE, NANOS, RUN_SECONDS, epoch_nanos, from_nanos, period_end, period_start
-from tocsin.functions.issues import unicode_regex
 from tocsin.functions.labels import Matcher
-from tocsin.functions.text import or_default, strip
+from tocsin.functions.patterns import unicode_regex
+from tocsin.functions.text import UNKNOWN, or_default, strip
 from tocsin.operators.ordering import top_rows
 
 # A report covers one host and hour; an alert run covers one host and five minutes.
@@ -53,9 +53,9 @@ def with_run(lines: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
 def select_lines(
     lines: DataFrame, host: str | None = None, since_ns: int | None = None, until_ns: int | None = None
 ) -> DataFrame:
-    """The lines of one host and of the range ``[since_ns, until_ns)``, each if given. The range reaches the scan."""
+    """The exported or cleaned lines of one host and of the range ``[since_ns, until_ns)``, each if given."""
     if host is not None:
-        lines = lines.where(F.col("host") == host)
+        lines = lines.where((or_default("host") if host == UNKNOWN else F.col("host")) == host)
     if since_ns is not None:
         lines = lines.where(F.col("ts_ns") >= since_ns)
     if until_ns is not None:
@@ -75,7 +75,7 @@ def search(exported: DataFrame, matchers: Sequence[Matcher] = (), text: str | No
 
 
 def fetch_recent(
-    lines: DataFrame,
+    exported: DataFrame,
     now: datetime | None = None,
     lookback_seconds: int = HOUR,
     limit: int = 1000,
@@ -86,11 +86,11 @@ def fetch_recent(
     ``now`` defaults to the first whole minute after the latest line, so that a rerun gives the same answer.
     """
     if now is None:
-        latest = lines.agg(F.max("ts_ns")).first()[0] or 0
+        latest = exported.agg(F.max("ts_ns")).first()[0] or 0
         now_ns = (latest // (MINUTE * NANOS) + 1) * MINUTE * NANOS
     else:
         now_ns = epoch_nanos(now)
-    in_range = select_lines(lines, host, now_ns - lookback_seconds * NANOS, now_ns)
+    in_range = clean_lines(select_lines(exported, host, now_ns - lookback_seconds * NANOS, now_ns))
     newest = top_rows(in_range, ["host"], [F.desc("ts_ns"), "container", "message", "source"], limit)
     return newest.join(in_range.groupBy("host").agg(F.count("*").alias("lines_in_range")), "host")
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tocsin.functions.clock import floor_div
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 
 Order = Sequence[Column | str]
 

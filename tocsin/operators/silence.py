@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.clock import MINUTE, NANOS, RUN_SECONDS, period_end
 from tocsin.operators.log_lines import CONTAINER, RUN, with_run
 from tocsin.operators.ordering import number_rows
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 from tocsin.sources.log_responses import RESPONSE_FAULTS, flatten_responses
 
 # The wording of a silence alert, filled with the container and the minutes of a run.

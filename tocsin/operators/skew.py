@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tocsin.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -24,6 +24,7 @@ _MOST_TASK_ROWS = 250_000
 
 # Slices are smaller than the limit, because hashing may put several of them into one task.
 _SLICES_PER_LIMIT = 5
+_COPIES_PER_STEP = 1000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,8 +39,8 @@ class Split:
     """Rows divided by the size of their group.
 
     ``light`` is partitioned by the ``keys``, so that all work within its groups needs no further shuffle.
-    ``heavy`` is None when all groups are light. Otherwise its rows carry ``slices``, the number of parts
-    of their group, and ``slice``, the part that they were dealt to.
+    ``heavy`` is None when all groups are light. Otherwise its rows carry ``slices``, the number of parts into which
+    their group should be cut.
     """
 
     keys: list[str]
@@ -56,11 +57,7 @@ class Split:
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
-    """Separate the groups of more than ``limit`` rows, at the price of one count over the non-null ``keys``.
-
-    Slices are dealt at random, so even copies of one row spread evenly. The deal is stored before anything builds
-    on it, so a retried task sees the same one.
-    """
+    """Separate the groups of more than ``limit`` rows, at the price of one count over the non-null ``keys``."""
     keys, limit = list(keys), limit or max_group_rows(rows)
     sizes = rows.groupBy(*keys).count()
     largest, light_rows = sizes.selectExpr("nvl(max(count), 0)", f"nvl(sum(if(count > {limit}, 0, count)), 0)").first()
@@ -70,16 +67,32 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None)
         return Split(keys, rows.repartition(tasks, *keys), None)
     slices = f"int(ceil(count * {_SLICES_PER_LIMIT} / {limit})) as slices"
     heavy = materialize(sizes.where(f"count > {limit}").selectExpr(*keys, slices))
-    dealt = rows.join(heavy, keys).select(*rows.columns, "slices", F.expr("int(rand(0) * slices) as slice"))
     light = rows.join(heavy, keys, "anti").select(rows.columns)
-    return Split(keys, light.repartition(tasks, *keys), materialize(dealt))
+    return Split(keys, light.repartition(tasks, *keys), rows.join(heavy, keys))
+
+
+def deal_slices(heavy: DataFrame) -> DataFrame:
+    """Give each heavy row a ``slice`` of its group.
 
+    Slices are dealt at random, so even copies of one row spread evenly. The deal is stored before anything builds
+    on it, so a retried task sees the same one.
+    """
+    return materialize(heavy.withColumn("slice", F.expr("int(rand(0) * slices)")))
 
-def count_across_slices(heavy: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
+
+def count_across_slices(dealt: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per grouping with the size of the row's group. Joins go slice by slice, so no key is hot."""
-    counted = heavy
+    counted = dealt
     for name, keys in groupings.items():
-        parts = heavy.groupBy(*keys, "slice").count()
+        parts = dealt.groupBy(*keys, "slice").count()
         totals = parts.select(*keys, "slice", F.sum("count").over(Window.partitionBy(*keys)).alias(name))
         counted = counted.join(totals, [*keys, "slice"])
     return counted
+
+
+def copy_to_slices(rows: DataFrame) -> DataFrame:
+    """Copy a few rows of each heavy group to every ``slice`` of it, in two steps so that no task makes all copies."""
+    lots = rows.withColumn("_lot", F.expr(f"explode(sequence(0, slices - 1, {_COPIES_PER_STEP}))"))
+    spread = lots.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    slices = f"explode(sequence(_lot, least(_lot + {_COPIES_PER_STEP}, slices) - 1))"
+    return spread.withColumn("slice", F.expr(slices)).drop("_lot")

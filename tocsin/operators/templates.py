@@ -7,6 +7,9 @@ bucket of one run and shape is an independent, sequential scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of, w
 from tocsin.functions.text import short_hash
 from tocsin.operators.log_lines import RUN
 from tocsin.operators.ordering import number_rows, scan_in_order, top_rows
-from tocsin.operators.skew import split_heavy
-from tocsin.sinks.scratch import materialize
+from tocsin.operators.skew import copy_to_slices, deal_slices, split_heavy
+from tocsin.scratch import materialize
 
 # A bucket holds at most this many templates. Further unmatched lines are labelled with their own signature.
 TEMPLATES_PER_BUCKET = 100
@@ -24,8 +27,8 @@ TEMPLATES_PER_BUCKET = 100
 BUCKET = [*RUN, *SHAPE]
 LINE_ORDER = ["ts_ns", "container", "message"]
 
-# How many more lines a pass over a heavy bucket may hand to the next. It affects only the number of passes.
-_TURNING_LINES_PER_PASS = 1000
+# How many suspects of a heavy bucket are tried at once. It affects only the number of passes, never the result.
+_SUSPECTS_PER_PASS = 1000
 
 
 class _Bucket:
@@ -68,43 +71,54 @@ class _Bucket:
         return line, len(self.texts) - 1, True
 
 
+def _scan(lines: DataFrame, new_bucket: Callable[[], _Bucket], by_slice: bool = False) -> DataFrame:
+    """Take each bucket, or each slice of one, through its lines. ``turned`` marks those that changed a template."""
+    keys, order = ([*BUCKET, "slice"], [*LINE_ORDER, "own"]) if by_slice else (BUCKET, LINE_ORDER)
+    outputs = "template string, slot int, turned boolean"
+    return scan_in_order(lines, keys, order, ["signature"], outputs, lambda: new_bucket().label)
+
+
+def _scan_slices(heavy: DataFrame, new_bucket: Callable[[], _Bucket]) -> DataFrame:
+    """Label heavy buckets slice by slice, with the result of one scan over each.
+
+    A line turns its bucket if it founds or widens a template. However many lines there are, no more than the
+    bucket's capacity times its token count can do so, and a slice that is also shown all of those goes through the
+    same states as the whole bucket. They are found by trial, starting among the earliest lines. A line that still
+    turns its own slice is a suspect for the next pass, and a bucket without suspects is finished. The earliest
+    suspect is always a true find, so every pass gets further.
+    """
+    lines = suspects = deal_slices(heavy)
+    shown, finished = lines.limit(0), []
+    while True:
+        earliest = top_rows(suspects, BUCKET, LINE_ORDER, _SUSPECTS_PER_PASS).select(shown.columns)
+        shown = materialize(_scan(shown.union(earliest), new_bucket).where("turned").select(shown.columns))
+        together = lines.selectExpr("*", "true as own").unionByName(
+            copy_to_slices(shown).selectExpr("*", "false as own")
+        )
+        labelled = materialize(_scan(together, new_bucket, by_slice=True).where("own"))
+        suspects = labelled.where("turned")
+        if suspects.isEmpty():
+            return reduce(DataFrame.unionByName, finished, labelled)
+        unfinished = materialize(suspects.select(BUCKET).distinct())
+        finished.append(labelled.join(unfinished, BUCKET, "anti"))
+        lines = labelled.join(unfinished, BUCKET, "semi").select(lines.columns)
+        shown = shown.join(unfinished, BUCKET, "semi")
+
+
 def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int = TEMPLATES_PER_BUCKET) -> DataFrame:
     """Add to lines with a ``run_end`` the ``template`` that each took when its turn came, and its ``template_id``.
 
     ``slot`` tells the templates of a bucket apart; it is null for a line that found its bucket full.
     """
-
-    def scan(rows: DataFrame, keys: list[str] = BUCKET, order: list[str] = LINE_ORDER) -> DataFrame:
-        outputs = "template string, slot int, turned boolean"
-        return scan_in_order(rows, keys, order, ["signature"], outputs, lambda: _Bucket(similarity, capacity).label)
-
-    def scan_slices(rows: DataFrame) -> DataFrame:
-        """Label heavy buckets slice by slice, with the result of one scan over each.
-
-        A line turns its bucket if it founds or widens a template. However many lines there are, at most
-        ``capacity`` times their token count can do so, and a slice that is also shown all of those goes through the
-        same states as the whole bucket. They are found by trial: any line that still turns its slice is shown to
-        all slices in the next pass, until there is none.
-        """
-        own, shown = rows.withColumn("own", F.lit(True)), rows.limit(0)
-        while True:
-            guests = shown.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-            together = own.unionByName(guests.withColumn("own", F.lit(False)))
-            labelled = materialize(scan(together, [*BUCKET, "slice"], [*LINE_ORDER, "own"]).where("own"))
-            surprises = labelled.where("turned").select(rows.columns)
-            if surprises.isEmpty():
-                return labelled
-            earliest = top_rows(surprises, BUCKET, LINE_ORDER, _TURNING_LINES_PER_PASS).drop("place")
-            shown = materialize(shown.unionByName(earliest))
-
-    def sign(rows: DataFrame) -> DataFrame:
-        return with_signature(rows).withColumns(shape_of("signature"))
+    new_bucket = partial(_Bucket, similarity, capacity)
+    scan, scan_slices = partial(_scan, new_bucket=new_bucket), partial(_scan_slices, new_bucket=new_bucket)
 
     def scan_heavy_runs(rows: DataFrame) -> DataFrame:
-        return split_heavy(materialize(rows.drop("slices", "slice")), BUCKET).map(scan, scan_slices).union()
+        return split_heavy(materialize(rows.drop("slices")), BUCKET).map(scan, scan_slices).union()
 
     # Runs are counted before buckets because that needs no masking, which is the costly step.
-    labelled = split_heavy(lines, RUN).map(sign).map(scan, scan_heavy_runs).union().drop("turned")
+    runs = split_heavy(lines, RUN).map(lambda rows: with_signature(rows).withColumns(shape_of("signature")))
+    labelled = runs.map(scan, scan_heavy_runs).union().drop("turned")
     is_empty = F.col("message") == ""
     return labelled.withColumns(
         {

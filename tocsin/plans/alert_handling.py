@@ -15,8 +15,8 @@ from tocsin.operators.log_context import TROUBLE_KEYWORDS
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL, with_recipients
 from tocsin.plans.inputs import output_folder, polls, surroundings, webhook_alerts
+from tocsin.scratch import materialize
 from tocsin.sinks.outbox import Outbox
-from tocsin.sinks.scratch import materialize
 from tocsin.sources.tables import load
 from tocsin.sources.webhooks import WEBHOOK_ALERT, parse_deliveries
 

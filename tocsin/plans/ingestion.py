@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.jobs import ingest
 from tocsin.jobs.log_alerting import report_corrupt_states
@@ -12,8 +15,7 @@ from tocsin.plans.inputs import output_folder
 from tocsin.sinks.tables import UpsertTable
 from tocsin.sources import log_responses, metric_responses
 from tocsin.sources.run_states import state_entries
-from tocsin.sources.tables import load
-from tocsin.streaming.replay import time_portions
+from tocsin.sources.tables import equal_periods, load
 
 
 def clean_log_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -54,9 +56,12 @@ def load_run_states(spark: SparkSession, data_dir: str, *, output: str | None =
     return state_entries(run_states)
 
 
-def _in_loads(responses: DataFrame, at_least: int) -> list[DataFrame]:
-    portion, count = time_portions(responses, "fetched_at", at_least)
-    return [responses.where(portion == number) for number in range(count)]
+def _in_loads(responses: DataFrame, loads: int) -> list[DataFrame]:
+    """All responses, as so many loads that each cover an equal stretch of fetch times."""
+    first, width = equal_periods(responses, "fetched_at", loads)
+    edges = [F.timestamp_micros(F.lit(first + number * width)) for number in range(loads + 1)]
+    fetched_at = F.col("fetched_at")
+    return [responses.where((start <= fetched_at) & (fetched_at < end)) for start, end in pairwise(edges)]
 
 
 def merge_log_archive(spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.jobs.alert_handling import Surroundings
 from tocsin.operators.log_lines import clean_lines
 from tocsin.operators.models import Model
-from tocsin.sinks.scratch import new_folder
+from tocsin.scratch import new_folder
 from tocsin.sources.tables import load, read_response_files, spread
 from tocsin.sources.webhooks import firing_alerts, parse_deliveries
 

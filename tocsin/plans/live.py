@@ -18,7 +18,7 @@ from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL
 from tocsin.plans.alert_handling import CHECK_ALERT_REPORT, WEBHOOK_ALERT_REPORT
 from tocsin.plans.inputs import log_table, output_folder, surroundings
-from tocsin.sinks.scratch import new_folder, scratch_scope
+from tocsin.scratch import new_folder, scratch_scope
 from tocsin.sinks.tables import AppendTable, CommitFolder
 from tocsin.sources.tables import load
 from tocsin.streaming import alerts, logs, metrics

@@ -13,11 +13,11 @@ from tocsin.operators import report_sections as sections
 from tocsin.operators.forest import ForestModel
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.operators.log_anomalies import BASIC_FEATURES, DETAILED_FEATURES, score_reports, with_detailed_features
-from tocsin.operators.log_lines import CONTAINER, REPORT, select_lines, with_report
+from tocsin.operators.log_lines import CONTAINER, REPORT, clean_lines, select_lines, with_report
 from tocsin.plans.inputs import log_responses, log_table, output_folder
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 from tocsin.sources.log_responses import ENTRY
-from tocsin.sources.tables import spread
+from tocsin.sources.tables import load, spread
 
 _FEATURE_INPUTS = [*CONTAINER, "ts_ns", "message", "message_length"]
 _SCORED_LINE = [*REPORT, "container", "ts_ns", "message", *DETAILED_FEATURES[:4], "score"]
@@ -42,7 +42,8 @@ def detailed_log_report_job(
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Write every host and hour's detailed report, with its sections and a CSV of all lines; return the headers."""
-    lines = select_lines(log_table(spark, data_dir), host, since and epoch_nanos(since), until and epoch_nanos(until))
+    time_range = since and epoch_nanos(since), until and epoch_nanos(until)
+    lines = clean_lines(select_lines(load(spark, data_dir, "log_lines"), host, *time_range))
     return write_detailed_report(lines, output_folder(spark, output), contamination)["header"]
 
 
@@ -73,7 +74,7 @@ def fleet_forest_scores(
     """Learn and save one forest for the whole fleet, so that scores compare across hosts, and score every line."""
     model_path = f"{output_folder(spark, output)}/model"
     lines = materialize(with_detailed_features(log_table(spark, data_dir).select(_FEATURE_INPUTS)))
-    ForestModel.fit(lines, DETAILED_FEATURES, contamination).save(spark, model_path)
+    ForestModel.fit(lines, DETAILED_FEATURES, contamination, interpolate=False).save(spark, model_path)
     return ForestModel.load(spark, model_path).score(lines).select(*_SCORED_LINE, "cutoff", "is_anomaly")
 
 

@@ -68,7 +68,7 @@ def log_lookback_fetch(
     host: str | None = None,
 ) -> DataFrame:
     """Fetch each host's newest lines of the lookback up to a limit, and say how many the limit left behind."""
-    fetched = log_lines.fetch_recent(log_table(spark, data_dir), now, lookback_seconds, limit, host)
+    fetched = log_lines.fetch_recent(load(spark, data_dir, "log_lines"), now, lookback_seconds, limit, host)
     return fetched.select("host", "place", "container", "source", "ts_ns", "message", "lines_in_range")
 
 

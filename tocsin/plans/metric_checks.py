@@ -9,7 +9,7 @@ from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown, apply_co
 from tocsin.operators.detectors import DETECTOR_NAMES, READING
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.plans.inputs import polls
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 from tocsin.sources.metric_responses import instant_readings, parse_responses
 from tocsin.sources.tables import load
 

@@ -7,14 +7,13 @@ after Spark has seen how large it is.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.sinks.files import OwnFolder
+from tocsin.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -33,10 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/tocsin-{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, shared_folder(spark))
     if (made := _scope.get()) is not None:
-        made.append(OwnFolder(spark, path))
-    return path
+        made.append(folder)
+    return f"{folder.path}/{purpose}"
 
 
 @contextmanager

@@ -1 +1 @@
-"""Where results go: tables that survive stops and reruns, CSV exports, and shared scratch space."""
+"""Where results go: tables that survive stops and reruns, the outbox, and CSV exports."""

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.sinks import files
-from tocsin.sinks.scratch import materialize, scratch_scope
+from tocsin import files
+from tocsin.scratch import materialize, scratch_scope
 
 _MARKER = "_COMMITTED"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.sinks import files
+from tocsin import files
 
 SCHEMAS = {
     "log_lines": (
@@ -60,3 +60,9 @@ def spread(scan: DataFrame, column: str) -> DataFrame:
     """Deal a scan of fewer files than there are cores out to all cores, ahead of costly work on every row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, column) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def equal_periods(rows: DataFrame, time: str, periods: int) -> tuple[int, int]:
+    """The start of the first and the length, in microseconds, of so many equal periods that cover a time column."""
+    first, last = rows.selectExpr(f"nvl(unix_micros(min({time})), 0)", f"nvl(unix_micros(max({time})), 0)").first()
+    return first, (last - first) // periods + 1

@@ -12,8 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin import files
 from tocsin.functions.clock import epoch_nanos
-from tocsin.sinks import files
 from tocsin.sources.tables import SCHEMAS
 
 # The column in whose order each table arrives.

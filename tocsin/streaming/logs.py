@@ -18,7 +18,7 @@ from tocsin.operators.models import Model
 from tocsin.operators.report_sections import BURST_LINES
 from tocsin.operators.silence import silences, with_host_empty
 from tocsin.operators.templates import sign_lines
-from tocsin.sinks.scratch import materialize
+from tocsin.scratch import materialize
 from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.service import Service, SinkTable

@@ -6,12 +6,13 @@ import math
 from collections.abc import Mapping
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tocsin.sinks import files
+from tocsin import files
 from tocsin.sinks.tables import CommitFolder
+from tocsin.sources.tables import equal_periods
 from tocsin.streaming.feeds import END_OF_TIME, Feed, write_heartbeat
 from tocsin.streaming.service import Service
 
@@ -21,16 +22,6 @@ PORTION_ROWS_PER_CORE = 250_000
 MAX_PORTION_ROWS = 50_000_000
 
 
-def time_portions(rows: DataFrame, time: str, at_least: int) -> tuple[Column, int]:
-    """Cut the span of a time column into equal portions. Returns each row's portion, from 0, and their number."""
-    count, first, last = rows.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if not count:
-        return F.lit(0), 1
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    portions = max(at_least, math.ceil(count / min(PORTION_ROWS_PER_CORE * cores, MAX_PORTION_ROWS)))
-    return F.expr(f"(unix_micros({time}) - {first}) div {(last - first) // portions + 1}"), portions
-
-
 def _stage(rows: DataFrame, feed: Feed, at_least: int) -> list[str]:
     """The portions of a table that are still to be delivered, as folders in order; the last one closes the feed.
 
@@ -38,10 +29,13 @@ def _stage(rows: DataFrame, feed: Feed, at_least: int) -> list[str]:
     """
     staging = CommitFolder(feed.spark, f"{feed.path}-staging")
     if staging.latest() is None:
+        cores = feed.spark.sparkContext.defaultParallelism
+        portions = max(at_least, math.ceil(rows.count() / min(PORTION_ROWS_PER_CORE * cores, MAX_PORTION_ROWS)))
+        first, width = equal_periods(rows, feed.arrival, portions)
+        portion = F.expr(f"lpad((unix_micros({feed.arrival}) - {first}) div {width}, 8, '0')")
         with staging.commit() as folder:
-            portion, count = time_portions(rows, feed.arrival, at_least)
-            rows.withColumn("portion", F.lpad(portion, 8, "0")).write.partitionBy("portion").parquet(folder)
-            write_heartbeat(feed.spark, f"{folder}/portion={count - 1:08d}", END_OF_TIME)
+            rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)
+            write_heartbeat(feed.spark, f"{folder}/portion={portions - 1:08d}", END_OF_TIME)
     return files.glob(feed.spark, f"{staging.latest()}/portion=*")
 
 

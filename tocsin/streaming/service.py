@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tocsin.sinks.scratch import materialize, scratch_scope
+from tocsin.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
