@@ -45,6 +45,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_data, capsys):
     assert "message" not in plan_of(QUERIES["log_volume_rate"](spark, tiny_data), capsys)
 
 
+def test_no_regular_expression_runs_ahead_of_its_hints(spark, tiny_data, capsys):
+    plan = plan_of(QUERIES["exception_types"](spark, tiny_data), capsys)
+    assert "RLIKE" in plan and "RLIKE" not in plan.rpartition("Generate explode(array(")[2]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_data, capsys):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES["container_log_tail"](spark, tiny_data), capsys))
 

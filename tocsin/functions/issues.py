@@ -61,8 +61,9 @@ def with_flags(lines: DataFrame, patterns: Patterns = ISSUE_PATTERNS) -> DataFra
 
     def flag(pattern: Pattern | str) -> Column:
         regex, hints = Pattern(pattern) if isinstance(pattern, str) else pattern
-        matches = f"message rlike {sql_text(unicode_regex(regex, ignore_case=True))}"
-        return F.expr(f"int({hint_test('_folded', map(str.upper, hints))} and {matches})")
+        # Not written as a conjunction, whose halves the optimizer would be free to swap.
+        promising = f"if({hint_test('_folded', map(str.upper, hints))}, message, null)"
+        return F.expr(f"nvl(int({promising} rlike {sql_text(unicode_regex(regex, ignore_case=True))}), 0)")
 
     return lines.withColumns({name: flag(pattern) for name, pattern in patterns.items()}).drop("_folded")
 

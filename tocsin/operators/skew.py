@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tocsin.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tocsin.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # Work on light groups is bound by processor time, so their tasks are sized by rows rather than by shuffled bytes.
 _LEAST_TASK_ROWS = 5_000
