@@ -67,6 +67,17 @@ def test_the_buckets_of_one_scrape_may_come_in_different_batches(service, feed_o
     assert_same_rows(rows_of(latency.read()), sql_rows("stream_latency_p99", awkward_data))
 
 
+def test_readings_that_arrive_slightly_out_of_order_are_put_right(service, feed_of):
+    feed = feed_of("check_readings")
+    scores = metrics.track_zscores(service, feed)
+    for seconds in ([0, 100], [50]):
+        deliver(feed, [{"site": "s1", "metric_id": "m", "ts": at(second), "value": 1.0} for second in seconds])
+        service.run()
+    feed.close()
+    service.run()
+    assert tuples_of(scores.read(), "ts", "history_size") == [(at(0), 0), (at(50), 1), (at(100), 2)]
+
+
 def test_a_sender_with_a_fast_clock_closes_no_window_early(service, feed_of):
     feed = feed_of("log_lines")
     bursts = logs.alert_on_bursts(service, feed, more_than=1)

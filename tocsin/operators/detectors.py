@@ -15,7 +15,7 @@ from tocsin.operators.skew import Split, max_group_rows, split_heavy
 CHECK = ["site", "metric_id"]
 READING = [*CHECK, "ts", "value"]
 
-# A reading is judged among the last 60 of its check: itself and up to 59 before it, its history.
+# A reading is assessed among the last 60 of its check: itself and up to 59 before it, its history.
 WINDOW = 60
 HISTORY = WINDOW - 1
 
@@ -102,7 +102,7 @@ def _score_checks(polls: DataFrame, contamination: float) -> Split:
         "isolation": _isolation_column("window_values", contamination),
     }
 
-    def judge(summarized: DataFrame) -> DataFrame:
+    def assess(summarized: DataFrame) -> DataFrame:
         return summarized.withColumns(tests).selectExpr(
             *READING,
             "history_size",
@@ -113,11 +113,11 @@ def _score_checks(polls: DataFrame, contamination: float) -> Split:
         )
 
     checks = split_heavy(polls.select(READING), CHECK).map(clean_readings)
-    return checks.map(_summarize_history, _summarize_history_by_slice).map(judge)
+    return checks.map(_summarize_history, _summarize_history_by_slice).map(assess)
 
 
 def score_readings(polls: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Clean polls and judge every reading by its history. Spark computes only the tests whose columns are used.
+    """Clean polls and assess every reading by its history. Spark computes only the tests whose columns are used.
 
     Adds ``history_size``; ``z`` and ``zscore_flag``; and the isolation ``score``, the ``cutoff`` that
     ``contamination`` of its window lies above, and ``ml_flag``. By construction that last test flags about the

@@ -26,8 +26,9 @@ BLOCK_TEMPLATES = 5000
 
 def _merge_shape(rows: list[list[str]], similarity: float) -> list[str]:
     """Merge token lists of one shape as far as possible, and return the template that each ends in."""
+    # Tokens become numbers, and the wildcard becomes 0.
     codes, words = pd.factorize(np.array([WILDCARD, *(token for row in rows for token in row)], dtype=object))
-    grid = codes[1:].reshape(len(rows), -1)
+    grid = codes[1:].reshape(len(rows), -1).astype(np.min_scalar_type(len(words)))
     width = grid.shape[1]
     owner, alive = np.arange(len(rows)), np.ones(len(rows), dtype=bool)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,22 @@ LABEL_COLUMNS = ("site", "host", "container_name", "source", "compose_service")
 VOLUME_WINDOW_MINUTES = 5
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """A run ends every ``interval`` seconds from the epoch, and sees the lines of the ``lookback`` seconds before."""
+
+    interval: int = RUN_SECONDS
+    lookback: int = RUN_SECONDS
+
+    def __post_init__(self) -> None:
+        if not 0 < self.interval <= self.lookback:
+            raise ValueError("the run interval must be positive, and a shorter lookback would leave lines unseen")
+
+    def run_start(self, nanos: int) -> int:
+        """The epoch second at which the last run at or before a nanosecond time ended."""
+        return nanos // (self.interval * NANOS) * self.interval
+
+
 def clean_lines(exported: DataFrame, *extra: str) -> DataFrame:
     """Turn exported lines into the log table: absent labels read 'unknown' and messages are stripped."""
     return exported.select(

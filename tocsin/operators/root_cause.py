@@ -90,7 +90,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     # A text field accepts any JSON value. The list is read apart, so that a mistyped one spoils only itself.
     parsed = with_document(stretches, "_stretch", ", ".join(f"{field} string" for field in RCA_FIELDS), "_texts")
     parsed = with_document(parsed, "_stretch", "remediation array<string>", "_lists")
-    judged = parsed.selectExpr(
+    assessed = parsed.selectExpr(
         "*",
         """case when http_status is null or http_status not between 200 and 299 then 'call_failed'
                 when _stretch is null then 'no_json'
@@ -98,7 +98,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
                 else 'ok' end as outcome""",
     )
     answer = F.when(F.col("outcome") == "ok", F.col("_texts").withField("remediation", F.col("_lists.remediation")))
-    return judged.select(*replies.columns, "outcome", answer.alias("answer"))
+    return assessed.select(*replies.columns, "outcome", answer.alias("answer"))
 
 
 def latest_replies(recorded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MINUTE, NANOS, RUN_SECONDS, period_end
-from tocsin.operators.log_lines import CONTAINER, RUN, with_run
+from tocsin.operators.log_lines import CONTAINER, RUN, Schedule, with_run
 from tocsin.operators.ordering import number_rows
 from tocsin.scratch import materialize
 from tocsin.sources.log_responses import RESPONSE_FAULTS, flatten_responses
@@ -23,20 +23,14 @@ def presence(lines: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
     return with_run(lines, run_seconds).groupBy(*RUN, "container").agg(F.max("ts_ns").alias("last_ts_ns"))
 
 
-def silences(
-    present: DataFrame, last_run_end: Column, run_seconds: int = RUN_SECONDS, lookback_seconds: int | None = None
-) -> DataFrame:
+def silences(present: DataFrame, last_run_end: Column, schedule: Schedule = Schedule()) -> DataFrame:
     """One row per silence, at the first run up to ``last_run_end`` that no longer sees the container.
 
-    A run sees the lines of its lookback, by default just those since the run before. No grid of runs is built:
-    each row of ``presence`` knows which run would be the first to miss it, and the container's next row tells
-    whether it came back in time.
+    No grid of runs is built: each row of ``presence`` knows which run would be the first to miss it, and the
+    container's next row tells whether it came back in time.
     """
-    lookback_seconds = lookback_seconds or run_seconds
-    if lookback_seconds < run_seconds:
-        raise ValueError("a lookback shorter than the run interval would leave lines unseen")
     comeback = F.lead("run_end").over(Window.partitionBy(*CONTAINER).orderBy("run_end"))
-    first_miss = period_end(f"(last_ts_ns + {lookback_seconds * NANOS})", run_seconds)
+    first_miss = period_end(f"(last_ts_ns + {schedule.lookback * NANOS})", schedule.interval)
     gaps = present.select("host", first_miss.alias("missed"), "container", "last_ts_ns", comeback.alias("comeback"))
     silent = gaps.where("comeback is null or comeback > missed").where(F.col("missed") <= last_run_end)
     return silent.drop("comeback").withColumnRenamed("missed", "run_end")

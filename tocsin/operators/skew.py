@@ -18,9 +18,9 @@ from tocsin.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.tocsin.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-# Work on light groups is bound by processor time, so their tasks are sized by rows rather than by shuffled bytes.
 _LEAST_TASK_ROWS = 5_000
-_MOST_TASK_ROWS = 250_000
+_USUAL_TASK_ROWS = 250_000
+_MOST_TASKS_PER_CORE = 50
 
 # Slices are smaller than the limit, because hashing may put several of them into one task.
 _SLICES_PER_LIMIT = 5
@@ -56,13 +56,18 @@ class Split:
         return self.light if self.heavy is None else self.light.unionByName(self.heavy.select(self.light.columns))
 
 
+def _task_count(rows: int, cores: int) -> int:
+    """Work on light groups is bound by processor time, so tasks are sized by rows rather than by shuffled bytes."""
+    to_occupy_cores = min(rows // _LEAST_TASK_ROWS + 1, cores)
+    return min(max(to_occupy_cores, rows // _USUAL_TASK_ROWS + 1), cores * _MOST_TASKS_PER_CORE)
+
+
 def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
     """Separate the groups of more than ``limit`` rows, at the price of one count over the non-null ``keys``."""
     keys, limit = list(keys), limit or max_group_rows(rows)
     sizes = rows.groupBy(*keys).count()
     largest, light_rows = sizes.selectExpr("nvl(max(count), 0)", f"nvl(sum(if(count > {limit}, 0, count)), 0)").first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = 1 + max(min(light_rows // _LEAST_TASK_ROWS, cores - 1), light_rows // _MOST_TASK_ROWS)
+    tasks = _task_count(light_rows, rows.sparkSession.sparkContext.defaultParallelism)
     if largest <= limit:
         return Split(keys, rows.repartition(tasks, *keys), None)
     slices = f"int(ceil(count * {_SLICES_PER_LIMIT} / {limit})) as slices"

@@ -38,6 +38,13 @@ def ingest_instant_metrics(spark: SparkSession, data_dir: str, *, output: str |
     ).read()
 
 
+def instant_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every series of each instant answer, to see which instances a reading of only the first one leaves out."""
+    return metric_responses.instant_points(
+        metric_responses.parse_responses(load(spark, data_dir, "metric_responses"), "instant")
+    )
+
+
 def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten range answers of a metric store into one row per point of every series."""
     responses = load(spark, data_dir, "metric_responses")

@@ -56,7 +56,7 @@ def basic_log_report_job(
     contamination: float = CONTAMINATION,
     json_files: bool = False,
 ) -> DataFrame:
-    """Write a quick report per log store response, judging lines by length and error words; return all scored lines."""
+    """Write a quick report per log store response, rating lines by length and error words; return all scored lines."""
     responses = spread(log_responses(spark, data_dir, json_files), "response_id")
     scored = write_basic_report(responses, output_folder(spark, output), contamination, csv_output)["scored_lines"]
     verdict = ["score", "is_anomaly", "anomaly_score", "status"]

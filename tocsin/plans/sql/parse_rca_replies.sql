@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT reply_id, regexp_extract(reply_text, '(?s)\{.*\}') AS stretch,
            CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 THEN 'call_failed'
                 WHEN coalesce(stretch, '') = '' THEN 'no_json'
@@ -19,4 +19,4 @@ SELECT reply_id, outcome,
        answer ->> 'estimated_fix_time' AS estimated_fix_time,
        answer ->> 'related_metrics' AS related_metrics,
        answer ->> 'runbook_hint' AS runbook_hint
-FROM judged
+FROM assessed

@@ -1,5 +1,5 @@
 -- uses: log_alert_job
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
            if(alert_type = 'silent_container',
               coalesce((SELECT status FROM container_states AS look
@@ -16,4 +16,4 @@ SELECT host, run_end, alert_type, subject,
               || if(severity = 'CRITICAL', ['dump_100'], [])
               || if(alert_type = 'spike', ['collect_stats'], [])) AS planned_action,
        severity, containers AS target, container_status, left(coalesce(sample_line, message), 200) AS detail
-FROM judged
+FROM assessed

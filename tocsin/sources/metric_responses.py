@@ -55,12 +55,21 @@ def instant_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _each_series(parsed: DataFrame) -> DataFrame:
+    items = parsed.selectExpr("* except (result)", "posexplode(result) as (series_index, item)")
+    return items.withColumn("series", series_text("item.metric"))
+
+
+def instant_points(parsed: DataFrame) -> DataFrame:
+    """One row per series of the instant responses. Unreadable times and values are null."""
+    return _each_series(parsed).select(
+        "response_id", "series_index", "site", "metric_id", "series", *_point("item.value")
+    )
+
+
 def range_points(parsed: DataFrame) -> DataFrame:
     """One row per point of every series in the range responses. Unreadable times and values are null."""
-    series = parsed.selectExpr("* except (result)", "posexplode(result) as (series_index, item)")
-    points = series.withColumn("series", series_text("item.metric")).selectExpr(
-        "* except (item)", "posexplode(item.values) as (point_index, pair)"
-    )
+    points = _each_series(parsed).selectExpr("* except (item)", "posexplode(item.values) as (point_index, pair)")
     return points.select(
         "response_id", "series_index", "point_index", "site", "metric_id", "series", *_point("pair"), "fetched_at"
     )

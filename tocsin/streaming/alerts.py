@@ -12,14 +12,14 @@ from tocsin.sinks.tables import AppendTable
 from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts, parse_deliveries
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.logs import LATENESS_SECONDS, on_time
-from tocsin.streaming.metrics import DISORDER_SECONDS, check_alerts
+from tocsin.streaming.metrics import check_alerts
 from tocsin.streaming.service import Service
 
 
 def handle_readings(
     service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings]
 ) -> AppendTable:
-    """Judge readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
+    """Assess readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
     job = AlertHandling(service.spark, service.output)
     alerts = check_alerts(feed, checks)
     service.each_result(
@@ -60,8 +60,8 @@ def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed)
             alerts = firing_alerts(parse_deliveries(due))
             context.append(context_lines(alerts, WEBHOOK_ALERT, stored_lines.read()), batch_id)
 
-    waiting = webhook_feed.with_watermark(calls, "received_at", DISORDER_SECONDS).groupBy(*calls.columns).count()
-    passing = log_feed.with_watermark(lines, "received_at", LATENESS_SECONDS + DISORDER_SECONDS)
+    waiting = webhook_feed.with_watermark(calls, "received_at").groupBy(*calls.columns).count()
+    passing = log_feed.with_watermark(lines, "received_at", LATENESS_SECONDS)
     service.each_result(waiting.unionByName(passing, allowMissingColumns=True), "context", attach)
     service.before_start += [webhook_feed.repeat_closing, log_feed.repeat_closing]
     return context

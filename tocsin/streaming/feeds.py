@@ -25,6 +25,12 @@ ARRIVAL_COLUMNS = {
     "metric_samples": "ts",
 }
 
+# How many seconds rows may arrive out of order. Results wait that much longer, and anything later than that is lost.
+DISORDER_SETTING = "spark.tocsin.disorderSeconds"
+
+# Its default by arrival column. A receiver stamps rows as they come, while rows' own times come from many clocks.
+DEFAULT_DISORDER_SECONDS = {"received_at": 1, "fetched_at": 1, "ts": 60}
+
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
@@ -41,6 +47,8 @@ class Feed:
     def __init__(self, spark: SparkSession, inbox: str, table: str):
         self.spark, self.table, self.path = spark, table, f"{inbox}/{table}"
         self.arrival, self.has_watermark = ARRIVAL_COLUMNS[table], False
+        disorder = spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS[self.arrival]))
+        self.disorder_seconds = max(int(disorder), 1)
         files.make_folder(spark, self.path)
 
     def heartbeat(self, moment: datetime) -> None:
@@ -65,15 +73,18 @@ class Feed:
         """The table's rows as a stream, read against its declared schema."""
         return self._stream.where("heartbeat is null").drop("heartbeat")
 
-    def with_watermark(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
+    def _watermarked(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
+        self.has_watermark = True
+        return rows.withWatermark(time, f"{delay_seconds + self.disorder_seconds} seconds")
+
+    def with_watermark(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
         """Put a watermark on rows derived from this feed, which the feed's heartbeats move as well.
 
         Filter before this step, not after it: the optimizer would move a later filter ahead of the watermark,
         where it would take the heartbeats out.
         """
-        self.has_watermark = True
         beats = self._stream.where("heartbeat is not null").selectExpr(f"heartbeat as {time}", "heartbeat")
-        marked = rows.unionByName(beats, allowMissingColumns=True).withWatermark(time, f"{delay_seconds} seconds")
+        marked = self._watermarked(rows.unionByName(beats, allowMissingColumns=True), time, delay_seconds)
         return marked.where(f"not {time} <=> heartbeat").drop("heartbeat")
 
     def paced(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
@@ -83,5 +94,5 @@ class Feed:
         of a query's watermarks, so a second one on the arrival times, which contributes no rows, holds it back.
         """
         arrivals = self._stream.selectExpr(f"nvl(heartbeat, {self.arrival}) as {time}")
-        brake = arrivals.withWatermark(time, f"{delay_seconds} seconds").where(f"{time} is null")
+        brake = self._watermarked(arrivals, time, delay_seconds).where(f"{time} is null")
         return self.with_watermark(rows, time, delay_seconds).unionByName(brake, allowMissingColumns=True)

@@ -38,7 +38,7 @@ def _is_late() -> Column:
 def on_time(exported: DataFrame) -> DataFrame:
     """The lines that aren't late.
 
-    Lateness is judged from the line alone. Left to the watermark, it would depend on what shared a batch with it.
+    Lateness is assessed from the line alone. Left to the watermark, it would depend on what shared a batch with it.
     """
     return exported.where(~_is_late())
 

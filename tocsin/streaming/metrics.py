@@ -30,10 +30,7 @@ from tocsin.sinks.tables import AppendTable
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.service import Service, SinkTable
 
-# Readings and samples may be this many seconds out of order. Until then, a greater value for the same time can come.
-DISORDER_SECONDS = 5
-
-# A check's readings are judged so many at a time, which bounds the memory that their windows take.
+# A check's readings are assessed so many at a time, which bounds the memory that their windows take.
 _READINGS_AT_ONCE = 10_000
 
 _MEMORY_SCHEMA = "history array<double>, waiting_times array<bigint>, waiting_values array<double>, last_alert bigint"
@@ -80,10 +77,10 @@ def _verdicts(
     }
 
 
-def _judge(contamination: float | None, cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
+def _assess(contamination: float | None, cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
     """The function that takes one check through one batch."""
 
-    def judge(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
+    def assess(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
         site, metric_id, threshold = key
         history, waiting_times, waiting_values, last_alert = memory.getOption or ([], [], [], None)
         parts = [(np.array(waiting_times, dtype=np.int64), np.array(waiting_values, dtype=float))]
@@ -109,10 +106,10 @@ def _judge(contamination: float | None, cooldown_seconds: int) -> Callable[...,
         if final < len(times):
             memory.setTimeoutTimestamp(int(times[final]) // 1000)
 
-    return judge
+    return assess
 
 
-def judge_readings(
+def assess_readings(
     feed: Feed,
     checks: DataFrame | None = None,
     contamination: float | None = CONTAMINATION,
@@ -121,16 +118,16 @@ def judge_readings(
     """The stream of final readings, each with the detectors' flags and whether it ``is_alert`` after the cooldown.
 
     Each check's state is its last values, its last alert, and the few readings that the watermark hasn't passed.
-    With ``checks``, only catalogued readings are judged, and also against their threshold.
+    With ``checks``, only catalogued readings are assessed, and also against their threshold.
     """
     readings = feed.rows().where(is_finite("value")).withColumn("micros", F.unix_micros("ts"))
     if checks is None:
         readings = readings.withColumn("threshold", F.lit(float("inf")))
     else:
         readings = readings.join(checks.select("metric_id", "threshold"), "metric_id")
-    per_check = feed.with_watermark(readings, "ts", DISORDER_SECONDS).groupBy(*CHECK, "threshold")
+    per_check = feed.with_watermark(readings, "ts").groupBy(*CHECK, "threshold")
     verdicts = per_check.applyInPandasWithState(
-        _judge(
+        _assess(
             contamination, cooldown_seconds
         ), _VERDICT_SCHEMA, _MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
@@ -139,12 +136,12 @@ def judge_readings(
 
 def check_alerts(feed: Feed, checks: DataFrame, contamination: float | None = CONTAMINATION) -> DataFrame:
     """The stream of alerts on catalogued checks, in the shape that ``apply_cooldown`` gives in batch."""
-    return with_votes(with_check(judge_readings(feed, checks, contamination).where("is_alert"), checks))
+    return with_votes(with_check(assess_readings(feed, checks, contamination).where("is_alert"), checks))
 
 
 def track_zscores(service: Service, feed: Feed) -> SinkTable:
     """Append every reading with its z-score to ``zscores``."""
-    verdicts = judge_readings(feed, contamination=None)
+    verdicts = assess_readings(feed, contamination=None)
     scores = verdicts.selectExpr(*CHECK, "ts", "value", "history_size", "z", "zscore_flag as is_outlier")
     return service.append(scores, "zscores")
 
@@ -168,7 +165,7 @@ def _track_rates(
     # Rate windows include their end and not their start; Spark's windows do the opposite.
     shifted = samples.withColumn("just_before", F.expr("timestamp_micros(unix_micros(ts) - 1)"))
     window = F.window("just_before", f"{RATE_MINUTES} minutes", "1 minute")
-    per_time = feed.with_watermark(shifted, "just_before", DISORDER_SECONDS).groupBy(
+    per_time = feed.with_watermark(shifted, "just_before").groupBy(
         window, *samples.drop("value").columns
     )
     closed = per_time.agg(F.max("value").alias("value")).selectExpr("window.end as closed_end", "* except (window)")
