@@ -91,8 +91,13 @@ def test_mails_hold_the_analysis_with_placeholders_for_what_is_missing(spark, aw
 
 
 def test_the_webhook_job_handles_each_alert_once_in_batch_and_live(spark, awkward_data, tmp_path):
-    for _ in range(2):
-        handled = rows_of(alert_handling.webhook_alert_job(spark, awkward_data, output=f"{tmp_path}/batch"))
+    handled = rows_of(alert_handling.webhook_alert_job(spark, awkward_data, output=f"{tmp_path}/batch"))
+    was_asked = tmp_path / "was_asked"
+    rerun = alert_handling.webhook_alert_job(
+        spark, awkward_data, output=f"{tmp_path}/batch", model=was_asked.write_text
+    )
+    assert_same_rows(rows_of(rerun), handled)
+    assert not was_asked.exists()
     assert_fixed_parts_match(handled, awkward_data)
     assert_same_rows(rows_of(live.stream_webhook_alert_job(spark, awkward_data, output=f"{tmp_path}/live")), handled)
     quarantined = [

@@ -164,6 +164,12 @@ def test_a_backfill_that_crashes_before_saving_its_state_resumes_exactly(
         assert_same_rows(rows_of(result), sql_rows(name, awkward_data))
 
 
+@pytest.mark.parametrize("options", [{"inbox": "somewhere"}, {"every": "1 minute"}])
+def test_options_that_would_be_lost_are_refused(spark, no_data, options):
+    with pytest.raises(ValueError, match="inbox"):
+        live.stream_burst_alerts(spark, no_data, **options)
+
+
 def test_every_arriving_line_is_scored_by_the_same_forest(spark, awkward_data):
     scored = rows_of(live.stream_forest_scoring(spark, awkward_data))
     columns = ("host", "container", "ts_ns", "message", "message_length")

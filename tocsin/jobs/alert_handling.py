@@ -103,13 +103,15 @@ class AlertHandling:
 
     @scratch_scope()
     def _handle(self, alerts: DataFrame, surroundings: Surroundings, batch_id: int | None) -> None:
-        enriched = materialize(enrich(materialize(alerts), surroundings))
+        """``alerts`` is written last, so what it holds is fully handled, and a rerun spends no work on it."""
+        new = self.alerts.without_stored(alerts, KEY) if batch_id is None else alerts
+        enriched = materialize(enrich(materialize(new), surroundings))
         summaries = enriched.selectExpr(
             *KEY, "alert_id", "site", "service", "metric_id", "value", "severity", "detected_by", "ts", *SUMMARY
         )
         in_parallel(
             self.spark,
-            lambda: self.alerts.append_once(enriched.to(StructType.fromDDL(ALERT_SCHEMA)), KEY, batch_id),
             lambda: self.history.append_once(summaries, KEY, batch_id),
             lambda: self.outbox.queue_mails(enriched, batch_id),
         )
+        self.alerts.append(enriched.to(StructType.fromDDL(ALERT_SCHEMA)), batch_id)

@@ -36,6 +36,10 @@ def _serve(
     inbox: str | None,
     every: str | None,
 ) -> DataFrame:
+    if inbox and not output:
+        raise ValueError("a job that reads an inbox needs an output folder, where it finds its checkpoints again")
+    if every and not inbox:
+        raise ValueError("a job can only keep running on an inbox; a backfill ends with its table")
     service = Service(spark, output_folder(spark, output))
     with scratch_scope():
         folder = inbox or (f"{output}/backfill" if output else new_folder(spark, "backfill"))
@@ -94,8 +98,7 @@ def stream_forest_scoring(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score each arriving line at once with a saved forest, which the first start learns from the stored lines."""
-    output = output_folder(spark, output)
-    model_path = f"{output}/model"
+    model_path = f"{output_folder(spark, output)}/model"
     if CommitFolder(spark, model_path).latest() is None:
         ForestModel.fit(with_basic_features(log_table(spark, data_dir)), BASIC_FEATURES).save(spark, model_path)
     job = partial(logs.score_lines, model=ForestModel.load(spark, model_path))

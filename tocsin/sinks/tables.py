@@ -91,14 +91,18 @@ class AppendTable(CommitFolder):
         """Add rows. A stream passes its ``batch_id``, and a batch that is already there is not added again."""
         self._write(rows, batch_id, partition_by)
 
+    def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose ``keys`` the table doesn't hold yet."""
+        self.schema = self.schema or rows.schema
+        if not (stored := self.commits()):
+            return rows
+        return rows.join(self._read(stored).select(*keys).distinct(), list(keys), "anti").select(rows.columns)
+
     def append_once(
         self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add rows so that doing it again adds nothing: by ``batch_id`` in a stream, else by their ``keys``."""
-        self.schema = self.schema or rows.schema
-        if batch_id is None and (stored := self.commits()):
-            rows = rows.join(self._read(stored).select(*keys).distinct(), list(keys), "anti").select(rows.columns)
-        self.append(rows, batch_id, partition_by)
+        self.append(self.without_stored(rows, keys) if batch_id is None else rows, batch_id, partition_by)
 
     def read(self) -> DataFrame:
         return self._read(self.commits())

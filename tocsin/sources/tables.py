@@ -64,5 +64,7 @@ def spread(scan: DataFrame, column: str) -> DataFrame:
 
 def equal_periods(rows: DataFrame, time: str, periods: int) -> tuple[int, int]:
     """The start of the first and the length, in microseconds, of so many equal periods that cover a time column."""
+    if periods < 1:
+        raise ValueError(f"a table can't be cut into {periods} parts")
     first, last = rows.selectExpr(f"nvl(unix_micros(min({time})), 0)", f"nvl(unix_micros(max({time})), 0)").first()
     return first, (last - first) // periods + 1
