@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -10,16 +12,30 @@ DEFINED = [name for name in QUERIES if name in sql.names()]
 BATCH = [name for name in DEFINED if not name.startswith("stream_")]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_data, small_data):
+    """The rows of all selected comparisons, computed a few at a time, as one small query leaves most cores idle."""
+    folders = {"test_on_the_awkward_fleet": awkward_data, "test_on_the_stored_tables": small_data}
+    selected = [item for item in request.session.items if item.originalname in folders]
+    cases = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
+
+    def compute(name, folder):
+        return rows_of(QUERIES[name](spark, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compute, *case) for case in cases}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_awkward_fleet(spark, awkward_data, name):
+def test_on_the_awkward_fleet(results, awkward_data, name):
     expected = sql_rows(name, awkward_data)
     assert expected, "the fleet gives this query nothing to find"
-    assert_same_rows(rows_of(QUERIES[name](spark, awkward_data)), expected)
+    assert_same_rows(results[name, awkward_data].result(), expected)
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_the_stored_tables(spark, small_data, name):
-    assert_same_rows(rows_of(QUERIES[name](spark, small_data)), sql_rows(name, small_data))
+def test_on_the_stored_tables(results, small_data, name):
+    assert_same_rows(results[name, small_data].result(), sql_rows(name, small_data))
 
 
 @pytest.mark.parametrize(

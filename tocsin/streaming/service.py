@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ from tocsin.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A query copies its session's settings when it starts. Services that change them for that moment take turns.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class SinkTable:
@@ -89,7 +93,7 @@ class Service:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = []
         try:
-            with _settings(self.spark, settings or {}):
+            with _starting, _settings(self.spark, settings or {}):
                 for writer in self._writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
