@@ -127,8 +127,10 @@ def test_the_metric_job_alerts_on_votes_outside_the_cooldown_in_batch_and_live(s
         ("below_zero", "below_zero exceeded threshold of -1.0", f"all@x.example, {on_call}"),
     }
     assert 0 < max(row["log_count"] for row in rows) <= 30
-    assert_same_rows(rows_of(live.stream_metric_anomaly_job(spark, awkward_data, output=f"{tmp_path}/live")), rows)
-    for way in ("batch", "live"):
+    for way in ("live", "heavy"):
+        streamed = live.stream_metric_anomaly_job(spark, awkward_data, output=f"{tmp_path}/{way}", heavy=way == "heavy")
+        assert_same_rows(rows_of(streamed), rows)
+    for way in ("batch", "live", "heavy"):
         assert_one_mail_and_history_row_each(spark, tmp_path / way, rows)
 
 

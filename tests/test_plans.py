@@ -1,10 +1,12 @@
 """The shape of physical plans, which decides how the queries scale, and their behaviour without any input."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, line, tuples_of, write_tables
+from tests.support import arrow_table, at, line, tuples_of, write_tables
 from tocsin.cli import build_parser, main
 from tocsin.plans.catalogue import QUERIES
 
@@ -74,6 +76,20 @@ def test_empty_tables_give_empty_results(spark, no_data, name):
     assert QUERIES[name](spark, no_data).isEmpty()
 
 
+def test_a_new_installation_needs_only_its_logs_and_the_example_catalogues(spark, tmp_path):
+    pq.write_table(arrow_table("log_lines", [line(0), line(300, container="other")]), tmp_path / "log_lines.parquet")
+    plan = QUERIES["remediation_plan_job"](spark, str(tmp_path))
+    assert tuples_of(plan, "subject", "planned_action") == [("app", "dump_100"), ("app", "note_missing")]
+
+    reading = {"site": "s1", "metric_id": "disk_usage", "ts": at(0), "value": 99.0}
+    pq.write_table(arrow_table("check_readings", [reading]), tmp_path / "check_readings.parquet")
+    examples = str(Path(__file__).parents[1] / "examples")
+    alerts = QUERIES["metric_anomaly_job"](spark, str(tmp_path), catalogues=examples, on_call="")
+    assert tuples_of(alerts, "root_cause", "recipients") == [
+        ("Logs or other files keep growing", "network@teams.example, racks@teams.example")
+    ]
+
+
 def test_every_query_has_a_documented_command():
     text = build_parser().format_help()
     assert all(name in text and query.__doc__ for name, query in QUERIES.items())

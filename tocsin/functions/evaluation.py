@@ -1,9 +1,16 @@
-"""Keeping the optimizer from repeating costly expressions."""
+"""Telling the optimizer what not to repeat and what to skip."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -65,8 +65,8 @@ def escape_html(text: Column | str) -> Column:
     return text
 
 
-def fill(template: str, fields: Mapping[str, Column | str]) -> Column:
+def fill(template: str, fields: Mapping[str, Column | str] | None = None) -> Column:
     """Fill each ``{name}`` in a template from ``fields``, or else from the column of that name."""
-    parts = list(Formatter().parse(template))
+    fields, parts = fields or {}, list(Formatter().parse(template))
     pattern = "".join(text.replace("%", "%%") + ("%s" if name else "") for text, name, _, _ in parts)
     return F.format_string(pattern, *(fields.get(name, name) for _, name, _, _ in parts if name))

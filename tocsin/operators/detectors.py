@@ -15,6 +15,10 @@ from tocsin.operators.skew import Split, max_group_rows, split_heavy
 CHECK = ["site", "metric_id"]
 READING = [*CHECK, "ts", "value"]
 
+# What is reported of a reading with its z-score, and of one that became an alert.
+ZSCORE_REPORT = [*READING, "history_size", "z", "zscore_flag as is_outlier"]
+ALERT_REPORT = [*READING, "service", "threshold", "severity", "detected_by"]
+
 # A reading is assessed among the last 60 of its check: itself and up to 59 before it, its history.
 WINDOW = 60
 HISTORY = WINDOW - 1

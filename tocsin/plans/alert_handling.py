@@ -1,4 +1,7 @@
-"""Explaining and routing alerts: log context, root cause, recipients and mail, step by step and as whole jobs."""
+"""Explaining and routing alerts: log context, root cause, recipients and mail, step by step and as whole jobs.
+
+The jobs read their catalogues from the folder ``catalogues`` if one is given, and else from the data folder.
+"""
 
 from __future__ import annotations
 
@@ -34,22 +37,35 @@ WEBHOOK_ALERT_REPORT = [
 
 
 def metric_anomaly_job(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, on_call: str = ON_CALL, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    catalogues: str | None = None,
+    on_call: str = ON_CALL,
+    model: Model | None = None,
 ) -> DataFrame:
     """Test all readings with three detectors, hold back repeats, and queue an explained mail per alert."""
-    alerts = apply_cooldown(flag_readings(polls(spark, data_dir), load(spark, data_dir, "metric_checks")))
+    checks = load(spark, catalogues or data_dir, "metric_checks")
+    alerts = apply_cooldown(flag_readings(polls(spark, data_dir), checks))
     job = AlertHandling(spark, output_folder(spark, output))
-    job.handle_check_alerts(alerts, surroundings(spark, data_dir, on_call, model))
+    job.handle_check_alerts(alerts, surroundings(spark, data_dir, catalogues, on_call, model))
     return job.alerts.read().where("delivery_id is null").selectExpr(CHECK_ALERT_REPORT)
 
 
 def webhook_alert_job(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, on_call: str = ON_CALL, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    catalogues: str | None = None,
+    on_call: str = ON_CALL,
+    model: Model | None = None,
 ) -> DataFrame:
     """Queue a mail with logs and root cause for every alert that a webhook reported as firing."""
     job = AlertHandling(spark, output_folder(spark, output))
     deliveries = parse_deliveries(load(spark, data_dir, "alert_webhooks"))
-    job.handle_deliveries(deliveries, surroundings(spark, data_dir, on_call, model, recorded_replies=True))
+    job.handle_deliveries(deliveries, surroundings(spark, data_dir, catalogues, on_call, model, recorded_replies=True))
     return job.alerts.read().where("delivery_id is not null").selectExpr(WEBHOOK_ALERT_REPORT)
 
 
@@ -112,12 +128,18 @@ def alert_recipients(spark: SparkSession, data_dir: str, *, on_call: str = ON_CA
 
 
 def alert_email_outbox(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, on_call: str = ON_CALL, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    catalogues: str | None = None,
+    on_call: str = ON_CALL,
+    model: Model | None = None,
 ) -> DataFrame:
     """Render one mail per webhook alert and queue it in the outbox."""
     alerts = keyed_webhook_alerts(parse_deliveries(load(spark, data_dir, "alert_webhooks")))
     parts = ["alert_id", "recipients", "subject_head", "subject", "steps_text", "log_snippet", "body"]
-    enriched = enrich(alerts, surroundings(spark, data_dir, on_call, model, recorded_replies=True))
+    enriched = enrich(alerts, surroundings(spark, data_dir, catalogues, on_call, model, recorded_replies=True))
     mails = materialize(enriched.select(*WEBHOOK_ALERT, *parts, "alert_key", "ts", "html_body"))
     Outbox(spark, output_folder(spark, output)).queue_mails(mails)
     return mails.drop("alert_key", "ts", "html_body")

@@ -39,13 +39,18 @@ def webhook_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surroundings(
-    spark: SparkSession, data_dir: str, on_call: str, model: Model | None, recorded_replies: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    catalogues: str | None,
+    on_call: str,
+    model: Model | None,
+    recorded_replies: bool = False,
 ) -> Surroundings:
     """The logs and catalogues that alerts are explained and routed with, as they are stored at this moment."""
     return Surroundings(
         exported_lines=load(spark, data_dir, "log_lines"),
-        rules=load(spark, data_dir, "rca_rules"),
-        owners=load(spark, data_dir, "service_owners"),
+        rules=load(spark, catalogues or data_dir, "rca_rules"),
+        owners=load(spark, catalogues or data_dir, "service_owners"),
         recorded_replies=load(spark, data_dir, "model_replies") if recorded_replies and model is None else None,
         model=model,
         on_call=on_call,

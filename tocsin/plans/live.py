@@ -12,16 +12,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.operators.detectors import CHECK
 from tocsin.operators.forest import ForestModel
 from tocsin.operators.log_anomalies import BASIC_FEATURES, with_basic_features
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL
+from tocsin.operators.skew import split_heavy
 from tocsin.plans.alert_handling import CHECK_ALERT_REPORT, WEBHOOK_ALERT_REPORT
-from tocsin.plans.inputs import log_table, output_folder, surroundings
+from tocsin.plans.inputs import log_table, output_folder, polls, surroundings
 from tocsin.scratch import new_folder, scratch_scope
 from tocsin.sinks.tables import AppendTable, CommitFolder
 from tocsin.sources.tables import load
-from tocsin.streaming import alerts, logs, metrics
+from tocsin.streaming import alerts, heavy_checks, logs, metrics
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.replay import replay
 from tocsin.streaming.service import Service, SinkTable
@@ -124,18 +126,37 @@ def stream_log_alert_job(
     return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every)
 
 
+def _has_heavy_checks(spark: SparkSession, data_dir: str, inbox: str | None, declared: bool) -> bool:
+    """A backfill can count; whoever runs on an inbox has to say, and must say the same at every start."""
+    return declared or (inbox is None and split_heavy(polls(spark, data_dir), CHECK).heavy is not None)
+
+
 def stream_metric_zscores(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Score each reading against those just before it as it arrives."""
-    return _serve(spark, data_dir, metrics.track_zscores, ["check_readings"], output, inbox, every)
+    form = heavy_checks if _has_heavy_checks(spark, data_dir, inbox, heavy) else metrics
+    return _serve(spark, data_dir, form.track_zscores, ["check_readings"], output, inbox, every)
 
 
 def stream_metric_cooldown(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Raise threshold and z-score alerts as readings arrive, with a cooldown that survives restarts."""
-    job = partial(metrics.alert_on_breaches, checks=load(spark, data_dir, "metric_checks"))
+    form = heavy_checks if _has_heavy_checks(spark, data_dir, inbox, heavy) else metrics
+    job = partial(form.alert_on_breaches, checks=load(spark, data_dir, "metric_checks"))
     return _serve(spark, data_dir, job, ["check_readings"], output, inbox, every)
 
 
@@ -160,14 +181,17 @@ def stream_metric_anomaly_job(
     output: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Run the metric detectors as a service that queues a mail per alert; history and cooldowns survive restarts."""
     job = partial(
         alerts.handle_readings,
-        checks=load(spark, data_dir, "metric_checks"),
-        surroundings=partial(surroundings, spark, data_dir, on_call, model),
+        checks=load(spark, catalogues or data_dir, "metric_checks"),
+        surroundings=partial(surroundings, spark, data_dir, catalogues, on_call, model),
+        heavy=_has_heavy_checks(spark, data_dir, inbox, heavy),
     )
     return _serve(spark, data_dir, job, ["check_readings"], output, inbox, every).selectExpr(CHECK_ALERT_REPORT)
 
@@ -179,11 +203,12 @@ def stream_webhook_alert_job(
     output: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
 ) -> DataFrame:
     """Run webhook handling as a service that queues each firing alert's mail once."""
-    current = partial(surroundings, spark, data_dir, on_call, model, recorded_replies=True)
+    current = partial(surroundings, spark, data_dir, catalogues, on_call, model, recorded_replies=True)
     job = partial(alerts.handle_webhooks, surroundings=current)
     return _serve(spark, data_dir, job, ["alert_webhooks"], output, inbox, every).selectExpr(WEBHOOK_ALERT_REPORT)
 

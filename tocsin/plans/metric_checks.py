@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators import detectors, sketches, status
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown, apply_cooldown_counting
-from tocsin.operators.detectors import DETECTOR_NAMES, READING
+from tocsin.operators.detectors import ALERT_REPORT, DETECTOR_NAMES, READING, ZSCORE_REPORT
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.plans.inputs import polls
 from tocsin.scratch import materialize
@@ -33,8 +33,7 @@ def metric_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many standard deviations every reading lies from the readings just before it."""
-    scored = detectors.score_readings(polls(spark, data_dir))
-    return scored.selectExpr(*READING, "history_size", "z", "zscore_flag as is_outlier")
+    return detectors.score_readings(polls(spark, data_dir)).selectExpr(ZSCORE_REPORT)
 
 
 def metric_isolation_check(spark: SparkSession, data_dir: str, *, contamination: float = CONTAMINATION) -> DataFrame:
@@ -54,7 +53,7 @@ def metric_alert_cooldown(spark: SparkSession, data_dir: str, *, cooldown_second
     """Raise threshold and z-score alerts, at most one per check and cooldown, and count the repeats held back."""
     flagged = detectors.flag_readings(polls(spark, data_dir), load(spark, data_dir, "metric_checks"), isolation=False)
     alerts = apply_cooldown_counting(flagged, cooldown_seconds)
-    return alerts.select(*READING, "service", "threshold", "severity", "detected_by", "suppressed")
+    return alerts.select(*ALERT_REPORT, "suppressed")
 
 
 def approx_contamination_cutoffs(
@@ -69,4 +68,4 @@ def polled_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = instant_readings(parse_responses(load(spark, data_dir, "metric_responses"), "instant"))
     readings = materialize(answers.where("outcome = 'ok' and ts is not null").select(READING))
     alerts = apply_cooldown(detectors.flag_readings(readings, load(spark, data_dir, "metric_checks")))
-    return alerts.select(*READING, "service", "threshold", "severity", "detected_by")
+    return alerts.select(ALERT_REPORT)

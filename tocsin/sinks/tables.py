@@ -20,17 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tocsin import files
+from tocsin.functions.evaluation import no_rows
 from tocsin.scratch import materialize, scratch_scope
 
 _MARKER = "_COMMITTED"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
-
-
 def in_parallel(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Run independent writes side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:

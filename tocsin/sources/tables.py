@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin import files
+from tocsin.functions.evaluation import no_rows
 
 SCHEMAS = {
     "log_lines": (
@@ -32,6 +33,9 @@ SCHEMAS = {
 # The small tables that people edit. They don't grow with the fleet.
 CATALOGUES = ("metric_checks", "rca_rules", "service_owners")
 
+# The tables that a new installation doesn't have yet. They count as empty until they exist.
+OPTIONAL_TABLES = ("run_states", "container_states", "model_replies")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a folder that holds all of them; a Parquet file or a folder of such files."""
@@ -43,6 +47,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[table])
     if table in CATALOGUES and files.exists(spark, edited := f"{data_dir}/{table}.json"):
         return reader.json(edited, multiLine=True, mode="FAILFAST")
+    if table in OPTIONAL_TABLES and not files.exists(spark, table_path(data_dir, table)):
+        return no_rows(spark, SCHEMAS[table])
     return reader.parquet(table_path(data_dir, table))
 
 

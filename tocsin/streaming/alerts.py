@@ -11,20 +11,25 @@ from tocsin.operators.log_context import context_lines
 from tocsin.sinks.tables import AppendTable
 from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts, parse_deliveries
 from tocsin.streaming.feeds import Feed
+from tocsin.streaming.heavy_checks import each_alert_batch
 from tocsin.streaming.logs import LATENESS_SECONDS, on_time
 from tocsin.streaming.metrics import check_alerts
 from tocsin.streaming.service import Service
 
 
 def handle_readings(
-    service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings]
+    service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings], heavy: bool = False
 ) -> AppendTable:
-    """Assess readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
+    """Test readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
     job = AlertHandling(service.spark, service.output)
-    alerts = check_alerts(feed, checks)
-    service.each_result(
-        alerts, "checks", lambda batch, batch_id: job.handle_check_alerts(batch, surroundings(), batch_id)
-    )
+
+    def handle(alerts: DataFrame, batch_id: int) -> None:
+        job.handle_check_alerts(alerts, surroundings(), batch_id)
+
+    if heavy:
+        each_alert_batch(service, feed, checks, isolation=True, handle=handle)
+    else:
+        service.each_result(check_alerts(feed, checks), "check_alerts", handle)
     return job.alerts
 
 
@@ -43,7 +48,8 @@ def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed)
 
     A stream-stream join would pair every alert with every line of its site and lookback. Instead, lines pass
     straight into the table ``lines``, and deliveries wait in the state store. Both feeds belong to one query, whose
-    watermark is that of the slower, so a delivery is let go only when its lines are in the table.
+    watermark is that of the slower, so a delivery is let go only when its lines are in the table. Reading it skips
+    files outside the alerts' lookback, and its commits may be expired once no alert that old can arrive.
     """
     spark = service.spark
     schema = "delivery_id bigint, alert_index int, place int, selector int, ts_ns bigint, message string"

@@ -1,0 +1,88 @@
+"""The live detectors for feeds in which one check brings more readings per batch than a task can take.
+
+Keyed state ties each check to one task. Here the state store only holds readings back until they are final, keyed by
+check and time, which spreads them evenly. Final readings go through the batch detectors, which slice heavy checks,
+together with each check's last values and last alert from two small tables. The rows are the same; every batch just
+takes a few seconds longer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tocsin.functions.clock import MICROS
+from tocsin.functions.numbers import is_finite
+from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown
+from tocsin.operators.detectors import ALERT_REPORT, CHECK, HISTORY, ZSCORE_REPORT, flag_readings, score_readings
+from tocsin.operators.ordering import top_rows
+from tocsin.scratch import materialize
+from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.sources.tables import SCHEMAS
+from tocsin.streaming.feeds import Feed
+from tocsin.streaming.service import BatchHandler, Service
+
+_READING_SCHEMA = SCHEMAS["check_readings"]
+
+
+def _each_final(service: Service, feed: Feed, name: str, handle: Callable[[DataFrame, Column, int], None]) -> None:
+    """Hand over each batch's final readings together with their history, and the condition that marks the new ones."""
+    history = SnapshotTable(service.spark, f"{service.output}/{name}_history", _READING_SCHEMA)
+
+    def add_history(batch: DataFrame, batch_id: int) -> None:
+        readings = history.read(before=batch_id).unionByName(batch)
+        is_new = F.unix_micros("ts") >= batch.selectExpr("unix_micros(min(ts))").first()[0]
+        in_parallel(
+            service.spark,
+            lambda: handle(readings, is_new, batch_id),
+            lambda: history.replace(top_rows(readings, CHECK, [F.desc("ts")], HISTORY).drop("place"), batch_id),
+        )
+
+    per_time = feed.with_watermark(feed.rows().where(is_finite("value")), "ts").groupBy(*CHECK, "ts")
+    service.each_result(per_time.agg(F.max("value").alias("value")), name, add_history)
+
+
+def track_zscores(service: Service, feed: Feed) -> AppendTable:
+    """Append every reading with its z-score to ``zscores``."""
+    schema = f"{_READING_SCHEMA}, history_size int, z double, is_outlier boolean"
+    table = AppendTable(service.spark, f"{service.output}/zscores", schema)
+
+    def score(readings: DataFrame, is_new: Column, batch_id: int) -> None:
+        table.append(score_readings(readings).where(is_new).selectExpr(ZSCORE_REPORT), batch_id)
+
+    _each_final(service, feed, "zscores", score)
+    return table
+
+
+def each_alert_batch(service: Service, feed: Feed, checks: DataFrame, isolation: bool, handle: BatchHandler) -> None:
+    """Hand the alerts of every batch to ``handle``."""
+    last_alerts = SnapshotTable(
+        service.spark, f"{service.output}/last_alerts", "site string, metric_id string, last_alert bigint"
+    )
+
+    def alert(readings: DataFrame, is_new: Column, batch_id: int) -> None:
+        earlier = last_alerts.read(before=batch_id)
+        cooled_down = f"last_alert is null or unix_micros(ts) - last_alert >= {COOLDOWN_SECONDS * MICROS}"
+        candidates = flag_readings(readings, checks, isolation).map(
+            lambda flagged: flagged.where(is_new).join(earlier, CHECK, "left").where(cooled_down).drop("last_alert")
+        )
+        alerts = materialize(apply_cooldown(candidates))
+        handle(alerts, batch_id)
+        times = earlier.union(alerts.select(*CHECK, F.unix_micros("ts")))
+        last_alerts.replace(times.groupBy(*CHECK).agg(F.max("last_alert").alias("last_alert")), batch_id)
+
+    _each_final(service, feed, "check_alerts", alert)
+
+
+def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> AppendTable:
+    """Append threshold and z-score alerts to ``check_alerts``, at most one per check and cooldown."""
+    schema = f"{_READING_SCHEMA}, service string, threshold double, severity string, detected_by string"
+    table = AppendTable(service.spark, f"{service.output}/check_alerts", schema)
+
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        table.append(alerts.select(ALERT_REPORT), batch_id)
+
+    each_alert_batch(service, feed, checks, isolation=False, handle=append)
+    return table

@@ -1,4 +1,4 @@
-"""Live jobs on check readings and raw samples."""
+"""Live jobs on check readings and raw samples. For checks too heavy for keyed state, see ``heavy_checks``."""
 
 from __future__ import annotations
 
@@ -14,11 +14,13 @@ from tocsin.functions.numbers import TOLERANCE, is_finite
 from tocsin.operators import raw_checks
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, cooldown_gate
 from tocsin.operators.detectors import (
+    ALERT_REPORT,
     CHECK,
     DETECTOR_NAMES,
     HISTORY,
     ZSCORE_LIMIT,
     ZSCORE_MIN_HISTORY,
+    ZSCORE_REPORT,
     isolation_scores,
     with_check,
     with_votes,
@@ -141,16 +143,12 @@ def check_alerts(feed: Feed, checks: DataFrame, contamination: float | None = CO
 
 def track_zscores(service: Service, feed: Feed) -> SinkTable:
     """Append every reading with its z-score to ``zscores``."""
-    verdicts = assess_readings(feed, contamination=None)
-    scores = verdicts.selectExpr(*CHECK, "ts", "value", "history_size", "z", "zscore_flag as is_outlier")
-    return service.append(scores, "zscores")
+    return service.append(assess_readings(feed, contamination=None).selectExpr(ZSCORE_REPORT), "zscores")
 
 
 def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> SinkTable:
     """Append threshold and z-score alerts to ``check_alerts``, at most one per check and cooldown."""
-    alerts = check_alerts(feed, checks, contamination=None)
-    columns = [*CHECK, "ts", "value", "service", "threshold", "severity", "detected_by"]
-    return service.append(alerts.select(columns), "check_alerts")
+    return service.append(check_alerts(feed, checks, contamination=None).select(ALERT_REPORT), "check_alerts")
 
 
 def _track_rates(
