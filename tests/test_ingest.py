@@ -4,6 +4,7 @@ from tests.support import assert_same_rows, at, frame, ns, rows_of, sql_rows, tu
 from tocsin.jobs import ingest
 from tocsin.plans import ingestion
 from tocsin.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from tocsin.sources.run_states import state_entries
 from tocsin.sources.tables import load
 
 
@@ -94,6 +95,12 @@ def test_hosts_with_corrupt_state_are_reported(spark, awkward_data, tmp_path):
     assert tuples_of(corrupt, "host", "reason") == [("h2", "unreadable_body"), ("h3", "no_body")]
 
 
+def test_a_state_has_one_entry_per_name_and_none_without_a_value(spark):
+    body = '{"known_templates": {"a": {"avg_count": 9}, "a": {"avg_count": 2}}, "alerted_templates": {"a": 1e30}}'
+    entries = state_entries(frame(spark, "run_states", [{"host": "h1", "body": body}]))
+    assert tuples_of(entries) == [("h1", "template", "a", None, 2.0, None)]
+
+
 def newest_first_and_twice(responses, middle):
     newer, older = responses.where(responses.fetched_at >= middle), responses.where(responses.fetched_at < middle)
     return [newer, older, older]

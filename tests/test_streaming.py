@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_fleet
 from tests.plain_forest import plain_scores
-from tests.support import arrow_table, assert_same_rows, at, line, only, rows_of, sql_rows, tuples_of
+from tests.support import arrow_table, assert_same_rows, at, frame, line, only, rows_of, sql_rows, tuples_of
 from tocsin.plans import live
 from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks.tables import AppendTable, SnapshotTable
@@ -78,6 +78,18 @@ def test_readings_that_arrive_slightly_out_of_order_are_put_right(service, feed_
     assert tuples_of(scores.read(), "ts", "history_size") == [(at(0), 0), (at(50), 1), (at(100), 2)]
 
 
+def test_a_cooldown_outlives_a_change_of_the_threshold(spark, feed_of, tmp_path):
+    feed = feed_of("check_readings")
+    for threshold, seconds in [(5.0, [0]), (7.0, [899, 900])]:
+        service = Service(spark, f"{tmp_path}/output")
+        checks = frame(spark, "metric_checks", [{"metric_id": "m", "threshold": threshold}])
+        raised = metrics.alert_on_breaches(service, feed, checks)
+        deliver(feed, [{"site": "s1", "metric_id": "m", "ts": at(second), "value": 9.0} for second in seconds])
+        feed.heartbeat(at(seconds[-1] + 100))
+        service.run()
+    assert tuples_of(raised.read(), "ts", "threshold") == [(at(0), 5.0), (at(900), 7.0)]
+
+
 def test_a_sender_with_a_fast_clock_closes_no_window_early(service, feed_of):
     feed = feed_of("log_lines")
     bursts = logs.alert_on_bursts(service, feed, more_than=1)

@@ -100,7 +100,7 @@ def _isolation_column(windows: str, contamination: float) -> Column:
 
 
 def _score_checks(polls: DataFrame, contamination: float) -> Split:
-    z = without_noise(F.expr("try_divide(value - history_mean, history_spread)"))
+    z = without_noise(F.expr("nanvl(try_divide(value - history_mean, history_spread), null)"))
     tests = {
         "z": F.when(F.col("history_size") >= ZSCORE_MIN_HISTORY, z),
         "isolation": _isolation_column("window_values", contamination),

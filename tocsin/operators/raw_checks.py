@@ -90,9 +90,18 @@ def latency_samples(scraped: DataFrame) -> DataFrame:
 def latency_p99(rates: DataFrame) -> DataFrame:
     """Per histogram and window, the request rate and the time within which 99% of requests were served."""
     buckets = rates.withColumn("bound", parse_number(F.col("le"))).where(is_finite("bound") | (F.col("le") == "+Inf"))
-    return histogram_quantile(
-        buckets, ["site", "series", "window_end"], 0.99
-    ).withColumnRenamed("quantile", "p99_seconds")
+    histograms = histogram_quantile(buckets, ["site", "series", "window_end"], 0.99)
+    return histograms.withColumnRenamed("quantile", "p99_seconds")
+
+
+def http_errors(scraped: DataFrame) -> DataFrame:
+    """Both halves of the error share."""
+    return error_share(counter_windows(request_samples(scraped)))
+
+
+def http_latency(scraped: DataFrame) -> DataFrame:
+    """Both halves of the latency percentile."""
+    return latency_p99(counter_windows(latency_samples(scraped)))
 
 
 def pod_restarts(scraped: DataFrame) -> DataFrame:
@@ -111,6 +120,11 @@ def _per_window(windows: DataFrame, value: str) -> DataFrame:
     return windows.selectExpr("site", "window_end as ts", f"{value} as value")
 
 
+def _used(scraped: DataFrame, metric_id: str) -> DataFrame:
+    gauges = [gauge for gauge, check in (FREE_GAUGES | TOTAL_GAUGES).items() if check == metric_id]
+    return used_percent(scraped.where(F.col("metric").isin(*gauges))).selectExpr("site", "ts", "used_percent as value")
+
+
 Formula = Callable[[DataFrame], DataFrame]
 
 # How each check's ``site``, ``ts`` and ``value`` follow from the scraped samples.
@@ -118,23 +132,14 @@ FORMULAS: Mapping[str, Formula] = {
     "cpu_high": lambda scraped: _per_window(cpu_usage(scraped), "cpu_percent"),
     "memory_high": lambda scraped: _used(scraped, "memory_high"),
     "disk_usage": lambda scraped: _used(scraped, "disk_usage"),
-    "http_error_rate": lambda scraped: _per_window(
-        error_share(counter_windows(request_samples(scraped))), "error_percent"
-    ),
-    "http_latency_p99": lambda scraped: _per_window(
-        latency_p99(counter_windows(latency_samples(scraped))), "p99_seconds"
-    ),
+    "http_error_rate": lambda scraped: _per_window(http_errors(scraped), "error_percent"),
+    "http_latency_p99": lambda scraped: _per_window(http_latency(scraped), "p99_seconds"),
     "pod_restarts": lambda scraped: _per_window(pod_restarts(scraped), "restarts"),
     "db_connections": lambda scraped: gauge_values(scraped, DB_CONNECTIONS),
     "queue_backlog": lambda scraped: gauge_values(scraped, QUEUE_READY, Matcher("queue", "=", "orders")),
 }
 
 
-def _used(scraped: DataFrame, metric_id: str) -> DataFrame:
-    gauges = [gauge for gauge, check in (FREE_GAUGES | TOTAL_GAUGES).items() if check == metric_id]
-    return used_percent(scraped.where(F.col("metric").isin(*gauges))).selectExpr("site", "ts", "used_percent as value")
-
-
 def check_values(scraped: DataFrame, formulas: Mapping[str, Formula] = FORMULAS) -> DataFrame:
     """All checks as a table of readings. Where a site has several series, its reading is the greatest of them."""
     values = (

@@ -33,16 +33,14 @@ def ingest_log_responses(
 
 def ingest_instant_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn each instant answer of a metric store into one reading, and tell a failure from an empty answer."""
-    return ingest.store_instant_responses(
-        load(spark, data_dir, "metric_responses"), output_folder(spark, output)
-    ).read()
+    responses = load(spark, data_dir, "metric_responses")
+    return ingest.store_instant_responses(responses, output_folder(spark, output)).read()
 
 
 def instant_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every series of each instant answer, to see which instances a reading of only the first one leaves out."""
-    return metric_responses.instant_points(
-        metric_responses.parse_responses(load(spark, data_dir, "metric_responses"), "instant")
-    )
+    parsed = metric_responses.parse_responses(load(spark, data_dir, "metric_responses"), "instant")
+    return metric_responses.instant_points(parsed)
 
 
 def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

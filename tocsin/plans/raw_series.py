@@ -50,12 +50,12 @@ def memory_disk_used_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def http_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each site's share of 5xx responses per minute from its request counters."""
-    return raw_checks.error_share(series.counter_windows(raw_checks.request_samples(_scraped(spark, data_dir))))
+    return raw_checks.http_errors(_scraped(spark, data_dir))
 
 
 def http_latency_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 99th percentile of request time per minute from histogram buckets."""
-    return raw_checks.latency_p99(series.counter_windows(raw_checks.latency_samples(_scraped(spark, data_dir))))
+    return raw_checks.http_latency(_scraped(spark, data_dir))
 
 
 def pod_restart_increase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ from tocsin.streaming.service import Service, SinkTable
 # A check's readings are assessed so many at a time, which bounds the memory that their windows take.
 _READINGS_AT_ONCE = 10_000
 
-_MEMORY_SCHEMA = "history array<double>, waiting_times array<bigint>, waiting_values array<double>, last_alert bigint"
+_MEMORY_SCHEMA = (
+    "history array<double>, waiting_times array<bigint>, waiting_values array<double>, "
+    "last_alert bigint, threshold double"
+)
 _VERDICT_SCHEMA = (
     "site string, metric_id string, micros bigint, value double, history_size int, z double, "
     "static_flag boolean, ml_flag boolean, zscore_flag boolean, is_alert boolean"
@@ -83,11 +86,12 @@ def _assess(contamination: float | None, cooldown_seconds: int) -> Callable[...,
     """The function that takes one check through one batch."""
 
     def assess(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        site, metric_id, threshold = key
-        history, waiting_times, waiting_values, last_alert = memory.getOption or ([], [], [], None)
+        site, metric_id = key
+        history, waiting_times, waiting_values, last_alert, threshold = memory.getOption or ([], [], [], None, None)
         parts = [(np.array(waiting_times, dtype=np.int64), np.array(waiting_values, dtype=float))]
-        if not memory.hasTimedOut:
-            parts += [(part["micros"].to_numpy(), part["value"].to_numpy()) for part in arrivals]
+        for part in () if memory.hasTimedOut else arrivals:
+            parts.append((part["micros"].to_numpy(), part["value"].to_numpy()))
+            threshold = float(part["threshold"].iat[0])
         times, values = _greatest_per_time(*map(np.concatenate, zip(*parts)))
         final = int(np.searchsorted(times, memory.getCurrentWatermarkMs() * 1000, side="right"))
 
@@ -104,7 +108,7 @@ def _assess(contamination: float | None, cooldown_seconds: int) -> Callable[...,
                 {"site": site, "metric_id": metric_id, "micros": times[chunk], **verdicts, "is_alert": is_alert}
             )
 
-        memory.update((history, times[final:].tolist(), values[final:].tolist(), last_alert))
+        memory.update((history, times[final:].tolist(), values[final:].tolist(), last_alert, threshold))
         if final < len(times):
             memory.setTimeoutTimestamp(int(times[final]) // 1000)
 
@@ -127,7 +131,7 @@ def assess_readings(
         readings = readings.withColumn("threshold", F.lit(float("inf")))
     else:
         readings = readings.join(checks.select("metric_id", "threshold"), "metric_id")
-    per_check = feed.with_watermark(readings, "ts").groupBy(*CHECK, "threshold")
+    per_check = feed.with_watermark(readings, "ts").groupBy(*CHECK)
     verdicts = per_check.applyInPandasWithState(
         _assess(
             contamination, cooldown_seconds
