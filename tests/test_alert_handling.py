@@ -35,7 +35,9 @@ def assert_one_mail_and_history_row_each(spark, output, alerts):
     assert tuples_of(Outbox(spark, str(output)).read().selectExpr("right(subject, 8)")) == ids
 
 
-def test_the_lookback_includes_both_ends_and_not_a_nanosecond_more(spark):
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_the_lookback_includes_both_ends_and_not_a_nanosecond_more(spark, max_group_rows, limit):
+    max_group_rows(limit)
     own, other = {"service": "api"}, {"job": "anything"}
     times = {"early": ns(30) - 1, "first": ns(30), "last": ns(930), "late": ns(930) + 1}
     lines = [line(0, name, ts_ns=time, labels=own) for name, time in times.items()] + [

@@ -155,7 +155,8 @@ def context_lines(
     channel_minutes = _channel_minutes(lines, asks.select("site", "service").distinct(), lengths)
     plan = materialize(_reading_plan(asks, ["alert"], channel_minutes, minutes, limit))
 
-    to_fetch = channel_minutes.join(plan.select(*_CHANNEL, "minute").distinct(), [*_CHANNEL, "minute"], "semi")
+    needed = channel_minutes.join(plan.select(*_CHANNEL, "minute").distinct(), [*_CHANNEL, "minute"], "semi")
+    to_fetch = materialize(needed.select(*_CHANNEL, "label_set", "minute"))
     fetched = lines.join(to_fetch, ["site", "label_set", "minute"]).select(*_CHANNEL, "ts_ns", "message")
     is_busy = not plan.where(F.col("lines") > max_group_rows(plan)).isEmpty()
     if is_busy:
