@@ -38,9 +38,9 @@ def select_metric(scraped: DataFrame, metric: str, *matchers: Matcher) -> DataFr
     return selected
 
 
-def select_counters(scraped: DataFrame) -> DataFrame:
-    """The scraped rows of all counters, known by their conventional suffixes."""
-    return scraped.where("endswith(metric, '_total') or endswith(metric, '_bucket')")
+def select_counters(samples: DataFrame) -> DataFrame:
+    """The samples of all counters, known by their conventional suffixes."""
+    return samples.where("endswith(metric, '_total') or endswith(metric, '_bucket')")
 
 
 def cpu_usage(scraped: DataFrame) -> DataFrame:

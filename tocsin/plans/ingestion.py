@@ -33,19 +33,19 @@ def ingest_log_responses(
 
 def ingest_instant_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn each instant answer of a metric store into one reading, and tell a failure from an empty answer."""
-    responses = load(spark, data_dir, "metric_responses")
+    responses = inputs.metric_responses(spark, data_dir)
     return ingest.store_instant_responses(responses, output_folder(spark, output)).read()
 
 
 def instant_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every series of each instant answer, to see which instances a reading of only the first one leaves out."""
-    parsed = metric_responses.parse_responses(load(spark, data_dir, "metric_responses"), "instant")
+    parsed = metric_responses.parse_responses(inputs.metric_responses(spark, data_dir), "instant")
     return metric_responses.instant_points(parsed)
 
 
 def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten range answers of a metric store into one row per point of every series."""
-    responses = load(spark, data_dir, "metric_responses")
+    responses = inputs.metric_responses(spark, data_dir)
     return ingest.store_range_responses(responses, output_folder(spark, output)).read().drop("fetched_at")
 
 
@@ -72,7 +72,7 @@ def _in_loads(responses: DataFrame, loads: int) -> list[DataFrame]:
 def merge_log_archive(spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 3) -> DataFrame:
     """Merge overlapping log fetches, load by load, into an archive that holds every line once."""
     archive = UpsertTable(spark, f"{output_folder(spark, output)}/log_archive")
-    for responses in _in_loads(load(spark, data_dir, "log_responses"), loads):
+    for responses in _in_loads(inputs.log_responses(spark, data_dir), loads):
         ingest.merge_into_archive(responses, archive)
     return archive.read()
 
@@ -82,15 +82,15 @@ def upsert_metric_history(
 ) -> DataFrame:
     """Merge overlapping range answers, load by load, into a history in which later answers correct earlier ones."""
     history = UpsertTable(spark, f"{output_folder(spark, output)}/metric_history")
-    for responses in _in_loads(load(spark, data_dir, "metric_responses"), loads):
+    for responses in _in_loads(inputs.metric_responses(spark, data_dir), loads):
         ingest.merge_into_history(responses, history)
     return history.read().select(*ingest.HISTORY_POINT, "value", "response_id", "fetched_at")
 
 
 def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each host's log store and each site's metric store answers; one that doesn't hides all else."""
-    logs = log_responses.parse_responses(load(spark, data_dir, "log_responses"))
-    metrics = metric_responses.parse_responses(load(spark, data_dir, "metric_responses"))
+    logs = log_responses.parse_responses(inputs.log_responses(spark, data_dir))
+    metrics = metric_responses.parse_responses(inputs.metric_responses(spark, data_dir))
     fetch = ["fetched_at", "response_id"]
     of_logs = logs.selectExpr("'logs' as store", "host as target", *fetch, "failure is not null as failed")
     of_metrics = metrics.selectExpr("'metrics' as store", "site as target", *fetch, "reason is not null as failed")

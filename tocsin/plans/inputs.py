@@ -25,7 +25,13 @@ def log_table(spark: SparkSession, data_dir: str, costly: bool = False) -> DataF
 
 def log_responses(spark: SparkSession, data_dir: str, json_files: bool = False) -> DataFrame:
     """The table of log store responses or, with ``json_files``, the JSON files in the folder itself."""
-    return read_response_files(spark, data_dir) if json_files else load(spark, data_dir, "log_responses")
+    responses = read_response_files(spark, data_dir) if json_files else load(spark, data_dir, "log_responses")
+    return spread(responses, "response_id")
+
+
+def metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of metric store responses."""
+    return spread(load(spark, data_dir, "metric_responses"), "response_id")
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tocsin.operators import detectors, sketches, status
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown, apply_cooldown_counting
 from tocsin.operators.detectors import ALERT_REPORT, DETECTOR_NAMES, READING, ZSCORE_REPORT
 from tocsin.operators.isolation import CONTAMINATION
-from tocsin.plans.inputs import polls
+from tocsin.plans.inputs import metric_responses, polls
 from tocsin.scratch import materialize
 from tocsin.sources.metric_responses import instant_readings, parse_responses
 from tocsin.sources.tables import load
@@ -65,7 +65,7 @@ def approx_contamination_cutoffs(
 
 def polled_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from a metric store's raw instant answers straight to the alerts that the three detectors raise."""
-    answers = instant_readings(parse_responses(load(spark, data_dir, "metric_responses"), "instant"))
+    answers = instant_readings(parse_responses(metric_responses(spark, data_dir), "instant"))
     readings = materialize(answers.where("outcome = 'ok' and ts is not null").select(READING))
     alerts = apply_cooldown(detectors.flag_readings(readings, load(spark, data_dir, "metric_checks")))
     return alerts.select(ALERT_REPORT)

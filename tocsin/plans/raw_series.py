@@ -11,31 +11,35 @@ from tocsin.operators.detectors import CHECK, with_check
 from tocsin.operators.skew import split_heavy
 from tocsin.plans.inputs import output_folder
 from tocsin.sinks.tables import SnapshotTable
-from tocsin.sources.tables import SCHEMAS, load
+from tocsin.sources.tables import SCHEMAS, load, spread
 
 
 def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metric_samples")
 
 
+def _all_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.finite_samples(spread(_scraped(spark, data_dir), "ts"))
+
+
 def clean_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce scraped samples to one finite value per series and time, whatever the order of their labels."""
-    return series.one_per_time(series.finite_samples(_scraped(spark, data_dir)))
+    return series.one_per_time(_all_samples(spark, data_dir))
 
 
 def latest_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest value of every series."""
-    return series.latest_values(series.finite_samples(_scraped(spark, data_dir)))
+    return series.latest_values(_all_samples(spark, data_dir))
 
 
 def series_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series on a one-minute grid, so that series scraped at different moments line up."""
-    return series.resample(series.finite_samples(_scraped(spark, data_dir)))
+    return series.resample(_all_samples(spark, data_dir))
 
 
 def counter_rates(spark: SparkSession, data_dir: str, *, minutes: int = series.RATE_MINUTES) -> DataFrame:
     """Turn all counters into per-second rates over a sliding window, allowing for restarts from zero."""
-    return series.counter_windows(series.finite_samples(raw_checks.select_counters(_scraped(spark, data_dir))), minutes)
+    return series.counter_windows(raw_checks.select_counters(_all_samples(spark, data_dir)), minutes)
 
 
 def cpu_usage_percent(spark: SparkSession, data_dir: str) -> DataFrame:
