@@ -82,6 +82,14 @@ def test_removing_an_own_folder_leaves_its_neighbours_alone(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["precious"]
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+    assert Path(folders[1]).is_dir()
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(

@@ -15,8 +15,6 @@ from tocsin.functions.clock import MICROS, MINUTE, ceil_time
 from tocsin.functions.labels import series_text
 from tocsin.functions.numbers import TOLERANCE, is_finite
 
-SERIES = ["site", "metric", "series"]
-
 # Rates are taken over this many minutes, and a sample stays a series' current value for as long.
 RATE_MINUTES = 5
 STALE_MINUTES = 5
