@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its store spelled out."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     store, location = _locate(spark, pattern)
