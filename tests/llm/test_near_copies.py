@@ -8,10 +8,11 @@ import pytest
 
 from tests.llm.corpus import assert_extras_survive, documents, edited, prose
 from tests.support import rows_of
-from tocsin.llm import near_copies
+from tocsin.llm import set_comparison
 from tocsin.llm.arrays import offsets_of
 from tocsin.llm.chosen_path import ChosenPath, embed
-from tocsin.llm.near_copies import gram_sets, jaccard_join
+from tocsin.llm.near_copies import drop_near_copies, jaccard_join
+from tocsin.llm.set_comparison import Comparison, gram_sets
 
 
 def numbered(start, stop):
@@ -58,7 +59,7 @@ def test_links_and_classes_of_odd_rows(spark):
 
 
 def test_hot_groups_are_split_without_losing_or_repeating_a_link(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "_CELL_SETS", 16)
+    monkeypatch.setattr(set_comparison, "_CELL_SETS", 16)
     original, passage = prose(25, "original"), prose(6, "passage")
     texts = [
         *(edited(original, 1 + seed % 4, seed) for seed in range(120)),
@@ -70,6 +71,25 @@ def test_hot_groups_are_split_without_losing_or_repeating_a_link(spark, monkeypa
     assert_matches_brute_force(rows_of(jaccard_join(documents(spark, rows), ChosenPath(bucket_limit=60))), rows)
 
 
+def test_dropping_finds_the_classes_of_a_wide_group_without_comparing_all_its_cells(spark, monkeypatch):
+    tiles_compared, compare = [], Comparison._compare
+
+    def count_tiles(comparison, cells, tiles):
+        tiles_compared.append(tiles.distinct().count())
+        return compare(comparison, cells, tiles)
+
+    monkeypatch.setattr(set_comparison, "_CELL_SETS", 4)
+    monkeypatch.setattr(Comparison, "_compare", count_tiles)
+    original = prose(25, "original")
+    loose = [edited(original, 4 + seed % 3, seed) for seed in range(7)]
+    texts = [*loose, *(edited(text, 1, -1) for text in loose), *(edited(original, 1, seed) for seed in range(10, 400))]
+    rows = list(enumerate(texts))
+    kept = rows_of(drop_near_copies(documents(spark, rows)), "doc_id")
+    assert sorted(row["doc_id"] for row in kept) == sorted({verdict[1] for verdict in brute_force(rows)})
+    all_tiles = (len(rows) / 4) ** 2 / 2
+    assert 1 < len(kept) and len(tiles_compared) == 2 and sum(tiles_compared) < all_tiles / 4
+
+
 def test_min_hash_tokens_agree_as_often_as_the_sets_overlap():
     texts = [numbered(start, start + length) for start in range(0, 30_000, 100) for length in (44, 54)]
     sets = gram_sets(pa.array(texts), 5)

@@ -69,6 +69,11 @@ class Addressed:
         noted, note = self._with_notes(wanted.select("row", F.lit(True).alias("wanted")))
         return Addressed(noted.where(F.col(note).isNotNull()).drop(note), self.address)
 
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """The caller's table without the rows whose address is in ``unwanted.row``."""
+        noted, note = self._with_notes(unwanted.select("row", F.lit(False).alias("wanted")))
+        return noted.where(F.col(note).isNull()).drop(self.address, note)
+
     def annotate(self, notes: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
         """The caller's table with the ``columns(note)`` added, which replace any of the same name.
 

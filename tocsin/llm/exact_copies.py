@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm import golomb
-from tocsin.llm.addresses import Addressed, unused_name
+from tocsin.llm.addresses import Addressed
 from tocsin.llm.groups import Groups
 from tocsin.llm.texts import lists
 from tocsin.scratch import materialize
@@ -51,9 +51,8 @@ def mark_exact_copies(docs: DataFrame, *, spare_bits: int = 10) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, *, spare_bits: int = 10) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with all their columns unchanged."""
-    table, kept = Addressed.of(docs), unused_name(docs, "kept")
-    dropped = _verified_copies(table, spare_bits).where("not kept").select("row", "kept")
-    return table.annotate(dropped, lambda note: {kept: note.isNull()}).where(kept).drop(kept)
+    table = Addressed.of(docs)
+    return table.without(_verified_copies(table, spare_bits).where("not kept"))
 
 
 def _verified_copies(table: Addressed, spare_bits: int) -> DataFrame:

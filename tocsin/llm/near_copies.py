@@ -1,13 +1,12 @@
 """The Jaccard self-join of texts on word n-grams, and the classes of near copies that it gives.
 
 Texts with equal sets of n-grams are merged first. :mod:`tocsin.llm.chosen_path` then finds groups of sets that may
-be similar, and their true n-grams are compared. For that, each set is put into one cell of bounded size, and two
-cells that share a group are compared in one task. So every pair is counted once, however many runs found it. A task
-gives out only each set's number of links and a spanning forest, never the pairs.
+be similar, and :mod:`tocsin.llm.set_comparison` compares their true n-grams, so no link is a false one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,19 +15,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.llm.addresses import Addressed, unused_name
-from tocsin.llm.arrays import hash_runs, merge_sets, offsets_of, owners, ranges
+from tocsin.llm.addresses import Addressed
+from tocsin.llm.arrays import offsets_of
 from tocsin.llm.chosen_path import TOKENS, ChosenPath, embed
-from tocsin.llm.groups import Groups, connected_components
-from tocsin.llm.texts import as_bytes, find_words, lists, over_blocks
+from tocsin.llm.groups import Groups
+from tocsin.llm.set_comparison import Comparison, gram_sets, with_roots
+from tocsin.llm.texts import lists, over_blocks
 from tocsin.scratch import materialize
 
-# A cell holds about so many n-grams and so many sets at most.
-_CELL_GRAMS = 1 << 20
-_CELL_SETS = 1 << 10
-
-_MATRIX_COLUMNS = 1 << 12
-
 _SUMMARY = "struct<digest: binary, size: int, tokens: array<int>, sketch: binary>"
 
 
@@ -44,7 +38,7 @@ def jaccard_join(docs: DataFrame, search: ChosenPath = ChosenPath(), *, words: i
     """
     table = Addressed.of(docs)
     return table.annotate(
-        _linked_rows(table, search, words),
+        _linked_rows(table, search, words, Comparison.all_links),
         lambda note: {
             "class_id": F.coalesce(note["class_id"], "doc_id"),
             "class_size": F.coalesce(note["class_size"], F.lit(1)),
@@ -55,13 +49,14 @@ def jaccard_join(docs: DataFrame, search: ChosenPath = ChosenPath(), *, words: i
 
 
 def drop_near_copies(docs: DataFrame, search: ChosenPath = ChosenPath(), *, words: int = 5) -> DataFrame:
-    """The rows that :func:`jaccard_join` keeps, one of each class, with all their columns unchanged."""
-    table, kept = Addressed.of(docs), unused_name(docs, "kept")
-    dropped = _linked_rows(table, search, words).where("not kept").select("row", "kept")
-    return table.annotate(dropped, lambda note: {kept: note.isNull()}).where(kept).drop(kept)
+    """The rows that :func:`jaccard_join` keeps, with all their columns unchanged. This needn't find every link."""
+    table = Addressed.of(docs)
+    return table.without(_linked_rows(table, search, words, Comparison.connecting_links).where("not kept"))
 
 
-def _linked_rows(table: Addressed, search: ChosenPath, words: int) -> DataFrame:
+def _linked_rows(
+    table: Addressed, search: ChosenPath, words: int, find_links: Callable[[Comparison], DataFrame]
+) -> DataFrame:
     """Class and links of every row that has any link."""
     summaries = table.select("doc_id", over_blocks(partial(_summarize, words), _SUMMARY, "text").alias("summary"))
     rows = Groups(materialize(summaries.select("row", "doc_id", "summary.*")).where("size > 0"), ["digest"], "row")
@@ -72,51 +67,16 @@ def _linked_rows(table: Addressed, search: ChosenPath, words: int) -> DataFrame:
         **{name: F.any_value(name) for name in ("size", "tokens", "sketch")},
     )
     sets = materialize(sets)
-    found = materialize(_verify(table, sets, materialize(search.candidate_groups(sets)), search.threshold, words))
+    found = find_links(Comparison(table, sets, materialize(search.candidate_groups(sets)), search.threshold, words))
 
-    roots = connected_components(found.where("root != set_id").selectExpr("set_id as node", "root"))
     linked = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("others")), "set_id", "left")
-    linked = linked.withColumn("links", F.expr("nvl(others, 0) + copies - 1")).where("links > 0")
-    linked = linked.join(roots, F.expr("set_id = node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    linked = with_roots(linked.withColumn("links", F.expr("nvl(others, 0) + copies - 1")).where("links > 0"), found)
     linked = materialize(linked.select("set_id", "root", "digest", "salts", "copies", "first", "links"))
     classes = Groups(linked, ["root"], "set_id").with_summary(keeper=F.min("first"), class_size=F.sum("copies"))
     verdict = ["keeper.doc_id as class_id", "class_size", "links", "row = keeper.row as kept"]
     return rows.join(classes).selectExpr("row", *verdict)
 
 
-def _verify(table: Addressed, sets: DataFrame, groups: DataFrame, threshold: float, words: int) -> DataFrame:
-    """``(set_id, links, root)`` from each pair of cells: the rows linked to a set there, and the least set reached."""
-    led = Groups(groups, ["group"], "set_id").with_summary(leader=F.min("set_id"))
-    led = led.groupBy("set_id").agg(F.min("leader").alias("leader")).join(sets, "set_id")
-    led = materialize(led.select("set_id", "leader", "size", "copies"))
-    load = F.sum(F.greatest("size", F.lit(_CELL_GRAMS // _CELL_SETS)))
-    cell = F.xxhash64("leader", F.pmod(F.hash("set_id"), F.ceil(F.col("load") / _CELL_GRAMS)))
-    cells = Groups(led, ["leader"], "set_id").with_summary(load=load)
-    cells = materialize(cells.select("set_id", "copies", cell.alias("cell")))
-
-    present = groups.join(cells, "set_id").select("group", "cell").distinct()
-    tiles = present.toDF("group", "low").join(present.toDF("group", "high"), "group").where("low <= high")
-    tiles = tiles.drop("group").distinct().selectExpr("*", "explode(array_distinct(array(low, high))) as cell")
-
-    texts = materialize(table.only(cells.selectExpr("set_id as row")).select("text"))
-    members = texts.withColumnRenamed("row", "set_id").join(cells, "set_id").join(tiles, "cell")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_cells(tile, threshold, words)
-
-    return members.groupBy("low", "high").applyInArrow(compare, "set_id bigint, links bigint, root bigint")
-
-
-def gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """Each text's distinct n-grams, as sorted 64-bit hashes."""
-    found = find_words(*as_bytes(texts))
-    counts = np.diff(found.offsets)
-    grams = np.maximum(counts - words + 1, np.minimum(counts, 1))
-    hashes = hash_runs(found.hashes, ranges(found.offsets[:-1], grams), np.repeat(np.minimum(counts, words), grams))
-    ordered = map(np.sort, np.split(hashes, np.cumsum(grams)[:-1]))
-    return [np.append(some[:1], some[1:][some[1:] != some[:-1]]) for some in ordered]
-
-
 def _summarize(words: int, texts: pa.Array) -> pa.Array:
     sets = gram_sets(texts, words)
     sizes = np.array([len(grams) for grams in sets], np.int32)
@@ -129,49 +89,3 @@ def _summarize(words: int, texts: pa.Array) -> pa.Array:
         "sketch": [sketch.tobytes() for sketch in sketches],
     }
     return pa.record_batch(fields).to_struct_array()
-
-
-def _compare_cells(members: pa.Table, threshold: float, words: int) -> pa.Table:
-    """Compare all sets of one cell with those of another, or with each other."""
-    members = members.sort_by("set_id")
-    ids, copies, cell = (members[name].to_numpy() for name in ("set_id", "copies", "cell"))
-    low, high = (np.flatnonzero(cell == members[side][0].as_py()) for side in ("low", "high"))
-    sets = gram_sets(members["text"].combine_chunks(), words)
-    sizes = np.array([len(grams) for grams in sets])
-    shared = _intersections([sets[place] for place in low], [sets[place] for place in high])
-    similar = shared / (sizes[low, None] + sizes[high] - shared) >= threshold
-    left, right = np.nonzero(np.triu(similar, 1) if low[0] == high[0] else similar)
-    left, right = low[left], high[right]
-
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    merge_sets(roots, left, right)
-    return pa.table({"set_id": ids[links > 0], "links": links[links > 0], "root": ids[roots[links > 0]]})
-
-
-def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The size of every intersection, as a product of incidence matrices over the n-grams that need a column.
-
-    An n-gram needs one if it is on both sides. The columns are taken a bounded number at a time.
-    """
-    sides = []
-    for sets in (left, right):
-        grams = np.concatenate(sets)
-        order = np.argsort(grams)
-        sides.append((grams[order], owners(np.array([len(some) for some in sets]))[order], len(sets)))
-    common = np.intersect1d(*(grams[np.append(True, grams[1:] != grams[:-1])] for grams, _, _ in sides), True)
-
-    def incidence(columns: np.ndarray, grams: np.ndarray, holders: np.ndarray, rows: int) -> np.ndarray:
-        within = slice(np.searchsorted(grams, columns[0]), np.searchsorted(grams, columns[-1], "right"))
-        places = np.searchsorted(columns, grams[within])
-        present = columns[places] == grams[within]
-        matrix = np.zeros((rows, len(columns)), np.float32)
-        matrix[holders[within][present], places[present]] = 1
-        return matrix
-
-    shared = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), _MATRIX_COLUMNS):
-        columns = common[start : start + _MATRIX_COLUMNS]
-        shared += incidence(columns, *sides[0]) @ incidence(columns, *sides[1]).T
-    return shared
