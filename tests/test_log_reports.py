@@ -61,9 +61,8 @@ def test_scores_depend_on_neither_row_order_nor_other_reports_nor_slicing(
     spark, awkward_data, scored, max_group_rows, limit
 ):
     max_group_rows(limit)
-    lines = clean_lines(
-        load(spark, awkward_data, "log_lines")
-    ).where("host in ('h1', 'h2')").repartition(5).sortWithinPartitions("message")
+    two_hosts = clean_lines(load(spark, awkward_data, "log_lines")).where("host in ('h1', 'h2')")
+    lines = two_hosts.repartition(5).sortWithinPartitions("message")
     columns = (*LINE, "score", "is_anomaly")
     assert_same_rows(
         rows_of(score_reports(lines), *columns), only([row for row in scored if row["host"] in ("h1", "h2")], *columns)
@@ -79,6 +78,17 @@ def test_a_group_far_larger_than_the_pool_is_sampled_evenly(spark):
     assert_marks_follow_scores(verdicts)
 
 
+def test_a_report_far_larger_than_the_pool_gets_the_same_verdicts_on_both_plans(spark, max_group_rows):
+    rng = random.Random(4)
+    texts = (f"{rng.choice(['ok', 'error', 'timeout'])} {'x' * int(rng.expovariate(0.02))}" for _ in range(65_000))
+    rows = [line(rng.uniform(0, 3599), text, container=rng.choice("abc")) for text in texts]
+    lines, verdicts = clean_lines(frame(spark, "log_lines", rows)), []
+    for limit in (100_000, 20_000):
+        max_group_rows(limit)
+        verdicts.append(tuples_of(score_reports(lines), *LINE, "score", "is_anomaly"))
+    assert verdicts[0] == verdicts[1] and len({verdict[-2] for verdict in verdicts[0]}) > 10_000
+
+
 def expected_anomaly_sections(scored):
     by_container, listing, hits = [], [], []
     for (host, hour, container), rows in grouped(

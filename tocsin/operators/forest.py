@@ -1,8 +1,8 @@
 """Isolation forests on DataFrames: one per group, or one saved model for a whole table.
 
-A forest looks at no more than 25,600 rows however large its data is. So a light group is fitted and scored in one
-task, while a heavy group or a whole table is counted by feature vector, thinned to a pool of that size, fitted on
-the pool, and scored in parallel. Features are numeric and never null.
+A forest's 100 trees take 256 rows each, and together these rows are its pool. Which rows they are follows from a
+group's feature vectors and their counts alone. So a light group, fitted and scored in one task, gets exactly the
+scores of a heavy one, which is counted and scored in parallel. Features are numeric and never null.
 """
 
 from __future__ import annotations
@@ -65,15 +65,18 @@ def _quantile_level(contamination: float) -> float:
     return 1 - contamination
 
 
-def _fit_forests(vectors: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """One row per group with its forest, from the group's distinct feature vectors and their ``count``.
+def _rounding(features: list[str]) -> Column:
+    """A number in [0, 1) that decides whether a vector's share of the pool is rounded up or down.
 
-    Each vector keeps its share of the pool, rounded up or down by its own hash. Every row thus has the same chance
-    to be in the pool, whatever the order and partitioning of the input.
+    Every row thus has the same chance to be in the pool, whatever the order and partitioning of the input.
     """
+    return F.pmod(F.xxhash64(*features), F.lit(2**30)) / 2**30
+
+
+def _fit_forests(vectors: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
+    """One row per group with its forest, from the group's distinct feature vectors and their ``count``."""
     totals = materialize(vectors.groupBy(*keys).agg(F.sum("count").alias("total")))
-    chance = F.pmod(F.xxhash64(*features), F.lit(2**30)) / 2**30
-    share = F.floor(F.col("count") / F.col("total") * _POOL_ROWS + chance)
+    share = F.floor(F.col("count") / F.col("total") * _POOL_ROWS + _rounding(features))
     pool = vectors.join(totals, keys).select(*keys, *features, F.least("count", share).alias("copies"))
 
     def fit(group: pa.Table) -> pa.Table:
@@ -87,10 +90,15 @@ def _fit_forests(vectors: DataFrame, keys: list[str], features: list[str]) -> Da
 def _score_light(rows: DataFrame, keys: list[str], features: list[str], level: float) -> DataFrame:
     def fit_and_score(group: pa.Table) -> pa.Table:
         points, index = distinct_points(_points(group.select(features).columns))
-        scores = score_points(grow_forest(points, np.bincount(index)), points)[index]
-        return _with_columns(group, score=scores, cutoff=np.full(len(scores), np.quantile(scores, level)))
-
-    return rows.groupBy(*keys).applyInArrow(fit_and_score, _extended(rows, "score double, cutoff double"))
+        counts, rounding = np.bincount(index), np.empty(len(points))
+        rounding[index] = group["_rounding"].to_numpy()
+        copies = np.minimum(counts, (counts / len(group) * _POOL_ROWS + rounding).astype(int))
+        scores = score_points(grow_forest(points[copies > 0], copies[copies > 0]), points)[index]
+        cutoffs = np.full(len(scores), np.quantile(scores, level))
+        return _with_columns(group.drop_columns("_rounding"), score=scores, cutoff=cutoffs)
+
+    groups = rows.withColumn("_rounding", _rounding(features)).groupBy(*keys)
+    return groups.applyInArrow(fit_and_score, _extended(rows, "score double, cutoff double"))
 
 
 def _score_heavy(rows: DataFrame, keys: list[str], features: list[str], level: float) -> DataFrame:
