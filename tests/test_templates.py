@@ -1,14 +1,15 @@
 import hashlib
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import at, frame, line, rows_of, sql_rows, tuples_of
-from tocsin.operators import templates
+from tocsin.functions.signatures import shape_of
+from tocsin.operators import dictionary, templates
 from tocsin.operators.baselines import trace_baselines
 from tocsin.operators.dictionary import build_dictionary, merge_templates
 from tocsin.operators.log_lines import clean_lines, with_run
@@ -51,6 +52,32 @@ def test_heavy_buckets_that_need_several_passes(spark, max_group_rows, monkeypat
     assert labels(spark, messages, capacity=3) == in_one_piece
 
 
+def test_repeated_lines_and_uniform_buckets_do_not_reach_python(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingBucket(templates._Bucket):
+        def label(self, line):
+            calls.add(1)
+            return super().label(line)
+
+    monkeypatch.setattr(templates, "_Bucket", CountingBucket)
+    messages = [f"took {n} ms" for n in range(100)] + ["user ann in"] * 90 + ["user bob in"] * 90
+    assert labels(spark, messages) == ["took <NUM> ms"] * 100 + ["user ann in"] * 90 + ["user <*> in"] * 90
+    assert calls.value == 2
+
+
+def test_buckets_may_span_arrow_batches(spark):
+    rng, setting = random.Random(1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    phrases = (" ".join([rng.choice("pqrstuvw"), *rng.choices("ab", k=rng.choice([0, 4]))]) for _ in range(70))
+    messages = [phrase for phrase in phrases for _ in range(rng.randint(1, 5))]
+    in_one_batch, usual = labels(spark, messages), spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        assert labels(spark, messages) == in_one_batch
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def merged_pair_by_pair(signatures):
     """The dictionary by its definition: merge any two groups that may merge, until none may."""
     groups = [(signature.split(" "), [signature]) for signature in set(signatures)]
@@ -104,6 +131,27 @@ def test_a_shape_too_large_for_one_block_misses_no_merge(spark, max_group_rows):
     assert_is_dictionary(tuples_of(build_dictionary(signatures.repartition(7))), counts)
 
 
+def test_the_thorough_pass_meets_every_mergeable_pair_without_pairing_all_slices(spark):
+    rng = random.Random(5)
+
+    def templates_over(first, words, count):
+        return [[first, *map(str, rng.choices(range(words), k=9))] for _ in range(count)]
+
+    rows = templates_over("rare", 100_000, 300) + templates_over("common", 5, 60)
+    rows += [["rare", *(token if rng.random() < 0.4 else str(rng.random()) for token in row[1:])] for row in rows[:60]]
+    rows += [[*row[:2], "<*>", "<*>", *"abcdef"] for row in rows[100:102]]
+    texts = frame(spark, "template string", [{"template": " ".join(row)} for row in rows]).distinct()
+    pooled = dictionary._pools(texts.withColumns(shape_of("template")), limit=5, similarity=0.4)
+    blocks = defaultdict(set)
+    for row in dictionary._thorough_blocks(pooled, limit=5).collect():
+        blocks[row.template].add(row.block)
+
+    for a, b in itertools.combinations(rows, 2):
+        if a[0] == b[0] and sum(x == y or "<*>" in (x, y) for x, y in zip(a, b)) >= 4:
+            assert blocks[" ".join(a)] & blocks[" ".join(b)]
+    assert sum(len(own) for template, own in blocks.items() if template.startswith("rare")) < 4 * len(rows)
+
+
 def test_baselines_at_their_boundaries(spark):
     history = {
         "rare": [(0, 2, "learned"), (300, 10, "normal"), (600, 11, "spike")],

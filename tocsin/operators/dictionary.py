@@ -12,9 +12,10 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.numbers import TOLERANCE
 from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of
 from tocsin.functions.text import short_hash
 from tocsin.operators.skew import max_group_rows, split_heavy
@@ -87,13 +88,18 @@ def _wildcards(template: str) -> Column:
     return F.expr(f"size(filter(split({template}, ' '), token -> token = '{WILDCARD}'))")
 
 
+def _tokens(templates: DataFrame) -> DataFrame:
+    """A row for every ``position`` at which a template has a ``token`` other than the wildcard."""
+    tokens = templates.select("*", F.posexplode(F.split("template", " ")).alias("position", "token"))
+    return tokens.where(F.col("token") != WILDCARD)
+
+
 def _mergeable(templates: DataFrame, similarity: float) -> DataFrame:
     """Leave out the templates that can't merge with any other as they stand.
 
     A token that no other template of the shape has in that position agrees with nothing but a wildcard.
     """
-    tokens = templates.select("*", F.posexplode(F.split("template", " ")).alias("position", "token"))
-    holders = tokens.where(F.col("token") != WILDCARD).groupBy(*SHAPE, "position", "token")
+    holders = _tokens(templates).groupBy(*SHAPE, "position", "token")
     lonely = holders.agg(F.count("*").alias("holders"), F.min("template").alias("template")).where("holders = 1")
     widest = materialize(templates.groupBy(*SHAPE).agg(F.max(_wildcards("template")).alias("most_wildcards")))
     return (
@@ -104,22 +110,54 @@ def _mergeable(templates: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _blocks(templates: DataFrame, limit: int, thorough: bool) -> DataFrame:
-    """Cut each shape into slices of about ``limit`` templates, and say in which ``block`` each template takes part.
+def _quick_blocks(templates: DataFrame, limit: int) -> DataFrame:
+    """Cut each shape into blocks of about ``limit`` templates, and add its widest template to all of them.
 
-    The quick way gives every slice a block, and adds the shape's widest template to all of them; in real logs that
-    absorbs nearly everything. The thorough way has a block for every two slices, so no merge can be missed.
+    In real logs that absorbs nearly everything.
     """
     shapes = templates.groupBy(*SHAPE).agg(
         F.ceil(F.count("*") / limit).alias("slices"),
         F.max(F.struct(_wildcards("template"), "template"))["template"].alias("widest"),
     )
-    sliced = templates.join(materialize(shapes), SHAPE).selectExpr("*", "pmod(xxhash64(template), slices) as slice")
-    if thorough:
-        blocks = "transform(sequence(0, slices - 1), other -> least(slice, other) * slices + greatest(slice, other))"
-    else:
-        blocks = "if(template = widest, sequence(0, slices - 1), array(slice))"
-    return sliced.selectExpr(*templates.columns, f"explode({blocks}) as block")
+    blocks = "if(template = widest, sequence(0, slices - 1), array(pmod(xxhash64(template), slices)))"
+    return templates.join(materialize(shapes), SHAPE).selectExpr(*templates.columns, f"explode({blocks}) as block")
+
+
+def _pools(templates: DataFrame, limit: int, similarity: float) -> DataFrame:
+    """Put templates into pools, such that any two that can merge share a ``pool`` in which one of them ``seeks``.
+
+    Two templates with few wildcards must have many tokens in common, and so one of the rarest few of each. These
+    tokens name their pools. The other templates seek in a pool of their whole shape, and so do all of a shape whose
+    tokens are too common for that to save work.
+    """
+    needed = F.ceil(F.col("token_count") * similarity - TOLERANCE)
+    few = F.least(F.percentile_approx(_wildcards("template"), 0.99), F.floor(needed / 2) - 1)
+    shapes = materialize(templates.groupBy(*SHAPE).agg(few.alias("few"), F.count("*").alias("total")))
+    rated = templates.join(shapes, SHAPE).withColumn("is_narrow", _wildcards("template") <= F.col("few"))
+
+    tokens, token = _tokens(rated.where("is_narrow")), [*SHAPE, "position", "token"]
+    rarity = F.row_number().over(Window.partitionBy("template").orderBy("count", "position"))
+    ranked = tokens.join(materialize(tokens.groupBy(*token).count()), token).withColumn("rarity", rarity)
+    rarest = ranked.where(F.col("rarity") <= F.col("token_count") - needed + F.col("few") + 1)
+    rarest = materialize(rarest.where("count > 1"))
+    too_costly = f"sum(ceil(count / {limit})) > total * ceil(total / {limit}) as too_costly"
+    common = materialize(rarest.groupBy(*SHAPE, "total").agg(F.expr(too_costly)).where("too_costly").drop("total"))
+
+    by_token = rarest.join(common, SHAPE, "anti").selectExpr(*templates.columns, "xxhash64(position, token)", "true")
+    seeking = rated.join(common, SHAPE, "left").withColumn("seeks", F.expr("nvl(too_costly, not is_narrow)"))
+    return seeking.selectExpr(*templates.columns, "0L as pool", "seeks").union(by_token)
+
+
+def _thorough_blocks(pooled: DataFrame, limit: int) -> DataFrame:
+    """Cut each pool into slices, and give a block to every two slices of which one holds seekers."""
+    slices = f"ceil(count_if(seeks) / {limit}) as seeking", f"ceil(count_if(not seeks) / {limit}) as rest"
+    sizes = materialize(pooled.groupBy(*SHAPE, "pool").agg(*map(F.expr, slices)).where("seeking > 0"))
+    sliced = pooled.join(sizes, [*SHAPE, "pool"]).selectExpr(
+        "*",
+        "if(seeks, pmod(xxhash64(template), seeking), seeking + pmod(xxhash64(template), rest)) as slice",
+        "explode(sequence(0, seeking + if(seeks, rest, 0) - 1)) as other",
+    )
+    return sliced.selectExpr(*SHAPE, "template", "(pool, least(slice, other), greatest(slice, other)) as block")
 
 
 def _merge_heavy_shapes(templates: DataFrame, limit: int, similarity: float) -> DataFrame:
@@ -127,10 +165,12 @@ def _merge_heavy_shapes(templates: DataFrame, limit: int, similarity: float) ->
     current = templates.selectExpr(*SHAPE, "template", "template as original")
     thorough = False
     while True:
-        active = current.select(*SHAPE, "template").distinct()
+        active = materialize(current.select(*SHAPE, "template").distinct())
         if thorough:
-            active = _mergeable(materialize(active), similarity)
-        proposals = _merge_blocks(_blocks(materialize(active), limit, thorough), [*SHAPE, "block"], similarity)
+            blocks = _thorough_blocks(_pools(materialize(_mergeable(active, similarity)), limit, similarity), limit)
+        else:
+            blocks = _quick_blocks(active, limit)
+        proposals = _merge_blocks(blocks, [*SHAPE, "block"], similarity)
         widest = F.max(F.struct(_wildcards("became"), "became"))["became"]
         changes = materialize(proposals.groupBy("template").agg(widest.alias("became")))
         if not changes.isEmpty():

@@ -20,7 +20,6 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 
 _LEAST_TASK_ROWS = 5_000
 _USUAL_TASK_ROWS = 250_000
-_MOST_TASKS_PER_CORE = 50
 
 # Slices are smaller than the limit, because hashing may put several of them into one task.
 _SLICES_PER_LIMIT = 5
@@ -59,13 +58,18 @@ class Split:
 def _task_count(rows: int, cores: int) -> int:
     """Work on light groups is bound by processor time, so tasks are sized by rows rather than by shuffled bytes."""
     to_occupy_cores = min(rows // _LEAST_TASK_ROWS + 1, cores)
-    return min(max(to_occupy_cores, rows // _USUAL_TASK_ROWS + 1), cores * _MOST_TASKS_PER_CORE)
+    return max(to_occupy_cores, rows // _USUAL_TASK_ROWS + 1)
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Split:
-    """Separate the groups of more than ``limit`` rows, at the price of one count over the non-null ``keys``."""
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, sizes: DataFrame | None = None
+) -> Split:
+    """Separate the groups of more than ``limit`` rows.
+
+    That takes one count over the non-null ``keys``, unless ``sizes`` already holds each group's ``count``.
+    """
     keys, limit = list(keys), limit or max_group_rows(rows)
-    sizes = rows.groupBy(*keys).count()
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     largest, light_rows = sizes.selectExpr("nvl(max(count), 0)", f"nvl(sum(if(count > {limit}, 0, count)), 0)").first()
     tasks = _task_count(light_rows, rows.sparkSession.sparkContext.defaultParallelism)
     if largest <= limit:

@@ -3,21 +3,26 @@
 Lines are taken in time order. A line joins the most similar template of its shape, which then keeps only the tokens
 that both share, or else it founds a new one. The outcome depends on that order, but shapes never interact, so every
 bucket of one run and shape is an independent, sequential scan.
+
+A bucket's first line founds a template, and a line with the signature of the one before it takes what that one took.
+So Python is shown only the signatures at which a bucket changes to another one, and never a message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import NANOS, floor_div
 from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of, with_signature
 from tocsin.functions.text import short_hash
 from tocsin.operators.log_lines import RUN
-from tocsin.operators.ordering import number_rows, scan_in_order, top_rows
+from tocsin.operators.ordering import number_rows, top_rows
 from tocsin.operators.skew import copy_to_slices, deal_slices, split_heavy
 from tocsin.scratch import materialize
 
@@ -38,17 +43,9 @@ class _Bucket:
         self.similarity, self.capacity = similarity, capacity
         self.demands: list[set[tuple[int, str]]] = []
         self.texts: list[str] = []
-        self.repeat: tuple[str, tuple] | None = None
 
     def label(self, line: str) -> tuple[str, int | None, bool]:
         """The template for a signature, its slot in the bucket if it has one, and whether the bucket changed."""
-        if self.repeat and self.repeat[0] == line:
-            return self.repeat[1]
-        text, slot, changed = self._place(line)
-        self.repeat = line, (text, slot, False)
-        return text, slot, changed
-
-    def _place(self, line: str) -> tuple[str, int | None, bool]:
         tokens = line.split(" ")
         offered = set(enumerate(tokens))
         unmet = [demands - offered for demands in self.demands]
@@ -71,11 +68,47 @@ class _Bucket:
         return line, len(self.texts) - 1, True
 
 
+def _change_follower(new_bucket: Callable[[], _Bucket]):
+    """A function of the lines of consecutive buckets, in order, that gives each the outcome of the latest change.
+
+    It takes whether a line is its bucket's first and, only for a line that changes the signature, the old and the
+    new one. The outcome is null until a bucket's first change.
+    """
+    outcome_type = pa.struct([("template", pa.string()), ("slot", pa.int32()), ("turned", pa.bool_())])
+
+    def follow(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        bucket, bucket_number, buckets_passed, carried = None, None, 0, None
+        for is_first, old, new in batches:
+            is_first, is_change = (flags.to_numpy(zero_copy_only=False) for flags in (is_first, new.is_valid()))
+            numbers, outcomes = buckets_passed + np.cumsum(is_first), [None, carried]
+            changes = zip(numbers[is_change].tolist(), old.drop_null().to_pylist(), new.drop_null().to_pylist())
+            changed_in = np.append(bucket_number or 0, numbers[is_change])
+            for number, before, signature in changes:
+                if number != bucket_number:
+                    bucket, bucket_number = new_bucket(), number
+                    bucket.label(before)
+                outcomes.append(bucket.label(signature))
+            buckets_passed, carried, latest = buckets_passed + is_first.sum(), outcomes[-1], np.cumsum(is_change)
+            yield pa.array(outcomes, outcome_type).take(np.where(changed_in[latest] == numbers, latest + 1, 0))
+
+    return F.arrow_udf(follow, "template string, slot int, turned boolean").asNondeterministic()
+
+
 def _scan(lines: DataFrame, new_bucket: Callable[[], _Bucket], by_slice: bool = False) -> DataFrame:
     """Take each bucket, or each slice of one, through its lines. ``turned`` marks those that changed a template."""
     keys, order = ([*BUCKET, "slice"], [*LINE_ORDER, "own"]) if by_slice else (BUCKET, LINE_ORDER)
-    outputs = "template string, slot int, turned boolean"
-    return scan_in_order(lines, keys, order, ["signature"], outputs, lambda: new_bucket().label)
+    # Leading with a hash lets the sort tell most buckets apart without comparing their texts.
+    before = F.lag("signature").over(Window.partitionBy("_hash", *keys).orderBy(*order))
+    linked = lines.withColumn("_hash", F.xxhash64(*keys)).withColumn("_before", before)
+    change = (F.when(F.col("signature") != F.col("_before"), F.col(side)) for side in ("_before", "signature"))
+    outcome = _change_follower(new_bucket)(F.isnull("_before"), *change)
+    followed = linked.sortWithinPartitions("_hash", *keys, *order).withColumn("_outcome", outcome)
+    return followed.selectExpr(
+        *lines.columns,
+        "nvl(_outcome.template, signature) as template",
+        "if(_outcome.template is null, 0, _outcome.slot) as slot",
+        "_before is null or signature <> _before and _outcome.turned as turned",
+    )
 
 
 def _scan_slices(heavy: DataFrame, new_bucket: Callable[[], _Bucket]) -> DataFrame:
@@ -105,10 +138,16 @@ def _scan_slices(heavy: DataFrame, new_bucket: Callable[[], _Bucket]) -> DataFra
         shown = shown.join(unfinished, BUCKET, "semi")
 
 
-def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int = TEMPLATES_PER_BUCKET) -> DataFrame:
+def label_lines(
+    lines: DataFrame,
+    similarity: float = SIMILARITY,
+    capacity: int = TEMPLATES_PER_BUCKET,
+    run_sizes: DataFrame | None = None,
+) -> DataFrame:
     """Add to lines with a ``run_end`` the ``template`` that each took when its turn came, and its ``template_id``.
 
-    ``slot`` tells the templates of a bucket apart; it is null for a line that found its bucket full.
+    ``slot`` tells the templates of a bucket apart; it is null for a line that found its bucket full. Whoever has each
+    run's ``count`` of lines can pass these ``run_sizes``, which saves one reading of the lines.
     """
     new_bucket = partial(_Bucket, similarity, capacity)
     scan, scan_slices = partial(_scan, new_bucket=new_bucket), partial(_scan_slices, new_bucket=new_bucket)
@@ -117,8 +156,9 @@ def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int
         return split_heavy(materialize(rows.drop("slices")), BUCKET).map(scan, scan_slices).union()
 
     # Runs are counted before buckets because that needs no masking, which is the costly step.
-    runs = split_heavy(lines, RUN).map(lambda rows: with_signature(rows).withColumns(shape_of("signature")))
-    labelled = runs.map(scan, scan_heavy_runs).union().drop("turned")
+    runs = split_heavy(lines, RUN, sizes=run_sizes)
+    signed = runs.map(lambda rows: with_signature(rows).withColumns(shape_of("signature")))
+    labelled = signed.map(scan, scan_heavy_runs).union().drop("turned")
     is_empty = F.col("message") == ""
     return labelled.withColumns(
         {
@@ -128,19 +168,19 @@ def label_lines(lines: DataFrame, similarity: float = SIMILARITY, capacity: int
     )
 
 
-def _label_for_counting(lines: DataFrame) -> DataFrame:
+def _label_for_counting(lines: DataFrame, run_sizes: DataFrame | None = None) -> DataFrame:
     """The labelled lines that have tokens. A row stands for as many lines as its ``copies`` says, if it has any."""
     copies = "copies" if "copies" in lines.columns else "1 as copies"
-    return label_lines(lines.selectExpr(*RUN, *LINE_ORDER, copies)).where("message <> ''")
+    return label_lines(lines.selectExpr(*RUN, *LINE_ORDER, copies), run_sizes=run_sizes).where("message <> ''")
 
 
-def count_templates(lines: DataFrame) -> DataFrame:
+def count_templates(lines: DataFrame, run_sizes: DataFrame | None = None) -> DataFrame:
     """Per run and template as lines took it: ``line_count``, its ``first_line`` and its ``container_list``.
 
     Containers are listed in order of first appearance.
     """
     per_container = (
-        _label_for_counting(lines)
+        _label_for_counting(lines, run_sizes)
         .groupBy("run_end", "host", "template", "container")
         .agg(F.sum("copies").alias("line_count"), F.min(F.struct(*LINE_ORDER)).alias("first_line"))
     )
