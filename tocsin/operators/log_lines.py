@@ -67,6 +67,15 @@ def with_run(lines: DataFrame, run_seconds: int = RUN_SECONDS) -> DataFrame:
     return lines.withColumn("run_end", period_end("ts_ns", run_seconds))
 
 
+def with_every_run(lines: DataFrame, schedule: Schedule) -> DataFrame:
+    """Every line with the ``run_end`` of each run that sees it."""
+    lines = with_run(lines, schedule.interval)
+    if schedule.lookback == schedule.interval:
+        return lines
+    ends = f"sequence(unix_seconds(run_end), ts_ns div {NANOS} + {schedule.lookback}, {schedule.interval})"
+    return lines.withColumn("run_end", F.explode(F.expr(ends))).withColumn("run_end", F.timestamp_seconds("run_end"))
+
+
 def select_lines(
     lines: DataFrame, host: str | None = None, since_ns: int | None = None, until_ns: int | None = None
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import MINUTE, NANOS, RUN_SECONDS, period_end
+from tocsin.functions.clock import MICROS, MINUTE, NANOS, RUN_SECONDS, floor_div, period_end
 from tocsin.operators.log_lines import CONTAINER, RUN, Schedule, with_run
 from tocsin.operators.ordering import number_rows
 from tocsin.scratch import materialize
-from tocsin.sources.log_responses import RESPONSE_FAULTS, flatten_responses
+from tocsin.sources.log_responses import RESPONSE_FAULTS, flatten_responses, parse_responses
 
 # The wording of a silence alert, filled with the container and the minutes of a run.
 SILENCE_MESSAGE = (
@@ -73,3 +73,16 @@ def vanished_between_polls(responses: DataFrame, poll_lookback_seconds: int = RU
         "fetched_at",
         "case when failed then 'fetch_failed' when has_lines then 'silent' else 'no_lines' end as cause",
     )
+
+
+def fetch_coverage(responses: DataFrame) -> DataFrame:
+    """Per run that successful fetches of its host touch, the ``fetched_share`` of its time that they cover."""
+    width = RUN_SECONDS * MICROS
+    successful = parse_responses(responses).where("failure is null and lookback_s > 0")
+    asked = successful.selectExpr("host", "unix_micros(fetched_at) as stop", f"stop - lookback_s * {MICROS}L as start")
+    touched = asked.withColumn("run", F.explode(F.sequence(floor_div("start", width), floor_div("(stop - 1)", width))))
+    earlier = Window.partitionBy("host", "run").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = f"greatest(least(stop, (run + 1) * {width}) - greatest(start, run * {width}, reached), 0)"
+    per_run = touched.withColumn("reached", F.max("stop").over(earlier)).groupBy("host", "run")
+    covered = per_run.agg(F.expr(f"sum({added}) / {width} as fetched_share"))
+    return covered.selectExpr("host", f"timestamp_micros((run + 1) * {width}) as run_end", "fetched_share")
