@@ -146,4 +146,4 @@ def flag_readings(
         flagged = with_check(flags, checks).withColumn("static_flag", F.expr("value > threshold"))
         return with_votes(flagged.where(" or ".join(DETECTOR_NAMES)))
 
-    return _score_checks(polls, contamination).map(vote)
+    return _score_checks(polls.join(checks, "metric_id", "semi"), contamination).map(vote)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tocsin.functions.numbers import is_finite
 from tocsin.operators import detectors, sketches, status
 from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown, apply_cooldown_counting
-from tocsin.operators.detectors import ALERT_REPORT, DETECTOR_NAMES, READING, ZSCORE_REPORT
+from tocsin.operators.detectors import ALERT_REPORT, CHECK, DETECTOR_NAMES, READING, ZSCORE_REPORT
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.plans.inputs import metric_responses, polls
 from tocsin.scratch import materialize
-from tocsin.sources.metric_responses import instant_readings, parse_responses
+from tocsin.sources.metric_responses import instant_points, parse_responses
 from tocsin.sources.tables import load
 
 
@@ -21,9 +23,9 @@ def check_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every reading above the threshold that the catalogue sets for its check."""
-    readings = detectors.clean_readings(polls(spark, data_dir))
-    catalogued = detectors.with_check(readings, load(spark, data_dir, "metric_checks"))
-    return catalogued.where("value > threshold").drop("metric_desc")
+    checks = load(spark, data_dir, "metric_checks")
+    breaches = detectors.with_check(polls(spark, data_dir), checks).where("value > threshold")
+    return detectors.with_check(detectors.clean_readings(breaches), checks).drop("metric_desc")
 
 
 def metric_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +66,12 @@ def approx_contamination_cutoffs(
 
 
 def polled_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from a metric store's raw instant answers straight to the alerts that the three detectors raise."""
-    answers = instant_readings(parse_responses(metric_responses(spark, data_dir), "instant"))
-    readings = materialize(answers.where("outcome = 'ok' and ts is not null").select(READING))
+    """Go from a metric store's raw instant answers straight to the alerts that the three detectors raise.
+
+    An answer's reading is the greatest finite value of all its series, so a breach on any instance counts.
+    """
+    points = instant_points(parse_responses(metric_responses(spark, data_dir), "instant"))
+    answers = points.where(is_finite("value") & F.isnotnull("ts")).groupBy("response_id", *CHECK)
+    readings = materialize(answers.agg(F.max(F.struct("value", "ts")).alias("worst")).select(*CHECK, "worst.*"))
     alerts = apply_cooldown(detectors.flag_readings(readings, load(spark, data_dir, "metric_checks")))
     return alerts.select(ALERT_REPORT)
