@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import arrow_table, at, line, tuples_of, write_tables
 from tocsin.cli import build_parser, main
+from tocsin.jobs import log_reports
 from tocsin.plans.catalogue import QUERIES
 
 
@@ -52,6 +53,26 @@ def test_no_regular_expression_runs_ahead_of_its_hints(spark, tiny_data, capsys)
     assert "RLIKE" in plan and "RLIKE" not in plan.rpartition("Generate explode(array(")[2]
 
 
+def test_no_report_section_joins_lines_before_it_aggregates_them(spark, awkward_data, capsys, monkeypatch):
+    plans, setting = {}, "spark.sql.autoBroadcastJoinThreshold"
+
+    def explain_instead(spark, output, tables, csv):
+        plans.update({name: plan_of(table(), capsys) for name, table in tables.items()})
+        return tables
+
+    monkeypatch.setattr(log_reports, "_write_edition", explain_instead)
+    spark.conf.set(setting, "-1")
+    try:
+        QUERIES["detailed_log_report_job"](spark, awkward_data)
+    finally:
+        spark.conf.unset(setting)
+    del plans["anomalous_lines"]
+    for plan in plans.values():
+        steps = re.findall(r"Exchange|partial_|FileScan.*ts_ns", plan)
+        assert all(above == "partial_" for above, step in zip(steps, steps[1:]) if step.startswith("FileScan"))
+    assert sum(bool(re.search("FileScan.*ts_ns", plan)) for plan in plans.values()) >= 3
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_data, capsys):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES["container_log_tail"](spark, tiny_data), capsys))
 
@@ -86,7 +107,7 @@ def test_a_new_installation_needs_only_its_logs_and_the_example_catalogues(spark
     examples = str(Path(__file__).parents[1] / "examples")
     alerts = QUERIES["metric_anomaly_job"](spark, str(tmp_path), catalogues=examples, on_call="")
     assert tuples_of(alerts, "root_cause", "recipients") == [
-        ("Logs or other files keep growing", "network@teams.example, racks@teams.example")
+        ("The nightly export was not picked up", "network@teams.example, racks@teams.example")
     ]
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.evaluation import evaluate_once
-from tocsin.functions.patterns import Pattern, hint_test, unicode_regex
+from tocsin.functions.patterns import Pattern, hint_test, is_regex, unicode_regex
 from tocsin.functions.text import sql_text
 
 Patterns = Mapping[str, Pattern | str]
@@ -53,6 +54,16 @@ ENDPOINT = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}:\d+"
 EXCEPTION_TYPE = r"[A-Z][a-zA-Z]+Error|[A-Z][a-zA-Z]+Exception"
 
 
+def edited_patterns(spark: SparkSession, edits: Patterns) -> Patterns:
+    """The stock patterns with some added or replaced. An edit that can't be used is refused by name."""
+    for name, pattern in edits.items():
+        if not re.fullmatch("is_[a-z0-9_]+", name) or name == "is_anomaly":
+            raise ValueError(f"pattern {name!r} needs a lower-case name that starts with is_, other than is_anomaly")
+        if not is_regex(spark, pattern.regex if isinstance(pattern, Pattern) else pattern):
+            raise ValueError(f"pattern {name!r} is not a valid regular expression: {pattern!r}")
+    return {**ISSUE_PATTERNS, **edits}
+
+
 def with_flags(lines: DataFrame, patterns: Patterns = ISSUE_PATTERNS) -> DataFrame:
     """Add one 0/1 column per pattern, telling whether it occurs in ``message``, ignoring case."""
     # Going down and up in case, and dropping the dot that 'İ' leaves behind, brings every letter that an

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.text import sql_text
@@ -32,6 +33,14 @@ def unicode_regex(regex: str, ignore_case: bool = False) -> str:
     return f"(?{'i' if ignore_case else ''}dU){regex}"
 
 
+def is_regex(spark: SparkSession, regex: object) -> bool:
+    """Whether something is a regular expression in the dialect that Spark runs."""
+    try:
+        return isinstance(regex, str) and spark._jvm.java.util.regex.Pattern.compile(regex) is not None
+    except IllegalArgumentException:
+        return False
+
+
 def find_all(text: Column | str, regex: str) -> Column:
     """All non-overlapping matches, left to right."""
     return F.regexp_extract_all(text, F.lit(unicode_regex(regex)), 0)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import from_nanos
-from tocsin.functions.issues import ISSUE_PATTERNS, Patterns
+from tocsin.functions.issues import Patterns, edited_patterns
 from tocsin.operators import report_sections as sections
 from tocsin.operators.isolation import CONTAMINATION
 from tocsin.operators.log_anomalies import score_reports, score_responses
@@ -21,6 +21,8 @@ from tocsin.sources.log_responses import flatten_responses, rejects, valid_lines
 
 SCORED_LINES_CSV = "scored_lines_csv"
 
+Table = Callable[[], DataFrame]
+
 
 def current_edition(spark: SparkSession, output: str) -> str:
     """The folder of the report that was last written to ``output`` in full."""
@@ -30,43 +32,59 @@ def current_edition(spark: SparkSession, output: str) -> str:
     return edition
 
 
-def _write_edition(output: str, tables: Mapping[str, DataFrame], csv: DataFrame | None = None) -> dict[str, DataFrame]:
-    spark = next(iter(tables.values())).sparkSession
+def _write_edition(
+    spark: SparkSession, output: str, tables: Mapping[str, Table], csv: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Work out and write all tables side by side, and return them as they are stored."""
+    stored = {}
+
+    def write(name: str) -> None:
+        rows = tables[name]()
+        rows.write.parquet(f"{edition}/{name}")
+        stored[name] = spark.read.schema(rows.schema).parquet(f"{edition}/{name}")
+
     with CommitFolder(spark, output).commit() as edition:
-        writes = [partial(rows.write.parquet, f"{edition}/{name}") for name, rows in tables.items()]
-        if csv is not None:
-            writes.append(partial(write_csv, csv, f"{edition}/{SCORED_LINES_CSV}"))
-        in_parallel(spark, *writes)
-    return {name: spark.read.schema(rows.schema).parquet(f"{edition}/{name}") for name, rows in tables.items()}
+        writes = [] if csv is None else [partial(write_csv, csv, f"{edition}/{SCORED_LINES_CSV}")]
+        in_parallel(spark, *writes, *(partial(write, name) for name in tables))
+    return stored
 
 
 @scratch_scope()
 def write_detailed_report(
-    lines: DataFrame, output: str, contamination: float = CONTAMINATION, patterns: Patterns = ISSUE_PATTERNS
+    lines: DataFrame, output: str, contamination: float = CONTAMINATION, edits: Patterns | None = None
 ) -> dict[str, DataFrame]:
     """Report on every host and hour of a log table, and return the written tables by name.
 
     Lines are scored once, so the header, the sections and the CSV of all lines show the same marks. A report
-    without anomalies has a header and nothing more.
+    without anomalies has a header and no sections; it is taken out of each finished section, so that no line is
+    joined. ``edits`` add or replace issue patterns, and the table ``pattern_edits`` shows what they change.
     """
+    patterns = edited_patterns(lines.sparkSession, edits or {})
     needed = lines.select("host", "container", "source", "compose_service", "ts_ns", "message", "message_length")
     scored = materialize(score_reports(needed, contamination, patterns, all_flags=True))
-    header = materialize(sections.header(scored))
-    notable = scored.join(header.where("anomalies > 0"), REPORT, "semi")
-    tables = {
-        "header": header,
-        "severity_breakdown": sections.severity_breakdown(notable),
-        "anomalies_by_container": sections.anomalies_by_container(notable),
-        "pattern_hits": sections.pattern_hits(notable, patterns),
-        "anomalous_lines": sections.anomaly_listing(notable),
-        "top_repeated_errors": sections.top_repeated_errors(notable),
-        "network_failures": sections.network_failures(notable),
-        "failing_endpoints": sections.failing_endpoints(notable),
-        "exceptions": sections.exceptions(notable),
-        "exception_types": sections.exception_types(notable),
-        "bursts": sections.bursts(notable),
+    tally = materialize(sections.tally(scored, patterns))
+    of_all_lines = {
+        "severity_breakdown": lambda: sections.severity_breakdown(tally),
+        "network_failures": lambda: sections.network_failures(tally),
+        "exceptions": lambda: sections.exceptions(tally),
+        "top_repeated_errors": lambda: sections.top_repeated_errors(scored),
+        "failing_endpoints": lambda: sections.failing_endpoints(scored),
+        "exception_types": lambda: sections.exception_types(scored),
+        "bursts": lambda: sections.bursts(scored),
+    }
+
+    def if_notable(section: Table) -> DataFrame:
+        return section().join(tally.where("is_anomaly"), REPORT, "semi")
+
+    tables = {name: partial(if_notable, section) for name, section in of_all_lines.items()} | {
+        "header": lambda: sections.header(tally),
+        "pattern_hits": lambda: sections.pattern_hits(tally, patterns),
+        "anomalies_by_container": lambda: sections.anomalies_by_container(scored),
+        "anomalous_lines": lambda: sections.anomaly_listing(scored),
     }
-    return _write_edition(output, tables, csv=scored.withColumn("ts", from_nanos("ts_ns")))
+    if edits:
+        tables["pattern_edits"] = lambda: sections.pattern_edits(scored, edits)
+    return _write_edition(lines.sparkSession, output, tables, csv=scored.withColumn("ts", from_nanos("ts_ns")))
 
 
 @scratch_scope()
@@ -92,13 +110,12 @@ def write_basic_report(
     if csv_output is not None:
         with CommitFolder(responses.sparkSession, csv_output).commit() as edition:
             write_csv(scored, edition)
+    per_container = anomalies.groupBy("response_id", "container")
     tables = {
-        "header": header,
-        "anomalous_lines": anomalies.select("response_id", "ts", "container", "source", "message"),
-        "anomalies_by_container": anomalies.groupBy("response_id", "container").agg(
-            F.count("*").alias("anomaly_count")
-        ),
-        "scored_lines": scored,
-        "rejected": rejects(entries),
+        "header": lambda: header,
+        "anomalous_lines": lambda: anomalies.select("response_id", "ts", "container", "source", "message"),
+        "anomalies_by_container": lambda: per_container.agg(F.count("*").alias("anomaly_count")),
+        "scored_lines": lambda: scored,
+        "rejected": lambda: rejects(entries),
     }
-    return _write_edition(output, tables)
+    return _write_edition(responses.sparkSession, output, tables)

@@ -1,6 +1,7 @@
 """The sections of the detailed log report. Each takes the lines of many reports and keeps the reports apart.
 
 Lines must carry the columns that the section speaks of: issue flags, severity, or the forest's ``is_anomaly``.
+The sections that only count also take a ``tally``, in which a row stands for as many lines as its ``copies`` says.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from tocsin.functions.issues import (
     EXCEPTION_TYPE,
     ISSUE_PATTERNS,
     SEVERITY_SCORES,
+    Patterns,
     is_network_failure,
     is_severe,
+    with_flags,
+    with_severity,
 )
 from tocsin.functions.patterns import find_all
 from tocsin.functions.text import bar, head
@@ -32,14 +36,26 @@ BURST_LINES = 50
 TOP = 10
 
 
-def header(scored: DataFrame) -> DataFrame:
-    """One row per report: its time range, and its numbers of lines, containers and anomalies."""
-    totals = scored.groupBy(*REPORT).agg(
-        F.min("ts_ns").alias("first_ns"),
-        F.max("ts_ns").alias("last_ns"),
-        F.count("*").alias("total_lines"),
+def tally(scored: DataFrame, flags: Iterable[str]) -> DataFrame:
+    """Count each container's lines by all that was found about them. Few combinations occur, so this is small."""
+    return scored.groupBy(*REPORT, "container", "severity_score", "is_anomaly", *flags).agg(
+        F.count("*").alias("copies"), F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns")
+    )
+
+
+def _count_if(rows: DataFrame, condition: str = "true") -> str:
+    """SQL that counts the lines of some rows, or of a tally, that meet a condition."""
+    return f"sum(if({condition}, {'copies' if 'copies' in rows.columns else 1}, 0))"
+
+
+def header(tallied: DataFrame) -> DataFrame:
+    """One row per report of a tally: its time range, and its numbers of lines, containers and anomalies."""
+    totals = tallied.groupBy(*REPORT).agg(
+        F.min("first_ns").alias("first_ns"),
+        F.max("last_ns").alias("last_ns"),
+        F.sum("copies").alias("total_lines"),
         F.count_distinct("container").alias("containers"),
-        F.count_if("is_anomaly").alias("anomalies"),
+        F.expr(_count_if(tallied, "is_anomaly")).alias("anomalies"),
     )
     return totals.select(
         *REPORT,
@@ -55,7 +71,8 @@ def header(scored: DataFrame) -> DataFrame:
 def severity_breakdown(rated: DataFrame) -> DataFrame:
     """Lines per severity with a text bar; all five levels are shown, also those without lines."""
     levels = ", ".join(
-        f"('{severity}' as severity, {score} as severity_score, count_if(severity_score = {score}) as line_count)"
+        f"('{severity}' as severity, {score} as severity_score, "
+        f"{_count_if(rated, f'severity_score = {score}')} as line_count)"
         for severity, score in SEVERITY_SCORES.items()
     )
     counted = rated.groupBy(*REPORT).agg(F.expr(f"array({levels}) as levels")).select(*REPORT, F.inline("levels"))
@@ -70,7 +87,7 @@ def top_repeated_errors(rated: DataFrame, limit: int = TOP) -> DataFrame:
 
 
 def _rank_containers(lines: DataFrame, name: str) -> DataFrame:
-    counted = lines.groupBy(*REPORT, "container").agg(F.count("*").alias(name))
+    counted = lines.groupBy(*REPORT, "container").agg(F.expr(_count_if(lines)).alias(name))
     ranked = number_rows(counted, REPORT, F.struct(-F.col(name), head("container", 2)), ["container"])
     return ranked.selectExpr(*counted.columns, "int(place) as place")
 
@@ -125,8 +142,8 @@ def pattern_hits(scored: DataFrame, flags: Iterable[str] = tuple(ISSUE_PATTERNS)
     totals = [
         F.struct(
             F.lit(flag.removeprefix("is_").replace("_", " ").upper()).alias("pattern"),
-            F.expr(f"sum(if(is_anomaly, `{flag}`, 0)) as hits"),
-            F.expr(f"sum(`{flag}`) as all_hits"),
+            F.expr(_count_if(scored, f"is_anomaly and {flag} = 1")).alias("hits"),
+            F.expr(_count_if(scored, f"{flag} = 1")).alias("all_hits"),
         )
         for flag in flags
     ]
@@ -147,3 +164,24 @@ def anomaly_listing(scored: DataFrame) -> DataFrame:
         "ts_ns",
         entry.alias("entry"),
     )
+
+
+def pattern_edits(rated: DataFrame, edits: Patterns) -> DataFrame:
+    """What each edited pattern changes in a report, given lines that were flagged and rated with the edits.
+
+    Of its ``hits``, the stock pattern misses those ``gained``, and it alone flags those ``lost``. Among these two
+    kinds, ``raised`` and ``lowered`` count the lines whose severity all edits together have moved.
+    """
+    edited = rated.select("*", F.struct(*edits, "severity_score").alias("edited"))
+    unflagged = edited.withColumns({name: F.lit(0) for name in edits})
+    stock = with_severity(with_flags(unflagged, {name: ISSUE_PATTERNS[name] for name in edits.keys() & ISSUE_PATTERNS}))
+    effects = ", ".join(
+        f"""struct('{name}' as pattern,
+                   count_if(edited.{name} = 1) as hits,
+                   count_if(edited.{name} > {name}) as gained,
+                   count_if(edited.{name} < {name}) as lost,
+                   count_if(edited.{name} <> {name} and edited.severity_score > severity_score) as raised,
+                   count_if(edited.{name} <> {name} and edited.severity_score < severity_score) as lowered)"""
+        for name in edits
+    )
+    return stock.groupBy(*REPORT).agg(F.expr(f"array({effects}) as effects")).select(*REPORT, F.inline("effects"))

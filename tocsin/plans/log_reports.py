@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.clock import epoch_nanos
-from tocsin.functions.issues import with_flags, with_severity
+from tocsin.functions.issues import Patterns, with_flags, with_severity
 from tocsin.jobs.log_reports import write_basic_report, write_detailed_report
 from tocsin.operators import report_sections as sections
 from tocsin.operators.forest import ForestModel
@@ -17,7 +17,7 @@ from tocsin.operators.log_lines import CONTAINER, REPORT, clean_lines, select_li
 from tocsin.plans.inputs import log_responses, log_table, output_folder
 from tocsin.scratch import materialize
 from tocsin.sources.log_responses import ENTRY
-from tocsin.sources.tables import load
+from tocsin.sources.tables import load, read_settings
 
 _FEATURE_INPUTS = [*CONTAINER, "ts_ns", "message", "message_length"]
 _SCORED_LINE = [*REPORT, "container", "ts_ns", "message", *DETAILED_FEATURES[:4], "score"]
@@ -40,11 +40,27 @@ def detailed_log_report_job(
     since: datetime | None = None,
     until: datetime | None = None,
     contamination: float = CONTAMINATION,
+    patterns: Patterns | None = None,
 ) -> DataFrame:
-    """Write every host and hour's detailed report, with its sections and a CSV of all lines; return the headers."""
+    """Write every host and hour's detailed report, with its sections and a CSV of all lines; return the headers.
+
+    ``patterns`` adds or replaces regular expressions by flag name.
+    """
     time_range = since and epoch_nanos(since), until and epoch_nanos(until)
     lines = clean_lines(select_lines(load(spark, data_dir, "log_lines"), host, *time_range))
-    return write_detailed_report(lines, output_folder(spark, output), contamination)["header"]
+    return write_detailed_report(lines, output_folder(spark, output), contamination, patterns)["header"]
+
+
+def pattern_edit_job(spark: SparkSession, data_dir: str, *, patterns_file: str, output: str | None = None) -> DataFrame:
+    """Write all detailed reports anew with edited issue patterns, and show what each edit gains, loses and re-rates.
+
+    The file holds a JSON object from flag name to regular expression. A new name adds a flag, which never
+    influences a line's severity.
+    """
+    edits = read_settings(spark, patterns_file)
+    if not edits or not isinstance(edits, dict):
+        raise ValueError(f"{patterns_file} must hold a JSON object with at least one pattern")
+    return write_detailed_report(log_table(spark, data_dir), output_folder(spark, output), edits=edits)["pattern_edits"]
 
 
 def basic_log_report_job(

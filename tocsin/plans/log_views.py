@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR
-from tocsin.functions.issues import ISSUE_PATTERNS, Patterns, with_flags, with_severity
+from tocsin.functions.issues import Patterns, edited_patterns, with_flags, with_severity
 from tocsin.functions.labels import Matcher
 from tocsin.functions.text import or_default
 from tocsin.operators import log_lines, sketches
@@ -30,7 +30,7 @@ ERROR_PANEL = (
 
 def log_issue_flags(spark: SparkSession, data_dir: str, *, patterns: Patterns | None = None) -> DataFrame:
     """Flag every line for fifteen kinds of issue. ``patterns`` adds or replaces regular expressions by flag name."""
-    return with_flags(log_table(spark, data_dir).select(LINE), {**ISSUE_PATTERNS, **(patterns or {})})
+    return with_flags(log_table(spark, data_dir).select(LINE), edited_patterns(spark, patterns or {}))
 
 
 def log_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, table))
 
 
+def read_settings(spark: SparkSession, path: str) -> object:
+    """The content of one JSON file that a person wrote; None if it is empty."""
+    content = spark.read.text(path, wholetext=True).first()
+    return content and json.loads(content.value)
+
+
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON files as responses, one per file: identified by its path, fetched when it was written."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
