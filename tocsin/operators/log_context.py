@@ -10,6 +10,7 @@ read. Only those minutes are fetched, and each alert then picks its lines by the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -62,6 +63,9 @@ MAIL_LINES = 10
 _BAND = MINUTE * NANOS
 _BUSY_BAND = NANOS // 10
 
+# While no more sites have alerts, the lines of all others are dropped as they are read. Otherwise they are counted.
+_MOST_BROADCAST_SITES = 100_000
+
 _LABELS = list(dict.fromkeys(label for label, _ in SELECTORS.values()))
 
 # The last selector serves every service of a site alike, so its channel is marked instead of being named after one.
@@ -93,7 +97,7 @@ def _channel_minutes(lines: DataFrame, services: DataFrame, service_lengths: Seq
     tried = ", ".join(f"{number}, '{test}', label_set.{label}" for number, (label, test) in SELECTORS.items())
     offers = materialize(counts).selectExpr("*", f"stack({len(SELECTORS)}, {tried}) as (selector, test, text)")
     searched = offers.where("test = 'contains' and text is not null")
-    contained = materialize(_contained_services(searched.select("site", "text").distinct(), services, service_lengths))
+    contained = _contained_services(searched.select("site", "text").distinct(), services, service_lengths)
     direct = offers.selectExpr(
         "*", "case when test = 'equals' then text when test = 'any' and text <> '' then '' end as service"
     )
@@ -131,6 +135,13 @@ def _reading_plan(
     )
 
 
+def _fetch(lines: DataFrame, wanted: DataFrame, parts: int) -> DataFrame:
+    """Join lines to the minutes that are wanted of them, with every minute cut into so many parts."""
+    dealt = lines.withColumn("part", F.pmod(F.hash("ts_ns", "message"), F.lit(parts)) if parts > 1 else F.lit(0))
+    copied = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copied, ["site", "label_set", "minute", "part"])
+
+
 def context_lines(
     alerts: DataFrame,
     keys: Sequence[str],
@@ -144,7 +155,10 @@ def context_lines(
     """
     asks = alerts.select(F.struct(*keys).alias("alert"), "site", "service", to_nanos("ts").alias("as_of"))
     asks = materialize(asks.where("as_of is not null").withColumn("since", F.col("as_of") - minutes * MINUTE * NANOS))
-    since, until, lengths = asks.selectExpr("min(since)", "max(as_of)", "collect_set(length(service))").first()
+    summary = "min(since)", "max(as_of)", "collect_set(length(service))", "approx_count_distinct(site)"
+    since, until, lengths, sites = asks.selectExpr(*summary).first()
+    if sites <= _MOST_BROADCAST_SITES:
+        exported = exported.join(F.broadcast(asks.select("site").distinct()), "site", "semi")
     lines = exported.where(F.col("ts_ns").between(F.lit(since), F.lit(until))).select(
         "site",
         F.struct(*(F.col("labels")[label].alias(label) for label in _LABELS)).alias("label_set"),
@@ -157,9 +171,9 @@ def context_lines(
 
     needed = channel_minutes.join(plan.select(*_CHANNEL, "minute").distinct(), [*_CHANNEL, "minute"], "semi")
     to_fetch = materialize(needed.select(*_CHANNEL, "label_set", "minute"))
-    fetched = lines.join(to_fetch, ["site", "label_set", "minute"]).select(*_CHANNEL, "ts_ns", "message")
-    is_busy = not plan.where(F.col("lines") > max_group_rows(plan)).isEmpty()
-    if is_busy:
+    parts = math.ceil(plan.selectExpr("nvl(max(lines), 1)").first()[0] / max_group_rows(plan))
+    fetched = _fetch(lines, to_fetch, parts).select(*_CHANNEL, "ts_ns", "message")
+    if is_busy := parts > 1:
         # No band can part the lines of one instant, but only the first of them can ever be picked.
         fetched = top_rows(fetched, [*_CHANNEL, "ts_ns"], ["message"], limit).drop("place")
     probes = plan.where("is_newest").drop("minute", "lines", "is_newest")
