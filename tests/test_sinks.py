@@ -48,6 +48,13 @@ def test_a_snapshot_stays_usable_until_the_next_is_complete(spark, tmp_path):
     assert [table.read(before).count() for before in (3, 10, None)] == [0, 1, 2]
 
 
+def test_the_snapshot_before_a_batch_is_found_however_far_back_it_lies(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    for number in (7, 99, 123_456):
+        table.replace(spark.range(number, number + 1), batch_id=number)
+    assert [table.read(before).first().id for before in (8, 99, 100, 123_456, 123_460)] == [7, 7, 99, 99, 123_456]
+
+
 def test_an_upsert_rewrites_only_the_hours_that_it_touches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path))
     for ids in (spark.range(0, 25), spark.range(20, 30), spark.range(0)):

@@ -10,13 +10,27 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_fleet
 from tests.plain_forest import plain_scores
-from tests.support import arrow_table, assert_same_rows, at, frame, line, only, rows_of, sql_rows, tuples_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    line,
+    ns,
+    only,
+    rows_of,
+    sql_rows,
+    tuples_of,
+    write_tables,
+)
+from tocsin.operators.log_lines import Schedule
 from tocsin.plans import live
 from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks.tables import AppendTable, SnapshotTable
 from tocsin.sources.tables import load
 from tocsin.streaming import alerts, logs, metrics
-from tocsin.streaming.feeds import Feed
+from tocsin.streaming.feeds import BATCH_BYTES_SETTING, Feed
+from tocsin.streaming.outages import watch_for_outages
 from tocsin.streaming.service import Service
 
 
@@ -50,8 +64,7 @@ def trickle(service, feed, pieces):
         service.run()
 
 
-def test_copies_of_a_reading_may_come_in_different_batches(spark, service, feed_of, awkward_data, monkeypatch):
-    monkeypatch.setattr(metrics, "_READINGS_AT_ONCE", 7)
+def test_copies_of_a_reading_may_come_in_different_batches(spark, service, feed_of, awkward_data):
     feed = feed_of("check_readings")
     scores = metrics.track_zscores(service, feed)
     raised = metrics.alert_on_breaches(service, feed, load(spark, awkward_data, "metric_checks"))
@@ -78,6 +91,50 @@ def test_readings_that_arrive_slightly_out_of_order_are_put_right(service, feed_
     assert tuples_of(scores.read(), "ts", "history_size") == [(at(0), 0), (at(50), 1), (at(100), 2)]
 
 
+def test_no_clock_costs_another_its_readings_and_what_comes_too_late_is_kept(spark, service, feed_of):
+    feed = feed_of("check_readings")
+    scores = metrics.track_zscores(service, feed)
+    batches = [
+        {"sound": [0, 60], "ahead": [86_400], "behind": [-120, -60]},
+        {"sound": [120, 180, -5], "ahead": [120, 180], "behind": [0, 60]},
+    ]
+    for batch in batches:
+        times = [(site, second) for site, seconds in batch.items() for second in seconds]
+        deliver(feed, [{"site": site, "metric_id": "m", "ts": at(second), "value": 1.0} for site, second in times])
+        service.run()
+    scored = {"ahead": [120], "behind": [-120, -60, 0], "sound": [0, 60, 120]}
+    assert tuples_of(scores.read(), "site", "ts") == [(site, at(time)) for site in scored for time in scored[site]]
+    late = AppendTable(spark, f"{service.output}/zscores_late").read()
+    assert tuples_of(late, "site", "ts") == [("sound", at(-5))]
+    feed.close()
+    service.run()
+    assert scores.read().count() == 11
+
+
+def test_a_sample_from_tomorrow_closes_no_window_of_another_site(service, feed_of):
+    feed = feed_of("metric_samples")
+    shares = metrics.track_error_share(service, feed)
+    for batch in ({"sound": 0, "behind": -120, "ahead": 86_400}, {"sound": 240, "behind": 120}):
+        counter = {"metric": "http_requests_total", "labels": {}}
+        deliver(feed, [counter | {"site": site, "ts": at(time), "value": 500 + time} for site, time in batch.items()])
+        service.run()
+    feed.heartbeat(at(241))
+    service.run()
+    rates = tuples_of(shares.read(), "site", "window_end", "total_rate")
+    assert rates == [("behind", at(120), 1), ("sound", at(240), 1)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, service, feed_of):
+    feed, sizes = feed_of("log_lines"), []
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    service.each_batch(feed.rows(), "sizes", lambda batch, batch_id: sizes.append(batch.count()))
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    for second in range(3):
+        deliver(feed, [line(second)] * 2)
+    service.run()
+    assert sizes == [2, 2, 2]
+
+
 def test_a_cooldown_outlives_a_change_of_the_threshold(spark, feed_of, tmp_path):
     feed = feed_of("check_readings")
     for threshold, seconds in [(5.0, [0]), (7.0, [899, 900])]:
@@ -118,6 +175,62 @@ def test_silence_is_reported_while_the_stream_runs_and_once_despite_a_crash(serv
     assert tuples_of(silent.read().drop("last_ts_ns")) == expected
 
 
+@pytest.mark.parametrize("name", ["stream_silent_containers", "stream_log_alert_job"])
+def test_a_heartbeat_shows_that_the_only_host_went_dark(spark, feed_of, no_data, tmp_path, name):
+    feed, folders = feed_of("log_lines"), {"output": f"{tmp_path}/output", "inbox": f"{tmp_path}/inbox"}
+    deliver(feed, [line(10)])
+    feed.heartbeat(at(7200))
+    assert tuples_of(QUERIES[name](spark, no_data, **folders), "host", "run_end") == [("h1", at(600))]
+
+
+def test_lines_whose_file_comes_after_their_windows_closed_are_kept(spark, feed_of, no_data, tmp_path):
+    feed, folders = feed_of("log_lines"), {"output": f"{tmp_path}/output", "inbox": f"{tmp_path}/inbox"}
+    for rows in ([line(2000)], [line(0, "overdue"), line(1900, "in time")]):
+        deliver(feed, rows)
+        live.stream_burst_alerts(spark, no_data, **folders)
+    assert tuples_of(AppendTable(spark, f"{tmp_path}/output/overdue_lines").read(), "message") == [("overdue",)]
+
+
+@pytest.mark.parametrize("schedule, dark, back", [(Schedule(), 600, 3300), (Schedule(120, 500), 600, 3120)])
+def test_an_outage_is_raised_by_a_heartbeat_and_completed_by_the_next_line(service, feed_of, schedule, dark, back):
+    feed = feed_of("log_lines")
+    outages = watch_for_outages(service, feed, schedule)
+    deliver(feed, [line(10), line(20, container="db")])
+    feed.heartbeat(at(dark + 600))
+    service.run()
+    begun = [(*name, at(dark), 2, ns(20)) for name in [("fleet", "all"), ("host", "h1")]]
+    assert tuples_of(outages.read()) == [(*outage, None) for outage in begun]
+    deliver(feed, [line(3000)])
+    feed.close()
+    service.run()
+    assert tuples_of(outages.read()) == [(*outage, at(back)) for outage in begun]
+
+
+def test_live_log_alerting_takes_overlapping_runs(spark, tmp_path):
+    fleet = awkward_fleet.tables()
+    on_time = [row for row in fleet["log_lines"] if row["received_at"].timestamp() - row["ts_ns"] / 1e9 < 599]
+    data = write_tables(tmp_path, log_lines=on_time, run_states=fleet["run_states"])
+    streamed = live.stream_log_alert_job(spark, data, run_seconds=600, lookback_seconds=900)
+    assert_same_rows(rows_of(streamed), sql_rows("overlapping_run_alerts", data))
+
+
+def test_a_backfill_refuses_a_table_that_has_grown(spark, tmp_path):
+    live.stream_late_lines(spark, write_tables(tmp_path, log_lines=[line(0)]), output=f"{tmp_path}/output")
+    with pytest.raises(ValueError, match="log_lines has changed"):
+        live.stream_late_lines(spark, write_tables(tmp_path, log_lines=[line(0)] * 2), output=f"{tmp_path}/output")
+
+
+def test_a_delivery_that_comes_out_of_order_gets_its_context(service, feed_of):
+    calls, lines = feed_of("alert_webhooks"), feed_of("log_lines")
+    context = alerts.match_alerts_with_logs(service, calls, lines)
+    deliver(lines, [line(90, "clue", labels={"job": "x"}), line(5000)])
+    call = {"site": "s1", "endpoint": "grafana", "body": '{"status":"firing"}'}
+    for seconds in ([100], [95, 100]):
+        deliver(calls, [call | {"delivery_id": second, "received_at": at(second)} for second in seconds])
+        service.run()
+    assert tuples_of(context.read(), "delivery_id", "message") == [(95, "clue"), (100, "clue")]
+
+
 @pytest.mark.parametrize("ahead", ["alerts", "lines"])
 def test_context_waits_for_whichever_stream_is_behind(service, feed_of, ahead):
     calls, lines = feed_of("alert_webhooks"), feed_of("log_lines")

@@ -48,6 +48,7 @@ class Surroundings:
     model: Model | None = None
     on_call: str = ON_CALL
     keywords: Sequence[str] = TROUBLE_KEYWORDS
+    links: Sequence[str] = ()
 
 
 def _keyed(rows: DataFrame, *identity: str) -> DataFrame:
@@ -77,7 +78,7 @@ def enrich(alerts: DataFrame, surroundings: Surroundings) -> DataFrame:
     elif surroundings.recorded_replies is not None:
         replies = latest_replies(_keyed(surroundings.recorded_replies, *WEBHOOK_ALERT), KEY)
     analysed = with_analysis(alerts, KEY, surroundings.rules, replies)
-    return with_mail(with_recipients(analysed, surroundings.owners, surroundings.on_call))
+    return with_mail(with_recipients(analysed, surroundings.owners, surroundings.on_call), surroundings.links)
 
 
 class AlertHandling:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import utc_text
-from tocsin.functions.text import escape_html, fill, fixed, lookup, or_default
+from tocsin.functions.text import fill, fixed, lookup, or_default
 from tocsin.operators.log_context import MAIL_LINES
 from tocsin.operators.root_cause import RCA_FIELDS
 
@@ -44,21 +46,12 @@ From the logs:
 {log_snippet}
 """
 
-# The colour of each severity in HTML mails, and that of any other.
-MAIL_COLOURS = {"critical": "#dc2626", "warning": "#d97706", "info": "#2563eb"}
-OTHER_MAIL_COLOUR = "#6b7280"
-
-HTML_BODY = """\
-<!DOCTYPE html>
-<html><head><meta charset="utf-8"></head><body style="font-family:sans-serif">
-<h2 style="background:{colour};color:white;padding:12px">{heading}</h2>
-<div style="white-space:pre-wrap;border-left:4px solid {colour};padding-left:12px">{text}</div>
-</body></html>
-"""
 
+def with_mail(alerts: DataFrame, links: Sequence[str] = ()) -> DataFrame:
+    """Add ``subject``, ``body`` and their parts to alerts with an id, logs, analysis and recipients.
 
-def with_mail(alerts: DataFrame) -> DataFrame:
-    """Add ``subject``, ``body``, ``html_body`` and their parts to alerts with an id, logs, analysis and recipients."""
+    The body ends with the ``links``, such as those of dashboards.
+    """
     parts = alerts.selectExpr(
         "*",
         r"""concat_ws('\n', transform(rca.remediation, (step, index) -> concat('  ', index + 1, '. ', nvl(step, '?'))))
@@ -75,11 +68,6 @@ def with_mail(alerts: DataFrame) -> DataFrame:
         "threshold": fixed("threshold", 4),
         **{field: or_default(f"rca.{field}", PLACEHOLDERS.get(field, "?")) for field in RCA_FIELDS},
     }
-    texts = {"subject_head": SUBJECT_HEAD, "subject": SUBJECT, "body": BODY}
-    html_fields = {
-        "colour": lookup("severity", MAIL_COLOURS, OTHER_MAIL_COLOUR),
-        "heading": escape_html("subject_head"),
-        "text": escape_html("body"),
-    }
-    plain = parts.withColumns({name: fill(template, fields) for name, template in texts.items()})
-    return plain.withColumn("html_body", fill(HTML_BODY, html_fields))
+    body = F.concat(fill(BODY, fields), F.lit("".join(f"\nSee {link}" for link in links)))
+    subjects = {"subject_head": fill(SUBJECT_HEAD, fields), "subject": fill(SUBJECT, fields)}
+    return parts.withColumns(subjects | {"body": body})

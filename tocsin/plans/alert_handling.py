@@ -1,6 +1,7 @@
 """Explaining and routing alerts: log context, root cause, recipients and mail, step by step and as whole jobs.
 
 The jobs read their catalogues from the folder ``catalogues`` if one is given, and else from the data folder.
+``keywords`` pick the log lines that go with an alert, and ``links`` are put at the end of its mail.
 """
 
 from __future__ import annotations
@@ -44,12 +45,15 @@ def metric_anomaly_job(
     catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Test all readings with three detectors, hold back repeats, and queue an explained mail per alert."""
     checks = load(spark, catalogues or data_dir, "metric_checks")
     alerts = apply_cooldown(flag_readings(polls(spark, data_dir), checks))
     job = AlertHandling(spark, output_folder(spark, output))
-    job.handle_check_alerts(alerts, surroundings(spark, data_dir, catalogues, on_call, model))
+    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
+    job.handle_check_alerts(alerts, surroundings(spark, data_dir, catalogues, **choices))
     return job.alerts.read().where("delivery_id is null").selectExpr(CHECK_ALERT_REPORT)
 
 
@@ -61,11 +65,14 @@ def webhook_alert_job(
     catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Queue a mail with logs and root cause for every alert that a webhook reported as firing."""
     job = AlertHandling(spark, output_folder(spark, output))
     deliveries = parse_deliveries(load(spark, data_dir, "alert_webhooks"))
-    job.handle_deliveries(deliveries, surroundings(spark, data_dir, catalogues, on_call, model, recorded_replies=True))
+    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
+    job.handle_deliveries(deliveries, surroundings(spark, data_dir, catalogues, recorded_replies=True, **choices))
     return job.alerts.read().where("delivery_id is not null").selectExpr(WEBHOOK_ALERT_REPORT)
 
 
@@ -135,14 +142,17 @@ def alert_email_outbox(
     catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Render one mail per webhook alert and queue it in the outbox."""
     alerts = keyed_webhook_alerts(parse_deliveries(load(spark, data_dir, "alert_webhooks")))
     parts = ["alert_id", "recipients", "subject_head", "subject", "steps_text", "log_snippet", "body"]
-    enriched = enrich(alerts, surroundings(spark, data_dir, catalogues, on_call, model, recorded_replies=True))
-    mails = materialize(enriched.select(*WEBHOOK_ALERT, *parts, "alert_key", "ts", "html_body"))
+    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
+    enriched = enrich(alerts, surroundings(spark, data_dir, catalogues, recorded_replies=True, **choices))
+    mails = materialize(enriched.select(*WEBHOOK_ALERT, *parts, "alert_key", "ts"))
     Outbox(spark, output_folder(spark, output)).queue_mails(mails)
-    return mails.drop("alert_key", "ts", "html_body")
+    return mails.drop("alert_key", "ts")
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

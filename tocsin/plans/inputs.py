@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.jobs.alert_handling import Surroundings
 from tocsin.operators.log_lines import clean_lines
-from tocsin.operators.models import Model
 from tocsin.scratch import new_folder
 from tocsin.sources.tables import load, read_response_files, spread
 from tocsin.sources.webhooks import firing_alerts, parse_deliveries
@@ -45,19 +44,16 @@ def webhook_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surroundings(
-    spark: SparkSession,
-    data_dir: str,
-    catalogues: str | None,
-    on_call: str,
-    model: Model | None,
-    recorded_replies: bool = False,
+    spark: SparkSession, data_dir: str, catalogues: str | None, recorded_replies: bool = False, **choices
 ) -> Surroundings:
-    """The logs and catalogues that alerts are explained and routed with, as they are stored at this moment."""
+    """The logs and catalogues that alerts are explained and routed with, as they are stored at this moment.
+
+    ``choices`` are the other fields of ``Surroundings``.
+    """
     return Surroundings(
         exported_lines=load(spark, data_dir, "log_lines"),
         rules=load(spark, catalogues or data_dir, "rca_rules"),
         owners=load(spark, catalogues or data_dir, "service_owners"),
-        recorded_replies=load(spark, data_dir, "model_replies") if recorded_replies and model is None else None,
-        model=model,
-        on_call=on_call,
+        recorded_replies=load(spark, data_dir, "model_replies") if recorded_replies else None,
+        **choices,
     )

@@ -7,36 +7,44 @@ the whole stream. Either way it returns what its result table holds afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.operators.detectors import CHECK
+from tocsin.functions.clock import RUN_SECONDS
 from tocsin.operators.forest import ForestModel
 from tocsin.operators.log_anomalies import BASIC_FEATURES, with_basic_features
+from tocsin.operators.log_context import TROUBLE_KEYWORDS
+from tocsin.operators.log_lines import Schedule
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL
-from tocsin.operators.skew import split_heavy
 from tocsin.plans.alert_handling import CHECK_ALERT_REPORT, WEBHOOK_ALERT_REPORT
-from tocsin.plans.inputs import log_table, output_folder, polls, surroundings
+from tocsin.plans.inputs import log_table, output_folder, surroundings
 from tocsin.scratch import new_folder, scratch_scope
 from tocsin.sinks.tables import AppendTable, CommitFolder
 from tocsin.sources.tables import load
-from tocsin.streaming import alerts, heavy_checks, logs, metrics
-from tocsin.streaming.feeds import Feed
+from tocsin.streaming import alerts, logs, metrics
+from tocsin.streaming.feeds import END_OF_TIME, Feed
+from tocsin.streaming.outages import Outages, watch_for_outages
 from tocsin.streaming.replay import replay
 from tocsin.streaming.service import Service, SinkTable
 
+# What a backfill needn't copy for the jobs that only count lines.
+_LINE_CONTENT = ("message", "labels")
+
 
 def _serve(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., AppendTable | SinkTable],
+    job: Callable[..., AppendTable | SinkTable | Outages],
     tables: list[str],
     output: str | None,
     inbox: str | None,
     every: str | None,
+    unused: Sequence[str] = (),
+    ending: datetime = END_OF_TIME,
 ) -> DataFrame:
     if inbox and not output:
         raise ValueError("a job that reads an inbox needs an output folder, where it finds its checkpoints again")
@@ -45,12 +53,15 @@ def _serve(
     service = Service(spark, output_folder(spark, output))
     with scratch_scope():
         folder = inbox or (f"{output}/backfill" if output else new_folder(spark, "backfill"))
-        feeds = [Feed(spark, folder, table) for table in tables]
+        feeds = [Feed(spark, folder, table, in_portions=not inbox) for table in tables]
         result = job(service, *feeds)
         if inbox:
+            for feed in feeds:
+                if feed.has_watermark:
+                    logs.keep_overdue_lines(service, feed)
             service.run(every)
         else:
-            replay(service, {feed: load(spark, data_dir, feed.table) for feed in feeds})
+            replay(service, {feed: load(spark, data_dir, feed.table).drop(*unused) for feed in feeds}, ending=ending)
     return result.read()
 
 
@@ -72,21 +83,21 @@ def stream_burst_alerts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert when a container writes more than fifty lines in ten seconds."""
-    return _serve(spark, data_dir, logs.alert_on_bursts, ["log_lines"], output, inbox, every)
+    return _serve(spark, data_dir, logs.alert_on_bursts, ["log_lines"], output, inbox, every, _LINE_CONTENT)
 
 
 def stream_log_volume_rate(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every container's lines per second over a sliding five minutes up to date."""
-    return _serve(spark, data_dir, logs.track_volume, ["log_lines"], output, inbox, every)
+    return _serve(spark, data_dir, logs.track_volume, ["log_lines"], output, inbox, every, _LINE_CONTENT)
 
 
 def stream_silent_containers(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Notice that a container has stopped logging, without waiting for it or its host to come back."""
-    return _serve(spark, data_dir, logs.alert_on_silence, ["log_lines"], output, inbox, every)
+    return _serve(spark, data_dir, logs.alert_on_silence, ["log_lines"], output, inbox, every, _LINE_CONTENT)
 
 
 def stream_signature_alerts(
@@ -100,10 +111,13 @@ def stream_forest_scoring(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score each arriving line at once with a saved forest, which the first start learns from the stored lines."""
-    model_path = f"{output_folder(spark, output)}/model"
-    if CommitFolder(spark, model_path).latest() is None:
-        ForestModel.fit(with_basic_features(log_table(spark, data_dir)), BASIC_FEATURES).save(spark, model_path)
-    job = partial(logs.score_lines, model=ForestModel.load(spark, model_path))
+
+    def job(service: Service, feed: Feed) -> SinkTable:
+        model_path = f"{service.output}/model"
+        if CommitFolder(spark, model_path).latest() is None:
+            ForestModel.fit(with_basic_features(log_table(spark, data_dir)), BASIC_FEATURES).save(spark, model_path)
+        return logs.score_lines(service, feed, ForestModel.load(spark, model_path))
+
     return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every)
 
 
@@ -114,7 +128,10 @@ def stream_log_alert_job(
     output: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
+    run_seconds: int = RUN_SECONDS,
+    lookback_seconds: int | None = None,
     model: Model | None = None,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Run log alerting as a service that alerts as each run closes, and keeps what it learned across restarts."""
     job = partial(
@@ -122,41 +139,50 @@ def stream_log_alert_job(
         run_states=load(spark, data_dir, "run_states"),
         container_states=partial(load, spark, data_dir, "container_states"),
         model=model,
+        schedule=Schedule(run_seconds, lookback_seconds or run_seconds),
+        links=links,
     )
     return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every)
 
 
-def _has_heavy_checks(spark: SparkSession, data_dir: str, inbox: str | None, declared: bool) -> bool:
-    """A backfill can count; whoever runs on an inbox has to say, and must say the same at every start."""
-    return declared or (inbox is None and split_heavy(polls(spark, data_dir), CHECK).heavy is not None)
-
-
-def stream_metric_zscores(
+def stream_feed_outage_job(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
-    heavy: bool = False,
+    run_seconds: int = RUN_SECONDS,
+    lookback_seconds: int | None = None,
+    quiet_seconds: int | None = None,
+) -> DataFrame:
+    """Alert when a host or the whole log feed goes dark, even if no line ever comes again, and note its return.
+
+    On an inbox, the producer's heartbeats say how long nothing has come. For a backfill, ``quiet_seconds`` says how
+    long nothing came after the table's last line.
+    """
+    ending = END_OF_TIME
+    if quiet_seconds is not None:
+        if inbox:
+            raise ValueError("on an inbox, heartbeats say how long the feed has been quiet")
+        last = load(spark, data_dir, "log_lines").selectExpr("nvl(unix_micros(max(received_at)), 0)").first()[0]
+        ending = datetime.fromtimestamp(quiet_seconds, timezone.utc) + timedelta(microseconds=last)
+    job = partial(watch_for_outages, schedule=Schedule(run_seconds, lookback_seconds or run_seconds))
+    return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every, ending=ending)
+
+
+def stream_metric_zscores(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score each reading against those just before it as it arrives."""
-    form = heavy_checks if _has_heavy_checks(spark, data_dir, inbox, heavy) else metrics
-    return _serve(spark, data_dir, form.track_zscores, ["check_readings"], output, inbox, every)
+    return _serve(spark, data_dir, metrics.track_zscores, ["check_readings"], output, inbox, every)
 
 
 def stream_metric_cooldown(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    inbox: str | None = None,
-    every: str | None = None,
-    heavy: bool = False,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise threshold and z-score alerts as readings arrive, with a cooldown that survives restarts."""
-    form = heavy_checks if _has_heavy_checks(spark, data_dir, inbox, heavy) else metrics
-    job = partial(form.alert_on_breaches, checks=load(spark, data_dir, "metric_checks"))
+    job = partial(metrics.alert_on_breaches, checks=load(spark, data_dir, "metric_checks"))
     return _serve(spark, data_dir, job, ["check_readings"], output, inbox, every)
 
 
@@ -184,14 +210,15 @@ def stream_metric_anomaly_job(
     catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
-    heavy: bool = False,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Run the metric detectors as a service that queues a mail per alert; history and cooldowns survive restarts."""
+    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
     job = partial(
         alerts.handle_readings,
         checks=load(spark, catalogues or data_dir, "metric_checks"),
-        surroundings=partial(surroundings, spark, data_dir, catalogues, on_call, model),
-        heavy=_has_heavy_checks(spark, data_dir, inbox, heavy),
+        surroundings=partial(surroundings, spark, data_dir, catalogues, **choices),
     )
     return _serve(spark, data_dir, job, ["check_readings"], output, inbox, every).selectExpr(CHECK_ALERT_REPORT)
 
@@ -206,9 +233,12 @@ def stream_webhook_alert_job(
     catalogues: str | None = None,
     on_call: str = ON_CALL,
     model: Model | None = None,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
 ) -> DataFrame:
     """Run webhook handling as a service that queues each firing alert's mail once."""
-    current = partial(surroundings, spark, data_dir, catalogues, on_call, model, recorded_replies=True)
+    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
+    current = partial(surroundings, spark, data_dir, catalogues, recorded_replies=True, **choices)
     job = partial(alerts.handle_webhooks, surroundings=current)
     return _serve(spark, data_dir, job, ["alert_webhooks"], output, inbox, every).selectExpr(WEBHOOK_ALERT_REPORT)
 

@@ -48,12 +48,23 @@ class CommitFolder:
 
     def commits(self, number: int | None = None) -> list[str]:
         """The finished commits, oldest first; only those with the given number if there is one."""
-        wanted = "*" if number is None else f"{number:010d}-*"
-        return [dirname(marker) for marker in files.glob(self.spark, f"{self.path}/commit={wanted}/{_MARKER}")]
+        return self._commits_starting("" if number is None else f"{number:010d}")
+
+    def _commits_starting(self, digits: str) -> list[str]:
+        return [dirname(marker) for marker in files.glob(self.spark, f"{self.path}/commit={digits}*/{_MARKER}")]
 
     def latest(self, before: int | None = None) -> str | None:
-        """The newest finished commit, or the newest with a number below ``before``."""
-        return max((c for c in self.commits() if before is None or _number_of(c) < before), default=None)
+        """The newest finished commit, or the newest with a number below ``before``.
+
+        The search starts among the nearest numbers and widens, so a stream's batch doesn't open every old commit.
+        """
+        if before is None:
+            return max(self.commits(), default=None)
+        for digits in (9, 8, 6, 0):
+            nearby = self._commits_starting(f"{before:010d}"[:digits])
+            if earlier := [commit for commit in nearby if _number_of(commit) < before]:
+                return earlier[-1]
+        return None
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
@@ -99,8 +110,9 @@ class AppendTable(CommitFolder):
         """Add rows so that doing it again adds nothing: by ``batch_id`` in a stream, else by their ``keys``."""
         self.append(self.without_stored(rows, keys) if batch_id is None else rows, batch_id, partition_by)
 
-    def read(self) -> DataFrame:
-        return self._read(self.commits())
+    def read(self, batch_ids: Sequence[int | None] = (None,)) -> DataFrame:
+        """All rows, or only those of some batches of a stream."""
+        return self._read([commit for batch_id in batch_ids for commit in self.commits(batch_id)])
 
 
 class SnapshotTable(CommitFolder):

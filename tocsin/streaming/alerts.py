@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tocsin.functions.clock import MICROS, MINUTE, NANOS, to_nanos
 from tocsin.jobs.alert_handling import AlertHandling, Surroundings
-from tocsin.operators.log_context import context_lines
-from tocsin.sinks.tables import AppendTable
+from tocsin.operators.log_context import LOOKBACK_MINUTES, context_lines
+from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.sources.tables import SCHEMAS
 from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts, parse_deliveries
-from tocsin.streaming.feeds import Feed
-from tocsin.streaming.heavy_checks import each_alert_batch
-from tocsin.streaming.logs import LATENESS_SECONDS, on_time
-from tocsin.streaming.metrics import check_alerts
+from tocsin.streaming.feeds import Feed, FeedClock
+from tocsin.streaming.logs import LATENESS_SECONDS, account_for_lateness, on_time
+from tocsin.streaming.metrics import each_alert_batch
 from tocsin.streaming.service import Service
 
 
 def handle_readings(
-    service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings], heavy: bool = False
+    service: Service, feed: Feed, checks: DataFrame, surroundings: Callable[[], Surroundings]
 ) -> AppendTable:
     """Test readings as they arrive and handle their alerts. ``surroundings`` is read anew for every batch."""
     job = AlertHandling(service.spark, service.output)
@@ -26,10 +28,7 @@ def handle_readings(
     def handle(alerts: DataFrame, batch_id: int) -> None:
         job.handle_check_alerts(alerts, surroundings(), batch_id)
 
-    if heavy:
-        each_alert_batch(service, feed, checks, isolation=True, handle=handle)
-    else:
-        service.each_result(check_alerts(feed, checks), "check_alerts", handle)
+    each_alert_batch(service, feed, checks, isolation=True, handle=handle)
     return job.alerts
 
 
@@ -47,27 +46,41 @@ def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed)
     """Append each webhook alert's log context to ``alert_context`` once no on-time line can change it.
 
     A stream-stream join would pair every alert with every line of its site and lookback. Instead, lines pass
-    straight into the table ``lines``, and deliveries wait in the state store. Both feeds belong to one query, whose
-    watermark is that of the slower, so a delivery is let go only when its lines are in the table. Reading it skips
-    files outside the alerts' lookback, and its commits may be expired once no alert that old can arrive.
+    straight into the table ``lines``, and deliveries wait in a table until the log feed has passed them. So no
+    delivery is ever too late. ``line_spans`` knows the times in each batch of lines, and only the batches within the
+    alerts' lookback are opened.
     """
-    spark = service.spark
+    spark, output = service.spark, service.output
     schema = "delivery_id bigint, alert_index int, place int, selector int, ts_ns bigint, message string"
-    context, stored_lines = AppendTable(spark, f"{service.output}/alert_context", schema), AppendTable(
-        spark, f"{service.output}/lines"
-    )
-    lines = on_time(log_feed.rows()).select("site", "labels", "ts_ns", "message", "received_at")
-    calls = webhook_feed.rows()
+    context = AppendTable(spark, f"{output}/alert_context", schema)
+    line_schema = "site string, labels map<string,string>, ts_ns bigint, message string"
+    stored_lines = AppendTable(spark, f"{output}/lines", line_schema)
+    spans = SnapshotTable(spark, f"{output}/line_spans", "batch_id bigint, first_ns bigint, last_ns bigint")
+    waiting = SnapshotTable(spark, f"{output}/waiting_deliveries", SCHEMAS[webhook_feed.table])
+    log_clock, calls = FeedClock(spark, f"{output}/log_clock", log_feed), webhook_feed.rows()
 
     def attach(batch: DataFrame, batch_id: int) -> None:
-        stored_lines.append(batch.where("delivery_id is null").select(lines.columns), batch_id)
-        due = batch.where("delivery_id is not null").select(calls.columns)
-        if not due.isEmpty():
+        from_logs = batch.where("delivery_id is null")
+        lines = on_time(from_logs).select("site", "labels", "ts_ns", "message")
+        span = lines.selectExpr(f"{batch_id}L", "min(ts_ns)", "max(ts_ns)").dropna()
+        pending = waiting.read(before=batch_id).union(batch.where("delivery_id is not null").select(calls.columns))
+        complete_until = F.lit(log_clock.advance(from_logs, batch_id)) - LATENESS_SECONDS * MICROS
+        is_due = (F.unix_micros("received_at") < complete_until).eqNullSafe(True)
+        in_parallel(
+            spark,
+            lambda: stored_lines.append(lines, batch_id),
+            lambda: spans.replace(spans.read(before=batch_id).union(span).repartition(1), batch_id),
+            lambda: waiting.replace(pending.where(~is_due), batch_id),
+        )
+        due = pending.where(is_due)
+        first_ns, last_ns = due.agg(F.min(to_nanos("received_at")), F.max(to_nanos("received_at"))).first()
+        if first_ns is not None:
+            in_reach = f"last_ns >= {first_ns - LOOKBACK_MINUTES * MINUTE * NANOS} and first_ns <= {last_ns}"
+            batches = spans.read(before=batch_id + 1).where(in_reach).agg(F.collect_list("batch_id")).first()[0]
             alerts = firing_alerts(parse_deliveries(due))
-            context.append(context_lines(alerts, WEBHOOK_ALERT, stored_lines.read()), batch_id)
+            context.append(context_lines(alerts, WEBHOOK_ALERT, stored_lines.read(batches)), batch_id)
 
-    waiting = webhook_feed.with_watermark(calls, "received_at").groupBy(*calls.columns).count()
-    passing = log_feed.with_watermark(lines, "received_at", LATENESS_SECONDS)
-    service.each_result(waiting.unionByName(passing, allowMissingColumns=True), "context", attach)
-    service.before_start += [webhook_feed.repeat_closing, log_feed.repeat_closing]
+    both = calls.dropDuplicates(["delivery_id"]).unionByName(log_feed.rows_and_heartbeats, allowMissingColumns=True)
+    service.each_result(both, "context", attach)
+    account_for_lateness(service, log_feed)
     return context

@@ -11,9 +11,11 @@ from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin import files
-from tocsin.functions.clock import epoch_nanos
+from tocsin.functions.clock import MICROS, epoch_nanos
+from tocsin.sinks.tables import SnapshotTable
 from tocsin.sources.tables import SCHEMAS
 
 # The column in whose order each table arrives.
@@ -25,12 +27,16 @@ ARRIVAL_COLUMNS = {
     "metric_samples": "ts",
 }
 
-# How many seconds rows may arrive out of order. Results wait that much longer, and anything later than that is lost.
+# How many seconds rows may arrive out of order. Results wait that much longer; later rows go to a side table.
 DISORDER_SETTING = "spark.tocsin.disorderSeconds"
 
 # Its default by arrival column. A receiver stamps rows as they come, while rows' own times come from many clocks.
 DEFAULT_DISORDER_SECONDS = {"received_at": 1, "fetched_at": 1, "ts": 60}
 
+# How many bytes of files one batch takes at most, so that a backlog is worked off in bounded steps.
+BATCH_BYTES_SETTING = "spark.tocsin.maxBatchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 16 << 20
+
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
@@ -42,10 +48,13 @@ def write_heartbeat(spark: SparkSession, folder: str, moment: datetime) -> None:
 
 
 class Feed:
-    """The subfolder of an ``inbox`` that is named after a table."""
+    """The subfolder of an ``inbox`` that is named after a table.
+
+    With ``in_portions``, its producer bounds what it delivers at once, and a batch takes all of that.
+    """
 
-    def __init__(self, spark: SparkSession, inbox: str, table: str):
-        self.spark, self.table, self.path = spark, table, f"{inbox}/{table}"
+    def __init__(self, spark: SparkSession, inbox: str, table: str, in_portions: bool = False):
+        self.spark, self.table, self.path, self.in_portions = spark, table, f"{inbox}/{table}", in_portions
         self.arrival, self.has_watermark = ARRIVAL_COLUMNS[table], False
         disorder = spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS[self.arrival]))
         self.disorder_seconds = max(int(disorder), 1)
@@ -59,40 +68,56 @@ class Feed:
         """Promise that no more rows will arrive, so that everything still open is finished."""
         self.heartbeat(END_OF_TIME)
 
-    def repeat_closing(self) -> None:
-        """Close a closed feed once more. A restarted query remembers only the lowest of its feeds' watermarks."""
-        if files.glob(self.spark, f"{self.path}/heartbeat-{END_OF_TIME:%Y%m%d}-*"):
-            self.close()
-
     @cached_property
-    def _stream(self) -> DataFrame:
+    def rows_and_heartbeats(self) -> DataFrame:
+        """All that arrives, as a stream in which ``heartbeat`` is null for the table's own rows."""
         reader = self.spark.readStream.schema(f"{SCHEMAS[self.table]}, heartbeat timestamp")
+        if not self.in_portions:
+            usual = DEFAULT_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def rows(self) -> DataFrame:
         """The table's rows as a stream, read against its declared schema."""
-        return self._stream.where("heartbeat is null").drop("heartbeat")
+        return self.rows_and_heartbeats.where("heartbeat is null").drop("heartbeat")
 
-    def _watermarked(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
-        self.has_watermark = True
-        return rows.withWatermark(time, f"{delay_seconds + self.disorder_seconds} seconds")
-
-    def with_watermark(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
-        """Put a watermark on rows derived from this feed, which the feed's heartbeats move as well.
-
-        Filter before this step, not after it: the optimizer would move a later filter ahead of the watermark,
-        where it would take the heartbeats out.
-        """
-        beats = self._stream.where("heartbeat is not null").selectExpr(f"heartbeat as {time}", "heartbeat")
-        marked = self._watermarked(rows.unionByName(beats, allowMissingColumns=True), time, delay_seconds)
-        return marked.where(f"not {time} <=> heartbeat").drop("heartbeat")
+    def heartbeats(self) -> DataFrame:
+        """The stream of ``heartbeat`` times, without the one that closes the feed."""
+        return self.rows_and_heartbeats.select("heartbeat").where(F.col("heartbeat") < F.lit(END_OF_TIME))
 
     def paced(self, rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
-        """Like ``with_watermark``, but never ahead of the feed's arrival times.
+        """Put a watermark on rows derived from this feed. Heartbeats move it too, and it never passes arrival times.
 
         One sender whose clock runs fast would otherwise close everybody's windows early. Spark goes by the lowest
         of a query's watermarks, so a second one on the arrival times, which contributes no rows, holds it back.
+
+        Filter before this step, not after it: the optimizer would move a later filter ahead of the watermark,
+        where it would take the heartbeats out.
         """
-        arrivals = self._stream.selectExpr(f"nvl(heartbeat, {self.arrival}) as {time}")
-        brake = self._watermarked(arrivals, time, delay_seconds).where(f"{time} is null")
-        return self.with_watermark(rows, time, delay_seconds).unionByName(brake, allowMissingColumns=True)
+        self.has_watermark, delay = True, f"{delay_seconds + self.disorder_seconds} seconds"
+        # A heartbeat is a promise, so it needs no allowance for disorder.
+        promised = f"timestamp_micros(unix_micros(heartbeat) + {self.disorder_seconds * MICROS})"
+        beats = self.rows_and_heartbeats.where("heartbeat is not null")
+        with_beats = rows.unionByName(beats.selectExpr(f"{promised} as {time}", f"{promised} as beat"), True)
+        marked = with_beats.withWatermark(time, delay).where(f"not {time} <=> beat").drop("beat")
+        arrivals = self.rows_and_heartbeats.selectExpr(f"nvl({promised}, {self.arrival}) as {time}")
+        brake = arrivals.withWatermark(time, delay).where(f"{time} is null")
+        return marked.unionByName(brake, allowMissingColumns=True)
+
+
+class FeedClock:
+    """The epoch microsecond before which all rows of a feed have arrived, batch by batch; None until anything has."""
+
+    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+        self._times = SnapshotTable(spark, path, "micros bigint")
+        self._reading = f"nvl(unix_micros(heartbeat), unix_micros({feed.arrival}) - {feed.disorder_seconds * MICROS})"
+
+    def before(self, batch_id: int) -> int | None:
+        """The time that earlier batches had reached."""
+        return self._times.read(before=batch_id).agg(F.max("micros")).first()[0]
+
+    def advance(self, rows_and_heartbeats: DataFrame, batch_id: int) -> int | None:
+        """Take in a batch, and return the time that it reaches."""
+        times = self._times.read(before=batch_id).union(rows_and_heartbeats.selectExpr(self._reading))
+        self._times.replace(times.agg(F.max("micros").alias("micros")), batch_id)
+        return self.before(batch_id + 1)

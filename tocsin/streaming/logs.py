@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import MICROS, RUN_SECONDS, floor_div
+from tocsin.functions.clock import MICROS, NANOS, floor_div
 from tocsin.jobs.ingest import fetched_lines, store_log_responses
 from tocsin.jobs.log_alerting import LogAlerting
 from tocsin.operators.baselines import baseline_alerts, trace_baselines, updated_baselines
 from tocsin.operators.forest import ForestModel
 from tocsin.operators.log_anomalies import BURST_SECONDS, with_basic_features
-from tocsin.operators.log_lines import CONTAINER, RUN, VOLUME_WINDOW_MINUTES, clean_lines, with_line_rate, with_run
+from tocsin.operators.log_lines import (
+    CONTAINER,
+    RUN,
+    VOLUME_WINDOW_MINUTES,
+    Schedule,
+    clean_lines,
+    with_line_rate,
+    with_run,
+)
 from tocsin.operators.models import Model
 from tocsin.operators.report_sections import BURST_LINES
 from tocsin.operators.silence import silences, with_host_empty
 from tocsin.operators.templates import sign_lines
 from tocsin.scratch import materialize
 from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
-from tocsin.streaming.feeds import Feed
+from tocsin.sources.tables import SCHEMAS
+from tocsin.streaming.feeds import Feed, FeedClock
 from tocsin.streaming.service import Service, SinkTable
 
 # A line that arrives more than this many seconds after its own time is too late for the live jobs.
@@ -48,11 +57,35 @@ def _closed_windows(feed: Feed, lines: DataFrame, window: Column, keys: list[str
     return feed.paced(lines, "ts", LATENESS_SECONDS).groupBy(window, *keys).agg(*totals)
 
 
-def _closed_runs(feed: Feed, lines: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-    windows = _closed_windows(feed, lines, F.window("ts", f"{RUN_SECONDS} seconds"), keys, *totals)
+def closed_runs(
+    feed: Feed, lines: DataFrame, keys: list[str], total: Column, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Aggregate on-time lines per run. The last run that a heartbeat closes also gets a row with null ``keys``."""
+    interval, lookback = schedule.interval, schedule.lookback
+    last_closed = floor_div(f"(unix_seconds(heartbeat) - {LATENESS_SECONDS})", interval) * interval
+    ticks = feed.heartbeats().select(F.timestamp_seconds(last_closed - lookback).alias("ts"))
+    window = F.window("ts", f"{lookback} seconds", f"{interval} seconds", f"{-lookback % interval} seconds")
+    windows = _closed_windows(feed, lines.unionByName(ticks, allowMissingColumns=True), window, keys, total)
     return windows.selectExpr("window.end as run_end", "* except (window)")
 
 
+def keep_overdue_lines(service: Service, feed: Feed) -> AppendTable:
+    """Keep in ``overdue_lines`` the lines that were received in time, but whose file reached the feed too late.
+
+    These are the only ones that a watermark can drop: later arrivals have already closed windows that hold them.
+    """
+    overdue = AppendTable(service.spark, f"{service.output}/overdue_lines", SCHEMAS[feed.table])
+    clock = FeedClock(service.spark, f"{service.output}/feed_clock", feed)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        closed_until = F.lit(clock.before(batch_id)) - LATENESS_SECONDS * MICROS
+        overdue.append(on_time(batch.drop("heartbeat")).where(floor_div("ts_ns", 1000) < closed_until), batch_id)
+        clock.advance(batch, batch_id)
+
+    service.each_batch(feed.rows_and_heartbeats, "overdue", keep)
+    return overdue
+
+
 def ingest_responses(service: Service, feed: Feed) -> AppendTable:
     """Flatten log store responses into the log table as they arrive."""
     service.each_batch(
@@ -126,7 +159,8 @@ def score_lines(service: Service, feed: Feed, model: ForestModel) -> SinkTable:
 def alert_on_silence(service: Service, feed: Feed) -> AppendTable:
     """Append to ``silence_alerts`` as soon as the run in which a container said nothing has closed.
 
-    Any host's lines close a run for all hosts, so a host that has gone dark altogether is noticed too.
+    Any host's lines close a run for all hosts, and so does a heartbeat. So a host that has gone dark altogether is
+    noticed too, even if it was the only one.
     """
     spark = service.spark
     schema = "host string, run_end timestamp, container string, host_empty boolean, last_ts_ns bigint"
@@ -137,14 +171,14 @@ def alert_on_silence(service: Service, feed: Feed) -> AppendTable:
 
     def compare_runs(closed: DataFrame, batch_id: int) -> None:
         end = closed.agg(F.max("run_end")).scalar()
-        present = last_run.read(before=batch_id).unionByName(closed)
+        present = last_run.read(before=batch_id).unionByName(closed.dropna())
         in_parallel(
             spark,
-            lambda: alerts.append(with_host_empty(silences(present, end), closed), batch_id),
-            lambda: last_run.replace(closed.where(F.col("run_end") == end), batch_id),
+            lambda: alerts.append(with_host_empty(silences(present, end), present), batch_id),
+            lambda: last_run.replace(present.where(F.col("run_end") == end), batch_id),
         )
 
-    present = _closed_runs(feed, clean_lines(on_time(feed.rows())), CONTAINER, F.max("ts_ns").alias("last_ts_ns"))
+    present = closed_runs(feed, clean_lines(on_time(feed.rows())), CONTAINER, F.max("ts_ns").alias("last_ts_ns"))
     service.each_result(present, "silence", compare_runs)
     return alerts
 
@@ -164,33 +198,45 @@ def alert_on_signatures(service: Service, feed: Feed) -> AppendTable:
 
     def learn(counts: DataFrame, batch_id: int) -> None:
         saved = baselines.read(before=batch_id)
-        trace = materialize(trace_baselines(counts, keys, saved))
+        trace = materialize(trace_baselines(counts.dropna(), keys, saved))
         in_parallel(
             spark,
             lambda: alerts.append(baseline_alerts(trace).drop("avg_after"), batch_id),
             lambda: baselines.replace(updated_baselines(trace, keys, saved), batch_id),
         )
 
-    counts = _closed_runs(feed, sign_lines(clean_lines(on_time(feed.rows()))), keys, F.count("*").alias("line_count"))
+    counts = closed_runs(feed, sign_lines(clean_lines(on_time(feed.rows()))), keys, F.count("*").alias("line_count"))
     service.each_result(counts, "signatures", learn)
     return alerts
 
 
 def alert_on_logs(
-    service: Service, feed: Feed, run_states: DataFrame, container_states: Callable[
-        [], DataFrame
-    ], model: Model | None = None
+    service: Service,
+    feed: Feed,
+    run_states: DataFrame,
+    container_states: Callable[[], DataFrame],
+    model: Model | None = None,
+    schedule: Schedule = Schedule(),
+    links: Sequence[str] = (),
 ) -> AppendTable:
     """All of log alerting, live. ``container_states`` is called for every batch, so that it can read fresh looks.
 
     Templates depend on the order of a run's lines, so the lines wait in the state store until their run closes.
-    They are keyed by their whole content, which spreads even the busiest host evenly.
+    They are keyed by their whole content, which spreads even the busiest host evenly. Where runs overlap, the lines
+    that later runs still see are kept once, in ``recent_lines``.
     """
-    job = LogAlerting(service.spark, service.output, model=model)
-    lines = clean_lines(on_time(feed.rows()))
-    closed = _closed_runs(feed, lines, [*CONTAINER, "ts_ns", "message"], F.count("*").alias("copies"))
-    service.each_result(
-        closed, "log_alerts", lambda runs, batch_id: job.advance(runs, run_states, container_states(), batch_id)
-    )
+    job = LogAlerting(service.spark, service.output, model=model, schedule=schedule, links=links)
+    keys, back_to_back = [*CONTAINER, "ts_ns", "message"], Schedule(schedule.interval, schedule.interval)
+    runs = closed_runs(feed, clean_lines(on_time(feed.rows())), keys, F.count("*").alias("copies"), back_to_back)
+    recent = SnapshotTable(service.spark, f"{service.output}/recent_lines", runs.schema.toDDL())
+
+    def advance(closed: DataFrame, batch_id: int) -> None:
+        end = closed.agg(F.unix_seconds(F.max("run_end"))).first()[0]
+        lines = closed.dropna().unionByName(recent.read(before=batch_id))
+        job.advance(lines, run_states, container_states(), batch_id, closed_until=end)
+        if overlap := schedule.lookback - schedule.interval:
+            recent.replace(lines.where(F.col("ts_ns") >= (end - overlap) * NANOS), batch_id)
+
+    service.each_result(runs, "log_alerts", advance)
     account_for_lateness(service, feed)
     return job.alerts

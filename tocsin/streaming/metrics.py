@@ -1,183 +1,137 @@
-"""Live jobs on check readings and raw samples. For checks too heavy for keyed state, see ``heavy_checks``."""
+"""Live jobs on check readings and raw samples.
+
+What is due goes through the batch operators together with the little that must be remembered: each check's last
+values and last alert, or each series' samples of the last few minutes. The operators slice heavy checks as usual.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tocsin.functions.numbers import TOLERANCE, is_finite
+from tocsin.functions.clock import MICROS, MINUTE
+from tocsin.functions.numbers import is_finite
 from tocsin.operators import raw_checks
-from tocsin.operators.cooldown import COOLDOWN_SECONDS, cooldown_gate
+from tocsin.operators.cooldown import COOLDOWN_SECONDS, apply_cooldown
 from tocsin.operators.detectors import (
     ALERT_REPORT,
     CHECK,
-    DETECTOR_NAMES,
     HISTORY,
-    ZSCORE_LIMIT,
-    ZSCORE_MIN_HISTORY,
+    READING,
     ZSCORE_REPORT,
-    isolation_scores,
-    with_check,
-    with_votes,
+    clean_readings,
+    flag_readings,
+    score_readings,
 )
-from tocsin.operators.isolation import CONTAMINATION
+from tocsin.operators.ordering import top_rows
 from tocsin.operators.series import RATE_MINUTES, counter_windows
 from tocsin.operators.skew import Transform
-from tocsin.sinks.tables import AppendTable
+from tocsin.scratch import materialize
+from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.sources.tables import SCHEMAS
 from tocsin.streaming.feeds import Feed
-from tocsin.streaming.service import Service, SinkTable
+from tocsin.streaming.progress import Step, each_step
+from tocsin.streaming.service import BatchHandler, Service
 
-# A check's readings are assessed so many at a time, which bounds the memory that their windows take.
-_READINGS_AT_ONCE = 10_000
+_READING_SCHEMA = SCHEMAS["check_readings"]
 
-_MEMORY_SCHEMA = (
-    "history array<double>, waiting_times array<bigint>, waiting_values array<double>, "
-    "last_alert bigint, threshold double"
-)
-_VERDICT_SCHEMA = (
-    "site string, metric_id string, micros bigint, value double, history_size int, z double, "
-    "static_flag boolean, ml_flag boolean, zscore_flag boolean, is_alert boolean"
-)
 
+def _each_due(service: Service, feed: Feed, name: str, assess: Callable[[DataFrame, Transform, int], None]) -> None:
+    """Hand over each batch's due readings with their history, and a filter that takes the history out of results."""
 
-def _zscores(values: np.ndarray, fresh: int) -> np.ndarray:
-    """The z-scores of the last ``fresh`` values, each against those before it; NaN where there is none."""
-    padded = np.concatenate([np.full(HISTORY, np.nan), values[:-1]])
-    histories = np.lib.stride_tricks.sliding_window_view(padded, HISTORY)[-fresh:]
-    varied = np.fmax.reduce(histories, axis=1) > np.fmin.reduce(histories, axis=1)
-    usable = varied & ~np.isnan(histories[:, -ZSCORE_MIN_HISTORY])
-    z = np.full(fresh, np.nan)
-    z[usable] = (values[-fresh:][usable] - np.nanmean(histories[usable], axis=1)) / np.nanstd(histories[usable], axis=1)
-    return np.where(np.abs(z) < TOLERANCE, 0.0, z)
-
-
-def _greatest_per_time(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((-values, times))
-    distinct, first = np.unique(times[order], return_index=True)
-    return distinct, values[order][first]
-
-
-def _verdicts(
-    history: np.ndarray, values: np.ndarray, threshold: float, contamination: float | None
-) -> dict[str, np.ndarray]:
-    """The detectors' columns for consecutive readings. Without a ``contamination``, isolation isn't tested."""
-    series = np.concatenate([history, values])
-    position = np.arange(len(history), len(series))
-    history_size, z = np.minimum(position, HISTORY), _zscores(series, len(values))
-    isolated = np.zeros(len(values), dtype=bool)
-    if contamination is not None:
-        isolated = np.greater(*isolation_scores(series, position + 1, history_size + 1, contamination))
-    return {
-        "value": values,
-        "history_size": history_size,
-        "z": z,
-        "static_flag": values > threshold,
-        "ml_flag": isolated,
-        "zscore_flag": np.abs(z) > ZSCORE_LIMIT + TOLERANCE,
-    }
-
-
-def _assess(contamination: float | None, cooldown_seconds: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """The function that takes one check through one batch."""
-
-    def assess(key: tuple, arrivals: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        site, metric_id = key
-        history, waiting_times, waiting_values, last_alert, threshold = memory.getOption or ([], [], [], None, None)
-        parts = [(np.array(waiting_times, dtype=np.int64), np.array(waiting_values, dtype=float))]
-        for part in () if memory.hasTimedOut else arrivals:
-            parts.append((part["micros"].to_numpy(), part["value"].to_numpy()))
-            threshold = float(part["threshold"].iat[0])
-        times, values = _greatest_per_time(*map(np.concatenate, zip(*parts)))
-        final = int(np.searchsorted(times, memory.getCurrentWatermarkMs() * 1000, side="right"))
-
-        admit = cooldown_gate(cooldown_seconds, last_alert)
-        for start in range(0, final, _READINGS_AT_ONCE):
-            chunk = slice(start, min(start + _READINGS_AT_ONCE, final))
-            verdicts = _verdicts(np.array(history), values[chunk], threshold, contamination)
-            is_alert = np.any([verdicts[flag] for flag in DETECTOR_NAMES], axis=0)
-            for index in np.flatnonzero(is_alert):
-                (last_alert,) = admit(int(times[start + index]))
-                is_alert[index] = last_alert == times[start + index]
-            history = [*history, *values[chunk].tolist()][-HISTORY:]
-            yield pd.DataFrame(
-                {"site": site, "metric_id": metric_id, "micros": times[chunk], **verdicts, "is_alert": is_alert}
-            )
-
-        memory.update((history, times[final:].tolist(), values[final:].tolist(), last_alert, threshold))
-        if final < len(times):
-            memory.setTimeoutTimestamp(int(times[final]) // 1000)
+    def advance(step: Step) -> None:
+        def only_new(assessed: DataFrame) -> DataFrame:
+            recent = assessed.where(F.unix_micros("ts") >= step.since_micros).join(step.marks, CHECK)
+            return recent.where("nvl(ts > done_until, true)").select(assessed.columns)
 
-    return assess
+        in_time = step.rows.where("is_done or nvl(ts > done_until, true)")
+        is_due = F.expr("is_done or nvl(ts <= due_until, false)")
+        readings = in_time.where(is_due).select(READING)
+        history = top_rows(clean_readings(readings), CHECK, [F.desc("ts")], HISTORY)
+        in_parallel(
+            service.spark,
+            lambda: assess(readings, only_new, step.batch_id),
+            lambda: step.remember(done=history, waiting=in_time.where(~is_due)),
+        )
 
+    each_step(service, feed, name, CHECK, lambda polls: polls.where(is_finite("value")), advance)
 
-def assess_readings(
-    feed: Feed,
-    checks: DataFrame | None = None,
-    contamination: float | None = CONTAMINATION,
-    cooldown_seconds: int = COOLDOWN_SECONDS,
-) -> DataFrame:
-    """The stream of final readings, each with the detectors' flags and whether it ``is_alert`` after the cooldown.
 
-    Each check's state is its last values, its last alert, and the few readings that the watermark hasn't passed.
-    With ``checks``, only catalogued readings are assessed, and also against their threshold.
-    """
-    readings = feed.rows().where(is_finite("value")).withColumn("micros", F.unix_micros("ts"))
-    if checks is None:
-        readings = readings.withColumn("threshold", F.lit(float("inf")))
-    else:
-        readings = readings.join(checks.select("metric_id", "threshold"), "metric_id")
-    per_check = feed.with_watermark(readings, "ts").groupBy(*CHECK)
-    verdicts = per_check.applyInPandasWithState(
-        _assess(
-            contamination, cooldown_seconds
-        ), _VERDICT_SCHEMA, _MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return verdicts.selectExpr(*CHECK, "timestamp_micros(micros) as ts", "* except (site, metric_id, micros)")
-
-
-def check_alerts(feed: Feed, checks: DataFrame, contamination: float | None = CONTAMINATION) -> DataFrame:
-    """The stream of alerts on catalogued checks, in the shape that ``apply_cooldown`` gives in batch."""
-    return with_votes(with_check(assess_readings(feed, checks, contamination).where("is_alert"), checks))
-
-
-def track_zscores(service: Service, feed: Feed) -> SinkTable:
+def track_zscores(service: Service, feed: Feed) -> AppendTable:
     """Append every reading with its z-score to ``zscores``."""
-    return service.append(assess_readings(feed, contamination=None).selectExpr(ZSCORE_REPORT), "zscores")
+    schema = f"{_READING_SCHEMA}, history_size int, z double, is_outlier boolean"
+    table = AppendTable(service.spark, f"{service.output}/zscores", schema)
+
+    def score(readings: DataFrame, only_new: Transform, batch_id: int) -> None:
+        table.append(only_new(score_readings(readings)).selectExpr(ZSCORE_REPORT), batch_id)
+
+    _each_due(service, feed, "zscores", score)
+    return table
 
 
-def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> SinkTable:
+def each_alert_batch(service: Service, feed: Feed, checks: DataFrame, isolation: bool, handle: BatchHandler) -> None:
+    """Hand ``handle`` the alerts of every batch that has any, in the shape that ``apply_cooldown`` gives."""
+    schema = "site string, metric_id string, last_alert bigint"
+    last_alerts = SnapshotTable(service.spark, f"{service.output}/last_alerts", schema)
+
+    def alert(readings: DataFrame, only_new: Transform, batch_id: int) -> None:
+        earlier = last_alerts.read(before=batch_id)
+        cooled_down = f"last_alert is null or unix_micros(ts) - last_alert >= {COOLDOWN_SECONDS * MICROS}"
+        candidates = flag_readings(readings, checks, isolation).map(
+            lambda flagged: only_new(flagged).join(earlier, CHECK, "left").where(cooled_down).drop("last_alert")
+        )
+        alerts = materialize(apply_cooldown(candidates))
+        if not alerts.isEmpty():
+            times = earlier.union(alerts.select(*CHECK, F.unix_micros("ts"))).groupBy(*CHECK)
+            in_parallel(
+                service.spark,
+                lambda: handle(alerts, batch_id),
+                lambda: last_alerts.replace(times.agg(F.max("last_alert").alias("last_alert")), batch_id),
+            )
+
+    _each_due(service, feed, "check_alerts", alert)
+
+
+def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> AppendTable:
     """Append threshold and z-score alerts to ``check_alerts``, at most one per check and cooldown."""
-    return service.append(check_alerts(feed, checks, contamination=None).select(ALERT_REPORT), "check_alerts")
+    schema = f"{_READING_SCHEMA}, service string, threshold double, severity string, detected_by string"
+    table = AppendTable(service.spark, f"{service.output}/check_alerts", schema)
+
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        table.append(alerts.select(ALERT_REPORT), batch_id)
+
+    each_alert_batch(service, feed, checks, isolation=False, handle=append)
+    return table
 
 
 def _track_rates(
     service: Service, feed: Feed, name: str, schema: str, select: Transform, combine: Transform
 ) -> AppendTable:
-    """Append what ``combine`` makes of counter rates to the table ``name`` as their windows close.
+    """Append what ``combine`` makes of counter rates to the table ``name``, as each site's windows fall due.
 
-    Every window gathers its own samples, so a step or a reset between two batches needs no further state.
+    A sample is remembered once, while an open window holds it. A late one still counts in those that are open.
     """
     table = AppendTable(service.spark, f"{service.output}/{name}", schema)
-    samples = select(feed.rows())
-    # Rate windows include their end and not their start; Spark's windows do the opposite.
-    shifted = samples.withColumn("just_before", F.expr("timestamp_micros(unix_micros(ts) - 1)"))
-    window = F.window("just_before", f"{RATE_MINUTES} minutes", "1 minute")
-    per_time = feed.with_watermark(shifted, "just_before").groupBy(
-        window, *samples.drop("value").columns
-    )
-    closed = per_time.agg(F.max("value").alias("value")).selectExpr("window.end as closed_end", "* except (window)")
-
-    def rate(batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.selectExpr("unix_seconds(min(closed_end))", "unix_seconds(max(closed_end))").first()
-        rates = counter_windows(batch.drop("closed_end")).where(f"unix_seconds(window_end) between {first} and {last}")
-        table.append(combine(rates), batch_id)
-
-    service.each_result(closed, name, rate)
+
+    def held_after(mark: str) -> str:
+        return f"unix_micros(ts) > unix_micros({mark}) - {RATE_MINUTES * MINUTE * MICROS}"
+
+    def advance(step: Step) -> None:
+        samples = step.rows.where("not is_done")
+        due = "nvl(window_end > done_until, true) and window_end <= due_until"
+        rates = materialize(counter_windows(samples.drop("is_done")).where(due))
+        ends = step.marks.selectExpr("site", "done_until as ts").union(rates.select("site", "window_end"))
+        # The second case keeps a site's windows whole after one of its clocks has jumped ahead.
+        still_needed = f"nvl({held_after('due_until')}, true) or ts <= done_until and {held_after('done_until')}"
+        in_parallel(
+            service.spark,
+            lambda: table.append(combine(rates), step.batch_id),
+            lambda: step.remember(ends.groupBy("site").agg(F.max("ts").alias("ts")), samples.where(still_needed)),
+        )
+
+    each_step(service, feed, name, ["site"], select, advance)
     return table
 
 

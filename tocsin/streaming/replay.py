@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -16,26 +17,33 @@ from tocsin.sources.tables import equal_periods
 from tocsin.streaming.feeds import END_OF_TIME, Feed, write_heartbeat
 from tocsin.streaming.service import Service
 
-# The mean size of a portion. The first figure bounds what the state stores hold, and the second what a single key
-# can bring to its task in one batch.
+# The mean size of a portion. The first figure bounds what each state store holds, and the second a whole batch.
 PORTION_ROWS_PER_CORE = 250_000
 MAX_PORTION_ROWS = 50_000_000
 
 
-def _stage(rows: DataFrame, feed: Feed, at_least: int) -> list[str]:
-    """The portions of a table that are still to be delivered, as folders in order; the last one closes the feed.
+def _stage(rows: DataFrame, feed: Feed, at_least: int, ending: datetime) -> list[str]:
+    """The portions of a table that are still to be delivered, as folders in order; the last one holds a heartbeat.
 
-    The first call for a feed writes them, in a single pass.
+    The first call for a feed writes them, in a single pass. Later calls must bring the same table.
     """
     staging = CommitFolder(feed.spark, f"{feed.path}-staging")
+    count, checksum = rows.selectExpr("count(*)", f"try_sum(pmod(xxhash64({feed.arrival}), 65536))").first()
+    content = f"_ROWS-{count}-{checksum}"
     if staging.latest() is None:
         cores = feed.spark.sparkContext.defaultParallelism
-        portions = max(at_least, math.ceil(rows.count() / min(PORTION_ROWS_PER_CORE * cores, MAX_PORTION_ROWS)))
+        portions = max(at_least, math.ceil(count / min(PORTION_ROWS_PER_CORE * cores, MAX_PORTION_ROWS)))
         first, width = equal_periods(rows, feed.arrival, portions)
         portion = F.expr(f"lpad((unix_micros({feed.arrival}) - {first}) div {width}, 8, '0')")
         with staging.commit() as folder:
             rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)
-            write_heartbeat(feed.spark, f"{folder}/portion={portions - 1:08d}", END_OF_TIME)
+            write_heartbeat(feed.spark, f"{folder}/portion={portions - 1:08d}", ending)
+            files.touch(feed.spark, f"{folder}/{content}")
+    elif not files.exists(feed.spark, f"{staging.latest()}/{content}"):
+        raise ValueError(
+            f"{feed.table} has changed since this backfill began, and a backfill ends with its table; "
+            "choose a new output folder, or run the job on an inbox to take in rows as they come"
+        )
     return files.glob(feed.spark, f"{staging.latest()}/portion=*")
 
 
@@ -44,14 +52,16 @@ def _catch_up(queries: list[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def replay(service: Service, tables: Mapping[Feed, DataFrame], at_least: int = 2) -> None:
-    """Run a service, deliver each table to its feed portion by portion, close the feeds, and stop.
+def replay(
+    service: Service, tables: Mapping[Feed, DataFrame], at_least: int = 2, ending: datetime = END_OF_TIME
+) -> None:
+    """Run a service, deliver each table to its feed portion by portion, and stop after a heartbeat at ``ending``.
 
     A backfill that was stopped continues with the portions that are left. Each portion appears by one rename, so
     the feeds' store must rename a folder at once, as HDFS does.
     """
     spark = service.spark
-    staged = [_stage(rows, feed, at_least) for feed, rows in tables.items()]
+    staged = [_stage(rows, feed, at_least, ending) for feed, rows in tables.items()]
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # What one portion makes final comes out with the next, which saves a batch per portion.
     settings = {
@@ -64,7 +74,7 @@ def replay(service: Service, tables: Mapping[Feed, DataFrame], at_least: int = 2
                 if folder is not None:
                     files.move(spark, folder, f"{feed.path}/portion-{folder.rpartition('=')[2]}")
             _catch_up(queries)
-        # One more heartbeat starts the batch that emits what the closing has made final.
+        # One more heartbeat starts the batch that emits what the first one has made final.
         if clocked := [feed for feed in tables if feed.has_watermark]:
-            clocked[0].close()
+            clocked[0].heartbeat(ending)
             _catch_up(queries)
