@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.numbers import TOLERANCE
+from tocsin.jobs.alert_handling import AlertHandling
 from tocsin.operators import raw_checks, series
 from tocsin.operators.cooldown import apply_cooldown
-from tocsin.operators.detectors import CHECK, with_check
+from tocsin.operators.declared_checks import DeclaredChecks
+from tocsin.operators.detectors import CHECK, READING, with_check
+from tocsin.operators.log_context import TROUBLE_KEYWORDS
+from tocsin.operators.routing import ON_CALL
 from tocsin.operators.skew import split_heavy
-from tocsin.plans.inputs import output_folder
+from tocsin.plans.inputs import output_folder, surroundings
+from tocsin.scratch import materialize
 from tocsin.sinks.tables import SnapshotTable
-from tocsin.sources.tables import SCHEMAS, load, spread
+from tocsin.sources.tables import SCHEMAS, load, read_settings, spread
 
 
 def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +74,51 @@ def pod_restart_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_checks.pod_restarts(_scraped(spark, data_dir))
 
 
+def _store_and_alert(values: DataFrame, checks: DataFrame, problems: DataFrame, output: str) -> DataFrame:
+    """Write ``check_readings`` and ``check_problems``, and return the breaches that the cooldown lets through."""
+    readings = SnapshotTable(values.sparkSession, f"{output}/check_readings", SCHEMAS["check_readings"])
+    readings.replace(values.select(READING))
+    accounted_for = readings.read().select("metric_id").union(problems.select("metric_id")).distinct()
+    idle = checks.join(accounted_for, "metric_id", "anti").selectExpr("metric_id", "'gives no values'")
+    SnapshotTable(values.sparkSession, f"{output}/check_problems").replace(problems.union(idle))
+    breaches = with_check(readings.read(), checks).where(f"nanvl(value - threshold, 0) > {TOLERANCE}")
+    return apply_cooldown(split_heavy(breaches, CHECK))
+
+
 def checks_from_raw_samples(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Evaluate all checks from scraped samples, store them as readings, and raise threshold alerts with a cooldown."""
-    values = SnapshotTable(spark, f"{output_folder(spark, output)}/check_readings", SCHEMAS["check_readings"])
-    values.replace(raw_checks.check_values(_scraped(spark, data_dir)))
-    catalogued = with_check(values.read(), load(spark, data_dir, "metric_checks")).drop("metric_desc")
-    return apply_cooldown(split_heavy(catalogued.where(f"nanvl(value - threshold, 0) > {TOLERANCE}"), CHECK))
+    """Evaluate the standard checks from scraped samples, store them as readings, and raise alerts with a cooldown.
+
+    Catalogued checks that have no formula or give no values are listed in ``check_problems``.
+    """
+    checks, values = load(spark, data_dir, "metric_checks"), raw_checks.check_values(_scraped(spark, data_dir))
+    unknown = checks.where(~checks["metric_id"].isin(*raw_checks.FORMULAS))
+    problems = unknown.selectExpr("metric_id", "'has no formula' as problem")
+    return _store_and_alert(values, checks, problems, output_folder(spark, output)).drop("metric_desc")
+
+
+def declared_check_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    definitions_file: str,
+    output: str | None = None,
+    catalogues: str | None = None,
+    on_call: str = ON_CALL,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
+) -> DataFrame:
+    """Evaluate checks that a file describes, and queue a mail with log lines and root cause for each alert.
+
+    The file holds a JSON list of definitions; see ``operators.declared_checks``. Those that are invalid or give no
+    values stop nothing, and are listed in ``check_problems``. Returns every value, and whether it ``alerted``.
+    """
+    output, declared = output_folder(spark, output), DeclaredChecks(spark, read_settings(spark, definitions_file))
+    values = materialize(declared.values(_scraped(spark, data_dir)))
+    alerts = _store_and_alert(values, declared.catalogue, declared.problems, output)
+    job = AlertHandling(spark, output)
+    job.handle_check_alerts(
+        alerts.selectExpr("*", "'static' as detected_by"),
+        surroundings(spark, data_dir, catalogues, on_call=on_call, keywords=keywords, links=links),
+    )
+    handled = values.join(job.alerts.read().select(*CHECK, "ts", "log_count"), [*CHECK, "ts"], "left")
+    return handled.selectExpr(*values.columns, "log_count is not null as alerted", "log_count")
