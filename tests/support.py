@@ -71,12 +71,17 @@ def tuples_of(result, *columns):
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
-def sql_rows(name, data_dir):
-    """The result of one of the library's SQL statements."""
+def run_sql(text, data_dir):
+    """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-        return _plain(connection.sql(statement(name)).to_arrow_table())
+        return _plain(connection.sql(text).to_arrow_table())
+
+
+def sql_rows(name, data_dir):
+    """The result of one of the library's SQL statements."""
+    return run_sql(statement(name), data_dir)
 
 
 def _same(left, right):
