@@ -6,10 +6,10 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from tocsin.plans.catalogue import QUERIES
+from tocsin.plans.catalogue import QUERIES, Query
 from tocsin.scratch import scratch_scope
 from tocsin.session import build_session
 
@@ -27,10 +27,10 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tocsin", description="Anomaly detection and alerting for logs and metrics.")
+def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tocsin", description="Run one named query on a folder of tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -48,13 +48,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> None:
     """Run one query. Scratch tables are removed afterwards, and so is the output of a job without ``--output``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     name, result_path = options.pop("query"), options.pop("result")
     spark = build_session(f"tocsin {name}")
     with scratch_scope():
-        result = QUERIES[name](spark, **options)
+        result = queries[name](spark, **options)
         if result_path:
             result.write.parquet(result_path)
         else:
