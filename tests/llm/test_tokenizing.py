@@ -71,6 +71,15 @@ def test_unigram_ids_have_the_best_score_of_all_spellings(unigram, text):
     assert count_block(unigram, pa.array([text])).to_pylist() == [len(ids)]
 
 
+def test_many_streams_side_by_side_give_what_each_gives_alone(model, unigram):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aaabb -=\nте", k=chance.randrange(200))) for _ in range(400)] + ["ab" * 3000]
+    alone = [encode_block(unigram, pa.array([text]))[0].as_py() for text in texts]
+    for pieces, expected in [(model, LIBRARY.encode(texts)), (unigram, alone)]:
+        assert encode_block(pieces, pa.array(texts)).to_pylist() == expected
+        assert count_block(pieces, pa.array(texts)).to_pylist() == [len(ids) for ids in expected]
+
+
 def test_ids_are_committed_while_the_stream_runs_and_the_window_stays_small(model):
     text = " " + prose(200, 0).replace(" ", "").replace(".", "")
     window, committed = ViterbiWindow(model, 1), []
@@ -90,7 +99,7 @@ def test_the_trie_has_one_node_per_distinct_prefix():
 
 
 def test_odd_rows_round_trip_in_spark(spark, model):
-    texts = [None, "", "  ", "a▁b", "<s> twice", "<s> twice", "x" * 5000, prose(500, 1) * 200]
+    texts = [None, "", "  ", "a▁b", "<s> twice", "<s> twice", "x" * 100_000, prose(500, 1) * 200]
     docs = documents(spark, [(None, text) for text in texts], clashing=True)
     encoded = docs.withColumns({"ids": encode("text", model), "count": count_tokens("text", model)})
     rows = rows_of(encoded.withColumn("back", decode("ids", model)).withColumn("ids", F.size("ids")))

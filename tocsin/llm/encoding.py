@@ -22,7 +22,10 @@ from tocsin.llm.texts import as_bytes, as_characters, lists, over_blocks
 
 _STREAMS = 4096
 _LEAST_STREAM_SYMBOLS = 64
-_SYMBOLS_PER_READ = 32
+
+# Each read takes so many symbols of every stream, or so many of all streams together if that is more.
+_READ_PER_STREAM = 32
+_READ_IN_ALL = 2048
 
 # Marks a symbol at which no id ends.
 _INSIDE = -2
@@ -154,8 +157,9 @@ def _best_pieces(model: PieceModel, symbols: np.ndarray, bounds: np.ndarray) ->
     stride = max(len(symbols) // _STREAMS, _LEAST_STREAM_SYMBOLS)
     starts = np.unique(bounds[np.searchsorted(bounds, np.arange(0, len(symbols), stride), "right") - 1])
     lengths = np.diff(starts, append=len(symbols))
-    window, positions = ViterbiWindow(model, len(starts)), np.arange(1, _SYMBOLS_PER_READ + 1)[:, None]
+    window, positions = ViterbiWindow(model, len(starts)), np.zeros((1, 1), np.int64)
     while True:
+        positions = positions[-1] + 1 + np.arange(max(_READ_PER_STREAM, _READ_IN_ALL // len(starts)))[:, None]
         window.read(np.where(positions < lengths, symbols.take(starts + positions, mode="clip"), BREAK))
         streams, ends, pieces = window.commit()
         real = ends < lengths[streams]
@@ -164,4 +168,4 @@ def _best_pieces(model: PieceModel, symbols: np.ndarray, bounds: np.ndarray) ->
         if not unfinished.any():
             return chosen
         window.retain(unfinished)
-        starts, lengths, positions = starts[unfinished], lengths[unfinished], positions + _SYMBOLS_PER_READ
+        starts, lengths = starts[unfinished], lengths[unfinished]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -33,6 +33,9 @@ NO_PIECE = -1
 _SYMBOL_BITS = 21
 _MEMO_BITS = 20
 
+# A step with no more boundaries than this isn't worth an array operation. Very long unbroken runs have many such.
+_NARROW_STEP = 4
+
 
 class _MergeOrder:
     """Tells which pieces of a BPE vocabulary can follow each other in an encoding."""
@@ -163,14 +166,15 @@ class PieceModel:
     def forward(self, lattice: Lattice, steps: np.ndarray) -> np.ndarray:
         """Find the best path to every boundary from ``steps[0]`` on, and return each boundary's backpointer.
 
-        The boundaries between two ``steps`` depend on earlier ones only, and are done at once. A boundary that ends
-        no piece follows an unknown symbol; all paths go through it, so scores start afresh there.
+        The boundaries between two ``steps`` depend on earlier ones only, and are done at once; steps never widen.
+        A boundary that ends no piece follows an unknown symbol. All paths go through it, so scores start afresh.
         """
         source, target, piece = self._edges(lattice, np.arange(steps[0], steps[-1]))
         score, last_piece, back = lattice.score, lattice.last_piece, lattice.previous.copy()
         score[steps[0] :], last_piece[steps[0] :] = 0, NO_PIECE
         score[target] = -np.inf
-        for low, high in pairwise(np.searchsorted(target, steps).tolist()):
+        wide = np.searchsorted(target, steps[: np.count_nonzero(np.diff(steps) > _NARROW_STEP) + 1]).tolist()
+        for low, high in pairwise(wide):
             edges = slice(low, high)
             if self._merges:
                 edges = low + np.flatnonzero(self._merges.allows(last_piece[source[edges]], piece[edges]))
@@ -179,7 +183,13 @@ class PieceModel:
             np.maximum.at(score, ends, totals)
             best = totals == score[ends]
             last_piece[ends[best]], back[ends[best]] = pieces[best], starts[best]
-        return back
+
+        allows = cache(lambda *pair: not self._merges or self._merges.allows(*np.array(pair)[:, None])[0])
+        score, last_piece, back, piece_scores = map(memoryview, (score, last_piece, back, self._scores))
+        for start, end, number in zip(*(memoryview(column[wide[-1] :]) for column in (source, target, piece))):
+            if allows(last_piece[start], number) and (total := score[start] + piece_scores[number]) >= score[end]:
+                score[end], last_piece[end], back[end] = total, number, start
+        return np.asarray(back)
 
     def _edges(self, lattice: Lattice, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of all pieces that end at these boundaries; by end, then from short to long."""

@@ -16,6 +16,8 @@ from tocsin.llm.arrays import offsets_of, run_sums
 from tocsin.llm.pieces import BLOCK_BYTES, BREAK, NO_PIECE, Lattice, PieceModel, fallback_lengths
 from tocsin.llm.texts import as_characters, over_blocks
 
+_SYMBOLS = BREAK + 1
+
 
 def count_tokens(text: Column | str, model: PieceModel) -> Column:
     """Exactly how many ids a whole text of any length encodes to; 0 for null and empty texts. Nothing is shuffled."""
@@ -39,13 +41,19 @@ def prefix_trie(words: pa.Array) -> tuple[Lattice, np.ndarray, np.ndarray]:
     characters, offsets = as_characters(words)
     nodes, growing = np.zeros(len(words), np.int64), np.arange(len(words))
     levels, size = [np.array([BREAK])], 1
-    while growing.size:
+    while growing.size > 1:
         places = offsets[growing] + len(levels) - 1
-        level, children = np.unique(nodes[growing] * (BREAK + 1) + characters[places], return_inverse=True)
+        level, children = np.unique(nodes[growing] * _SYMBOLS + characters[places], return_inverse=True)
         nodes[growing] = size + children
         levels.append(level)
         size += len(level)
         growing = growing[places + 1 < offsets[growing + 1]]
-    parents, symbols = np.divmod(np.concatenate(levels), BREAK + 1)
-    trie = Lattice(symbols, parents, np.zeros(size), np.full(size, NO_PIECE))
-    return trie, offsets_of([len(level) for level in levels]), nodes
+    widths = [len(level) for level in levels]
+    # The rest of the one longest word is a plain chain.
+    for word in growing:
+        rest = characters[offsets[word] + len(levels) - 1 : offsets[word + 1]]
+        chain = np.append(nodes[word], size + np.arange(len(rest)))
+        levels.append(chain[:-1] * _SYMBOLS + rest)
+        nodes[word], widths = chain[-1], widths + [1] * len(rest)
+    parents, symbols = np.divmod(np.concatenate(levels), _SYMBOLS)
+    return Lattice(symbols, parents, np.zeros(len(symbols)), np.full(len(symbols), NO_PIECE)), offsets_of(widths), nodes
