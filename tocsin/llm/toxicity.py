@@ -93,7 +93,7 @@ class ToxicityModel:
         batches = examples.batches(_TEXTS_PER_STEP, _EPOCHS, _LEAST_STEPS, self._random)
         optimizer = Adam([self.output, self.bias], _OUTPUT_RATE, len(batches))
         mobility, squares = _mobility(examples), np.full(len(self.embeddings), 1e-8)
-        for batch in batches:
+        for batch in map(np.unique, batches):
             bags = SubwordBags(examples.texts.take(batch))
             touched = pa.array(bags.buckets).dictionary_encode()
             rows, row_of_gram = touched.dictionary.to_numpy(), touched.indices.to_numpy()
