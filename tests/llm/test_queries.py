@@ -1,5 +1,6 @@
 """The named queries, on the stored tables."""
 
+import runpy
 import zlib
 
 import duckdb
@@ -9,7 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of
 from tocsin.llm import queries
-from tocsin.llm.tables import SCHEMAS
+from tocsin.llm.tables import SCHEMAS, training_labels
 from tocsin.sources.tables import table_path
 
 
@@ -50,7 +51,7 @@ def test_classifiers_beat_the_majority_on_held_out_documents(spark, small_data,
 
 
 def test_held_out_labels_are_not_learned(spark, small_data):
-    learned = {row["doc_id"] for row in rows_of(queries.training_labels(spark, small_data, "toxic"))}
+    learned = {row["doc_id"] for row in rows_of(training_labels(spark, small_data, "toxic"))}
     assert learned == {doc_id for doc_id in stored(small_data, "labels", "toxic") if remainder(doc_id, 5)}
 
 
@@ -71,3 +72,13 @@ def test_small_sources_come_near_their_targets(spark, small_data):
     sources = queries.source_mix(spark, small_data).groupBy("source", "source_size", "target").sum("taken").collect()
     assert sum(source.target for source in sources) == pytest.approx(sum(source.source_size for source in sources))
     assert all(source["sum(taken)"] == pytest.approx(source.target, rel=0.05) for source in sources)
+
+
+def test_the_command_line_writes_a_result(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("tocsin.cli.build_session", lambda name: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "texts_without_repeats", tiny_data, "--result", f"{tmp_path}/result"])
+    runpy.run_module("tocsin.llm")
+    rows = pq.read_table(f"{tmp_path}/result").to_pylist()
+    sizes = {doc_id: len(text.encode()) for doc_id, text in stored(tiny_data, "documents", "text").items()}
+    assert {row["doc_id"]: len(row["text"].encode()) + row["removed_bytes"] for row in rows} == sizes
+    assert any(row["removed_sentences"] for row in rows)

@@ -14,20 +14,15 @@ from tocsin.llm.near_copies import jaccard_join
 from tocsin.llm.pieces import PieceModel
 from tocsin.llm.quality import QualityModel, fit_quality
 from tocsin.llm.repeated_spans import remove_repeated_spans
-from tocsin.llm.tables import load
+from tocsin.llm.tables import LABELS_HELD_OUT, LANGUAGES_HELD_OUT, load, training_labels
 from tocsin.llm.token_counts import count_tokens
 from tocsin.llm.toxicity import ToxicityModel, fit_toxicity
-from tocsin.llm.training import Fold
 from tocsin.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
-# The documents that models don't learn from, so that their accuracy can be measured.
-LABELS_HELD_OUT = Fold(remainder=0, modulus=5)
-LANGUAGES_HELD_OUT = Fold(remainder=1, modulus=3)
-
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids, and check that they decode to its text."""
@@ -122,11 +117,6 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "held_out", *verdict)
 
 
-def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """``(doc_id, label)`` from one column of the labels, without the held-out documents."""
-    return LABELS_HELD_OUT.others(load(spark, data_dir, "labels")).select("doc_id", F.col(label).alias("label"))
-
-
 def _classified(docs: DataFrame, model: QualityModel | ToxicityModel, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", LABELS_HELD_OUT.holds().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

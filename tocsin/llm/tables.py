@@ -1,9 +1,11 @@
-"""The input tables of a text corpus, and their declared schemas."""
+"""The input tables of a text corpus, their declared schemas, and the rows that are held out of training."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tocsin.llm.training import Fold
 from tocsin.sources.tables import table_path
 
 SCHEMAS = {
@@ -12,7 +14,16 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# The documents that models don't learn from, so that their accuracy can be measured.
+LABELS_HELD_OUT = Fold(remainder=0, modulus=5)
+LANGUAGES_HELD_OUT = Fold(remainder=1, modulus=3)
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table from the folder that holds them all."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """``(doc_id, label)`` from one column of the labels, without the held-out documents."""
+    return LABELS_HELD_OUT.others(load(spark, data_dir, "labels")).select("doc_id", F.col(label).alias("label"))
