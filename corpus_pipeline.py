@@ -7,6 +7,8 @@ stages the rows are stored in the shared checkpoint folder, so a lost executor c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from tocsin.llm.mixing import cyclic_weights, mix_sources
 from tocsin.llm.near_copies import drop_near_copies
 from tocsin.llm.pieces import PieceModel
 from tocsin.llm.quality import fit_quality
-from tocsin.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, training_labels
-from tocsin.llm.tables import load
+from tocsin.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS
+from tocsin.llm.tables import load, training_labels
 from tocsin.scratch import new_folder, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, learned from the folder's labelled documents, rejects.
@@ -59,13 +63,19 @@ STAGES = [
 ]
 
 
+@scratch_scope()
+def _stored(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """Run one stage into a folder, remove its working tables, and read the result again."""
+    result = stage(docs.sparkSession, docs, sf_dir)
+    result.write.parquet(folder)
+    return docs.sparkSession.read.schema(result.schema).parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Each stage's working tables go as soon as it is stored."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
-    return docs
+    """Take the folder's documents through all stages. Only the last one's table is left in the shared folder."""
+    *earlier, (last_name, last_stage) = STAGES
+    docs, result_folder = load(spark, sf_dir, "documents"), new_folder(spark, last_name)
+    with scratch_scope():
+        for name, stage in earlier:
+            docs = _stored(stage, docs, sf_dir, new_folder(spark, name))
+        return _stored(last_stage, docs, sf_dir, result_folder)
