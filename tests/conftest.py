@@ -7,6 +7,16 @@ from tests.support import write_tables
 from tocsin.operators.skew import MAX_GROUP_ROWS_SETTING
 from tocsin.session import build_session
 
+# Tests write thousands of tiny local files, and every checksum or marker file beside them costs a process.
+FEWER_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
+            **FEWER_FILES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
