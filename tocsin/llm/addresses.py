@@ -64,14 +64,15 @@ class Addressed:
         """A working table of these columns, and the address as ``row``."""
         return self.rows.select(F.col(self.address).alias("row"), *columns)
 
-    def only(self, wanted: DataFrame) -> Addressed:
-        """The rows whose address is in ``wanted.row``, which holds none twice."""
-        noted, note = self._with_notes(wanted.select("row", F.lit(True).alias("wanted")))
-        return Addressed(noted.where(F.col(note).isNotNull()).drop(note), self.address)
+    def noted(self, notes: DataFrame, *columns: Column | str) -> DataFrame:
+        """Like :meth:`select` for just the rows that ``notes`` names by ``row``, and with its other columns."""
+        noted, note = self._with_notes(notes)
+        fields = (F.col(note)[name].alias(name) for name in notes.drop("row").columns)
+        return Addressed(noted.where(F.col(note).isNotNull()), self.address).select(*columns, *fields)
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The caller's table without the rows whose address is in ``unwanted.row``."""
-        noted, note = self._with_notes(unwanted.select("row", F.lit(False).alias("wanted")))
+        noted, note = self._with_notes(unwanted.select("row"))
         return noted.where(F.col(note).isNull()).drop(self.address, note)
 
     def annotate(self, notes: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
@@ -85,7 +86,7 @@ class Addressed:
     def _with_notes(self, notes: DataFrame) -> tuple[DataFrame, str]:
         """The rows with a column of notes. A shared folder that Arrow can't open leaves only a join."""
         spark, note = self.rows.sparkSession, unused_name(self.rows, "_note")
-        packed = notes.select("row", F.struct(*notes.drop("row").columns).alias("note"))
+        packed = notes.select("row", F.struct(*notes.drop("row").columns or [F.lit(True)]).alias("note"))
         folder = new_folder(spark, "notes")
         files.make_folder(spark, folder)
         uri = files.full_uri(spark, folder).replace("s3a://", "s3://", 1)

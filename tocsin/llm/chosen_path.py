@@ -19,9 +19,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.llm.addresses import Addressed
 from tocsin.llm.arrays import CACHED_VALUES, merge_sets, mix, offsets_of, owners, ranges, slices
 from tocsin.llm.groups import Groups
 from tocsin.scratch import materialize
@@ -64,16 +65,19 @@ class ChosenPath:
         if not (0 < self.threshold <= 1 and 0 < self.recall <= 1 - 10 * _SKETCH_MISS and self.bucket_limit >= 2):
             raise ValueError(f"{self} needs a threshold up to 1, a recall up to 0.999999 and buckets of two or more")
 
-    def candidate_groups(self, sets: DataFrame) -> DataFrame:
-        """From stored ``(set_id, tokens, sketch)`` to ``(group, set_id)``: similar sets have a group in common."""
+    def candidate_groups(self, embedded: Addressed, sets: DataFrame) -> DataFrame:
+        """``(group, set_id)`` such that similar sets have a group in common.
+
+        Each ``set_id`` of ``sets`` is the address of the row of ``embedded`` that has its ``tokens`` and ``sketch``.
+        """
         small, dense, runs, depth = [], [], 0, _PLANNED_DEPTH
         while (needed := self.runs_needed(depth)) > runs:
-            for level, (small_here, dense_here) in enumerate(self._descend(sets, range(runs, needed)), 1):
+            for level, (small_here, dense_here) in enumerate(self._descend(embedded, sets, range(runs, needed)), 1):
                 small.append(small_here)
                 dense.append(dense_here)
                 depth = max(depth, level)
             runs = needed
-        members = reduce(DataFrame.union, small).join(sets.select("set_id", "sketch"), "set_id")
+        members = reduce(DataFrame.union, small).join(embedded.select("sketch").toDF("set_id", "sketch"), "set_id")
         buckets = members.groupBy("path").agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
         close = buckets.drop("path").mapInArrow(partial(_brute_force, self.threshold), "group bigint, set_id bigint")
         return reduce(DataFrame.union, dense, close).distinct()
@@ -91,37 +95,38 @@ class ChosenPath:
             raise ValueError(f"{TOKENS} tokens can't reach a recall of {self.recall} at {self.threshold}")
         return next(runs for runs in count(1) if chances @ (1 - survival) ** runs <= allowed)
 
-    def _descend(self, sets: DataFrame, runs: range) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Split level by level, and yield the ``(path, set_id)`` of each level's small and of its dense buckets."""
-        frontier = sets.select("set_id", "tokens", F.lit(list(runs)).cast("array<bigint>").alias("paths"))
+    def _descend(self, embedded: Addressed, sets: DataFrame, runs: range) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Split level by level, and yield the ``(path, set_id)`` of each level's small and of its dense buckets.
+
+        Only paths and ids are shuffled. A set in a large bucket is told so where its tokens lie.
+        """
+        tokens = embedded.noted(sets.selectExpr("set_id as row"), "tokens").toDF("set_id", "tokens")
+        splitting = tokens.withColumn("path", F.explode(F.lit(list(runs)).cast("array<bigint>")))
         while True:
-            children = frontier.select("set_id", F.explode(self._children()).alias("path"))
-            members = materialize(Groups(children, ["path"], "set_id").repeated())
+            members = materialize(Groups(self._children(splitting), ["path"], "set_id").repeated())
             small = members.where(F.col("members") <= self.bucket_limit).select("path", "set_id")
             large = members.where(F.col("members") > self.bucket_limit)
             if large.isEmpty():
                 yield small, small.limit(0)
                 return
-            dense_paths, buckets = materialize(self._dense_paths(large, frontier)), Groups(large, ["path"], "set_id")
+            notes = large.groupBy(F.col("set_id").alias("row")).agg(F.expr("collect_list((path, members)) as buckets"))
+            embedded = Addressed(materialize(embedded.noted(notes, "tokens")), "row")
+            crowded = embedded.select("tokens", F.inline("buckets")).withColumnRenamed("row", "set_id")
+            dense_paths, buckets = materialize(self._dense_paths(crowded)), Groups(crowded, ["path"], "set_id")
             yield small, buckets.join(dense_paths, "semi").select("path", "set_id")
-            open_paths = buckets.join(dense_paths, "anti").groupBy("set_id").agg(F.collect_list("path").alias("paths"))
-            frontier = materialize(frontier.drop("paths").join(open_paths, "set_id"))
-
-    def _children(self) -> Column:
-        """The paths that extend a set's ``paths``. Each path samples 1 / threshold token positions on average."""
-
-        def extend(path: Column) -> Column:
-            fan_out = F.floor(1 / self.threshold + F.pmod(F.xxhash64(path), F.lit(1 << 30)) / (1 << 30))
-            draws = F.sequence(F.lit(1), fan_out)
-            positions = F.transform(draws, lambda draw: F.pmod(F.xxhash64(path, draw), F.lit(TOKENS)).cast("int"))
-            return F.transform(positions, lambda position, draw: F.xxhash64(path, draw, F.col("tokens")[position]))
+            splitting = buckets.join(dense_paths, "anti")
 
-        return F.flatten(F.transform("paths", extend))
+    def _children(self, splitting: DataFrame) -> DataFrame:
+        """Extend each set's ``path`` by its tokens at the positions that the path samples, 1 / threshold on average."""
+        fan_out = F.floor(1 / self.threshold + F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30))
+        drawn = splitting.withColumn("draw", F.explode(F.sequence(F.lit(1), fan_out)))
+        token = F.get("tokens", F.pmod(F.xxhash64("path", "draw"), F.lit(TOKENS)).cast("int"))
+        return drawn.select("set_id", F.xxhash64("path", "draw", token).alias("path"))
 
-    def _dense_paths(self, large: DataFrame, frontier: DataFrame) -> DataFrame:
+    def _dense_paths(self, crowded: DataFrame) -> DataFrame:
         """The large buckets that splitting wouldn't shrink. The sample decides only how a bucket is searched."""
-        drawn = large.withColumn("draw", F.pmod(F.xxhash64("path", "set_id"), "members"))
-        sample = drawn.where(F.col("draw") < _DENSITY_SAMPLE).join(frontier, "set_id")
+        drawn = crowded.withColumn("draw", F.pmod(F.xxhash64("path", "set_id"), "members"))
+        sample = drawn.where(F.col("draw") < _DENSITY_SAMPLE)
         lined_up = sample.groupBy("path").agg(F.expr("array_sort(collect_list(struct(draw, tokens))).tokens as line"))
         shared = "size(array_intersect(line[place - 1], line[place]))"
         total = f"if(size(line) < 2, 0, aggregate(sequence(1, size(line) - 1), 0, (sum, place) -> sum + {shared}))"

@@ -59,7 +59,7 @@ def _verified_copies(table: Addressed, spare_bits: int) -> DataFrame:
     """The verdict on every row whose text occurs more than once."""
     content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
     suspects = find_suspects(table.select(F.xxhash64(content).alias("hash")), spare_bits)
-    texts = materialize(table.only(suspects).select("doc_id", content))
+    texts = materialize(table.noted(suspects, "doc_id", content))
     copies = Groups(texts, ["content"], "row").repeated(keeper=F.max(F.struct("doc_id", "row")))
     return copies.selectExpr("row", "keeper.doc_id as keep_id", "members as group_size", "row = keeper.row as kept")
 

@@ -59,15 +59,12 @@ def _linked_rows(
 ) -> DataFrame:
     """Class and links of every row that has any link."""
     summaries = table.select("doc_id", over_blocks(partial(_summarize, words), _SUMMARY, "text").alias("summary"))
-    rows = Groups(materialize(summaries.select("row", "doc_id", "summary.*")).where("size > 0"), ["digest"], "row")
-    sets = rows.summarize(
-        set_id=F.min("row"),
-        copies=F.count("*"),
-        first=F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")),
-        **{name: F.any_value(name) for name in ("size", "tokens", "sketch")},
-    )
-    sets = materialize(sets)
-    found = find_links(Comparison(table, sets, materialize(search.candidate_groups(sets)), search.threshold, words))
+    summaries = materialize(summaries.select("row", "doc_id", "summary.*")).where("size > 0")
+    rows = Groups(summaries, ["digest"], "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row"))
+    sets = materialize(rows.summarize(set_id=F.min("row"), copies=F.count("*"), size=F.min("size"), first=first))
+    groups = materialize(search.candidate_groups(Addressed(summaries, "row"), sets))
+    found = find_links(Comparison(table, sets, groups, search.threshold, words))
 
     linked = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("others")), "set_id", "left")
     linked = with_roots(linked.withColumn("links", F.expr("nvl(others, 0) + copies - 1")).where("links > 0"), found)

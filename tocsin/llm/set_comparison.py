@@ -40,7 +40,7 @@ class Comparison:
         led = Groups(groups, ["group"], "set_id").with_summary(leader=F.min("set_id"))
         led = led.groupBy("set_id").agg(F.min("leader").alias("leader")).join(sets, "set_id")
         self._led = materialize(led.select("set_id", "leader", "size", "copies"))
-        texts = table.only(self._led.selectExpr("set_id as row")).select("text")
+        texts = table.noted(self._led.selectExpr("set_id as row"), "text")
         self._texts = materialize(texts.withColumnRenamed("row", "set_id"))
 
     def all_links(self) -> DataFrame:
