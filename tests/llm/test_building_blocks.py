@@ -97,3 +97,4 @@ def test_notes_reach_their_rows(spark, monkeypatch, arrow_opens_folder):
     noted = table.annotate(notes, lambda note: {"own": note["own"][0]})
     assert tuples_of(noted.dropna()) == [(number, number) for number in range(0, 300_000, 70_001)]
     assert noted.count() == 300_000
+    assert noted.dropna()._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == arrow_opens_folder

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tocsin import files
+from tocsin.functions.evaluation import evaluate_once
 from tocsin.scratch import materialize, new_folder
 
 _POSITION_BITS = 36
@@ -95,7 +96,7 @@ class Addressed:
         shelved = packed.withColumn("shelf", F.shiftright("row", _SHELF_BITS)).repartition("shelf")
         shelved.write.partitionBy("shelf").parquet(f"{folder}/shelves")
         fetch = _note_reader(f"{uri}/shelves", packed.schema.toNullable())
-        return self.rows.withColumn(note, fetch(self.address)), note
+        return evaluate_once(self.rows, note, fetch(self.address)), note
 
 
 def _is_parquet_scan(docs: DataFrame) -> bool:
