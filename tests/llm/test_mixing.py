@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_survive, documents
 from tests.support import rows_of, tuples_of
-from tocsin.llm.mixing import cyclic_weights, mix_sources, plan_mix, source_targets
+from tocsin.llm.mixing import MixRule, cyclic_weights, mix_sources, plan_mix, source_targets
 
 
 def corpus():
@@ -80,4 +80,4 @@ def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(docs, plan):
 def test_a_source_without_a_weight_is_left_out(spark):
     docs = documents(spark, [(number, "a b", None, "ab"[number % 2]) for number in range(40)])
     weights = spark.createDataFrame([("a", 1.0), ("absent", 9.0)], "source string, weight double")
-    assert tuples_of(mix_sources(docs, weights, share=0.25), "source") == [("a",)] * 10
+    assert tuples_of(mix_sources(docs, weights, MixRule(share=0.25)), "source") == [("a",)] * 10

@@ -12,12 +12,13 @@ No text is shuffled and no band is sorted. A histogram of the ranks finds the on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.evaluation import evaluate_once
 from tocsin.llm.addresses import Addressed, unused_name
+from tocsin.llm.groups import Groups
 from tocsin.scratch import materialize
 
 _BANDS_PER_DOUBLING = 4
@@ -52,27 +53,39 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """Add to every row its ``size``, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+@dataclass(frozen=True)
+class MixRule:
+    """How large a mix is, and how it is drawn.
+
+    The mix is ``share`` times all sizes together. No target is above ``max_copies`` times its source; the excess is
+    shared out by weight again. A row's size is in the column ``size``, or else is the words of its whole ``text``;
+    null and negative sizes count as 0. Its draw depends only on ``keys`` and ``seed``, so reruns agree.
+    """
 
-    ``weights`` holds ``(source, weight)``. The options are:
+    share: float = 1.0
+    max_copies: int = 3
+    size: str | None = None
+    keys: Sequence[str] = ("doc_id", "text")
+    seed: int = 0
 
-    - ``share`` (1.0): the size of the mix, as a multiple of all sizes together.
-    - ``max_copies`` (3): no target is above so many times its source; the excess is shared out by weight again.
-    - ``size`` (the words of the whole ``text``): a column of sizes; null and negative ones count as 0.
-    - ``keys`` (``doc_id`` and ``text``) and ``seed`` (0): what a row's draw depends on, so that reruns agree.
 
-    Null is a source like any other. A source without a positive weight or without words gets no copies. Repeated
-    rows are sampled one by one. Other columns pass through, unless they have one of the four names.
+def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
+    """Add to every row its ``size``, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+
+    ``weights`` holds ``(source, weight)``. Null is a source like any other. A source without a positive weight or
+    without words gets no copies, and an empty table stays empty. Repeated rows are sampled one by one. Other columns
+    pass through, unless they have one of the four names.
     """
-    planned, plan = _with_plan(docs, weights, **options)
-    return planned.withColumns({name: F.col(plan)[name] for name in planned.schema[plan].dataType.names}).drop(plan)
+    table, added = Addressed.of(docs), ["size", "source_size", "target", "copies"]
+    notes = _decide(table, weights, rule).select("row", *added)
+    return table.annotate(notes, lambda note: {name: note[name] for name in added})
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as :func:`plan_mix` says."""
-    planned, plan = _with_plan(docs, weights, **options)
-    return planned.withColumn(plan, F.explode(F.array_repeat(F.lit(0), F.col(plan)["copies"]))).drop(plan)
+    table, copy = Addressed.of(docs), unused_name(docs, "copy")
+    notes = _decide(table, weights, rule).where("copies > 0").select("row", "copies")
+    return table.annotate(notes, lambda note: {copy: F.explode(F.array_repeat(F.lit(0), note["copies"]))}).drop(copy)
 
 
 def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -92,42 +105,23 @@ def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFra
     return guesses.withColumn("target", F.least(cap, level * F.col("weight"))).drop("level")
 
 
-def _with_plan(
-    docs: DataFrame,
-    weights: DataFrame,
-    share: float = 1.0,
-    max_copies: int = 3,
-    size: Column | None = None,
-    keys: Sequence[str] = ("doc_id", "text"),
-    seed: int = 0,
-) -> tuple[DataFrame, str]:
-    """The rows with a struct of what the mix does with each, and the name of that column."""
-    table, unit, plan = Addressed.of(docs), unused_name(docs, "_unit"), unused_name(docs, "_plan")
-    size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_DRAWS)) + 0.5) / _DRAWS
-    fields = F.struct(F.col(table.address).alias("row"), "source", size.alias("size"), draw.alias("draw"))
-    rows = evaluate_once(table.rows, unit, fields).drop(table.address)
-
-    units = materialize(rows.select(F.col(unit).alias("unit")))
-    strata = materialize(_strata(units.select("unit.*"), weights, share, max_copies))
-    strata = materialize(strata.join(_cutoffs(units, strata), "number", "left"))
-
-    own, stratum = F.col(unit), F.col(plan)
-    order = _pareto_order(own, stratum)
-    sampled = (order["rank"] == 0) | (order <= stratum["cutoff"])
-    copies = (stratum["whole_copies"] + F.when(sampled, 1).otherwise(0)).cast("int")
-    result = F.struct(own["size"], stratum["source_size"], stratum["target"], copies)
-    named = result.cast("struct<size: bigint, source_size: bigint, target: double, copies: int>")
-    return _join_strata(rows, own, strata, plan).withColumn(plan, named).drop(unit), plan
-
-
-def _band(size: Column) -> Column:
-    return F.coalesce(F.floor(F.log2(size) * _BANDS_PER_DOUBLING), F.lit(-1))
-
-
-def _strata(units: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """One numbered row per source and band, with the certain copies and the sample size. Bands are few per source."""
-    bands = units.groupBy("source", _band(F.col("size")).alias("band")).agg(
+def _decide(table: Addressed, weights: DataFrame, rule: MixRule) -> DataFrame:
+    """Every ``row`` with its size, its stratum and its ``copies``."""
+    size = F.greatest(F.col(rule.size).cast("long") if rule.size else word_count("text"), F.lit(0))
+    draw = (F.pmod(F.xxhash64(F.lit(rule.seed), *rule.keys), F.lit(_DRAWS)) + 0.5) / _DRAWS
+    band = F.coalesce(F.floor(F.log2("size") * _BANDS_PER_DOUBLING), F.lit(-1))
+    units = materialize(table.select("source", size.alias("size"), draw.alias("draw")))
+    units = units.withColumn("stratum", F.struct("source", band.alias("band"))).drop("source")
+
+    ranked = Groups(units, ["stratum"], "row").join(materialize(_strata(units, weights, rule)))
+    ranked = materialize(ranked.withColumn("order", F.struct(_pareto_rank().alias("rank"), "row")))
+    decided = Groups(ranked, ["stratum"], "row").join(_cutoffs(ranked), "left")
+    return decided.withColumn("copies", F.expr("int(whole_copies) + if(order.rank = 0 or order <= cutoff, 1, 0)"))
+
+
+def _strata(units: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:
+    """One row per source and band, with its ``whole_copies`` and its sample size in ``picks``. Bands are few."""
+    bands = units.groupBy("stratum.source", "stratum.band").agg(
         F.count("*").alias("docs"),
         F.sum("size").alias("words"),
         F.expr("double(sum(cast(size as decimal(18)) * size)) / greatest(sum(size), 1) as pick_words"),
@@ -140,38 +134,25 @@ def _strata(units: DataFrame, weights: DataFrame, share: float, max_copies: int)
     sources = sources.join(stated, F.expr("source <=> weighed"), "left")
     sources = sources.withColumn("weight", F.expr("greatest(nanvl(double(weight), 0), 0)"))
     rate = F.expr("nvl(try_divide(target, source_size), 0)")
-    targeted = source_targets(sources, share, max_copies)
+    targeted = source_targets(sources, rule.share, rule.max_copies)
     rated = targeted.withColumns({"whole_copies": F.floor(rate), "fraction": rate % 1})
-    per_source = ["source", "source_size", "target", "whole_copies"]
-    sized = rated.selectExpr(*per_source, f"inline(arrays_zip(bands, {_SAMPLE_SIZES})) as (totals, picks)")
-    return sized.select(*per_source, "totals.*", "picks", F.monotonically_increasing_id().alias("number"))
-
-
-def _join_strata(rows: DataFrame, unit: Column, strata: DataFrame, name: str) -> DataFrame:
-    """Give each row its stratum as a struct. Strata are stored, so Spark broadcasts them if their size allows."""
-    stratum = F.col(name)
-    matches = unit["source"].eqNullSafe(stratum["source"]) & (_band(unit["size"]) == stratum["band"])
-    return rows.join(strata.select(F.struct("*").alias(name)), matches)
+    sized = rated.selectExpr("*", f"inline(arrays_zip(bands, {_SAMPLE_SIZES})) as (totals, picks)")
+    stratum = F.struct("source", "totals.band").alias("stratum")
+    return sized.select(stratum, "source_size", "target", "whole_copies", "totals.docs", "totals.words", "picks")
 
 
-def _pareto_order(unit: Column, stratum: Column) -> Column:
-    """A unit's Pareto ``rank``, then its ``row`` to break ties. The rank is 0 if it is certain, null if excluded."""
-    picks = stratum["picks"]
-    portion = F.coalesce(F.try_divide(picks.cast("double") * unit["size"], stratum["words"]), picks / stratum["docs"])
-    chance, draw = F.least(portion, F.lit(1.0)), unit["draw"]
-    rank = draw / (1 - draw) * F.try_divide(1 - chance, chance)
-    return F.struct(rank.alias("rank"), unit["row"].alias("row"))
+def _pareto_rank() -> Column:
+    """A unit's random odds divided by its inclusion odds: 0 if it is certain, null if it has no chance."""
+    chance, draw = F.expr("least(nvl(try_divide(double(picks) * size, words), picks / docs), 1)"), F.col("draw")
+    return draw / (1 - draw) * F.try_divide(1 - chance, chance)
 
 
-def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
+def _cutoffs(ranked: DataFrame) -> DataFrame:
     """The order of each stratum's last pick. A stratum of n units has √n bins of about √n units."""
-    unit, stratum = F.col("unit"), F.col("stratum")
-    ranked = _join_strata(units, unit, strata.where("picks > 0"), "stratum")
-    ranked = ranked.select("stratum.*", _pareto_order(unit, stratum).alias("cutoff"))
-    ranked = ranked.withColumn("bin", F.expr("ceil(sqrt(docs) * cutoff.rank / (1 + cutoff.rank))"))
-    bins = ranked.groupBy("number", "picks", "bin").count()
-    before = F.sum("count").over(Window.partitionBy("number").orderBy("bin")) - F.col("count")
-    last_bins = bins.withColumn("wanted", F.col("picks") - before).where("bin > 0 and wanted between 1 and count")
-    contenders = ranked.join(materialize(last_bins.select("number", "bin", "wanted")), ["number", "bin"])
-    placed = contenders.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("cutoff")))
-    return placed.where("place = wanted").select("number", "cutoff")
+    binned = ranked.where("picks > 0").withColumn("bin", F.expr("ceil(sqrt(docs) * order.rank / (1 + order.rank))"))
+    bins = Groups(binned, ["stratum", "picks", "bin"], "row")
+    before = F.sum("count").over(Window.partitionBy("stratum").orderBy("bin")) - F.col("count")
+    counted = bins.summarize(count=F.count("*")).withColumn("wanted", F.col("picks") - before)
+    contenders = bins.join(counted.where("bin > 0 and wanted between 1 and count"))
+    placed = contenders.withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy("order")))
+    return placed.where("place = wanted").selectExpr("stratum", "order as cutoff")

@@ -9,7 +9,7 @@ from tocsin.llm.encoding import encode_checked
 from tocsin.llm.exact_copies import mark_exact_copies
 from tocsin.llm.hamming_search import nearest_codes, sign_code
 from tocsin.llm.language import fit_languages
-from tocsin.llm.mixing import cyclic_weights, plan_mix, word_count
+from tocsin.llm.mixing import MixRule, cyclic_weights, plan_mix, word_count
 from tocsin.llm.near_copies import jaccard_join
 from tocsin.llm.pieces import PieceModel
 from tocsin.llm.quality import QualityModel, fit_quality
@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
     """Say how many words a mix as large as the corpus takes of every document, if sources weigh 5, 2 and 1 in turn."""
     sizes = materialize(load(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
     weights = cyclic_weights(sizes, SOURCE_WEIGHTS)
-    planned = plan_mix(sizes, weights, size=F.col("size"), keys=["doc_id", "size"], seed=seed)
+    planned = plan_mix(sizes, weights, MixRule(size="size", keys=["doc_id", "size"], seed=seed))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "copies", "source")
 
 
