@@ -29,6 +29,9 @@ _EMBEDDING_RATE, _OUTPUT_RATE = 3.0, 0.1
 # Every n-gram is taken to have so many more uses, spread evenly, so that a rare one shows no preference.
 _PRIOR_USES = 16
 
+# A toxic text stays toxic among neutral words, so training treats it as up to so many times as long.
+_MOST_DILUTION = 4
+
 
 class SubwordBags:
     """The hashed n-grams of some texts' lower-case words, with each distinct word cut up once."""
@@ -97,7 +100,9 @@ class ToxicityModel:
             bags = SubwordBags(examples.texts.take(batch))
             touched = pa.array(bags.buckets).dictionary_encode()
             rows, row_of_gram = touched.dictionary.to_numpy(), touched.indices.to_numpy()
-            vectors, direction, sizes = self.embeddings[rows], np.diff(self.output)[:, 0], np.maximum(bags.sizes, 1)
+            vectors, direction = self.embeddings[rows], np.diff(self.output)[:, 0]
+            dilutions = np.where(examples.labels[batch], self._random.uniform(1, _MOST_DILUTION, len(batch)), 1)
+            sizes = np.maximum(bags.sizes, 1) * dilutions
             margins = bags.sum_per_text((vectors @ direction)[row_of_gram]) / sizes + np.diff(self.bias)
 
             errors = (sigmoid(margins) - examples.labels[batch]) / len(batch)
