@@ -2,6 +2,10 @@
 
 Every run of a few consecutive sentences is hashed, and the hashes of the whole corpus are joined. Each span stays
 where it occurs first; everywhere else, the sentences that it covers are cut. Only hashes and positions are shuffled.
+
+Among very long sentences, or without punctuation, a copied passage may hold no such run. Only there, stretches of
+words stand in for it. They are chosen by their content, so that all copies choose alike (Schleimer, Wilkerson and
+Aiken, "Winnowing: Local Algorithms for Document Fingerprinting").
 """
 
 from __future__ import annotations
@@ -10,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.addresses import Addressed
-from tocsin.llm.arrays import hash_runs, owners
+from tocsin.llm.arrays import CACHED_VALUES, hash_runs, owners, ranges, slices
 from tocsin.llm.groups import Groups
 from tocsin.llm.texts import Words, as_bytes, find_words, lists, over_blocks
 from tocsin.scratch import materialize
@@ -31,11 +36,18 @@ class SpanRule:
 
     So a few short phrases that meet again by chance are no span, and one very long sentence is. Only the shortest
     span from each sentence on and the shortest up to it are hashed, because these cover every longer one.
+
+    A passage of more than ``enough_words`` words that holds no such span gets one of ``stretch_words`` words.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 50
+    stretch_words: int = 32
+
+    def __post_init__(self):
+        if self.sentences < 1 or not 1 <= self.stretch_words <= self.enough_words:
+            raise ValueError("a span needs a sentence, and a stretch between one word and enough_words")
 
     def spans(self, texts: pa.Array) -> pa.Array:
         """Each text's spans: a 96-bit hash of their words, and their ranges of sentences and of bytes."""
@@ -43,23 +55,44 @@ class SpanRule:
         words = find_words(data, offsets)
         bounds = _sentence_bounds(data, words)
         text_bounds = np.searchsorted(bounds, words.offsets)
-        text_of = owners(np.diff(text_bounds))
-        first, stop = self._ranges(bounds)
-        within_text = text_of[first] == text_of[stop - 1]
-        first, stop, text = first[within_text], stop[within_text], text_of[first[within_text]]
+        sentence_of, text_of = owners(np.diff(bounds)), owners(np.diff(text_bounds))
 
-        hashes = hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
-        sentence_starts = np.append(words.starts, len(data))[bounds]
+        kinds = self._sentence_runs(words, bounds, text_of), self._stretches(words, bounds, text_of)
+        found = np.concatenate(kinds, axis=1)
+        first, stop, hashes, checks = found[:, np.argsort(found[0], kind="stable")]
+        text, word_starts = text_of[sentence_of[first]], np.append(words.starts, len(data))
         small_fields = {
-            "check": hash_runs(hashes, first, stop - first, seed=1),
-            "from_sentence": first - text_bounds[text],
-            "to_sentence": stop - text_bounds[text],
-            "from_byte": sentence_starts[first] - offsets[text],
-            "to_byte": np.minimum(sentence_starts[stop], offsets[text + 1]) - offsets[text],
+            "check": checks,
+            "from_sentence": sentence_of[first] - text_bounds[text],
+            "to_sentence": sentence_of[stop - 1] + 1 - text_bounds[text],
+            "from_byte": word_starts[first] - offsets[text],
+            "to_byte": np.minimum(word_starts[stop], offsets[text + 1]) - offsets[text],
         }
-        fields = {"hash": hash_runs(hashes, first, stop - first).view(np.int64)}
-        fields |= {name: values.astype(np.int32) for name, values in small_fields.items()}
-        return lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(first, text_bounds))
+        fields = {"hash": hashes} | {name: values.astype(np.int32) for name, values in small_fields.items()}
+        return lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(first, words.offsets))
+
+    def _sentence_runs(self, words: Words, bounds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+        """The spans of whole sentences, as four rows: first word, stop, and two hashes."""
+        first, stop = self._ranges(bounds)
+        within_text = text_of[first] == text_of[stop - 1]
+        first, stop = first[within_text], stop[within_text]
+        sentences = hash_runs(words.hashes, bounds[:-1], np.diff(bounds))
+        return np.stack([bounds[first], bounds[stop], *_two_hashes(sentences, first, stop)])
+
+    def _stretches(self, words: Words, bounds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+        """Of every passage without a span between its inner sentence ends, the stretch whose words hash lowest."""
+        next_span_ends = bounds.take(np.append(self._stops(bounds), len(bounds))[1:], mode="clip")
+        reach = np.minimum(next_span_ends, words.offsets[text_of + 1]) - self.enough_words
+        passages = ranges(bounds[:-1], np.clip(reach - bounds[:-1], 0, np.diff(bounds)))
+
+        totals = np.cumulative_sum(words.hashes, include_initial=True)
+        draws = totals[self.stretch_words :] - totals[: -self.stretch_words]
+        choices, is_chosen = self.enough_words + 2 - self.stretch_words, np.zeros(len(draws), bool)
+        for some in slices(np.full(len(passages), choices), CACHED_VALUES):
+            is_chosen[passages[some] + sliding_window_view(draws, choices)[passages[some]].argmin(axis=1)] = True
+        first = np.flatnonzero(is_chosen)
+        stop = first + self.stretch_words
+        return np.stack([first, stop, *_two_hashes(words.hashes, first, stop)])
 
     def _ranges(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First sentence and stop of the distinct shortest spans, in order, given the sentences' word offsets."""
@@ -81,15 +114,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A sentence ends at a line break, and with a word that ends in '.', '!' or '?', perhaps before a closing quote or
     bracket. Spans are equal if their sentences have the same words, whatever white space lies between them. The
-    first occurrence is the one with the least ``doc_id``, null last; of repeated rows, one counts as first.
+    first occurrence is the one with the least ``doc_id``, null last; of repeated rows, one counts as first. No later
+    copy of a passage of more than ``rule.enough_words`` words stays whole, wherever it starts and ends.
 
-    Every row stays, and a null text stays null. It gains ``removed_sentences``, and ``removed_ranges``: where the
-    cuts were in the UTF-8 bytes of the old text. Other columns pass through, unless they have one of these names.
+    Every row stays, and a null text stays null. It gains ``removed_sentences``, which counts those cut in whole or in
+    part, and ``removed_ranges``: where the cuts were in the UTF-8 bytes of the old text. Other columns pass through,
+    unless they have one of these names.
     """
     table = Addressed.of(docs)
     spans = materialize(table.select("doc_id", F.inline(over_blocks(rule.spans, _SPANS, "text"))))
     repeated = materialize(Groups(spans, ["hash"], "row").repeated())
-    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row", "from_sentence")
+    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row", "from_byte")
     later = Groups(repeated, ["hash", "check"], "row").with_summary(first=F.min(order)).where(order > F.col("first"))
     cuts = later.groupBy("row").agg(_union_of_ranges("byte"), _union_of_ranges("sentence"))
 
@@ -104,6 +139,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return table.annotate(cuts, columns)
 
 
+def _two_hashes(values: np.ndarray, first: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
+    return [hash_runs(values, first, stop - first, seed).view(np.int64) for seed in (0, 1)]
+
+
 def _sentence_bounds(data: np.ndarray, words: Words) -> np.ndarray:
     """The offsets of the sentences among the words."""
     closed = np.isin(data[words.ends - 1], _CLOSERS) & (words.ends - words.starts > 1)
