@@ -10,17 +10,17 @@ Aiken, "Winnowing: Local Algorithms for Document Fingerprinting").
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.addresses import Addressed
 from tocsin.llm.arrays import CACHED_VALUES, hash_runs, owners, ranges, slices
-from tocsin.llm.groups import Groups
 from tocsin.llm.texts import Words, as_bytes, find_words, lists, over_blocks
 from tocsin.scratch import materialize
 
@@ -123,10 +123,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     table = Addressed.of(docs)
     spans = materialize(table.select("doc_id", F.inline(over_blocks(rule.spans, _SPANS, "text"))))
-    repeated = materialize(Groups(spans, ["hash"], "row").repeated())
-    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row", "from_byte")
-    later = Groups(repeated, ["hash", "check"], "row").with_summary(first=F.min(order)).where(order > F.col("first"))
-    cuts = later.groupBy("row").agg(_union_of_ranges("byte"), _union_of_ranges("sentence"))
+    cuts = later_occurrences(spans).groupBy("row").agg(_union_of_ranges("byte"), _union_of_ranges("sentence"))
 
     def columns(note: Column) -> dict[str, Column]:
         sentences = F.aggregate(note["sentence"], F.lit(0), lambda total, cut: total + cut["stop"] - cut["start"])
@@ -139,6 +136,29 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return table.annotate(cuts, columns)
 
 
+def later_occurrences(spans: DataFrame) -> DataFrame:
+    """Of spans with equal ``hash`` and ``check``, all but the first, without these two columns.
+
+    Each task finds the repeats among its own spans before the one shuffle. So however common a span is, only one of
+    its occurrences per task meets the others.
+    """
+    order = F.asc_nulls_last("doc_id"), "row", "from_byte"
+    settled = spans.sortWithinPartitions("hash", "check", *order).mapInArrow(settle_repeats, spans.schema)
+    placed = settled.withColumn("place", F.row_number().over(Window.partitionBy("hash", "check").orderBy(*order)))
+    return placed.where(F.isnull("check") | (F.col("place") > 1)).drop("hash", "check", "place")
+
+
+def settle_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark each span that equals the one before it by a null ``check``, and key it by its row instead of its hash."""
+    previous = None
+    for batch in filter(len, batches):
+        hashes, checks, rows = (batch[name].to_numpy() for name in ("hash", "check", "row"))
+        is_repeat = np.append((hashes[0], checks[0]) == previous, (np.diff(hashes) == 0) & (np.diff(checks) == 0))
+        previous = hashes[-1], checks[-1]
+        keys = {"hash": np.where(is_repeat, rows, hashes), "check": pa.array(checks, mask=is_repeat)}
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | keys)
+
+
 def _two_hashes(values: np.ndarray, first: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
     return [hash_runs(values, first, stop - first, seed).view(np.int64) for seed in (0, 1)]
 
