@@ -27,8 +27,10 @@ def remainder(doc_id, modulus):
     [
         (queries.exact_copy_groups, queries.EXACT_COPY_GROUPS_SQL),
         (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
+        (queries.embedding_clusters, queries.EMBEDDING_CLUSTERS_SQL),
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
     ],
-    ids=["exact_copy_groups", "nearest_embeddings"],
+    ids=["exact_copy_groups", "nearest_embeddings", "embedding_clusters", "benchmark_overlap"],
 )
 def test_a_query_returns_what_its_sql_says(spark, small_data, query, sql):
     with duckdb.connect() as connection:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.llm.centroids import cluster_vectors, quantize
+from tocsin.llm.decontamination import decontaminate
 from tocsin.llm.encoding import encode_checked
 from tocsin.llm.exact_copies import mark_exact_copies
 from tocsin.llm.hamming_search import nearest_codes, sign_code
@@ -14,6 +18,7 @@ from tocsin.llm.near_copies import jaccard_join
 from tocsin.llm.pieces import PieceModel
 from tocsin.llm.quality import QualityModel, fit_quality
 from tocsin.llm.repeated_spans import remove_repeated_spans
+from tocsin.llm.spelling import count_words, group_variants, letter_runs
 from tocsin.llm.tables import LABELS_HELD_OUT, LANGUAGES_HELD_OUT, load, training_labels
 from tocsin.llm.token_counts import count_tokens
 from tocsin.llm.toxicity import ToxicityModel, fit_toxicity
@@ -96,6 +101,103 @@ QUALIFY rank <= 10
 """
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str, *, k: int = 16, rounds: int = 3, seed: int = 1) -> DataFrame:
+    """Cluster the embeddings of 64 finite components, in steps of 1/64, and say how tight each cluster is."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    seed_order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(vectors, quantize(F.col("embedding"), 64), 64, seed_order, k=k, rounds=rounds)
+    assigned = materialize(found.rows.select("vec_id", "cluster", "distance"))
+    totals = dict(assigned.groupBy("cluster").sum("distance").take(k))
+    inertias = F.lit([totals.get(cluster, 0) for cluster in range(k)]).cast("array<bigint>")
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids.tolist()]
+    return assigned.select(
+        "*",
+        F.get(inertias, "cluster").alias("cluster_inertia"),
+        F.lit(sum(totals.values())).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE points AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point,
+           row_number() OVER (ORDER BY sha256('1:' || vec_id), embedding) AS place
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids AS (
+    SELECT 0 AS done, place::INT - 1 AS cluster, point AS centroid FROM points WHERE place <= 16
+    UNION ALL (
+        WITH nearest AS (
+            SELECT any_value(point) AS point, arg_min(cluster, (list_sum(squares), cluster)) AS cluster
+            FROM (SELECT *, [(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)] AS squares FROM points, centroids)
+            GROUP BY place
+        ), means AS (
+            SELECT cluster, list(mean ORDER BY i) AS mean
+            FROM (SELECT cluster, i, floor(avg(point[i]))::BIGINT AS mean FROM nearest, range(1, 65) r(i) GROUP BY ALL)
+            GROUP BY cluster
+        )
+        SELECT done + 1, cluster, coalesce(mean, centroid) FROM centroids LEFT JOIN means USING (cluster) WHERE done < 3
+    )
+), assigned AS (
+    SELECT vec_id, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids
+    WHERE done = 3
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned
+"""
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
+    """Count every document's words that lie in ten consecutive words of a benchmark item, and name those items."""
+    return decontaminate(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), window=window).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, * EXCLUDE (text),
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
+), windows AS (
+    SELECT id::VARCHAR AS item, least(len(words), 10) AS size,
+           unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM texts
+    WHERE is_item AND len(words) > 0
+), stretches AS (
+    SELECT place, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM windows)
+    WHERE NOT is_item
+), hits AS (
+    SELECT place, count(DISTINCT word) AS n_hit, list(DISTINCT item ORDER BY item) FILTER (item IS NOT NULL) AS items
+    FROM (SELECT place, item, start + unnest(range(size)) AS word FROM stretches JOIN windows USING (size, phrase))
+    GROUP BY place
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (place)
+WHERE NOT is_item
+"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every word of five letters and three uses the much more frequent word that is one edit away, if any."""
+    occurrences = load(spark, data_dir, "documents").select(F.explode(letter_runs("text")).alias("word"))
+    return group_variants(count_words(occurrences))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which documents are toxic from the labelled ones that aren't held out, and score all."""
     docs = load(spark, data_dir, "documents")
