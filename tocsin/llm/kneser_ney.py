@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from tocsin.llm.arrays import SortedHashes
-from tocsin.llm.texts import as_characters, framed
+from tocsin.llm.texts import as_characters, framed, parts
 
 ORDER = 4
 
@@ -38,14 +40,24 @@ def character_grams(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.
     """The n-gram that ends at each letter and at each word's end, and every text's offset among them."""
     characters, offsets = as_characters(framed(texts, " " * (ORDER - 1), " "))
     symbols = table[characters]
-    predicted = symbols != _GAP
-    predicted[1:] |= symbols[:-1] != _GAP
+    predicted = _is_predicted(symbols)
     kept = predicted.copy()
     kept[offsets[:-1, None] + np.arange(ORDER - 1)] = True
     symbols, predicted = symbols[kept], predicted[kept]
-    windows = np.ndarray(len(symbols) - ORDER + 1, "<i8", symbols, strides=symbols.strides)
     padding = np.flatnonzero(np.append(~predicted, True))[:: ORDER - 1]
-    return windows[predicted[ORDER - 1 :]], padding - (ORDER - 1) * np.arange(len(padding))
+    return _windows(symbols)[predicted[ORDER - 1 :]], padding - (ORDER - 1) * np.arange(len(padding))
+
+
+def grams_in_parts(table: np.ndarray, block: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same as :func:`character_grams`, but for one long text bit by bit. Its last symbols are carried over."""
+    if len(block) != 1:
+        yield character_grams(table, block)
+        return
+    symbols = np.full(ORDER - 1, _GAP, np.uint16)
+    for part in chain(parts(block, size), [pa.array([" "])]):
+        symbols = np.append(symbols[1 - ORDER :], table[as_characters(part)[0]])
+        symbols = symbols[_is_predicted(symbols) | (np.arange(len(symbols)) < ORDER - 1)]
+        yield (grams := _windows(symbols)), np.array([0, len(grams)])
 
 
 class KneserNey:
@@ -76,5 +88,13 @@ class KneserNey:
         return -np.log2(chances)
 
 
+def _is_predicted(symbols: np.ndarray) -> np.ndarray:
+    return (symbols != _GAP) | np.append(False, symbols[:-1] != _GAP)
+
+
+def _windows(symbols: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(symbols) - ORDER + 1, "<i8", symbols, strides=symbols.strides)
+
+
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & (1 << _SYMBOL_BITS * (order - 1)) - 1
