@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from tocsin.llm.arrays import GOLDEN, owners
-from tocsin.llm.texts import as_characters, blocks, framed, over_blocks, parts
+from tocsin.llm.texts import BLOCK_BYTES, as_characters, blocks, framed, over_blocks, parts
 from tocsin.llm.training import Adam, Examples, sample_examples, sigmoid
 
 _GRAM_LENGTHS = range(3, 6)
@@ -37,7 +37,8 @@ class SubwordBags:
     """The hashed n-grams of some texts' lower-case words, with each distinct word cut up once."""
 
     def __init__(self, texts: pa.Array):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        # Arrow may leave white space at the very end of its buffer in the last word, so it is trimmed first.
+        split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
         words = split.flatten().dictionary_encode()
         self._texts, self._words = len(texts), len(words.dictionary)
         self._text_of_token, self._word_of_token = owners(split.value_lengths().to_numpy()), words.indices.to_numpy()
@@ -138,9 +139,17 @@ def _mobility(examples: Examples) -> np.ndarray:
     return np.abs(np.log(shares[1] / shares[0])) ** 3
 
 
-def _score_block(gram_margins: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
-    totals, sizes = np.zeros((2, len(texts)))
-    for bags in map(SubwordBags, parts(texts)):
-        totals += bags.sum_per_text(gram_margins[bags.buckets])
-        sizes += bags.sizes
-    return pa.array(sigmoid(totals / np.maximum(sizes, 1) + bias))
+def _score_block(gram_margins: np.ndarray, bias: float, texts: pa.Array, part_bytes: int = BLOCK_BYTES) -> pa.Array:
+    """Each part of a long text is read after the end of the one before, and what that end gives alone is taken off."""
+
+    def margins_and_sizes(some: pa.Array) -> np.ndarray:
+        bags = SubwordBags(some)
+        return np.array([bags.sum_per_text(gram_margins[bags.buckets]), bags.sizes], float)
+
+    read, *later = parts(texts, part_bytes)
+    sums = margins_and_sizes(read)
+    for part in later:
+        end = read[0].as_py()[1 - max(_GRAM_LENGTHS) :]
+        read = framed(part, end, "")
+        sums += margins_and_sizes(read) - margins_and_sizes(pa.array([end]))
+    return pa.array(sigmoid(sums[0] / np.maximum(sums[1], 1) + bias))
