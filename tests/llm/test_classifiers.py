@@ -1,5 +1,6 @@
 import math
 import random
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,9 @@ import pytest
 from tests.llm.corpus import assert_extras_survive, documents, junk, prose
 from tests.support import rows_of
 from tocsin.llm import quality
+from tocsin.llm.arrays import GOLDEN
 from tocsin.llm.quality import QualityModel, fit_quality
-from tocsin.llm.texts import as_bytes
-from tocsin.llm.toxicity import SubwordBags, fit_toxicity
+from tocsin.llm.toxicity import fit_toxicity
 from tocsin.llm.training import sample_examples
 
 LABELS = "doc_id long, label int"
@@ -64,17 +65,36 @@ def test_chunks_cover_every_window_of_a_text(length):
     assert count >= 1 and all(any(window <= set(chunk) for chunk in chunks) for window in windows)
 
 
+def plain_logit(model, text):
+    """The network, one window and one chunk at a time."""
+    data = list(text.encode())
+    starts = sorted({*range(0, len(data) - 128, 120), max(len(data) - 128, 0)})
+    logits = []
+    for chunk in ((data[start : start + 128] + [256] * 128)[:128] for start in starts):
+        responses = [model.embedding[chunk[at : at + 5]].ravel() @ model.filters for at in range(124)]
+        pooled = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+        logits.append(np.maximum(pooled @ model.hidden + model.hidden_bias, 0) @ model.output + model.output_bias)
+    return float(np.mean(logits))
+
+
+def test_scores_and_the_training_loss_are_those_of_a_plain_pass_over_whole_texts(quality_model):
+    texts = ["", "é", prose(3, 1) + junk(1), junk(0) * 9 + prose(80, 2)]
+    logits = np.array([plain_logit(quality_model, text) for text in texts])
+    assert quality_model.score_block(pa.array(texts)).to_numpy() == pytest.approx(1 / (1 + np.exp(-logits)), abs=1e-4)
+    loss, _ = quality_model.loss_and_gradients(pa.array(texts), np.zeros(len(texts)))
+    assert loss == pytest.approx(np.logaddexp(0, logits).mean(), rel=1e-4)
+
+
 def test_the_network_gradients_match_finite_differences():
     model, generator = QualityModel(), np.random.default_rng(0)
     for name, values in vars(model).items():
         if isinstance(values, np.ndarray):
             setattr(model, name, values + 0.1 * generator.standard_normal(values.shape))
-    chunks = quality.cut_chunks(*as_bytes(pa.array([prose(9, 0), junk(0)])), np.array([0, 0, 1, 1]), np.arange(4) % 2)
-    labels = np.array([1, 0])
-    loss, gradients = model.loss_and_gradients(chunks, labels)
+    texts, labels = pa.array([prose(90, 0), junk(0), ""]), np.array([1, 0, 0])
+    loss, gradients = model.loss_and_gradients(texts, labels)
     for values, gradient in zip(model.parameters(), gradients, strict=True):
         values += (nudge := 1e-7 * generator.standard_normal(values.shape))
-        assert model.loss_and_gradients(chunks, labels)[0] - loss == pytest.approx((gradient * nudge).sum(), rel=1e-2)
+        assert model.loss_and_gradients(texts, labels)[0] - loss == pytest.approx((gradient * nudge).sum(), rel=1e-2)
         values -= nudge
 
 
@@ -85,11 +105,23 @@ def test_toxicity_of_unseen_texts_and_unseen_misspellings(toxicity_model):
         assert np.mean(score(pa.array([insulting(seed, insults) for seed in seeds])).to_numpy() >= 0.5) >= 0.95
 
 
+def plain_bag(text):
+    words = [f"<{word}>" for word in text.lower().split()]
+    grams = [word[at : at + size] for word in words for size in (3, 4, 5) for at in range(len(word) - size + 1)]
+    return [reduce(lambda state, char: (state + ord(char)) * int(GOLDEN) % 2**64, gram, 0) >> 44 for gram in grams]
+
+
+@pytest.mark.parametrize("part_bytes", [4, 9, 50])
+def test_reading_a_long_text_in_parts_changes_no_toxicity(toxicity_model, part_bytes):
+    text = pa.array([f"{prose(3, 0, 'cc').replace(' ', '')}{INSULTS[0]} {prose(4, 1)}"])
+    whole, in_parts = toxicity_model.scorer()(text), toxicity_model.scorer()(text, part_bytes)
+    assert 0 < whole[0].as_py() < 1 and in_parts[0].as_py() == pytest.approx(whole[0].as_py(), rel=1e-9)
+
+
 def test_a_toxicity_score_is_the_softmax_of_the_mean_embedding(toxicity_model):
     for sentences in (1, 4, 8, 16):
         text = f"{prose(sentences, 5)} {INSULTS[0]}"
-        bag = np.concatenate([SubwordBags(pa.array([word])).buckets for word in text.split()])
-        mean = toxicity_model.embeddings[bag].mean(axis=0, dtype=float)
+        mean = toxicity_model.embeddings[plain_bag(text)].mean(axis=0, dtype=float)
         logits = mean @ toxicity_model.output + toxicity_model.bias
         expected = math.exp(logits[1] - np.logaddexp(*logits))
         assert toxicity_model.scorer()(pa.array([text]))[0].as_py() == pytest.approx(expected, abs=1e-4)

@@ -25,8 +25,8 @@ CHUNK_STRIDE = 120
 _PADDING = 256
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 32
 
-_EPOCHS, _LEAST_STEPS, _RATE = 7, 300, 0.01
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
+_EPOCHS, _LEAST_STEPS, _RATE = 3, 300, 0.01
+_TEXTS_PER_STEP = 16
 _CHUNKS_PER_PASS = 32
 
 
@@ -45,6 +45,15 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray, texts: np.ndarray, numbers
     return chunks
 
 
+def _in_passes(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The number of chunks of each text, and all the chunks, a few at a time."""
+    data, offsets = as_bytes(texts)
+    counts = chunk_counts(np.diff(offsets))
+    holders, numbers = owners(counts), ranges(0, counts)
+    passes = (slice(start, start + _CHUNKS_PER_PASS) for start in range(0, len(holders), _CHUNKS_PER_PASS))
+    return counts, (cut_chunks(data, offsets, holders[some], numbers[some]) for some in passes)
+
+
 class QualityModel:
     """The network's weights. Until it has seen examples, it scores everything 0.5."""
 
@@ -62,25 +71,17 @@ class QualityModel:
 
     def score_block(self, texts: pa.Array) -> pa.Array:
         """The scores of some texts, to five decimals."""
-        data, offsets = as_bytes(texts)
-        counts = chunk_counts(np.diff(offsets))
-        holders, numbers = owners(counts), ranges(0, counts)
-        logits = np.empty(len(holders))
-        for start in range(0, len(holders), _CHUNKS_PER_PASS):
-            some = slice(start, start + _CHUNKS_PER_PASS)
-            _, responses = self._convolve(cut_chunks(data, offsets, holders[some], numbers[some]))
-            logits[some] = self._rate_chunks(responses.max(axis=0))[-1]
+        counts, passes = _in_passes(texts)
+        rated = [self._rate_chunks(self._convolve(chunks).max(axis=0))[-1] for chunks in passes]
+        logits = np.concatenate(rated, dtype=float)
         return pa.array(sigmoid(run_sums(logits, offsets_of(counts)) / counts).round(5))
 
     def learn(self, examples: Examples) -> QualityModel:
-        """Minimise the log loss. Each step estimates a text's mean from a few of its chunks, drawn anew."""
-        data, offsets = as_bytes(examples.texts)
+        """Minimise the log loss of whole texts. Every step reads all chunks of its texts."""
         batches = examples.batches(_TEXTS_PER_STEP, _EPOCHS, _LEAST_STEPS, self._random)
-        counts, optimizer = chunk_counts(np.diff(offsets)), Adam(self.parameters(), _RATE, len(batches))
-        for batch in batches:
-            holders = np.repeat(batch, _CHUNKS_PER_TEXT)
-            chunks = cut_chunks(data, offsets, holders, self._random.integers(counts[holders]))
-            optimizer.step(self.loss_and_gradients(chunks, examples.labels[batch])[1])
+        optimizer = Adam(self.parameters(), _RATE, len(batches))
+        for batch in map(np.unique, batches):
+            optimizer.step(self.loss_and_gradients(examples.texts.take(batch), examples.labels[batch])[1])
         self.output_bias += examples.log_odds_shift
         return self
 
@@ -88,30 +89,40 @@ class QualityModel:
         layers = [self.filters, self.filter_bias, self.hidden, self.hidden_bias, self.output, self.output_bias]
         return [self.embedding, *layers]
 
-    def loss_and_gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """The mean log loss of texts that are given as equally many chunks each, and its gradients."""
-        windows, responses = self._convolve(chunks)
-        peaks = responses.argmax(axis=0)
-        pooled, hidden, chunk_logits = self._rate_chunks(responses.max(axis=0))
-        logits = chunk_logits.reshape(len(labels), -1).mean(axis=1)
+    def loss_and_gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        """The mean log loss of some texts, and its gradients. Of a chunk, only each filter's peak is remembered."""
+        counts, passes = _in_passes(texts)
+        found = [self._peaks(chunks) for chunks in passes]
+        maxima, peak_bytes = map(np.concatenate, zip(*found))
+        pooled, hidden, chunk_logits = self._rate_chunks(maxima)
+        logits = run_sums(chunk_logits, offsets_of(counts)) / counts
 
-        to_logits = np.repeat(sigmoid(logits) - labels, len(chunks) // len(labels)).astype(hidden.dtype) / len(chunks)
+        to_logits = np.repeat((sigmoid(logits) - labels) / counts / len(labels), counts).astype(hidden.dtype)
         to_hidden = np.outer(to_logits, self.output) * (hidden > 0)
         to_peaks = to_hidden @ self.hidden.T * (pooled > 0)
-        rows = np.arange(len(chunks))[:, None]
-        to_filters = np.einsum("cfw,cf->wf", windows[peaks, rows], to_peaks)
-        peak_bytes = chunks[rows[:, :, None], peaks[:, :, None] + np.arange(FILTER_BYTES)].ravel()
-        to_bytes = (to_peaks[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING)
-        to_embedding = np.stack([np.bincount(peak_bytes, part, _PADDING + 1) for part in to_bytes.T], axis=1)
+        # How much each filter's peaks ask of each byte at each place of its window.
+        cells = (peak_bytes[:, :, place] * _FILTERS + np.arange(_FILTERS) for place in range(FILTER_BYTES))
+        pulls = np.stack([np.bincount(of.ravel(), to_peaks.ravel(), len(self.embedding) * _FILTERS) for of in cells])
+        pulls = pulls.reshape(FILTER_BYTES, -1, _FILTERS)
+        to_filters = (self.embedding.T @ pulls).reshape(self.filters.shape)
+        to_embedding = (pulls @ self.filters.reshape(FILTER_BYTES, _EMBEDDING, _FILTERS).mT).sum(axis=0)
         gradients = [to_embedding, to_filters, to_peaks.sum(axis=0), pooled.T @ to_hidden, to_hidden.sum(axis=0)]
         gradients += [to_logits @ hidden, to_logits.sum(keepdims=True)]
         return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
 
-    def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded windows and the filters' responses to them, by position and then by chunk."""
+    def _peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest response in each chunk, and the bytes that caused it."""
+        responses = self._convolve(chunks)
+        maxima = responses.max(axis=0)
+        peaks = ((responses == maxima) * np.arange(len(responses), dtype=np.uint8)[:, None, None]).max(axis=0)
+        windows = sliding_window_view(chunks.astype(np.int16), FILTER_BYTES, axis=1)
+        return maxima, windows[np.arange(len(chunks))[:, None], peaks]
+
+    def _convolve(self, chunks: np.ndarray) -> np.ndarray:
+        """The filters' responses to the embedded windows, by position and then by chunk."""
         embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::_EMBEDDING].swapaxes(0, 1).copy()
-        return windows, (windows.reshape(-1, len(self.filters)) @ self.filters).reshape(-1, len(chunks), _FILTERS)
+        return (windows.reshape(-1, len(self.filters)) @ self.filters).reshape(-1, len(chunks), _FILTERS)
 
     def _rate_chunks(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pooled = np.maximum(maxima + self.filter_bias, 0)
