@@ -3,9 +3,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import tuples_of
@@ -98,3 +100,13 @@ def test_notes_reach_their_rows(spark, monkeypatch, arrow_opens_folder):
     assert tuples_of(noted.dropna()) == [(number, number) for number in range(0, 300_000, 70_001)]
     assert noted.count() == 300_000
     assert noted.dropna()._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == arrow_opens_folder
+
+
+def test_notes_that_are_gone_are_an_error_and_not_an_empty_answer(spark, monkeypatch):
+    def list_a_shelf_that_is_not_there(uri):
+        pq.write_table(pa.table({"name": [f"shelf={1 << 20}"]}), f"{uri}/_manifest")
+
+    monkeypatch.setattr(addresses, "_write_manifest", list_a_shelf_that_is_not_there)
+    table = Addressed.of(spark.range(0, 3, 1, 1))
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        table.without(table.select().limit(0)).collect()

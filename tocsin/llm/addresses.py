@@ -7,10 +7,9 @@ where each task of the next scan picks up the ones for its own rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +29,9 @@ _POSITION_BITS = 36
 # One shelf holds the notes for this power of two of consecutive rows, which bounds what a task loads at once.
 _SHELF_BITS = 16
 
+# The first addresses of up to so many files are broadcast, at sixteen bytes each. More are joined.
+_MOST_BROADCAST_FILES = 1 << 23
+
 
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -54,8 +56,9 @@ class Addressed:
         place, address, file = docs.metadataColumn("_metadata"), unused_name(docs, "_row"), unused_name(docs, "_file")
         paths = docs.select(place["file_path"].alias("path")).distinct()
         first_address = F.shiftleft(F.row_number().over(Window.orderBy("path")).cast("long"), _POSITION_BITS)
-        # Sixteen bytes a file: less than the list of files that every Spark job keeps in memory anyway.
-        starts = F.broadcast(materialize(paths.select(F.xxhash64("path").alias(file), first_address.alias(address))))
+        starts = materialize(paths.select(F.xxhash64("path").alias(file), first_address.alias(address)))
+        if len(docs._jdf.inputFiles()) <= _MOST_BROADCAST_FILES:
+            starts = F.broadcast(starts)
         position = unused_name(docs, "_position")
         placed = docs.withColumns({file: F.xxhash64(place["file_path"]), position: place["row_index"]})
         rows = placed.join(starts, file).withColumn(address, F.col(address) + F.col(position))
@@ -95,6 +98,7 @@ class Addressed:
             return self.rows.join(materialize(packed.toDF(self.address, note)), self.address, "left"), note
         shelved = packed.withColumn("shelf", F.shiftright("row", _SHELF_BITS)).repartition("shelf")
         shelved.write.partitionBy("shelf").parquet(f"{folder}/shelves")
+        _write_manifest(f"{uri}/shelves")
         fetch = _note_reader(f"{uri}/shelves", packed.schema.toNullable())
         return evaluate_once(self.rows, note, fetch(self.address)), note
 
@@ -102,8 +106,12 @@ class Addressed:
 def _is_parquet_scan(docs: DataFrame) -> bool:
     """Whether each row stems from a different row of a Parquet file, and does so in every read."""
     plan = docs._jdf.queryExecution().analyzed()
-    steps = plan.toString().splitlines()
-    return plan.deterministic() and all(re.match(r"\W*(Project |Filter |Relation .* parquet$)", step) for step in steps)
+    source = plan
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    if source.nodeName() != "LogicalRelation" or source.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return False
+    return plan.deterministic() and source.relation().fileFormat().getClass().getSimpleName() == "ParquetFileFormat"
 
 
 def _arrow_sees(uri: str) -> bool:
@@ -114,8 +122,15 @@ def _arrow_sees(uri: str) -> bool:
         return False
 
 
+def _write_manifest(uri: str) -> None:
+    """List the shelves, so that a reader can tell a shelf without notes from one that was lost."""
+    store, path = fs.FileSystem.from_uri(uri)
+    names = [entry.base_name for entry in store.get_file_info(fs.FileSelector(path))]
+    pq.write_table(pa.table({"name": pa.array(names, pa.string())}), f"{path}/_manifest", filesystem=store)
+
+
 def _note_reader(uri: str, schema: StructType):
-    """A function from addresses to the notes that are filed under them."""
+    """A function from addresses to the notes that are filed under them. It fails if any of these are gone."""
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -123,11 +138,16 @@ def _note_reader(uri: str, schema: StructType):
         if store.get_file_info(path).type != fs.FileType.Directory:
             raise FileNotFoundError(f"{uri} must be in a folder that every executor can reach")
 
+        read = partial(pq.read_table, filesystem=store, partitioning=None, use_threads=False)
+        listed = read(f"{path}/_manifest")["name"]
+
         @lru_cache(maxsize=1)
         def shelf(number: int) -> pa.Table:
-            if store.get_file_info(folder := f"{path}/shelf={number}").type == fs.FileType.NotFound:
+            if pc.index(listed, name := f"shelf={number}").as_py() < 0:
                 return arrow_schema.empty_table()
-            return pq.read_table(folder, filesystem=store, schema=arrow_schema, partitioning=None, use_threads=False)
+            if not len(notes := read(f"{path}/{name}", schema=arrow_schema)):
+                raise FileNotFoundError(f"the notes in {uri}/{name} are gone")
+            return notes
 
         for rows in batches:
             start = 0
