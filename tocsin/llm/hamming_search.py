@@ -5,12 +5,13 @@ growing radius finds one more bit of whole distance with every table: a code tha
 than the radius in all of them. A query ends when its k-th verified distance is covered (Norouzi, Punjani and Fleet,
 "Fast Exact Search in Hamming Space with Multi-Index Hashing").
 
-Spark deals the codes into shards and the queries into blocks, searches each shard with each block, and merges the
-shards' best. Candidates never leave their task.
+Spark deals the codes into shards, each of which is shuffled and indexed once. The queries pass by every index in
+packed blocks, and the shards' best are merged. Candidates never leave their task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -55,23 +56,24 @@ def nearest_codes(
 
     Both tables have an integer ``id`` and a ``code``; all codes have equally many segments, and other columns are
     ignored. Ties go to the lesser id, and a query that is also an item finds itself. Rows with a null id or code
-    take no part, and repeated rows count once. An id with several codes stands for the least of them.
+    take no part, and repeated rows count once. An id with several codes stands for the least of them. Without
+    queries or without items, the result is empty.
     """
     queries = materialize(_one_code_per_id(queries))
     # Of items with equal codes, only the k least ids can ever win. Spark applies this limit before the shuffle.
     copy = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     items = materialize(_one_code_per_id(items).withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
 
-    shards = items.count() // shard_rows + 1
-    blocks = max(queries.count() // block_rows + 1, items.sparkSession.sparkContext.defaultParallelism // shards)
+    shards, blocks = items.count() // shard_rows + 1, queries.count() // block_rows + 1
 
-    def deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        dealt = rows.select("*", F.pmod(F.hash("id"), F.lit(own_count)).alias(own), everywhere.alias(other))
-        return dealt.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+    def packed(rows: DataFrame, count: int) -> DataFrame:
+        lots = rows.groupBy(F.pmod(F.hash("id"), F.lit(count)).alias("shard"))
+        return lots.agg(F.sort_array(F.collect_list(F.struct("id", "code"))).alias("members"))
 
-    meetings = deal(queries, "block", blocks, "shard", shards).cogroup(deal(items, "shard", shards, "block", blocks))
-    found = meetings.applyInArrow(partial(_search_shard, k), "query_id bigint, neighbor_id bigint, distance int")
+    passing = packed(queries, blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    together = packed(items, shards).selectExpr("*", "false as asks").union(passing.selectExpr("*", "true"))
+    lined_up = together.repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = lined_up.mapInArrow(partial(_search_shards, k), "query_id bigint, neighbor_id bigint, distance int")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
     return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
 
@@ -130,17 +132,16 @@ def _one_code_per_id(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("long"), "code").dropna().groupBy("id").agg(F.min("code").alias("code"))
 
 
-def _search_shard(k: int, queries: pa.Table, items: pa.Table) -> pa.Table:
-    def codes(rows: pa.Table) -> np.ndarray:
-        return rows["code"].combine_chunks().flatten().to_numpy().astype(np.uint16).reshape(len(rows), -1)
-
-    items, places, distances = items.sort_by("id"), *np.zeros((2, len(queries), 0), np.int64)
-    if len(queries) and len(items):
-        places, distances = MultiIndex(codes(items)).search(codes(queries), k)
-    return pa.table(
-        {
-            "query_id": np.repeat(queries["id"].to_numpy(), places.shape[1]),
-            "neighbor_id": items["id"].to_numpy()[places.ravel()],
-            "distance": distances.ravel().astype(np.int32),
-        }
-    )
+def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index each shard, and search it with the blocks of queries that follow it."""
+    indexed = None
+    for batch in batches:
+        for shard, asks, members in zip(batch["shard"].to_pylist(), batch["asks"].to_pylist(), batch["members"]):
+            ids, codes = members.values.flatten()
+            ids, codes = ids.to_numpy(), codes.flatten().to_numpy().astype(np.uint16).reshape(len(ids), -1)
+            if not asks:
+                indexed, item_ids, index = shard, ids, MultiIndex(codes)
+            elif shard == indexed:
+                places, distances = index.search(codes, k)
+                found = {"neighbor_id": item_ids[places.ravel()], "distance": distances.ravel().astype(np.int32)}
+                yield pa.record_batch({"query_id": np.repeat(ids, places.shape[1])} | found)
