@@ -69,6 +69,24 @@ def test_each_band_takes_its_lowest_pareto_ranks_on_top_of_the_whole_copies(plan
         assert max(ranks[1]) <= min(ranks[0])
 
 
+def test_sample_sizes_follow_from_the_sizes_and_the_target_alone(plan):
+    for rows in grouped([row for row in plan if row["size"]], lambda row: row["source"]).values():
+        whole, fraction = divmod(rows[0]["target"] / sum(row["size"] for row in rows), 1)
+        owed = 0
+        for _, band in sorted(grouped(rows, lambda row: -math.floor(4 * math.log2(row["size"]))).items()):
+            sizes = [row["size"] for row in band]
+            owed, per_pick = owed + fraction * sum(sizes), sum(size**2 for size in sizes) / sum(sizes)
+            picks = min(len(sizes), max(0, math.floor(owed / per_pick + 0.5)))
+            assert sum(row["copies"] - whole for row in band) == picks
+            owed -= picks * per_pick
+
+
+@pytest.mark.parametrize("rows, expected", [([], []), ([(1, "w " * 3_000_000)], [(3_000_000, 1)])])
+def test_an_empty_table_and_a_very_long_text(spark, rows, expected):
+    docs = documents(spark, rows)
+    assert tuples_of(plan_mix(docs, cyclic_weights(docs, [1])), "size", "copies") == expected
+
+
 def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(docs, plan):
     mixed = mix_sources(docs.repartition(7), cyclic_weights(docs, [5, 2, 1]))
     rows = rows_of(mixed)

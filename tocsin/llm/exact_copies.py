@@ -36,7 +36,8 @@ def mark_exact_copies(docs: DataFrame, *, spare_bits: int = 10) -> DataFrame:
 
     A group is the rows whose whole ``text`` is identical; null counts as empty. The greatest ``doc_id`` is kept,
     a null id ranks below all others, and of rows with equal ids exactly one is kept. Other columns pass through,
-    unless they have one of the three names. One in ``2 ** spare_bits`` unique texts is compared for nothing.
+    unless they have one of the three names. One in ``2 ** spare_bits`` unique texts is compared for nothing. Texts may
+    have any length, and an empty table stays empty.
     """
     table = Addressed.of(docs)
     return table.annotate(

@@ -73,8 +73,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) ->
     """Add to every row its ``size``, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
 
     ``weights`` holds ``(source, weight)``. Null is a source like any other. A source without a positive weight or
-    without words gets no copies, and an empty table stays empty. Repeated rows are sampled one by one. Other columns
-    pass through, unless they have one of the four names.
+    without words gets no copies, and an empty table stays empty. Repeated rows are sampled one by one, and of equal
+    ranks the row that is stored first wins. Texts may have any length. Other columns pass through, unless they have
+    one of the four names.
     """
     table, added = Addressed.of(docs), ["size", "source_size", "target", "copies"]
     notes = _decide(table, weights, rule).select("row", *added)

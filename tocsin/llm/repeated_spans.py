@@ -37,16 +37,17 @@ class SpanRule:
     So a few short phrases that meet again by chance are no span, and one very long sentence is. Only the shortest
     span from each sentence on and the shortest up to it are hashed, because these cover every longer one.
 
-    A passage of more than ``enough_words`` words that holds no such span gets one of ``stretch_words`` words.
+    A passage of more than ``enough_words`` words that holds no such span gets one of ``stretch_words`` words; with
+    None it gets none, and only whole sentences are ever cut.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 50
-    stretch_words: int = 32
+    stretch_words: int | None = 32
 
     def __post_init__(self):
-        if self.sentences < 1 or not 1 <= self.stretch_words <= self.enough_words:
+        if self.sentences < 1 or self.stretch_words is not None and not 1 <= self.stretch_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and a stretch between one word and enough_words")
 
     def spans(self, texts: pa.Array) -> pa.Array:
@@ -57,8 +58,8 @@ class SpanRule:
         text_bounds = np.searchsorted(bounds, words.offsets)
         sentence_of, text_of = owners(np.diff(bounds)), owners(np.diff(text_bounds))
 
-        kinds = self._sentence_runs(words, bounds, text_of), self._stretches(words, bounds, text_of)
-        found = np.concatenate(kinds, axis=1)
+        kinds = [self._sentence_runs, self._stretches] if self.stretch_words else [self._sentence_runs]
+        found = np.concatenate([kind(words, bounds, text_of) for kind in kinds], axis=1)
         first, stop, hashes, checks = found[:, np.argsort(found[0], kind="stable")]
         text, word_starts = text_of[sentence_of[first]], np.append(words.starts, len(data))
         small_fields = {
@@ -119,7 +120,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Every row stays, and a null text stays null. It gains ``removed_sentences``, which counts those cut in whole or in
     part, and ``removed_ranges``: where the cuts were in the UTF-8 bytes of the old text. Other columns pass through,
-    unless they have one of these names.
+    unless they have one of these names. Texts may have any length, and an empty table stays empty.
     """
     table = Addressed.of(docs)
     spans = materialize(table.select("doc_id", F.inline(over_blocks(rule.spans, _SPANS, "text"))))
