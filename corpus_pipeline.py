@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return whole rows with their columns unchanged, extra ones included, and an empty table stays empty. Between
-stages the rows are stored in the shared checkpoint folder, so a lost executor costs no earlier stage.
+last return whole rows with their columns unchanged, extra ones included, and an empty table stays empty. Every stage
+reads texts whole, however long they are. Between stages the rows are stored in the shared checkpoint folder, so a lost
+executor costs no earlier stage.
 """
 
 from __future__ import annotations
