@@ -90,6 +90,29 @@ def test_dropping_finds_the_classes_of_a_wide_group_without_comparing_all_its_ce
     assert 1 < len(kept) and len(tiles_compared) == 2 and sum(tiles_compared) < all_tiles / 4
 
 
+def test_an_empty_table_stays_empty(spark):
+    assert rows_of(jaccard_join(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("members", [200, 400])
+def test_a_tight_group_is_settled_once_and_its_outsiders_keep_their_links(spark, monkeypatch, members):
+    work, compare = {}, Comparison._compare
+
+    def count_work(comparison, cells, tiles):
+        work.update(tiles=tiles.distinct().count(), candidates=comparison._groups.count())
+        return compare(comparison, cells, tiles)
+
+    monkeypatch.setattr(set_comparison, "_CELL_SETS", 8)
+    monkeypatch.setattr(Comparison, "_compare", count_work)
+    texts = [edited(prose(40, "original"), 1, seed) for seed in range(members)]
+    outsiders = [edited(texts[seed], changes, -seed) for seed, changes in enumerate([6, 7, 7, 8, 20])]
+    rows = list(enumerate([*outsiders, *texts, *texts[:3]]))
+    found = rows_of(jaccard_join(documents(spark, rows), ChosenPath(bucket_limit=60)))
+    assert_matches_brute_force(found, rows)
+    assert any(0 < row["links"] < members / 2 for row in found)
+    assert work["candidates"] < 3 * members and work["tiles"] < 4 * members / 8
+
+
 def test_min_hash_tokens_agree_as_often_as_the_sets_overlap():
     texts = [numbered(start, start + length) for start in range(0, 30_000, 100) for length in (44, 54)]
     sets = gram_sets(pa.array(texts), 5)

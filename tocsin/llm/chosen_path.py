@@ -6,7 +6,8 @@ child. A bucket that is small is compared by brute force, and one whose members
 Independent runs are added until a pair at the threshold is found with the target probability, even at the greatest
 depth that any run reached. See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join".
 
-Splitting needs no bucket in one place, so a token that a third of all sets share is no burden on any task.
+Splitting needs no bucket in one place, so a token that a third of all sets share is no burden on any task. The first
+run goes ahead alone, and the dense groups that it finds are settled: later runs only add outsiders to them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.addresses import Addressed
@@ -29,9 +30,6 @@ from tocsin.scratch import materialize
 
 TOKENS = 128
 
-# The first runs are enough for this depth, which spares most inputs a second batch of them.
-_PLANNED_DEPTH = 6
-
 # Splitting stops at a mean similarity of this share of the threshold, as judged from about so many members.
 _DENSE_SHARE = 0.75
 _DENSITY_SAMPLE = 64
@@ -70,13 +68,17 @@ class ChosenPath:
 
         Each ``set_id`` of ``sets`` is the address of the row of ``embedded`` that has its ``tokens`` and ``sketch``.
         """
-        small, dense, runs, depth = [], [], 0, _PLANNED_DEPTH
-        while (needed := self.runs_needed(depth)) > runs:
-            for level, (small_here, dense_here) in enumerate(self._descend(embedded, sets, range(runs, needed)), 1):
+        small, dense, runs, depth = [], [], range(1), 1
+        grouped = sets.selectExpr("set_id", "bigint(null) as group")
+        while runs:
+            for level, (small_here, *dense_here) in enumerate(self._descend(embedded, grouped, runs), 1):
                 small.append(small_here)
-                dense.append(dense_here)
+                dense.extend(dense_here)
                 depth = max(depth, level)
-            runs = needed
+            if dense:
+                least_group = reduce(DataFrame.union, dense).groupBy("set_id").agg(F.min("group").alias("group"))
+                grouped = sets.select("set_id").join(least_group, "set_id", "left")
+            runs = range(runs.stop, self.runs_needed(depth))
         members = reduce(DataFrame.union, small).join(embedded.select("sketch").toDF("set_id", "sketch"), "set_id")
         buckets = members.groupBy("path").agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
         close = buckets.drop("path").mapInArrow(partial(_brute_force, self.threshold), "group bigint, set_id bigint")
@@ -95,42 +97,58 @@ class ChosenPath:
             raise ValueError(f"{TOKENS} tokens can't reach a recall of {self.recall} at {self.threshold}")
         return next(runs for runs in count(1) if chances @ (1 - survival) ** runs <= allowed)
 
-    def _descend(self, embedded: Addressed, sets: DataFrame, runs: range) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Split level by level, and yield the ``(path, set_id)`` of each level's small and of its dense buckets.
+    def _descend(self, embedded: Addressed, sets: DataFrame, runs: range) -> Iterator[list[DataFrame]]:
+        """Split level by level. ``sets`` has the dense ``group`` that earlier runs put a set into, or null.
 
-        Only paths and ids are shuffled. A set in a large bucket is told so where its tokens lie.
+        Each level yields the ``(path, set_id)`` of its small buckets and, if it has large ones, the ``(group, set_id)``
+        that its dense buckets add. Such a bucket joins the least group of its members, so those who are in that group
+        already cost no row. Only paths and ids are shuffled; a set that is split further is told so where it lies.
         """
-        tokens = embedded.noted(sets.selectExpr("set_id as row"), "tokens").toDF("set_id", "tokens")
-        splitting = tokens.withColumn("path", F.explode(F.lit(list(runs)).cast("array<bigint>")))
+        notes = sets.selectExpr("set_id as row", "group", f"sequence({runs[0]}L, {runs[-1]}L) as paths")
+        is_small, is_new = F.col("members") <= self.bucket_limit, F.expr("not group <=> nvl(least_group, path)")
+        is_sampled = F.pmod(F.xxhash64("path", "set_id"), "members") < _DENSITY_SAMPLE
         while True:
-            members = materialize(Groups(self._children(splitting), ["path"], "set_id").repeated())
-            small = members.where(F.col("members") <= self.bucket_limit).select("path", "set_id")
-            large = members.where(F.col("members") > self.bucket_limit)
-            if large.isEmpty():
-                yield small, small.limit(0)
+            buckets = Groups(materialize(self._children(embedded.noted(notes, "tokens"))), ["path"], "set_id")
+            is_settled = F.expr("count(group) = count(*) and min(group) = max(group)")
+            sizes = buckets.summarize(members=F.count("*"), least_group=F.min("group"), is_settled=is_settled)
+            sizes = materialize(sizes.where("members > 1 and not is_settled").drop("is_settled"))
+            members = materialize(buckets.join(sizes).where(is_small | is_new | is_sampled))
+            small, large = members.where(is_small).select("path", "set_id"), members.where(~is_small)
+            if sizes.where(~is_small).isEmpty():
+                yield [small]
+                return
+            judged = sizes.where(~is_small).join(self._judge(embedded, large.where(is_sampled)), "path", "left")
+            judged = materialize(judged.selectExpr("path", "salts", "nvl(is_dense, false) as is_dense"))
+            joining = Groups(large.where(is_new), ["path"], "set_id").join(judged.where("is_dense"), "semi")
+            yield [small, materialize(joining.selectExpr("nvl(least_group, path) as group", "set_id").distinct())]
+            if (loose := judged.where("not is_dense")).isEmpty():
                 return
-            notes = large.groupBy(F.col("set_id").alias("row")).agg(F.expr("collect_list((path, members)) as buckets"))
-            embedded = Addressed(materialize(embedded.noted(notes, "tokens")), "row")
-            crowded = embedded.select("tokens", F.inline("buckets")).withColumnRenamed("row", "set_id")
-            dense_paths, buckets = materialize(self._dense_paths(crowded)), Groups(crowded, ["path"], "set_id")
-            yield small, buckets.join(dense_paths, "semi").select("path", "set_id")
-            splitting = buckets.join(dense_paths, "anti")
+            splitting = buckets.join(loose, "semi").groupBy(F.col("set_id").alias("row"), "group")
+            notes = splitting.agg(F.collect_list("path").alias("paths"))
 
     def _children(self, splitting: DataFrame) -> DataFrame:
-        """Extend each set's ``path`` by its tokens at the positions that the path samples, 1 / threshold on average."""
-        fan_out = F.floor(1 / self.threshold + F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30))
-        drawn = splitting.withColumn("draw", F.explode(F.sequence(F.lit(1), fan_out)))
-        token = F.get("tokens", F.pmod(F.xxhash64("path", "draw"), F.lit(TOKENS)).cast("int"))
-        return drawn.select("set_id", F.xxhash64("path", "draw", token).alias("path"))
-
-    def _dense_paths(self, crowded: DataFrame) -> DataFrame:
-        """The large buckets that splitting wouldn't shrink. The sample decides only how a bucket is searched."""
-        drawn = crowded.withColumn("draw", F.pmod(F.xxhash64("path", "set_id"), "members"))
-        sample = drawn.where(F.col("draw") < _DENSITY_SAMPLE)
-        lined_up = sample.groupBy("path").agg(F.expr("array_sort(collect_list(struct(draw, tokens))).tokens as line"))
+        """Extend each of a set's ``paths`` by its tokens at the positions that it samples, 1 / threshold on average."""
+
+        def children(path: Column) -> Column:
+            def child(draw: Column) -> Column:
+                position = F.pmod(F.xxhash64(path, draw), F.lit(TOKENS)).cast("int")
+                return F.xxhash64(path, draw, F.get("tokens", position))
+
+            fan_out = F.floor(1 / self.threshold + F.pmod(F.xxhash64(path), F.lit(1 << 30)) / (1 << 30))
+            return F.transform(F.sequence(F.lit(1), fan_out), child)
+
+        path = F.explode(F.flatten(F.transform("paths", children)))
+        return splitting.select(F.col("row").alias("set_id"), "group", path.alias("path"))
+
+    def _judge(self, embedded: Addressed, sample: DataFrame) -> DataFrame:
+        """Whether each ``path`` ``is_dense``: splitting wouldn't shrink it. That decides only how it is searched."""
+        notes = sample.groupBy(F.col("set_id").alias("row")).agg(F.collect_list("path").alias("sampled_in"))
+        drawn = embedded.noted(notes, "tokens").withColumn("path", F.explode("sampled_in"))
+        line = F.expr("array_sort(collect_list(struct(xxhash64(path, row), tokens))).tokens as line")
         shared = "size(array_intersect(line[place - 1], line[place]))"
         total = f"if(size(line) < 2, 0, aggregate(sequence(1, size(line) - 1), 0, (sum, place) -> sum + {shared}))"
-        return lined_up.where(f"{total} > {_DENSE_SHARE * self.threshold * TOKENS} * (size(line) - 1)").select("path")
+        is_dense = f"{total} > {_DENSE_SHARE * self.threshold * TOKENS} * (size(line) - 1) as is_dense"
+        return drawn.groupBy("path").agg(line).selectExpr("path", is_dense)
 
 
 def _brute_force(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,8 @@ def jaccard_join(docs: DataFrame, search: ChosenPath = ChosenPath(), *, words: i
 
     Words are cut at ASCII white space and compared as they are. A text of fewer words is a single n-gram, and one
     that is null or has no words is linked to nothing. Null ids rank last, and of rows with equal ids one is kept.
-    Other columns pass through, unless they have one of the four names.
+    Texts may have any length, and an empty table stays empty. Other columns pass through, unless they have one of the
+    four names.
     """
     table = Addressed.of(docs)
     return table.annotate(

@@ -3,6 +3,10 @@
 Each set is put into one cell of bounded size, with others of its group. Two cells that share a group form a tile,
 which one task compares. So a pair is counted once, however many groups hold it. A task gives out only each set's
 number of links and a spanning forest, never the pairs.
+
+The sets of a large group are first compared with a pivot, and sorted into bands by their distance from it. Jaccard
+distance is a metric, so two bands near the pivot are linked all with all, and two bands far apart not at all. Their
+links are counted from the bands' sizes, and only the undecided pairs of bands get tiles.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.addresses import Addressed
-from tocsin.llm.arrays import hash_runs, merge_sets, owners, ranges
+from tocsin.llm.arrays import hash_runs, merge_sets, offsets_of, owners, ranges, run_sums
 from tocsin.llm.groups import Groups, connected_components
 from tocsin.llm.texts import as_bytes, blocks, find_words
 from tocsin.scratch import materialize
@@ -25,6 +29,13 @@ _CELL_SETS = 1 << 10
 # Where only classes are wanted, a group of more cells than this isn't compared all with all at once.
 _FEW_CELLS = 8
 
+# Sets that fill more cells than this together are sorted into bands, of which there are at most so many.
+_CELLS_WITHOUT_PIVOT = 2
+_BANDS = 256
+
+# Bounds on distances decide only with this margin, which far exceeds their rounding errors.
+_MARGIN = 1e-9
+
 _MATRIX_COLUMNS = 1 << 12
 
 
@@ -44,9 +55,19 @@ class Comparison:
         self._texts = materialize(texts.withColumnRenamed("row", "set_id"))
 
     def all_links(self) -> DataFrame:
-        """Every link. The tiles of a group grow with the square of its cells, as its links do."""
+        """Every link. A tight group costs linear work; tiles grow with the square of what its pivot leaves open."""
         cells = _cells(self._led)
-        return self._compare(cells, _all_tiles(self._groups.join(cells, "set_id").select("group", "cell").distinct()))
+        is_large = F.col("cells") > _CELLS_WITHOUT_PIVOT
+        if cells.where(is_large).isEmpty():
+            present = self._groups.join(cells, "set_id").select("group", "cell").distinct()
+            return self._compare(cells, _all_tiles(present))
+
+        banded = _in_bands(self._distances_from_pivots(cells.where(is_large)).join(self._led, "set_id"))
+        decided = _decided_bands(banded, 1 - self._settings[0])
+        cells = cells.where(~is_large).union(_cells(banded))
+        present = materialize(self._groups.join(cells, "set_id").select("group", "leader", "cell").distinct())
+        undecided = _leader_pairs(present).join(decided, ["one", "other"], "anti")
+        return self._compare(cells, _tiles_between(undecided, present)).union(_certain_links(banded, decided))
 
     def connecting_links(self) -> DataFrame:
         """Enough links to connect whatever all links connect, at linear cost for a large group of near copies.
@@ -71,18 +92,40 @@ class Comparison:
         led = Groups(rooted, ["root"], "set_id").with_summary(load=_load()).withColumn("leader", leader).drop("load")
         cells = _cells(materialize(led))
         present = materialize(members.join(cells, "set_id").select("group", "leader", "cell").distinct())
-        leaders = present.select("group", "leader").distinct()
-        pairs = leaders.toDF("group", "one").join(leaders.toDF("group", "other"), "group")
-        undecided = pairs.where("one <> other or one > 0").join(present.toDF("group", "one", "low"), ["group", "one"])
-        tiles = undecided.join(present.toDF("group", "other", "high"), ["group", "other"]).where("low <= high")
-        return found.union(self._compare(cells, tiles.select("low", "high")))
+        undecided = _leader_pairs(present).where("one <> other or one > 0")
+        return found.union(self._compare(cells, _tiles_between(undecided, present)))
+
+    def _distances_from_pivots(self, cells: DataFrame) -> DataFrame:
+        """Each set's ``distance`` from its leader's pivot: the n-grams that most sets in one of its cells hold."""
+
+        def consensus(cell: pa.Table) -> pa.Table:
+            grams, holders = np.unique(np.concatenate(_sets_of(cell, words)), return_counts=True)
+            return pa.table({"leader": cell["leader"][:1], "pivot": [grams[2 * holders > len(cell)].tobytes()]})
+
+        def measure(cell: pa.Table, pivots: pa.Table) -> pa.Table:
+            pivot, sets = np.frombuffer(pivots["pivot"][0].as_py(), np.uint64), _sets_of(cell, words)
+            sizes = np.array([len(grams) for grams in sets])
+            shared = run_sums(np.isin(np.concatenate(sets), pivot).astype(np.int64), offsets_of(sizes))
+            return pa.table({"set_id": cell["set_id"], "distance": 1 - shared / (sizes + len(pivot) - shared)})
+
+        words, places = self._settings[1], cells.select("leader", "cell").distinct()
+        members = self._texts.join(cells.select("set_id", "cell"), "set_id").groupBy("cell")
+        first_cells = cells.join(places.groupBy("leader").agg(F.min("cell").alias("cell")), ["leader", "cell"])
+        voters = self._texts.join(first_cells, "set_id").groupBy("leader")
+        pivots = materialize(voters.applyInArrow(consensus, "leader long, pivot binary"))
+        copies = Groups(materialize(places), ["leader"], "cell").join(pivots).groupBy("cell")
+        return materialize(members.cogroup(copies).applyInArrow(measure, "set_id long, distance double"))
 
     def _compare(self, cells: DataFrame, tiles: DataFrame) -> DataFrame:
         def compare(tile: pa.Table) -> pa.Table:
             return _compare_cells(tile, *settings)
 
         settings, sides = self._settings, F.explode(F.array_distinct(F.array("low", "high")))
-        members = self._texts.join(cells, "set_id").join(tiles.distinct().withColumn("cell", sides), "cell")
+        of_cells = tiles.withColumn("cell", sides).groupBy("cell").agg(F.expr("collect_set((low, high)) as tiles"))
+        # Texts learn their tiles where they lie, so they are shuffled only once.
+        notes = cells.join(of_cells, "cell").selectExpr("set_id as row", "cell", "copies", "tiles")
+        members = Addressed(self._texts, "set_id").noted(notes, "text")
+        members = members.selectExpr("row as set_id", "text", "cell", "copies", "inline(tiles)")
         return materialize(members.groupBy("low", "high").applyInArrow(compare, "set_id long, links long, root long"))
 
 
@@ -97,10 +140,52 @@ def _load() -> Column:
 
 
 def _cells(led: DataFrame) -> DataFrame:
-    """Deal the sets of each ``leader`` into as many cells as they fill."""
-    cell = F.xxhash64("leader", F.pmod(F.hash("set_id"), F.ceil(F.col("load") / _CELL_GRAMS)))
-    loaded = Groups(led, ["leader"], "set_id").with_summary(load=_load())
-    return materialize(loaded.select("set_id", "leader", "copies", cell.alias("cell")))
+    """Deal the sets of each ``leader`` into as many ``cells`` as they fill."""
+    counted = Groups(led, ["leader"], "set_id").with_summary(cells=F.ceil(_load() / _CELL_GRAMS))
+    cell = F.xxhash64("leader", F.pmod(F.hash("set_id"), "cells"))
+    return materialize(counted.select("set_id", "leader", "copies", "cells", cell.alias("cell")))
+
+
+def _in_bands(measured: DataFrame) -> DataFrame:
+    """Cut each leader's sets by distance into bands that fill a cell or more. The band becomes their ``leader``."""
+    levels = Groups(measured.withColumn("level", F.floor(F.col("distance") * _BANDS)), ["leader", "level"], "set_id")
+    nearer = F.sum("load").over(Window.partitionBy("leader").orderBy("level")) - F.col("load")
+    bands = levels.summarize(load=_load()).withColumn("band", F.xxhash64("leader", F.floor(nearer / _CELL_GRAMS)))
+    columns = ["set_id", "size", "copies", "distance", "leader as pivot", "band as leader"]
+    return materialize(levels.join(bands).selectExpr(columns))
+
+
+def _decided_bands(banded: DataFrame, reach: float) -> DataFrame:
+    """The bands ``one`` and ``other`` whose sets are all within ``reach`` of each other, and so ``linked``, or none."""
+    totals = "min(distance) as near", "max(distance) as far", "sum(copies) as copies", "min(set_id) as least"
+    bands = banded.groupBy("pivot", "leader").agg(*map(F.expr, totals))
+    linked = f"a.far + b.far < {reach - _MARGIN}"
+    apart = f"greatest(a.near - b.far, b.near - a.far) > {reach + _MARGIN}"
+    pairs = bands.alias("a").join(bands.alias("b"), "pivot").where(f"{linked} or {apart}")
+    columns = ["pivot", "a.leader as one", "b.leader as other", f"{linked} as linked", "b.copies", "b.least"]
+    return materialize(pairs.selectExpr(columns))
+
+
+def _certain_links(banded: DataFrame, decided: DataFrame) -> DataFrame:
+    """``(set_id, links, root)`` for the links between linked bands. These all connect through the innermost band."""
+    totals = "sum(copies) as reached", "bool_or(one = other) as with_itself", "min(least) as least"
+    bands = decided.where("linked").groupBy("pivot", F.col("one").alias("leader")).agg(*map(F.expr, totals))
+    bands = bands.withColumn("root", F.min("least").over(Window.partitionBy("pivot"))).drop("pivot")
+    linked = Groups(banded, ["leader"], "set_id").join(bands)
+    return materialize(linked.selectExpr("set_id", "reached - if(with_itself, copies, 0) as links", "root"))
+
+
+def _leader_pairs(present: DataFrame) -> DataFrame:
+    """From ``(group, leader, cell)`` to the leaders ``one`` and ``other`` that meet in each group."""
+    leaders = present.select("group", "leader").distinct()
+    return leaders.toDF("group", "one").join(leaders.toDF("group", "other"), "group")
+
+
+def _tiles_between(pairs: DataFrame, present: DataFrame) -> DataFrame:
+    """The ``(low, high)`` cells in which these pairs of leaders meet."""
+    lows = pairs.join(present.toDF("group", "one", "low"), ["group", "one"])
+    tiles = lows.join(present.toDF("group", "other", "high"), ["group", "other"])
+    return tiles.where("low <= high").select("low", "high")
 
 
 def _all_tiles(present: DataFrame) -> DataFrame:
@@ -118,12 +203,16 @@ def gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [np.append(some[:1], some[1:][some[1:] != some[:-1]]) for some in ordered]
 
 
+def _sets_of(members: pa.Table, words: int) -> list[np.ndarray]:
+    return [grams for block in blocks(members["text"].combine_chunks()) for grams in gram_sets(block, words)]
+
+
 def _compare_cells(members: pa.Table, threshold: float, words: int) -> pa.Table:
     """Compare all sets of one cell with those of another, or with each other."""
     members = members.sort_by("set_id")
     ids, copies, cell = (members[name].to_numpy() for name in ("set_id", "copies", "cell"))
     low, high = (np.flatnonzero(cell == members[side][0].as_py()) for side in ("low", "high"))
-    sets = [grams for block in blocks(members["text"].combine_chunks()) for grams in gram_sets(block, words)]
+    sets = _sets_of(members, words)
     sizes = np.array([len(grams) for grams in sets])
     shared = _intersections([sets[place] for place in low], [sets[place] for place in high])
     similar = shared / (sizes[low, None] + sizes[high] - shared) >= threshold
