@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, at, frame, rows_of, tuples_of
 from tocsin.files import OwnFolder
 from tocsin.scratch import materialize, scratch_scope, shared_folder
 from tocsin.sinks.csv import read_csv, write_csv
-from tocsin.sinks.tables import AppendTable, SnapshotTable, UpsertTable, in_parallel
+from tocsin.sinks.tables import AppendTable, KeyedTable, SnapshotTable, UpsertTable, in_parallel
 
 
 class Stopped(Exception):
@@ -104,3 +104,12 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     ) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_keyed_table_writes_only_changes_but_for_an_occasional_fold(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch_id, keys in [(0, [1, 2, 3]), (98, [1]), (98, [2]), (99, [4]), (130, [2]), (131, [1])]:
+        table.put(frame(spark, "key int, value int", [{"key": key, "value": batch_id} for key in keys]), batch_id)
+    assert [spark.read.parquet(commit).count() for commit in table.commits()] == [3, 1, 1, 4, 1]
+    assert tuples_of(table.read()) == [(1, 131), (2, 130), (3, 0), (4, 99)]
+    assert tuples_of(table.read(before=130)) == [(1, 98), (2, 0), (3, 0), (4, 99)]

@@ -8,7 +8,7 @@ A table has one writer at a time. Expiring superseded folders is left to the sto
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -41,10 +41,17 @@ def _number_of(commit: str) -> int:
 class CommitFolder:
     """A path with numbered commits below it. Without a ``schema``, the stored one is used."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._write_options = write_options or {}
 
     def commits(self, number: int | None = None) -> list[str]:
         """The finished commits, oldest first; only those with the given number if there is one."""
@@ -66,11 +73,14 @@ class CommitFolder:
                 return earlier[-1]
         return None
 
+    def next_number(self) -> int:
+        """The number that follows that of the newest finished commit."""
+        return _number_of(latest) + 1 if (latest := self.latest()) else 0
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and mark it as finished if the block succeeds."""
-        if number is None:
-            number = _number_of(latest) + 1 if (latest := self.latest()) else 0
+        number = self.next_number() if number is None else number
         folder = f"{self.path}/commit={number:010d}-{uuid.uuid4().hex[:12]}"
         yield folder
         files.touch(self.spark, f"{folder}/{_MARKER}")
@@ -79,7 +89,7 @@ class CommitFolder:
         self.schema = self.schema or rows.schema
         if number is None or not self.commits(number):
             with self.commit(number) as folder:
-                rows.write.partitionBy(*partition_by).parquet(folder)
+                rows.write.options(**self._write_options).partitionBy(*partition_by).parquet(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders and self.schema is None:
@@ -114,6 +124,15 @@ class AppendTable(CommitFolder):
         """All rows, or only those of some batches of a stream."""
         return self._read([commit for batch_id in batch_ids for commit in self.commits(batch_id)])
 
+    def read_latest(self, before: int) -> DataFrame:
+        """The rows of the last batch before some other that added any."""
+        latest = self.latest(before)
+        return self._read([latest] if latest else [])
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows that stream batch ``batch_id`` started from, however often it is retried."""
+        return self._read([commit for commit in self.commits() if _number_of(commit) < batch_id])
+
 
 class SnapshotTable(CommitFolder):
     """A table whose newest commit replaces all earlier ones."""
@@ -145,5 +164,43 @@ class UpsertTable(CommitFolder):
         stored = self._read([hours[hour] for hour in touched if hour in hours]).select(rows.columns)
         self._write(merge(stored.unionByName(rows)).withColumn("epoch_hour", epoch_hour), None, ["epoch_hour"])
 
-    def read(self) -> DataFrame:
-        return self._read(list(self._hours().values())).drop("epoch_hour")
+    def read(self, first_hour: int | None = None) -> DataFrame:
+        """All rows, or only those from some epoch hour on."""
+        folders = [folder for hour, folder in self._hours().items() if first_hour is None or hour >= first_hour]
+        return self._read(folders).drop("epoch_hour")
+
+
+class KeyedTable(CommitFolder):
+    """A table with one row per key, in which a commit holds only the rows that it changes.
+
+    So that reading never opens more than ``COMMITS_PER_FOLD`` commits, the first one in every range of so many
+    numbers holds all rows.
+    """
+
+    COMMITS_PER_FOLD = 100
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, version bigint")
+        self._keys = list(keys)
+
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add or replace these rows, of which no two have the same non-null keys."""
+        number = self.next_number() if batch_id is None else batch_id
+        latest = self.latest(before=number)
+        if latest and _number_of(latest) // self.COMMITS_PER_FOLD < number // self.COMMITS_PER_FOLD:
+            rows = rows.unionByName(self.read(before=number).join(rows, self._keys, "anti"))
+        self._write(rows.withColumn("version", F.lit(number).cast("long")), number)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` started from; perhaps ``only`` those that match a table."""
+        commits = []
+        if latest := self.latest(before):
+            since_fold = self._commits_starting(f"{_number_of(latest) // self.COMMITS_PER_FOLD:08d}")
+            commits = [commit for commit in since_fold if commit <= latest]
+        rows = self._read(commits)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "semi").select(rows.columns)
+        if len(commits) <= 1:
+            return rows.drop("version")
+        newest = F.max_by(F.struct(*rows.columns), "version").alias("newest")
+        return rows.groupBy(*self._keys).agg(newest).select("newest.*").drop("version")
