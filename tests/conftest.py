@@ -6,10 +6,11 @@ from tests import awkward_fleet
 from tests.support import write_tables
 from tocsin.operators.skew import MAX_GROUP_ROWS_SETTING
 from tocsin.session import build_session
+from tocsin.streaming.feeds import Feed
+from tocsin.streaming.service import Service
 
 # Tests write thousands of tiny local files, and every checksum or marker file beside them costs a process.
 FEWER_FILES = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -35,6 +36,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    session._jvm.org.apache.hadoop.fs.FileSystem.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return session
 
 
@@ -63,3 +65,13 @@ def max_group_rows(spark):
     """Call this with a small number to send ordinary groups down the path for heavy ones."""
     yield lambda rows: spark.conf.set(MAX_GROUP_ROWS_SETTING, str(rows))
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def service(spark, tmp_path):
+    return Service(spark, f"{tmp_path}/output")
+
+
+@pytest.fixture
+def feed_of(spark, tmp_path):
+    return lambda table: Feed(spark, f"{tmp_path}/inbox", table)

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -50,6 +51,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(feed, rows):
+    """Put a file of rows into a feed. It is hidden until it is whole."""
+    hidden = Path(feed.path) / f".{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(feed.table, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name[1:]))
+
+
 def _plain(table):
     utc = pa.timestamp("us", "UTC")
     columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]

@@ -1,19 +1,15 @@
 """What only a live job can get wrong: waiting long enough, not waiting too long, and being stopped."""
 
-import uuid
-from pathlib import Path
-
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_fleet
 from tests.plain_forest import plain_scores
 from tests.support import (
-    arrow_table,
     assert_same_rows,
     at,
+    deliver,
     frame,
     line,
     ns,
@@ -26,28 +22,14 @@ from tests.support import (
 from tocsin.operators.log_lines import Schedule
 from tocsin.plans import live
 from tocsin.plans.catalogue import QUERIES
-from tocsin.sinks.tables import AppendTable, SnapshotTable
+from tocsin.sinks.tables import AppendTable
 from tocsin.sources.tables import load
 from tocsin.streaming import alerts, logs, metrics
-from tocsin.streaming.feeds import BATCH_BYTES_SETTING, Feed
+from tocsin.streaming.feeds import BATCH_BYTES_SETTING
 from tocsin.streaming.outages import watch_for_outages
 from tocsin.streaming.service import Service
 
 
-@pytest.fixture
-def service(spark, tmp_path):
-    return Service(spark, f"{tmp_path}/output")
-
-
-@pytest.fixture
-def feed_of(spark, tmp_path):
-    return lambda table: Feed(spark, f"{tmp_path}/inbox", table)
-
-
-def deliver(feed, rows):
-    pq.write_table(arrow_table(feed.table, rows), Path(feed.path) / f"{uuid.uuid4().hex}.parquet")
-
-
 def trickle(service, feed, pieces):
     """Deliver the awkward fleet's table in pieces that are cut without regard to equal times, stopping after each."""
     rows = sorted(awkward_fleet.tables()[feed.table], key=lambda row: row[feed.arrival])
@@ -162,10 +144,10 @@ def test_a_sender_with_a_fast_clock_closes_no_window_early(service, feed_of):
 
 def test_silence_is_reported_while_the_stream_runs_and_once_despite_a_crash(service, feed_of, monkeypatch):
     feed = feed_of("log_lines")
-    silent = logs.alert_on_silence(service, feed)
+    silent, append = logs.alert_on_silence(service, feed), AppendTable.append
     deliver(feed, [line(10, host="dark"), *(line(second) for second in range(10, 1300, 100))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotTable, "replace", lambda *_: 1 / 0)
+        patch.setattr(AppendTable, "append", lambda *arguments: append(*arguments) or 1 / 0)
         service.run()
     service.run()
     expected = [("dark", at(600), "app", True)]
@@ -274,15 +256,16 @@ def test_a_job_with_an_inbox_picks_up_where_it_stopped_and_keeps_late_lines(spar
 def test_a_backfill_that_crashes_before_saving_its_state_resumes_exactly(
     spark, awkward_data, tmp_path, monkeypatch, name
 ):
-    replace = SnapshotTable.replace
+    append = AppendTable.append
 
-    def crash_on_the_second_state(table, rows, batch_id=None):
-        if table.latest():
+    def crash_after_the_second_alerts(table, rows, batch_id=None, *others):
+        is_second = table.path.endswith("_alerts") and table.latest()
+        append(table, rows, batch_id, *others)
+        if is_second:
             raise OSError("made-up failure of the store")
-        replace(table, rows, batch_id)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotTable, "replace", crash_on_the_second_state)
+        patch.setattr(AppendTable, "append", crash_after_the_second_alerts)
         QUERIES[name](spark, awkward_data, output=str(tmp_path))
     for _ in range(2):
         result = QUERIES[name](spark, awkward_data, output=str(tmp_path))

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.evaluation import evaluate_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "timeZone": "UTC",
+}
 
 
 def with_document(rows: DataFrame, text: str, schema: str, name: str = "document") -> DataFrame:

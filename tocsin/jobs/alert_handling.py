@@ -18,10 +18,11 @@ from tocsin.operators.routing import ON_CALL, with_recipients
 from tocsin.scratch import materialize, scratch_scope
 from tocsin.sinks.outbox import Outbox
 from tocsin.sinks.tables import AppendTable, in_parallel
-from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts
+from tocsin.sources.webhooks import firing_alerts
 
 KEY = ["alert_key"]
 
+_WEBHOOK_KEY = "concat(delivery_id, '|', alert_index)"
 _RCA_SCHEMA = ", ".join(f"{field} {'array<string>' if field == 'remediation' else 'string'}" for field in RCA_FIELDS)
 ALERT_SCHEMA = f"""
     alert_key string, alert_id string, delivery_id bigint, alert_index int, site string, service string,
@@ -51,21 +52,19 @@ class Surroundings:
     links: Sequence[str] = ()
 
 
-def _keyed(rows: DataFrame, *identity: str) -> DataFrame:
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
     """Add ``alert_key``, which is unique, and the short ``alert_id`` for people. Both are the same on every rerun."""
-    return rows.selectExpr("*", f"to_json(struct({', '.join(identity)})) as alert_key").withColumn(
-        "alert_id", short_hash("alert_key")
-    )
+    return rows.selectExpr("*", f"{key} as alert_key").withColumn("alert_id", short_hash("alert_key"))
 
 
 def keyed_webhook_alerts(deliveries: DataFrame) -> DataFrame:
     """The firing alerts of parsed deliveries, ready for ``enrich``."""
-    return _keyed(firing_alerts(deliveries), *WEBHOOK_ALERT)
+    return _keyed(firing_alerts(deliveries), _WEBHOOK_KEY)
 
 
 def keyed_check_alerts(alerts: DataFrame) -> DataFrame:
     """The detectors' alerts, ready for ``enrich``."""
-    return _keyed(alerts, "site", "metric_id", "unix_micros(ts) as ts")
+    return _keyed(alerts, "to_json(struct(site, metric_id, unix_micros(ts) as ts))")
 
 
 def enrich(alerts: DataFrame, surroundings: Surroundings) -> DataFrame:
@@ -76,7 +75,7 @@ def enrich(alerts: DataFrame, surroundings: Surroundings) -> DataFrame:
         alerts = materialize(alerts)
         replies = model_replies(alerts, KEY, surroundings.model)
     elif surroundings.recorded_replies is not None:
-        replies = latest_replies(_keyed(surroundings.recorded_replies, *WEBHOOK_ALERT), KEY)
+        replies = latest_replies(_keyed(surroundings.recorded_replies, _WEBHOOK_KEY), KEY)
     analysed = with_analysis(alerts, KEY, surroundings.rules, replies)
     return with_mail(with_recipients(analysed, surroundings.owners, surroundings.on_call), surroundings.links)
 

@@ -26,22 +26,31 @@ class BaselineRule(NamedTuple):
     weight_of_past: float = 0.8
     weight_of_run: float = 0.2
 
+    @property
+    def least_alerting_count(self) -> int:
+        """Below this count, a run raises no alert whatever the baseline."""
+        return min(self.new_at_least, self.spike_above + 1)
+
+    def step(self, now: int, count: int, average: float | None, alerted: int | None) -> tuple:
+        """The outcome of a run, and the average and the time of the last alert after it. Times are microseconds."""
+        if alerted is not None and now - alerted < self.cooldown_seconds * MICROS:
+            return "cooldown", average, alerted
+        if average is None:
+            outcome, average = "new_template" if count >= self.new_at_least else "learned", float(count)
+        else:
+            outcome = "spike" if count > max(average * self.spike_factor, self.spike_above) else "normal"
+            average = average * self.weight_of_past + count * self.weight_of_run
+        return outcome, average, now if outcome in ALERT_SEVERITIES else alerted
+
     def follower(self) -> Callable[..., tuple]:
         """A function that takes one pattern through its runs, starting from the saved state given with the first."""
-        state: tuple | None = None
+        state: Sequence | None = None
 
         def follow(now: int, count: int, *saved: float | int | None) -> tuple:
             nonlocal state
             before, alerted = state or saved
-            if alerted is not None and now - alerted < self.cooldown_seconds * MICROS:
-                outcome, after = "cooldown", before
-            elif before is None:
-                outcome, after = "new_template" if count >= self.new_at_least else "learned", float(count)
-            else:
-                outcome = "spike" if count > max(before * self.spike_factor, self.spike_above) else "normal"
-                after = before * self.weight_of_past + count * self.weight_of_run
-            state = after, now if outcome in ALERT_SEVERITIES else alerted
-            return before, after, outcome
+            outcome, *state = self.step(now, count, before, alerted)
+            return before, state[0], outcome, alerted
 
         return follow
 
@@ -53,7 +62,8 @@ def trace_baselines(
 
     During the cooldown after an alert a pattern neither alerts nor learns, so a long incident doesn't become the
     new normal. ``saved`` holds the ``avg_count`` and ``last_alert`` that patterns start from. A pattern has one row
-    per run, however many lines it has, so no group is heavy.
+    per run, however many lines it has, so no group is heavy. ``alerted_before`` is the epoch microsecond of the last
+    alert before the run; with ``avg_before``, it is all that undoing the run takes.
     """
     counts, inputs = counts.withColumn("_now", F.unix_micros("run_end")), ["_now", "line_count", "_average", "_alerted"]
     if saved is None:
@@ -61,7 +71,7 @@ def trace_baselines(
     else:
         start = saved.selectExpr(*keys, "avg_count as _average", "unix_micros(last_alert) as _alerted")
         counts = counts.join(start, list(keys), "left")
-    outputs = "avg_before double, avg_after double, outcome string"
+    outputs = "avg_before double, avg_after double, outcome string, alerted_before bigint"
     return scan_in_order(counts, keys, ["run_end"], inputs, outputs, rule.follower).drop("_now", "_average", "_alerted")
 
 

@@ -6,10 +6,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import HOUR, MINUTE, NANOS, RUN_SECONDS, epoch_nanos, from_nanos, period_end, period_start
+from tocsin.functions.clock import (
+    HOUR,
+    MINUTE,
+    NANOS,
+    RUN_SECONDS,
+    epoch_nanos,
+    floor_div,
+    from_nanos,
+    period_end,
+    period_start,
+)
 from tocsin.functions.labels import Matcher
 from tocsin.functions.patterns import unicode_regex
 from tocsin.functions.text import UNKNOWN, or_default, strip
@@ -25,6 +35,9 @@ LABEL_COLUMNS = ("site", "host", "container_name", "source", "compose_service")
 
 VOLUME_WINDOW_MINUTES = 5
 
+# A row that is dated more than so many seconds ahead comes from a wrong clock.
+MAX_LEAD_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -41,6 +54,10 @@ class Schedule:
         """The epoch second at which the last run at or before a nanosecond time ended."""
         return nanos // (self.interval * NANOS) * self.interval
 
+    def back_to_back(self) -> Schedule:
+        """The same runs without any overlap."""
+        return Schedule(self.interval, self.interval)
+
 
 def clean_lines(exported: DataFrame, *extra: str) -> DataFrame:
     """Turn exported lines into the log table: absent labels read 'unknown' and messages are stripped."""
@@ -57,6 +74,11 @@ def clean_lines(exported: DataFrame, *extra: str) -> DataFrame:
     ).withColumn("message_length", F.length("message"))
 
 
+def lead_micros() -> Column:
+    """By how many microseconds a line's own time is ahead of its arrival; negative for most."""
+    return floor_div("ts_ns", 1000) - F.unix_micros("received_at")
+
+
 def with_report(lines: DataFrame) -> DataFrame:
     """Add ``hour_start``, which with the host names the line's report."""
     return lines.withColumn("hour_start", period_start("ts_ns", HOUR))

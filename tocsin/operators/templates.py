@@ -147,7 +147,8 @@ def label_lines(
     """Add to lines with a ``run_end`` the ``template`` that each took when its turn came, and its ``template_id``.
 
     ``slot`` tells the templates of a bucket apart; it is null for a line that found its bucket full. Whoever has each
-    run's ``count`` of lines can pass these ``run_sizes``, which saves one reading of the lines.
+    run's ``count`` of lines can pass these ``run_sizes``, which saves one reading of the lines. Lines that have
+    their ``signature`` aren't masked again.
     """
     new_bucket = partial(_Bucket, similarity, capacity)
     scan, scan_slices = partial(_scan, new_bucket=new_bucket), partial(_scan_slices, new_bucket=new_bucket)
@@ -157,7 +158,8 @@ def label_lines(
 
     # Runs are counted before buckets because that needs no masking, which is the costly step.
     runs = split_heavy(lines, RUN, sizes=run_sizes)
-    signed = runs.map(lambda rows: with_signature(rows).withColumns(shape_of("signature")))
+    signed = runs if "signature" in lines.columns else runs.map(with_signature)
+    signed = signed.map(lambda rows: rows.withColumns(shape_of("signature")))
     labelled = signed.map(scan, scan_heavy_runs).union().drop("turned")
     is_empty = F.col("message") == ""
     return labelled.withColumns(
@@ -171,7 +173,9 @@ def label_lines(
 def _label_for_counting(lines: DataFrame, run_sizes: DataFrame | None = None) -> DataFrame:
     """The labelled lines that have tokens. A row stands for as many lines as its ``copies`` says, if it has any."""
     copies = "copies" if "copies" in lines.columns else "1 as copies"
-    return label_lines(lines.selectExpr(*RUN, *LINE_ORDER, copies), run_sizes=run_sizes).where("message <> ''")
+    signature = {"signature"} & set(lines.columns)
+    needed = lines.selectExpr(*RUN, *LINE_ORDER, copies, *signature)
+    return label_lines(needed, run_sizes=run_sizes).where("message <> ''")
 
 
 def count_templates(lines: DataFrame, run_sizes: DataFrame | None = None) -> DataFrame:

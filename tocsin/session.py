@@ -6,6 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Keyed state needs RocksDB. It keeps what live jobs remember on disk, and checkpoints only the changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these; they only make the jobs faster or their output easier to read.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,11 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A live job runs the same few hundred generated classes in every batch; by default only 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Keep what live jobs remember on disk instead of the heap, and checkpoint only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

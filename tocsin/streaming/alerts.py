@@ -16,6 +16,7 @@ from tocsin.sources.webhooks import WEBHOOK_ALERT, firing_alerts, parse_deliveri
 from tocsin.streaming.feeds import Feed, FeedClock
 from tocsin.streaming.logs import LATENESS_SECONDS, account_for_lateness, on_time
 from tocsin.streaming.metrics import each_alert_batch
+from tocsin.streaming.repeats import Repeats
 from tocsin.streaming.service import Service
 
 
@@ -32,55 +33,72 @@ def handle_readings(
     return job.alerts
 
 
+def _repeated_deliveries(service: Service) -> Repeats:
+    return Repeats(service, "delivery", "delivery_id", "received_at")
+
+
 def handle_webhooks(service: Service, feed: Feed, surroundings: Callable[[], Surroundings]) -> AppendTable:
     """Handle each webhook delivery once, as it arrives. ``surroundings`` is read anew for every batch."""
-    job = AlertHandling(service.spark, service.output)
-    deliveries = parse_deliveries(feed.rows())
-    service.each_result(
-        deliveries, "webhooks", lambda batch, batch_id: job.handle_deliveries(batch, surroundings(), batch_id)
-    )
+    job, repeats = AlertHandling(service.spark, service.output), _repeated_deliveries(service)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        calls = repeats.settle(batch, batch_id).where("is_first")
+        job.handle_deliveries(parse_deliveries(calls), surroundings(), batch_id)
+
+    service.each_result(repeats.sightings(feed.rows()), "webhooks", handle)
     return job.alerts
 
 
+def _coarsened(spans: DataFrame, batch_id: int) -> DataFrame:
+    """Merge the spans of batches ``low`` to ``high``, so that about 64 are left for every doubling of their age."""
+    level = F.expr(f"greatest(int(log2({batch_id} - low + 1)) - 6, 0)")
+    groups = spans.withColumn("level", level).groupBy("level", F.expr("shiftright(low, level)"))
+    ends = {"low": F.min, "high": F.max, "first_ns": F.min, "last_ns": F.max}
+    return groups.agg(*(end(name).alias(name) for name, end in ends.items())).select(*ends)
+
+
 def match_alerts_with_logs(service: Service, webhook_feed: Feed, log_feed: Feed) -> AppendTable:
     """Append each webhook alert's log context to ``alert_context`` once no on-time line can change it.
 
     A stream-stream join would pair every alert with every line of its site and lookback. Instead, lines pass
     straight into the table ``lines``, and deliveries wait in a table until the log feed has passed them. So no
     delivery is ever too late. ``line_spans`` knows the times in each batch of lines, and only the batches within the
-    alerts' lookback are opened.
+    alerts' lookback are opened. Older spans are merged ever more coarsely, so they stay few.
     """
     spark, output = service.spark, service.output
     schema = "delivery_id bigint, alert_index int, place int, selector int, ts_ns bigint, message string"
     context = AppendTable(spark, f"{output}/alert_context", schema)
     line_schema = "site string, labels map<string,string>, ts_ns bigint, message string"
     stored_lines = AppendTable(spark, f"{output}/lines", line_schema)
-    spans = SnapshotTable(spark, f"{output}/line_spans", "batch_id bigint, first_ns bigint, last_ns bigint")
+    spans = SnapshotTable(spark, f"{output}/line_spans", "low bigint, high bigint, first_ns bigint, last_ns bigint")
+    repeats = _repeated_deliveries(service)
     waiting = SnapshotTable(spark, f"{output}/waiting_deliveries", SCHEMAS[webhook_feed.table])
     log_clock, calls = FeedClock(spark, f"{output}/log_clock", log_feed), webhook_feed.rows()
 
     def attach(batch: DataFrame, batch_id: int) -> None:
         from_logs = batch.where("delivery_id is null")
         lines = on_time(from_logs).select("site", "labels", "ts_ns", "message")
-        span = lines.selectExpr(f"{batch_id}L", "min(ts_ns)", "max(ts_ns)").dropna()
-        pending = waiting.read(before=batch_id).union(batch.where("delivery_id is not null").select(calls.columns))
+        span = lines.selectExpr(f"{batch_id}L as low", f"{batch_id}L as high", "min(ts_ns)", "max(ts_ns)").dropna()
+        arrived = repeats.settle(batch.where("delivery_id is not null"), batch_id).where("is_first")
+        pending = waiting.read(before=batch_id).union(arrived.select(calls.columns))
         complete_until = F.lit(log_clock.advance(from_logs, batch_id)) - LATENESS_SECONDS * MICROS
         is_due = (F.unix_micros("received_at") < complete_until).eqNullSafe(True)
         in_parallel(
             spark,
             lambda: stored_lines.append(lines, batch_id),
-            lambda: spans.replace(spans.read(before=batch_id).union(span).repartition(1), batch_id),
+            lambda: spans.replace(_coarsened(spans.read(before=batch_id).union(span), batch_id), batch_id),
             lambda: waiting.replace(pending.where(~is_due), batch_id),
         )
         due = pending.where(is_due)
         first_ns, last_ns = due.agg(F.min(to_nanos("received_at")), F.max(to_nanos("received_at"))).first()
         if first_ns is not None:
             in_reach = f"last_ns >= {first_ns - LOOKBACK_MINUTES * MINUTE * NANOS} and first_ns <= {last_ns}"
-            batches = spans.read(before=batch_id + 1).where(in_reach).agg(F.collect_list("batch_id")).first()[0]
+            reached = spans.read(before=batch_id + 1).where(in_reach).collect()
+            batches = {number for some in reached for number in range(some.low, some.high + 1)}
             alerts = firing_alerts(parse_deliveries(due))
-            context.append(context_lines(alerts, WEBHOOK_ALERT, stored_lines.read(batches)), batch_id)
+            context.append(context_lines(alerts, WEBHOOK_ALERT, stored_lines.read(sorted(batches))), batch_id)
 
-    both = calls.dropDuplicates(["delivery_id"]).unionByName(log_feed.rows_and_heartbeats, allowMissingColumns=True)
+    both = repeats.sightings(calls).unionByName(log_feed.rows_and_heartbeats, allowMissingColumns=True)
     service.each_result(both, "context", attach)
     account_for_lateness(service, log_feed)
     return context

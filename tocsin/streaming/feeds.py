@@ -12,9 +12,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tocsin import files
 from tocsin.functions.clock import MICROS, epoch_nanos
+from tocsin.functions.documents import with_document
 from tocsin.sinks.tables import SnapshotTable
 from tocsin.sources.tables import SCHEMAS
 
@@ -22,6 +25,7 @@ from tocsin.sources.tables import SCHEMAS
 ARRIVAL_COLUMNS = {
     "log_lines": "received_at",
     "log_responses": "fetched_at",
+    "metric_responses": "fetched_at",
     "alert_webhooks": "received_at",
     "check_readings": "ts",
     "metric_samples": "ts",
@@ -39,12 +43,16 @@ DEFAULT_BATCH_BYTES_PER_CORE = 16 << 20
 
 END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
+_ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-def write_heartbeat(spark: SparkSession, folder: str, moment: datetime) -> None:
-    """Put a heartbeat into a folder: a file with the single column ``heartbeat``, which the table's own files lack."""
-    micros = epoch_nanos(moment) // 1000
-    beat = spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({micros}) as heartbeat")
-    beat.write.parquet(f"{folder}/heartbeat-{moment:%Y%m%d}-{uuid.uuid4().hex}")
+
+def deliver(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Put a batch's rows into a folder that a stream reads: by one rename, and only once if the batch is retried."""
+    spark, target = rows.sparkSession, f"{folder}/batch-{batch_id:010d}"
+    if not files.exists(spark, target):
+        rows.write.parquet(staged := f"{folder}-staging/{uuid.uuid4().hex}")
+        files.make_folder(spark, folder)
+        files.move(spark, staged, target)
 
 
 class Feed:
@@ -60,9 +68,15 @@ class Feed:
         self.disorder_seconds = max(int(disorder), 1)
         files.make_folder(spark, self.path)
 
-    def heartbeat(self, moment: datetime) -> None:
-        """Promise that no row will arrive with a time before ``moment``."""
-        write_heartbeat(self.spark, self.path, moment)
+    def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        """Write rows as files of this feed's format."""
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+    def heartbeat(self, moment: datetime, folder: str | None = None) -> None:
+        """Promise that no row will arrive with a time before ``moment``, by a file with the column ``heartbeat``."""
+        micros = epoch_nanos(moment) // 1000
+        beat = self.spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({micros}) as heartbeat")
+        self.write(beat, f"{folder or self.path}/heartbeat-{moment:%Y%m%d}-{uuid.uuid4().hex}")
 
     def close(self) -> None:
         """Promise that no more rows will arrive, so that everything still open is finished."""
@@ -71,11 +85,14 @@ class Feed:
     @cached_property
     def rows_and_heartbeats(self) -> DataFrame:
         """All that arrives, as a stream in which ``heartbeat`` is null for the table's own rows."""
-        reader = self.spark.readStream.schema(f"{SCHEMAS[self.table]}, heartbeat timestamp")
+        return self._reader().schema(f"{SCHEMAS[self.table]}, heartbeat timestamp").parquet(self.path)
+
+    def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if not self.in_portions:
             usual = DEFAULT_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader
 
     def rows(self) -> DataFrame:
         """The table's rows as a stream, read against its declared schema."""
@@ -105,6 +122,26 @@ class Feed:
         return marked.unionByName(brake, allowMissingColumns=True)
 
 
+class RawFeed(Feed):
+    """A feed of text files with one JSON object per line: a raw ``body`` as a string, beside its table's other columns.
+
+    Times are ISO texts, in UTC unless they name a zone. A heartbeat is the line ``{"heartbeat": time}``.
+    """
+
+    def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
+        rows.write.partitionBy(*partition_by).options(timeZone="UTC", timestampFormat=_ISO_MICROS).json(folder)
+
+    @cached_property
+    def rows_and_heartbeats(self) -> DataFrame:
+        """A line that isn't such an object, or lacks its id or time, has only nulls and its text in ``unreadable``."""
+        schema = f"{SCHEMAS[self.table]}, heartbeat timestamp"
+        lines = with_document(self._reader().text(self.path).where("trim(value) <> ''"), "value", schema)
+        key, arrival = (F.col("document")[name] for name in (StructType.fromDDL(schema).names[0], self.arrival))
+        is_sound = F.when(key.isNull(), F.isnotnull("document.heartbeat")).otherwise(arrival.isNotNull())
+        sides = F.when(is_sound, F.col("document")).alias("row"), F.when(~is_sound, F.col("value")).alias("unreadable")
+        return lines.select(*sides).select("row.*", "unreadable")
+
+
 class FeedClock:
     """The epoch microsecond before which all rows of a feed have arrived, batch by batch; None until anything has."""
 

@@ -8,10 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MICROS, NANOS, floor_div
+from tocsin.jobs.alert_ledger import plan_remediation
 from tocsin.jobs.ingest import fetched_lines, store_log_responses
-from tocsin.jobs.log_alerting import LogAlerting
-from tocsin.operators.baselines import baseline_alerts, trace_baselines, updated_baselines
+from tocsin.jobs.log_alerting import report_corrupt_states
+from tocsin.operators.baselines import baseline_alerts
+from tocsin.operators.digests import explained_digests
 from tocsin.operators.forest import ForestModel
+from tocsin.operators.log_alerts import (
+    LOG_ALERT_COLUMNS,
+    LOG_ALERT_SCHEMA,
+    RENDERED_ALERT_SCHEMA,
+    TEMPLATE,
+    all_alerts,
+    as_silence_alerts,
+    saved_baselines,
+)
 from tocsin.operators.log_anomalies import BURST_SECONDS, with_basic_features
 from tocsin.operators.log_lines import (
     CONTAINER,
@@ -19,29 +30,29 @@ from tocsin.operators.log_lines import (
     VOLUME_WINDOW_MINUTES,
     Schedule,
     clean_lines,
+    lead_micros,
+    with_every_run,
     with_line_rate,
     with_run,
 )
 from tocsin.operators.models import Model
 from tocsin.operators.report_sections import BURST_LINES
-from tocsin.operators.silence import silences, with_host_empty
-from tocsin.operators.templates import sign_lines
-from tocsin.scratch import materialize
+from tocsin.operators.silence import with_host_empty
+from tocsin.operators.templates import count_templates, sign_lines
+from tocsin.sinks.outbox import Outbox
 from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.sources.run_states import state_entries
 from tocsin.sources.tables import SCHEMAS
 from tocsin.streaming.feeds import Feed, FeedClock
-from tocsin.streaming.service import Service, SinkTable
+from tocsin.streaming.patterns import confirmed_silences, follow_baselines, watch_containers
+from tocsin.streaming.service import Relay, Service, SinkTable
 
 # A line that arrives more than this many seconds after its own time is too late for the live jobs.
 LATENESS_SECONDS = 600
 
 
-def _delay() -> Column:
-    return F.unix_micros("received_at") - floor_div("ts_ns", 1000)
-
-
 def _is_late() -> Column:
-    return _delay() > LATENESS_SECONDS * MICROS
+    return -lead_micros() > LATENESS_SECONDS * MICROS
 
 
 def on_time(exported: DataFrame) -> DataFrame:
@@ -109,7 +120,7 @@ def account_for_lateness(service: Service, feed: Feed) -> AppendTable:
         counted = per_run.agg(
             F.count_if(~_is_late()).alias("on_time_lines"),
             F.count_if(_is_late()).alias("late_lines"),
-            F.max(_delay()).alias("max_delay_us"),
+            F.max(-lead_micros()).alias("max_delay_us"),
         )
         in_parallel(
             service.spark,
@@ -162,51 +173,31 @@ def alert_on_silence(service: Service, feed: Feed) -> AppendTable:
     Any host's lines close a run for all hosts, and so does a heartbeat. So a host that has gone dark altogether is
     noticed too, even if it was the only one.
     """
-    spark = service.spark
     schema = "host string, run_end timestamp, container string, host_empty boolean, last_ts_ns bigint"
-    alerts = AppendTable(spark, f"{service.output}/silence_alerts", schema)
-    last_run = SnapshotTable(
-        spark, f"{service.output}/last_run", "host string, run_end timestamp, container string, last_ts_ns bigint"
-    )
+    alerts = AppendTable(service.spark, f"{service.output}/silence_alerts", schema)
 
-    def compare_runs(closed: DataFrame, batch_id: int) -> None:
-        end = closed.agg(F.max("run_end")).scalar()
-        present = last_run.read(before=batch_id).unionByName(closed.dropna())
-        in_parallel(
-            spark,
-            lambda: alerts.append(with_host_empty(silences(present, end), present), batch_id),
-            lambda: last_run.replace(present.where(F.col("run_end") == end), batch_id),
-        )
+    def append(watched: DataFrame, batch_id: int) -> None:
+        alerts.append(with_host_empty(confirmed_silences(watched), watched.where("finding = 'present'")), batch_id)
 
-    present = closed_runs(feed, clean_lines(on_time(feed.rows())), CONTAINER, F.max("ts_ns").alias("last_ts_ns"))
-    service.each_result(present, "silence", compare_runs)
+    service.each_result(_watched_containers(feed, Schedule()), "silence", append)
     return alerts
 
 
+def _watched_containers(feed: Feed, schedule: Schedule) -> DataFrame:
+    lines, last_line = clean_lines(on_time(feed.rows())), F.max("ts_ns").alias("last_ts_ns")
+    return watch_containers(closed_runs(feed, lines, CONTAINER, last_line, schedule.back_to_back()), schedule)
+
+
 def alert_on_signatures(service: Service, feed: Feed) -> AppendTable:
-    """Append new and spiking signatures to ``signature_alerts`` as runs close; averages go to ``baselines``."""
-    spark, keys = service.spark, ["host", "signature"]
-    alerts = AppendTable(
-        spark,
-        f"{service.output}/signature_alerts",
+    """Append new and spiking signatures to ``signature_alerts`` as runs close."""
+    schema = (
         "host string, run_end timestamp, signature string, alert_type string, severity string, line_count bigint, "
-        "avg_before double",
+        "avg_before double"
     )
-    baselines = SnapshotTable(
-        spark, f"{service.output}/baselines", "host string, signature string, avg_count double, last_alert timestamp"
-    )
-
-    def learn(counts: DataFrame, batch_id: int) -> None:
-        saved = baselines.read(before=batch_id)
-        trace = materialize(trace_baselines(counts.dropna(), keys, saved))
-        in_parallel(
-            spark,
-            lambda: alerts.append(baseline_alerts(trace).drop("avg_after"), batch_id),
-            lambda: baselines.replace(updated_baselines(trace, keys, saved), batch_id),
-        )
-
+    alerts, keys = AppendTable(service.spark, f"{service.output}/signature_alerts", schema), ["host", "signature"]
     counts = closed_runs(feed, sign_lines(clean_lines(on_time(feed.rows()))), keys, F.count("*").alias("line_count"))
-    service.each_result(counts, "signatures", learn)
+    raised = baseline_alerts(follow_baselines(counts, keys)).where("host is not null")
+    service.each_result(raised.drop("avg_after"), "signatures", alerts.append)
     return alerts
 
 
@@ -221,22 +212,65 @@ def alert_on_logs(
 ) -> AppendTable:
     """All of log alerting, live. ``container_states`` is called for every batch, so that it can read fresh looks.
 
+    One query mines the templates of the runs that close and times out silent containers. It relays a run's findings
+    all at once to a second one, which holds the baselines and sends out the alerts.
+    """
+    spark, output, saved = service.spark, service.output, state_entries(run_states)
+    alerts = AppendTable(spark, f"{output}/log_alerts", LOG_ALERT_SCHEMA)
+    findings = service.relay("findings", RENDERED_ALERT_SCHEMA)
+    _relay_findings(service, feed, findings, run_states, schedule)
+    account_for_lateness(service, feed)
+    service.next_stage()
+
+    def send_out(raised: DataFrame, batch_id: int) -> None:
+        in_parallel(
+            spark,
+            lambda: alerts.append(raised.select(LOG_ALERT_COLUMNS), batch_id),
+            lambda: Outbox(spark, output).queue_digests(explained_digests(raised, model, links), batch_id),
+            lambda: plan_remediation(raised, container_states(), output, batch_id, schedule),
+        )
+
+    found = findings.rows()
+    counts = found.where("alert_type is null").drop("alert_type", "severity", "avg_count", "message")
+    trace = follow_baselines(counts.withColumnRenamed("subject", "template_id"), TEMPLATE, saved_baselines(saved))
+    service.each_result(all_alerts(trace, found.where("alert_type is not null")), "log_alerts", send_out)
+    return alerts
+
+
+def _relay_findings(service: Service, feed: Feed, findings: Relay, run_states: DataFrame, schedule: Schedule) -> None:
+    """Relay the silences of the runs that close, and their template counts as rows without an ``alert_type``.
+
     Templates depend on the order of a run's lines, so the lines wait in the state store until their run closes.
     They are keyed by their whole content, which spreads even the busiest host evenly. Where runs overlap, the lines
     that later runs still see are kept once, in ``recent_lines``.
     """
-    job = LogAlerting(service.spark, service.output, model=model, schedule=schedule, links=links)
-    keys, back_to_back = [*CONTAINER, "ts_ns", "message"], Schedule(schedule.interval, schedule.interval)
-    runs = closed_runs(feed, clean_lines(on_time(feed.rows())), keys, F.count("*").alias("copies"), back_to_back)
-    recent = SnapshotTable(service.spark, f"{service.output}/recent_lines", runs.schema.toDDL())
-
-    def advance(closed: DataFrame, batch_id: int) -> None:
-        end = closed.agg(F.unix_seconds(F.max("run_end"))).first()[0]
-        lines = closed.dropna().unionByName(recent.read(before=batch_id))
-        job.advance(lines, run_states, container_states(), batch_id, closed_until=end)
-        if overlap := schedule.lookback - schedule.interval:
-            recent.replace(lines.where(F.col("ts_ns") >= (end - overlap) * NANOS), batch_id)
-
-    service.each_result(runs, "log_alerts", advance)
-    account_for_lateness(service, feed)
-    return job.alerts
+    keys, overlap = [*CONTAINER, "ts_ns", "message"], schedule.lookback - schedule.interval
+    arriving, copies = clean_lines(on_time(feed.rows())), F.count("*").alias("copies")
+    runs = closed_runs(feed, arriving, keys, copies, schedule.back_to_back())
+    schema = "host string, container string, ts_ns bigint, message string, copies bigint, counted_until bigint"
+    recent = SnapshotTable(service.spark, f"{service.output}/recent_lines", schema)
+
+    def relay(closed: DataFrame, batch_id: int) -> None:
+        bounds = "min(run_end) filter (where host is not null)", "max(run_end) filter (where finding <> 'ended')"
+        first, end = closed.select(*map(F.unix_seconds, map(F.expr, bounds))).first()
+        silent, is_first = confirmed_silences(closed).drop("last_ts_ns"), recent.latest(before=batch_id) is None
+        if end is None or is_first and first is None:
+            return
+        if is_first:
+            report_corrupt_states(run_states, service.output)
+            known = state_entries(run_states).where("entry_kind = 'container'")
+            expected = known.selectExpr("host", f"timestamp_seconds({first}) as run_end", "entry_name as container")
+            silent = silent.union(expected.join(closed.where("finding = 'present'"), expected.columns, "anti"))
+
+        fresh = closed.select(*keys, "copies").dropna()
+        lines = fresh.unionByName(recent.read(before=batch_id), allowMissingColumns=True)
+        is_due = f"unix_seconds(run_end) <= {end} and nvl(unix_seconds(run_end) > counted_until, true)"
+        counts = count_templates(with_every_run(lines, schedule).where(is_due))
+        counts = counts.withColumnRenamed("template_id", "subject")
+        findings.send(counts.unionByName(as_silence_alerts(silent, schedule), allowMissingColumns=True), batch_id)
+        if overlap or is_first:
+            still_seen = lines.where(F.col("ts_ns") >= (end - overlap) * NANOS)
+            recent.replace(still_seen.withColumn("counted_until", F.lit(end).cast("long")), batch_id)
+
+    both = runs.unionByName(_watched_containers(feed, schedule), allowMissingColumns=True)
+    service.each_result(both, "findings", relay)

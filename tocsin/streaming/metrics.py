@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MICROS, MINUTE
@@ -21,42 +21,39 @@ from tocsin.operators.detectors import (
     HISTORY,
     READING,
     ZSCORE_REPORT,
-    clean_readings,
     flag_readings,
     score_readings,
 )
-from tocsin.operators.ordering import top_rows
 from tocsin.operators.series import RATE_MINUTES, counter_windows
 from tocsin.operators.skew import Transform
 from tocsin.scratch import materialize
-from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.sinks.tables import AppendTable, KeyedTable, in_parallel
 from tocsin.sources.tables import SCHEMAS
 from tocsin.streaming.feeds import Feed
-from tocsin.streaming.progress import Step, each_step
+from tocsin.streaming.progress import Memory, each_due
 from tocsin.streaming.service import BatchHandler, Service
 
 _READING_SCHEMA = SCHEMAS["check_readings"]
 
+# More than the last alert is remembered, so that one with a wrong time doesn't displace a cooldown that still runs.
+_ALERTS_REMEMBERED = 4
 
-def _each_due(service: Service, feed: Feed, name: str, assess: Callable[[DataFrame, Transform, int], None]) -> None:
+
+def _is_due(time: str) -> Column:
+    return F.unix_micros(time).between(F.col("due_from"), F.col("due_until"))
+
+
+def _each_reading(service: Service, feed: Feed, name: str, assess: Callable[[DataFrame, Transform, int], None]) -> None:
     """Hand over each batch's due readings with their history, and a filter that takes the history out of results."""
 
-    def advance(step: Step) -> None:
+    def handle(readings: DataFrame, batch_id: int) -> None:
         def only_new(assessed: DataFrame) -> DataFrame:
-            recent = assessed.where(F.unix_micros("ts") >= step.since_micros).join(step.marks, CHECK)
-            return recent.where("nvl(ts > done_until, true)").select(assessed.columns)
-
-        in_time = step.rows.where("is_done or nvl(ts > done_until, true)")
-        is_due = F.expr("is_done or nvl(ts <= due_until, false)")
-        readings = in_time.where(is_due).select(READING)
-        history = top_rows(clean_readings(readings), CHECK, [F.desc("ts")], HISTORY)
-        in_parallel(
-            service.spark,
-            lambda: assess(readings, only_new, step.batch_id),
-            lambda: step.remember(done=history, waiting=in_time.where(~is_due)),
-        )
+            spans = readings.select(*CHECK, "due_from", "due_until").distinct()
+            return assessed.join(spans, CHECK).where(_is_due("ts")).select(assessed.columns)
+
+        assess(readings.select(READING), only_new, batch_id)
 
-    each_step(service, feed, name, CHECK, lambda polls: polls.where(is_finite("value")), advance)
+    each_due(service, feed, name, feed.rows().where(is_finite("value")), CHECK, Memory(times=HISTORY), handle)
 
 
 def track_zscores(service: Service, feed: Feed) -> AppendTable:
@@ -67,31 +64,33 @@ def track_zscores(service: Service, feed: Feed) -> AppendTable:
     def score(readings: DataFrame, only_new: Transform, batch_id: int) -> None:
         table.append(only_new(score_readings(readings)).selectExpr(ZSCORE_REPORT), batch_id)
 
-    _each_due(service, feed, "zscores", score)
+    _each_reading(service, feed, "zscores", score)
     return table
 
 
 def each_alert_batch(service: Service, feed: Feed, checks: DataFrame, isolation: bool, handle: BatchHandler) -> None:
     """Hand ``handle`` the alerts of every batch that has any, in the shape that ``apply_cooldown`` gives."""
-    schema = "site string, metric_id string, last_alert bigint"
-    last_alerts = SnapshotTable(service.spark, f"{service.output}/last_alerts", schema)
+    schema = "site string, metric_id string, alerted array<bigint>"
+    cooldowns = KeyedTable(service.spark, f"{service.output}/cooldowns", schema, CHECK)
+    quiet = COOLDOWN_SECONDS * MICROS
+    cooled_down = f"nvl(forall(alerted, time -> abs(unix_micros(ts) - time) >= {quiet}), true)"
+    remembered = f"slice(array_prepend(nvl(alerted, array()), newest), 1, {_ALERTS_REMEMBERED}) as alerted"
 
     def alert(readings: DataFrame, only_new: Transform, batch_id: int) -> None:
-        earlier = last_alerts.read(before=batch_id)
-        cooled_down = f"last_alert is null or unix_micros(ts) - last_alert >= {COOLDOWN_SECONDS * MICROS}"
+        earlier = cooldowns.read(before=batch_id)
         candidates = flag_readings(readings, checks, isolation).map(
-            lambda flagged: only_new(flagged).join(earlier, CHECK, "left").where(cooled_down).drop("last_alert")
+            lambda flagged: only_new(flagged).join(earlier, CHECK, "left").where(cooled_down).drop("alerted")
         )
         alerts = materialize(apply_cooldown(candidates))
         if not alerts.isEmpty():
-            times = earlier.union(alerts.select(*CHECK, F.unix_micros("ts"))).groupBy(*CHECK)
+            times = alerts.groupBy(*CHECK).agg(F.unix_micros(F.max("ts")).alias("newest"))
             in_parallel(
                 service.spark,
                 lambda: handle(alerts, batch_id),
-                lambda: last_alerts.replace(times.agg(F.max("last_alert").alias("last_alert")), batch_id),
+                lambda: cooldowns.put(times.join(earlier, CHECK, "left").selectExpr(*CHECK, remembered), batch_id),
             )
 
-    _each_due(service, feed, "check_alerts", alert)
+    _each_reading(service, feed, "check_alerts", alert)
 
 
 def alert_on_breaches(service: Service, feed: Feed, checks: DataFrame) -> AppendTable:
@@ -115,23 +114,10 @@ def _track_rates(
     """
     table = AppendTable(service.spark, f"{service.output}/{name}", schema)
 
-    def held_after(mark: str) -> str:
-        return f"unix_micros(ts) > unix_micros({mark}) - {RATE_MINUTES * MINUTE * MICROS}"
-
-    def advance(step: Step) -> None:
-        samples = step.rows.where("not is_done")
-        due = "nvl(window_end > done_until, true) and window_end <= due_until"
-        rates = materialize(counter_windows(samples.drop("is_done")).where(due))
-        ends = step.marks.selectExpr("site", "done_until as ts").union(rates.select("site", "window_end"))
-        # The second case keeps a site's windows whole after one of its clocks has jumped ahead.
-        still_needed = f"nvl({held_after('due_until')}, true) or ts <= done_until and {held_after('done_until')}"
-        in_parallel(
-            service.spark,
-            lambda: table.append(combine(rates), step.batch_id),
-            lambda: step.remember(ends.groupBy("site").agg(F.max("ts").alias("ts")), samples.where(still_needed)),
-        )
+    def append(samples: DataFrame, batch_id: int) -> None:
+        table.append(combine(counter_windows(samples).where(_is_due("window_end"))), batch_id)
 
-    each_step(service, feed, name, ["site"], select, advance)
+    each_due(service, feed, name, select(feed.rows()), ["site"], Memory(seconds=RATE_MINUTES * MINUTE), append)
     return table
 
 

@@ -1,87 +1,225 @@
 """Following a feed of timed rows key by key, so that no sender's clock can harm another sender.
 
 A watermark is one time for a whole query. Readings and samples carry only their senders' own times, so one clock
-that runs ahead would end everything for everyone. Here each key is finished by its own rows instead. What it must
-remember lies in a table, as rows, so that a key with very many of them is spread over many tasks like any batch.
+that runs ahead would end everything for everyone. Here a key is finished only by its own rows and by heartbeats.
+
+That takes two steps with keyed state. The first keeps each key's ``Timeline``, and sees only summaries. The second
+keeps the rows, packed, in lanes: an ordinary key has one, and a key with much of the feed has many, in many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+from zlib import crc32
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from tocsin.functions.clock import MICROS
-from tocsin.operators.skew import Transform
-from tocsin.scratch import materialize, scratch_scope
-from tocsin.sinks.tables import AppendTable, SnapshotTable, in_parallel
+from tocsin.operators.log_lines import MAX_LEAD_SECONDS
+from tocsin.sinks.tables import AppendTable, in_parallel
 from tocsin.streaming.feeds import Feed
-from tocsin.streaming.service import Service
+from tocsin.streaming.keyed import by_key, clocked_by
+from tocsin.streaming.service import BatchHandler, Service
+from tocsin.streaming.timeline import Span, Timeline
 
-# A key that sends nothing is finished up to so many seconds before the median time of what the others send.
-PATIENCE_SECONDS = 600
+# How many seconds a sender's time may jump ahead before its rows are held back.
+LEAD_SETTING = "spark.tocsin.maxLeadSeconds"
 
+# A key gets one lane for every so many rows that it has in an Arrow batch.
+_ROWS_PER_LANE = 128
 
-@dataclass(frozen=True)
-class Step:
-    """One batch together with what was remembered before it.
+_SUMMARY = "lanes int, arrivals array<array<bigint>>, lane int, packed binary"
+_VERDICT = "lane int, " + ", ".join(f"{name} array<array<bigint>>" for name in ("closed", "due", "held", "finished"))
+_RELEASE = "role string, due_from bigint, due_until bigint"
 
-    ``marks`` has a row per key: it is ``done_until`` its newest finished row, and is ``due_until`` the time up to
-    which nothing more is awaited. ``rows`` carry these marks too, and ``is_done`` if they were remembered as
-    finished. ``since_micros`` is the earliest time of those that weren't.
-    """
 
-    rows: DataFrame
-    marks: DataFrame
-    since_micros: int
-    batch_id: int
-    memory: SnapshotTable
+class Memory(NamedTuple):
+    """What a result needs of the time before it: so many ``times`` with rows, and so many ``seconds``."""
+
+    times: int = 0
+    seconds: int = 0
 
-    def remember(self, done: DataFrame, waiting: DataFrame) -> None:
-        """Store the rows that the next step starts from."""
-        flagged = (rows.withColumn("is_done", F.lit(rows is done)) for rows in (waiting, done))
-        together = DataFrame.unionByName(*flagged, allowMissingColumns=True)
-        self.memory.replace(together.select(self.memory.schema.names), self.batch_id)
+    def start(self, times: np.ndarray, moment: int) -> int:
+        """The earliest time that results from ``moment`` on need, given the sorted distinct ``times`` of all rows."""
+        before = np.searchsorted(times, moment)
+        return times[max(before - self.times, 0) : before].min(initial=moment - self.seconds * MICROS)
 
 
-def each_step(
-    service: Service, feed: Feed, name: str, keys: Sequence[str], select: Transform, advance: Callable[[Step], None]
+def each_due(
+    service: Service, feed: Feed, name: str, rows: DataFrame, keys: Sequence[str], memory: Memory, handle: BatchHandler
 ) -> None:
-    """Hand ``advance`` the rows that ``select`` takes of every batch. It must call the step's ``remember``.
+    """Hand ``handle`` those of a feed's ``rows`` that fall due, together with their ``memory``.
 
-    A row that comes when its key is already done beyond its time is also kept in the table ``<name>_late``.
+    Rows have a ``ts`` and a ``value``; of rows that differ only in value, the greatest counts. They gain the epoch
+    microseconds ``due_from`` and ``due_until``, and every time lies between these in one batch only. A row that comes
+    when its time is finished is also kept in ``<name>_late``, and one that is held back for a jump in ``<name>_ahead``.
     """
-    spark, schema = service.spark, select(feed.rows()).withColumn("is_done", F.lit(False)).schema
-    memory = SnapshotTable(spark, f"{service.output}/{name}_memory", schema)
-    late = AppendTable(spark, f"{service.output}/{name}_late")
+    spark, keys = service.spark, list(keys)
+    lead_seconds = int(spark.conf.get(LEAD_SETTING, str(MAX_LEAD_SECONDS)))
+    lead = max(lead_seconds, feed.disorder_seconds + memory.seconds) * MICROS
+    timed = rows.withColumn("ts", F.unix_micros("ts"))
+    layout, key_fields = to_arrow_schema(timed.schema.toNullable()), _nullable_ddl(rows.select(keys))
+    summary = StructType.fromDDL(f"{key_fields}, {_SUMMARY}")
+    packs = timed.mapInArrow(partial(_pack, keys, lead, layout, to_arrow_schema(summary)), summary)
+
+    summaries = clocked_by(packs.drop("lane", "packed"), feed.rows_and_heartbeats.select("heartbeat"))
+    follower = _Follower(keys, lead, feed.disorder_seconds * MICROS)
+    verdicts = by_key(summaries, keys, follower, f"{key_fields}, {_VERDICT}", timers=True)
+    lanes = verdicts.unionByName(packs.drop("lanes", "arrivals"), allowMissingColumns=True)
+    releases = by_key(lanes, [*keys, "lane"], _Lane(layout, memory), f"{_RELEASE}, packed binary")
+    released = releases.mapInArrow(partial(_unpack, layout), f"{_nullable_ddl(timed)}, {_RELEASE}")
+    side_tables = {role: AppendTable(spark, f"{service.output}/{name}_{role}") for role in ("late", "ahead")}
+    feed.has_watermark = True
 
-    @scratch_scope()
     def take(batch: DataFrame, batch_id: int) -> None:
-        fresh = select(batch.where("heartbeat is null").drop("heartbeat"))
-        known = memory.read(before=batch_id).selectExpr("*", "false as is_fresh")
-        rows = known.unionByName(fresh.selectExpr("*", "false as is_done", "true as is_fresh"))
-        promised, usual, since = (
-            rows.unionByName(batch.select("heartbeat").dropna(), allowMissingColumns=True)
-            .selectExpr(
-                "unix_micros(max(heartbeat)) - 1",
-                f"percentile_approx(unix_micros(ts), 0.5) filter (where is_fresh) - {PATIENCE_SECONDS * MICROS}",
-                "unix_micros(min(ts) filter (where not is_done))",
-            )
-            .first()
-        )
-        if since is None:
+        def keep(role: str) -> None:
+            side_tables[role].append(batch.where(F.col("role") == role).select(rows.columns), batch_id)
+
+        due = batch.where("role = 'due'").drop("role")
+        in_parallel(spark, lambda: handle(due, batch_id), *(partial(keep, role) for role in side_tables))
+
+    service.each_result(released.withColumn("ts", F.timestamp_micros("ts")), name, take)
+
+
+class _Follower(StatefulProcessor):
+    """Keeps a key's timeline, and tells all its lanes what each batch or heartbeat has changed."""
+
+    def __init__(self, keys: list[str], lead: int, disorder: int):
+        self._keys, self._tolerances = keys, (lead, disorder)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._spans = handle.getListState("spans", "low bigint, high bigint, is_finished boolean")
+        self._counts = handle.getValueState("counts", "lanes int, doubts int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        (timeline, lanes), arrivals = self._load(), []
+        for row in rows:
+            lanes = max(lanes, row.lanes)
+            arrivals += row.arrivals
+        closed, was_waiting = timeline.finished, bool(timeline.stretches)
+        due, held = timeline.take(arrivals)
+        if timeline.stretches and not was_waiting:
+            self._handle.registerTimer(timerValues.getCurrentWatermarkInMs() or 1)
+        return self._announce(key, timeline, lanes, closed=closed, due=due, held=held)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        (timeline, lanes), promised = self._load(), timerValues.getCurrentWatermarkInMs()
+        closed, due = timeline.finished, timeline.promise(promised * 1000)
+        if timeline.stretches:
+            self._handle.registerTimer(promised + 1)
+        return self._announce(key, timeline, lanes, closed=closed, due=due, held=[])
+
+    def _load(self) -> tuple[Timeline, int]:
+        lanes, doubts = self._counts.get() or (0, 0)
+        timeline = Timeline(*self._tolerances, doubts=doubts)
+        for low, high, is_finished in self._spans.get() if lanes else ():
+            (timeline.finished if is_finished else timeline.stretches).append((low, high))
+        return timeline, lanes
+
+    def _announce(self, key: tuple, timeline: Timeline, lanes: int, **changes: list[Span]) -> Iterator[Row]:
+        self._counts.update((lanes, timeline.doubts))
+        self._spans.put([(*span, True) for span in timeline.finished] + [(*span, False) for span in timeline.stretches])
+        verdict = dict(zip(self._keys, key), finished=timeline.finished, **changes)
+        return (Row(lane=lane, **verdict) for lane in range(lanes))
+
+
+class _Lane(StatefulProcessor):
+    """Keeps a part of a key's rows: those that wait, and the memory before the end of each finished span."""
+
+    def __init__(self, layout: pa.Schema, memory: Memory):
+        self._layout, self._memory = layout, memory
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._kept = handle.getValueState("rows", "packed binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        fresh, verdicts = [], []
+        for row in rows:
+            if row.packed is None:
+                verdicts.append(row)
+            else:
+                fresh.append(_read(row.packed, self._layout))
+        due = [span for verdict in verdicts for span in verdict.due]
+        # A key has two verdicts if a heartbeat follows its rows in one batch. Spans only grow, which tells their order.
+        verdicts.sort(key=lambda verdict: sum(high - low for low, high in [*verdict.closed, *verdict.finished]))
+        for role, spans in ("late", verdicts[0].closed), ("ahead", verdicts[0].held):
+            for part in fresh:
+                yield from _release(part, _within(part["ts"].to_numpy(), spans), role)
+
+        stored = [_read(packed, self._layout) for packed in self._kept.get() or ()]
+        if not stored + fresh:
             return
-        own = F.expr(f"unix_micros(max(ts) filter (where is_fresh)) - {feed.disorder_seconds * MICROS}")
-        due = F.timestamp_micros(F.greatest(F.coalesce(own, F.lit(usual)), F.lit(promised)))
-        done = F.expr("max(ts) filter (where is_done)")
-        marks = materialize(rows.groupBy(*keys).agg(done.alias("done_until"), due.alias("due_until")))
-        marked = rows.join(marks, list(keys))
-        in_parallel(
-            spark,
-            lambda: advance(Step(marked.drop("is_fresh"), marks, since, batch_id, memory)),
-            lambda: late.append(marked.where("is_fresh and ts <= done_until").select(fresh.columns), batch_id),
-        )
-
-    service.each_batch(feed.rows_and_heartbeats, name, take)
+        together = _one_per_time(stored + fresh) if fresh else stored[0]
+        times = together["ts"].to_numpy()
+        start, finished = partial(self._memory.start, np.unique(times)), verdicts[-1].finished
+        for low, high in due:
+            if _within(times, [(low - self._memory.seconds * MICROS, high)]).any():
+                yield from _release(together, _within(times, [(start(low), high)]), "due", low, high)
+        needed = ~_within(times, finished) | _within(times, [(start(high + 1), high) for _, high in finished])
+        self._kept.update((_packed(together.filter(needed)),))
+
+
+def _nullable_ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def _within(times: np.ndarray, spans: Sequence[Span]) -> np.ndarray:
+    inside = np.zeros(len(times), bool)
+    for low, high in spans:
+        inside |= (low <= times) & (times <= high)
+    return inside
+
+
+def _release(rows: pa.RecordBatch, chosen: np.ndarray, role: str, low: int = 0, high: int = 0) -> Iterator[Row]:
+    if chosen.any():
+        yield Row(role=role, due_from=low, due_until=high, packed=_packed(rows.filter(chosen)))
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    return rows.serialize().to_pybytes()
+
+
+def _read(packed: bytes, layout: pa.Schema) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(packed), layout)
+
+
+def _one_per_time(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    names = parts[0].column_names
+    groups = pa.Table.from_batches(parts).group_by([name for name in names if name != "value"], use_threads=False)
+    greatest = groups.aggregate([("value", "max")]).rename_columns({"value_max": "value"})
+    return greatest.select(names).combine_chunks().to_batches()[0]
+
+
+def _pack(
+    keys: list[str], lead: int, layout: pa.Schema, summary: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per key and Arrow batch, with its rows ``packed`` and their stretches as ``arrivals``."""
+    for batch in filter(len, batches):
+        batch, packs = _one_per_time([batch.cast(layout)]).sort_by("ts"), []
+        numbered = pa.table(batch.select(keys).append_column("places", pa.array(np.arange(len(batch)))))
+        groups = numbered.group_by(keys, use_threads=False).aggregate([("places", "list")])
+        for key, places in zip(groups.select(keys).to_pylist(), groups["places_list"]):
+            own, lanes = batch.take(places.values), (len(places) - 1) // _ROWS_PER_LANE + 1
+            times = own["ts"].to_numpy()
+            lane = crc32(own["value"].to_numpy(), crc32(times)) % lanes
+            stretches = np.split(times, np.flatnonzero(np.diff(times) > lead) + 1)
+            arrivals = [(some[0], some[-1], len(some)) for some in stretches]
+            packs.append(key | {"lanes": lanes, "arrivals": arrivals, "lane": lane, "packed": _packed(own)})
+        yield pa.RecordBatch.from_pylist(packs, summary)
+
+
+def _unpack(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        parts = [_read(packed, layout) for packed in batch["packed"].to_pylist()]
+        rows = pa.concat_batches(parts)
+        labels = batch.drop_columns("packed").take(np.repeat(np.arange(len(parts)), list(map(len, parts))))
+        yield pa.record_batch(rows.columns + labels.columns, rows.column_names + labels.column_names)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tocsin import files
 from tocsin.sinks.tables import CommitFolder
 from tocsin.sources.tables import equal_periods
-from tocsin.streaming.feeds import END_OF_TIME, Feed, write_heartbeat
+from tocsin.streaming.feeds import END_OF_TIME, Feed
 from tocsin.streaming.service import Service
 
 # The mean size of a portion. The first figure bounds what each state store holds, and the second a whole batch.
@@ -36,8 +36,8 @@ def _stage(rows: DataFrame, feed: Feed, at_least: int, ending: datetime) -> list
         first, width = equal_periods(rows, feed.arrival, portions)
         portion = F.expr(f"lpad((unix_micros({feed.arrival}) - {first}) div {width}, 8, '0')")
         with staging.commit() as folder:
-            rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)
-            write_heartbeat(feed.spark, f"{folder}/portion={portions - 1:08d}", ending)
+            feed.write(rows.withColumn("portion", portion), folder, "portion")
+            feed.heartbeat(ending, f"{folder}/portion={portions - 1:08d}")
             files.touch(feed.spark, f"{folder}/{content}")
     elif not files.exists(feed.spark, f"{staging.latest()}/{content}"):
         raise ValueError(

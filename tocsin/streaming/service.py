@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tocsin import files
 from tocsin.scratch import materialize, scratch_scope
+from tocsin.session import STATE_SETTINGS
+from tocsin.streaming.feeds import deliver
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -31,16 +35,35 @@ class SinkTable:
         return self.spark.read.schema(self.schema.toDDL()).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class Relay:
+    """A folder through which one query hands rows to the next. What one batch sends is never read in parts."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def send(self, rows: DataFrame, batch_id: int) -> None:
+        deliver(rows.to(StructType.fromDDL(self.schema)), self.path, batch_id)
+
+    def rows(self) -> DataFrame:
+        files.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Service:
@@ -48,14 +71,21 @@ class Service:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
-        self.before_start: list[Callable[[], None]] = []
-        self._writers: list[DataStreamWriter] = []
+        self._stages: list[list[DataStreamWriter]] = [[]]
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        self._writers.append(writer)
+        self._stages[-1].append(writer)
         return writer
 
+    def relay(self, name: str, schema: str) -> Relay:
+        """A relay. Call :meth:`next_stage` between adding the query that sends to it and the one that reads it."""
+        return Relay(self.spark, f"{self.output}/{name}", schema)
+
+    def next_stage(self) -> None:
+        """Let the queries that are added from now on catch up only after those before them."""
+        self._stages.append([])
+
     def append(self, rows: DataFrame, name: str) -> SinkTable:
         """Append a stream to the table ``name``, exactly once."""
         table = SinkTable(self.spark, f"{self.output}/{name}", rows.schema)
@@ -81,28 +111,32 @@ class Service:
         self.each_batch(rows, name, store_and_handle)
 
     @contextmanager
-    def running(
-        self, every: str | None = None, settings: Mapping[str, str] | None = None
+    def _started(
+        self, writers: list[DataStreamWriter], settings: Mapping[str, str], **trigger: str | bool
     ) -> Iterator[list[StreamingQuery]]:
-        """Run the queries during a block: at the interval ``every`` or, without one, until they have caught up.
-
-        ``settings`` apply to these queries only.
-        """
-        for prepare in self.before_start:
-            prepare()
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = []
         try:
-            with _starting, _settings(self.spark, settings or {}):
-                for writer in self._writers:
+            with _starting, _settings(self.spark, {**STATE_SETTINGS, **settings}):
+                for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:
                 query.stop()
 
+    def running(
+        self, every: str, settings: Mapping[str, str] | None = None
+    ) -> AbstractContextManager[list[StreamingQuery]]:
+        """Run all queries at the interval ``every`` during a block. ``settings`` apply to these queries only."""
+        return self._started(list(chain(*self._stages)), settings or {}, processingTime=every)
+
     def run(self, every: str | None = None) -> None:
-        """Run the queries to their end. If one fails, the others are stopped and its error is raised."""
-        with self.running(every) as queries:
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+        """Run for good at the interval ``every`` or, without one, until all queries have caught up.
+
+        If one fails, the others are stopped and its error is raised.
+        """
+        stages = [self.running(every)] if every else [self._started(one, {}, availableNow=True) for one in self._stages]
+        for stage in stages:
+            with stage as queries:
+                while queries:
+                    queries = [query for query in queries if not query.awaitTermination(1)]
