@@ -3,8 +3,11 @@
 A definition is a JSON object. It takes the series of one ``metric`` whose labels pass its ``matchers``, a list of
 ``[label, test, operand]``. At every whole minute, each series gives a result over the last ``window_seconds``: its
 latest value if ``kind`` is 'gauge', else its 'rate' or 'increase' as a counter. ``combine`` says how a site's results
-become the value of the check ``metric_id``, and ``threshold``, ``severity``, ``service`` and ``description`` are as
-in the catalogue of polled checks.
+become the value of the check ``metric_id``, which ``scale`` multiplies. ``threshold``, ``severity``, ``service`` and
+``description`` are as in the catalogue of polled checks.
+
+With the ``kind`` 'ratio' or 'quantile', a definition instead has the fields of that formula in ``operators.formulas``.
+A site's value is then the greatest of its series, and without a ``threshold`` the check raises no alerts.
 """
 
 from __future__ import annotations
@@ -23,15 +26,18 @@ from tocsin.functions.clock import MINUTE
 from tocsin.functions.evaluation import no_rows
 from tocsin.functions.labels import Matcher
 from tocsin.functions.patterns import is_regex
+from tocsin.functions.text import UNKNOWN, lookup
 from tocsin.operators.detectors import CHECK
+from tocsin.operators.formulas import Operand, Quantile, Ratio
 from tocsin.operators.series import counter_windows, finite_samples, resample
 from tocsin.scratch import materialize
 
 KINDS = ("gauge", "rate", "increase")
 COMBINATIONS = {"maximum": F.max, "minimum": F.min, "sum": F.sum, "mean": F.avg}
+FORMULAS = {"ratio": Ratio, "quantile": Quantile}
 
+_RESULT_SCHEMA = "site string, metric_id string, series string, ts timestamp, outcome string, value double"
 _CATALOGUE_SCHEMA = "metric_id string, threshold double, severity string, service string, description string"
-_VALUE_SCHEMA = "site string, metric_id string, ts timestamp, series_count bigint, value double"
 
 
 class Definition(NamedTuple):
@@ -45,6 +51,7 @@ class Definition(NamedTuple):
     severity: str = "warning"
     description: str = ""
     matchers: Sequence[Sequence[str]] = ()
+    scale: float = 1
 
     def selects(self) -> Column:
         """Whether a scraped row belongs to one of the check's series."""
@@ -52,6 +59,17 @@ class Definition(NamedTuple):
         return reduce(and_, tests, F.col("metric") == self.metric)
 
 
+class _FormulaCheck(NamedTuple):
+    """The fields that a definition has beside those of its formula."""
+
+    metric_id: str
+    kind: str
+    threshold: float | None = None
+    service: str = UNKNOWN
+    severity: str = "warning"
+    description: str = ""
+
+
 def _is_matcher(spark: SparkSession, parts: object) -> bool:
     match parts:
         case [str(), "=" | "!=", str()]:
@@ -61,25 +79,54 @@ def _is_matcher(spark: SparkSession, parts: object) -> bool:
     return False
 
 
-def _problem_of(spark: SparkSession, entry: object) -> str | None:
-    """Why something is no valid definition."""
+def _is_valid(spark: SparkSession, name: str, value: object) -> bool:
+    match name:
+        case "combine":
+            return value in list(COMBINATIONS)
+        case "window_seconds":
+            return type(value) is int and value > 0 and value % MINUTE == 0
+        case "threshold" | "scale" | "offset" | "absent_numerator":
+            return type(value) in (int, float) and math.isfinite(value)
+        case "quantile":
+            return type(value) in (int, float) and 0 < value <= 1
+        case "matchers":
+            return isinstance(value, list) and all(_is_matcher(spark, parts) for parts in value)
+        case "on" | "sum_by":
+            return isinstance(value, list) and all(isinstance(label, str) for label in value)
+        case "numerator" | "denominator" | "buckets":
+            return _problem_of(spark, value, Operand) is None
+    return isinstance(value, str)
+
+
+def _problem_of(spark: SparkSession, entry: object, *shapes: type[NamedTuple]) -> str | None:
+    """Why something isn't an object with valid values for the fields of these tuples."""
     if not isinstance(entry, dict):
         return "is not an object"
-    fields = Definition._field_defaults | entry
-    if odd := sorted(fields.keys() ^ Definition._fields):
+    names = [name for shape in shapes for name in shape._fields]
+    optional = {name for shape in shapes for name in shape._field_defaults}
+    if odd := sorted((entry.keys() | optional) ^ set(names)):
         return f"has missing or unknown fields: {', '.join(odd)}"
-    seconds, threshold, matchers = fields["window_seconds"], fields["threshold"], fields["matchers"]
-    valid = {name: isinstance(value, str) for name, value in fields.items()} | {
-        "kind": fields["kind"] in KINDS,
-        "combine": fields["combine"] in list(COMBINATIONS),
-        "window_seconds": type(seconds) is int and seconds > 0 and seconds % MINUTE == 0,
-        "threshold": type(threshold) in (int, float) and math.isfinite(threshold),
-        "matchers": isinstance(matchers, list | tuple) and all(_is_matcher(spark, parts) for parts in matchers),
-    }
-    invalid = [name for name in Definition._fields if not valid[name]]
+    valid = {name: _is_valid(spark, name, entry[name]) for name in names if name in entry}
+    valid["kind"] = _FormulaCheck in shapes or entry["kind"] in KINDS
+    invalid = [name for name in valid if not valid[name]]
     return f"has an invalid {' and '.join(invalid)}" if invalid else None
 
 
+def _shapes_of(entry: object) -> tuple[type[NamedTuple], ...]:
+    kind = entry.get("kind") if isinstance(entry, dict) else None
+    return (_FormulaCheck, FORMULAS[kind]) if kind in list(FORMULAS) else (Definition,)
+
+
+def _filled(shape: type[NamedTuple], entry: dict) -> NamedTuple:
+    own = {name: entry[name] for name in shape._fields if name in entry}
+    return shape(**{name: Operand(**value) if isinstance(value, dict) else value for name, value in own.items()})
+
+
+def _catalogue_row(check: Definition | _FormulaCheck) -> tuple:
+    threshold = None if check.threshold is None else float(check.threshold)
+    return check.metric_id, threshold, check.severity, check.service, check.description or check.metric_id
+
+
 class DeclaredChecks:
     """The valid definitions of a list as a ``catalogue``, and the ``problems`` of the others.
 
@@ -89,31 +136,46 @@ class DeclaredChecks:
     def __init__(self, spark: SparkSession, entries: object):
         if not isinstance(entries, list):
             raise ValueError("check definitions must come as a JSON list")
-        self._checks: dict[str, Definition] = {}
+        self._checks: dict[str, Definition | _FormulaCheck] = {}
+        self._formulas: dict[str, Ratio | Quantile] = {}
         problems = []
         for number, entry in enumerate(entries, start=1):
             name = str(isinstance(entry, dict) and entry.get("metric_id") or f"definition {number}")
-            if problem := _problem_of(spark, entry) or (name in self._checks and "is defined twice"):
+            shapes = _shapes_of(entry)
+            if problem := _problem_of(spark, entry, *shapes) or (name in self._checks and "is defined twice"):
                 problems.append((name, problem))
             else:
-                self._checks[name] = Definition(**entry)
-        listed = [
-            (check.metric_id, float(check.threshold), check.severity, check.service, check.description or name)
-            for name, check in self._checks.items()
-        ]
+                self._checks[name], *formulas = (_filled(shape, entry) for shape in shapes)
+                self._formulas |= {name: formula for formula in formulas}
+        listed = list(map(_catalogue_row, self._checks.values()))
         self.catalogue = materialize(spark.createDataFrame(listed, _CATALOGUE_SCHEMA).coalesce(1))
         self.problems = materialize(spark.createDataFrame(problems, "metric_id string, problem string").coalesce(1))
 
-    def values(self, scraped: DataFrame) -> DataFrame:
+    def formula_results(self, scraped: DataFrame) -> DataFrame:
+        """Per site, formula, ``series`` and minute: the ``outcome``, and the ``value`` if that is 'ok'."""
+        results = (
+            formula.evaluate(scraped).withColumn("metric_id", F.lit(name)) for name, formula in self._formulas.items()
+        )
+        return reduce(DataFrame.unionByName, results, no_rows(scraped.sparkSession, _RESULT_SCHEMA))
+
+    def values(self, scraped: DataFrame, formula_results: DataFrame) -> DataFrame:
         """Per site, check and minute with results: their ``series_count`` and combined ``value``.
 
         All gauges, and all counters, with the same window are evaluated in one reading of the samples.
         """
         alike = defaultdict(list)
         for check in self._checks.values():
-            alike[check.kind == "gauge", check.window_seconds].append(check)
-        evaluated = (_evaluate(scraped, checks) for checks in alike.values())
-        return reduce(DataFrame.unionByName, evaluated, no_rows(scraped.sparkSession, _VALUE_SCHEMA))
+            if isinstance(check, Definition):
+                alike[check.kind == "gauge", check.window_seconds].append(check)
+        of_formulas = formula_results.where("outcome = 'ok'").groupBy(*CHECK, "ts")
+        of_formulas = of_formulas.agg(F.count("*").alias("series_count"), F.max("value").alias("value"))
+        return reduce(DataFrame.unionByName, (_evaluate(scraped, checks) for checks in alike.values()), of_formulas)
+
+
+def unmatched_series(formula_results: DataFrame) -> DataFrame:
+    """The series that had no partner or several, with for how many ``minutes`` and between which times."""
+    troubled = formula_results.where("outcome in ('unmatched', 'ambiguous')").groupBy(*CHECK, "series", "outcome")
+    return troubled.agg(F.count("*").alias("minutes"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
 def _evaluate(scraped: DataFrame, checks: list[Definition]) -> DataFrame:
@@ -131,4 +193,5 @@ def _evaluate(scraped: DataFrame, checks: list[Definition]) -> DataFrame:
         result = F.when(has("kind", "rate"), F.col("rate")).otherwise(F.col("increase"))
         results = counter_windows(samples, minutes).withColumns({"ts": F.col("window_end"), "value": result})
     combined = F.coalesce(*(F.when(has("combine", name), combine("value")) for name, combine in COMBINATIONS.items()))
-    return results.groupBy(*CHECK, "ts").agg(F.count("*").alias("series_count"), combined.alias("value"))
+    scale = lookup("metric_id", {check.metric_id: float(check.scale) for check in checks})
+    return results.groupBy(*CHECK, "ts").agg(F.count("*").alias("series_count"), (scale * combined).alias("value"))

@@ -87,10 +87,14 @@ def latency_samples(scraped: DataFrame) -> DataFrame:
     return buckets.select("site", histogram.alias("series"), F.expr("labels['le'] as le"), "ts", "value")
 
 
+def with_bound(buckets: DataFrame) -> DataFrame:
+    """The buckets whose ``le`` is a finite number or '+Inf', with it as their ``bound``."""
+    return buckets.withColumn("bound", parse_number(F.col("le"))).where(is_finite("bound") | (F.col("le") == "+Inf"))
+
+
 def latency_p99(rates: DataFrame) -> DataFrame:
     """Per histogram and window, the request rate and the time within which 99% of requests were served."""
-    buckets = rates.withColumn("bound", parse_number(F.col("le"))).where(is_finite("bound") | (F.col("le") == "+Inf"))
-    histograms = histogram_quantile(buckets, ["site", "series", "window_end"], 0.99)
+    histograms = histogram_quantile(with_bound(rates), ["site", "series", "window_end"], 0.99)
     return histograms.withColumnRenamed("quantile", "p99_seconds")
 
 

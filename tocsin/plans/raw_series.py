@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.numbers import TOLERANCE
-from tocsin.jobs.alert_handling import AlertHandling
+from tocsin.jobs.alert_handling import AlertHandling, Surroundings
 from tocsin.operators import raw_checks, series
 from tocsin.operators.cooldown import apply_cooldown
-from tocsin.operators.declared_checks import DeclaredChecks
+from tocsin.operators.declared_checks import DeclaredChecks, unmatched_series
 from tocsin.operators.detectors import CHECK, READING, with_check
 from tocsin.operators.log_context import TROUBLE_KEYWORDS
 from tocsin.operators.routing import ON_CALL
@@ -96,6 +96,19 @@ def checks_from_raw_samples(spark: SparkSession, data_dir: str, *, output: str |
     return _store_and_alert(values, checks, problems, output_folder(spark, output)).drop("metric_desc")
 
 
+def _run_declared(scraped: DataFrame, file: str, output: str, around: Surroundings) -> tuple[DataFrame, DataFrame]:
+    """Evaluate a file's checks and handle their alerts. Return all values, and the results of the formulas' series."""
+    spark = scraped.sparkSession
+    declared, job = DeclaredChecks(spark, read_settings(spark, file)), AlertHandling(spark, output)
+    results = materialize(declared.formula_results(scraped))
+    SnapshotTable(spark, f"{output}/unmatched_series").replace(unmatched_series(results))
+    values = materialize(declared.values(scraped, results))
+    alerts = _store_and_alert(values, declared.catalogue, declared.problems, output)
+    job.handle_check_alerts(alerts.selectExpr("*", "'static' as detected_by"), around)
+    handled = values.join(job.alerts.read().select(*CHECK, "ts", "log_count"), [*CHECK, "ts"], "left")
+    return handled.selectExpr(*values.columns, "log_count is not null as alerted", "log_count"), results
+
+
 def declared_check_job(
     spark: SparkSession,
     data_dir: str,
@@ -112,13 +125,26 @@ def declared_check_job(
     The file holds a JSON list of definitions; see ``operators.declared_checks``. Those that are invalid or give no
     values stop nothing, and are listed in ``check_problems``. Returns every value, and whether it ``alerted``.
     """
-    output, declared = output_folder(spark, output), DeclaredChecks(spark, read_settings(spark, definitions_file))
-    values = materialize(declared.values(_scraped(spark, data_dir)))
-    alerts = _store_and_alert(values, declared.catalogue, declared.problems, output)
-    job = AlertHandling(spark, output)
-    job.handle_check_alerts(
-        alerts.selectExpr("*", "'static' as detected_by"),
-        surroundings(spark, data_dir, catalogues, on_call=on_call, keywords=keywords, links=links),
-    )
-    handled = values.join(job.alerts.read().select(*CHECK, "ts", "log_count"), [*CHECK, "ts"], "left")
-    return handled.selectExpr(*values.columns, "log_count is not null as alerted", "log_count")
+    around = surroundings(spark, data_dir, catalogues, on_call=on_call, keywords=keywords, links=links)
+    values, _ = _run_declared(_scraped(spark, data_dir), definitions_file, output_folder(spark, output), around)
+    return values
+
+
+def formula_check_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    definitions_file: str,
+    output: str | None = None,
+    catalogues: str | None = None,
+    on_call: str = ON_CALL,
+    keywords: Sequence[str] = TROUBLE_KEYWORDS,
+    links: Sequence[str] = (),
+) -> DataFrame:
+    """Evaluate checks that a file describes as ratios of two metrics or as quantiles, and show every series' outcome.
+
+    It writes and queues what ``declared_check_job`` does. Series without a single partner are in ``unmatched_series``.
+    """
+    around = surroundings(spark, data_dir, catalogues, on_call=on_call, keywords=keywords, links=links)
+    _, results = _run_declared(_scraped(spark, data_dir), definitions_file, output_folder(spark, output), around)
+    return results
