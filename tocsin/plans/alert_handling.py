@@ -7,11 +7,13 @@ The jobs read their catalogues from the folder ``catalogues`` if one is given, a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.jobs.alert_handling import SUMMARY, AlertHandling, enrich, keyed_webhook_alerts
+from tocsin.jobs.deliveries import MESSAGE, RECEIPT_SCHEMA, DeliveryLedger
 from tocsin.operators import log_context, root_cause, status
 from tocsin.operators.cooldown import apply_cooldown
 from tocsin.operators.detectors import CHECK, flag_readings
@@ -21,7 +23,7 @@ from tocsin.operators.routing import ON_CALL, with_recipients
 from tocsin.plans.inputs import output_folder, polls, surroundings, webhook_alerts
 from tocsin.scratch import materialize
 from tocsin.sinks.outbox import Outbox
-from tocsin.sources.tables import load
+from tocsin.sources.tables import load, table_path
 from tocsin.sources.webhooks import WEBHOOK_ALERT, parse_deliveries
 
 # What the jobs report of each alert that they have handled.
@@ -155,6 +157,19 @@ def alert_email_outbox(
     return mails.drop("alert_key", "ts")
 
 
+def outbox_receipt_job(
+    spark: SparkSession, data_dir: str, *, outboxes: Sequence[str], output: str | None = None
+) -> DataFrame:
+    """Match the table ``delivery_receipts`` with queued messages, to tell which are sent and which are due again.
+
+    ``outboxes`` are the output folders of the jobs that queued them.
+    """
+    ledger = DeliveryLedger(spark, output_folder(spark, output))
+    receipts = spark.read.schema(RECEIPT_SCHEMA).parquet(table_path(data_dir, "delivery_receipts"))
+    ledger.load(reduce(DataFrame.unionByName, (Outbox(spark, folder).read() for folder in outboxes)), receipts)
+    return ledger.read().select(*MESSAGE, "alert_count", "attempts", "last_status", "state")
+
+
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each site's fifty newest anomalies from checks and webhooks, with their stock root causes."""
     shown = ["ts", "service", "metric_id", "value", "severity", "detected_by"]
