@@ -87,6 +87,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny_data, capsys):
         "fleet_forest_scores",
         "fleet_template_dictionary",
         "log_alert_job",
+        "alert_correction_job",
+        "lasting_template_job",
         "save_run_states",
         "metric_anomaly_job",
         "stream_log_alert_job",
