@@ -32,8 +32,8 @@ from tocsin.scratch import materialize
 from tocsin.sinks.tables import SnapshotTable
 
 _POOL_ROWS = TREES * TREE_SAMPLE
-_FOREST_SCHEMA = "feature array<bigint>, cut array<double>, depth array<double>"
-_MODEL_SCHEMA = f"features array<string>, cutoff double, {_FOREST_SCHEMA}"
+FOREST_SCHEMA = "feature array<bigint>, cut array<double>, depth array<double>"
+_MODEL_SCHEMA = f"features array<string>, cutoff double, {FOREST_SCHEMA}"
 
 
 def _points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -84,7 +84,7 @@ def _fit_forests(vectors: DataFrame, keys: list[str], features: list[str]) -> Da
         forest = grow_forest(points, np.bincount(index, group["copies"].to_numpy()).astype(int))
         return _with_columns(group.select(keys)[:1], **_forest_columns(forest))
 
-    return pool.where("copies > 0").groupBy(*keys).applyInArrow(fit, _extended(pool.select(*keys), _FOREST_SCHEMA))
+    return pool.where("copies > 0").groupBy(*keys).applyInArrow(fit, _extended(pool.select(*keys), FOREST_SCHEMA))
 
 
 def _score_light(rows: DataFrame, keys: list[str], features: list[str], level: float) -> DataFrame:
@@ -129,6 +129,27 @@ def score_groups(groups: Split, features: Sequence[str], contamination: float =
     return _with_verdict(scored.union())
 
 
+def score_counted(vectors: DataFrame, forests: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The distinct feature vectors of the groups that have a forest, with their ``score``. A group is one task."""
+
+    def score(group: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not fitted.num_rows:
+            return _with_columns(group[:0], score=np.zeros(0))
+        return _with_columns(group, score=score_points(_forest_from(fitted), _points(group.select(features).columns)))
+
+    meetings = vectors.groupBy(*keys).cogroup(forests.select(*keys, *Forest._fields).groupBy(*keys))
+    return meetings.applyInArrow(score, _extended(vectors, "score double"))
+
+
+def fit_counted(
+    vectors: DataFrame, keys: Sequence[str], features: Sequence[str], contamination: float = CONTAMINATION
+) -> DataFrame:
+    """Each group's forest and exact ``cutoff``, from its distinct feature vectors with their ``count``."""
+    forests = materialize(_fit_forests(vectors, list(keys), list(features)))
+    cutoff = F.percentile("score", _quantile_level(contamination), F.col("count")).alias("cutoff")
+    return forests.join(score_counted(vectors, forests, keys, features).groupBy(*keys).agg(cutoff), list(keys))
+
+
 def _score_column(forest: Forest, features: Sequence[str]) -> Column:
     @F.arrow_udf("double")
     def forest_score(*columns: pa.Array) -> pa.Array:

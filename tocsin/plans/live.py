@@ -10,24 +10,29 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.functions.clock import RUN_SECONDS
+from tocsin.functions.clock import HOUR, RUN_SECONDS
 from tocsin.operators.forest import ForestModel
+from tocsin.operators.isolation import CONTAMINATION
 from tocsin.operators.log_anomalies import BASIC_FEATURES, with_basic_features
 from tocsin.operators.log_context import TROUBLE_KEYWORDS
-from tocsin.operators.log_lines import Schedule
+from tocsin.operators.log_lines import MAX_LEAD_SECONDS, Schedule
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL
 from tocsin.plans.alert_handling import CHECK_ALERT_REPORT, WEBHOOK_ALERT_REPORT
 from tocsin.plans.inputs import log_table, output_folder, surroundings
 from tocsin.scratch import new_folder, scratch_scope
-from tocsin.sinks.tables import AppendTable, CommitFolder
+from tocsin.sinks.tables import CommitFolder
 from tocsin.sources.tables import load
 from tocsin.streaming import alerts, logs, metrics
-from tocsin.streaming.feeds import END_OF_TIME, Feed
-from tocsin.streaming.outages import Outages, watch_for_outages
+from tocsin.streaming.clock_guard import guard_clocks
+from tocsin.streaming.feeds import END_OF_TIME, Feed, RawFeed
+from tocsin.streaming.intake import RAW_TABLES, take_in
+from tocsin.streaming.outages import watch_for_outages
+from tocsin.streaming.refit import REFIT_SECONDS, RefittedScoring
 from tocsin.streaming.replay import replay
 from tocsin.streaming.service import Service, SinkTable
 
@@ -35,16 +40,21 @@ from tocsin.streaming.service import Service, SinkTable
 _LINE_CONTENT = ("message", "labels")
 
 
+class _Result(Protocol):
+    def read(self) -> DataFrame: ...
+
+
 def _serve(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., AppendTable | SinkTable | Outages],
+    job: Callable[..., _Result],
     tables: list[str],
     output: str | None,
     inbox: str | None,
     every: str | None,
     unused: Sequence[str] = (),
     ending: datetime = END_OF_TIME,
+    feed_type: type[Feed] = Feed,
 ) -> DataFrame:
     if inbox and not output:
         raise ValueError("a job that reads an inbox needs an output folder, where it finds its checkpoints again")
@@ -53,11 +63,11 @@ def _serve(
     service = Service(spark, output_folder(spark, output))
     with scratch_scope():
         folder = inbox or (f"{output}/backfill" if output else new_folder(spark, "backfill"))
-        feeds = [Feed(spark, folder, table, in_portions=not inbox) for table in tables]
+        feeds = [feed_type(spark, folder, table, in_portions=not inbox) for table in tables]
         result = job(service, *feeds)
         if inbox:
             for feed in feeds:
-                if feed.has_watermark:
+                if feed.has_watermark and feed.table == "log_lines":
                     logs.keep_overdue_lines(service, feed)
             service.run(every)
         else:
@@ -72,6 +82,34 @@ def stream_log_ingest(
     return _serve(spark, data_dir, logs.ingest_responses, ["log_responses"], output, inbox, every).drop("date")
 
 
+def stream_raw_intake_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Take in log responses, metric answers and webhook calls from raw JSON files, and account for every body.
+
+    The other live jobs can take ``<output>/feeds`` as their inbox.
+    """
+    return _serve(spark, data_dir, take_in, RAW_TABLES, output, inbox, every, feed_type=RawFeed)
+
+
+def stream_clock_guard_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
+    max_delay_seconds: int = logs.LATENESS_SECONDS,
+) -> DataFrame:
+    """Measure every host's clock offset, and quarantine lines from the future before they move any progress mark.
+
+    The other live log jobs can take ``<output>/accepted`` as their inbox.
+    """
+    job = partial(guard_clocks, max_lead_seconds=max_lead_seconds, max_delay_seconds=max_delay_seconds)
+    return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every)
+
+
 def stream_late_lines(
     spark: SparkSession, data_dir: str, *, output: str | None = None, inbox: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -121,6 +159,22 @@ def stream_forest_scoring(
     return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every)
 
 
+def stream_forest_refit_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inbox: str | None = None,
+    every: str | None = None,
+    refit_seconds: int = REFIT_SECONDS,
+    lookback_seconds: int = HOUR,
+    contamination: float = CONTAMINATION,
+) -> DataFrame:
+    """Score arriving lines with a forest and a cutoff that are learned anew from the past hour every quarter hour."""
+    choices = {"refit_seconds": refit_seconds, "lookback_seconds": lookback_seconds, "contamination": contamination}
+    return _serve(spark, data_dir, partial(RefittedScoring, **choices), ["log_lines"], output, inbox, every, ["labels"])
+
+
 def stream_log_alert_job(
     spark: SparkSession,
     data_dir: str,
@@ -168,7 +222,7 @@ def stream_feed_outage_job(
         last = load(spark, data_dir, "log_lines").selectExpr("nvl(unix_micros(max(received_at)), 0)").first()[0]
         ending = datetime.fromtimestamp(quiet_seconds, timezone.utc) + timedelta(microseconds=last)
     job = partial(watch_for_outages, schedule=Schedule(run_seconds, lookback_seconds or run_seconds))
-    return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every, ending=ending)
+    return _serve(spark, data_dir, job, ["log_lines"], output, inbox, every, _LINE_CONTENT, ending)
 
 
 def stream_metric_zscores(

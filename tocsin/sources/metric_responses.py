@@ -67,9 +67,9 @@ def instant_points(parsed: DataFrame) -> DataFrame:
     )
 
 
-def range_points(parsed: DataFrame) -> DataFrame:
+def range_points(parsed: DataFrame, *extra: str) -> DataFrame:
     """One row per point of every series in the range responses. Unreadable times and values are null."""
-    points = _each_series(parsed).selectExpr("* except (item)", "posexplode(item.values) as (point_index, pair)")
-    return points.select(
-        "response_id", "series_index", "point_index", "site", "metric_id", "series", *_point("pair"), "fetched_at"
-    )
+    pairs = "posexplode(item.values) as (point_index, pair)"
+    points = _each_series(parsed).selectExpr("* except (item)", "item.metric as labels", pairs)
+    place = ["response_id", "series_index", "point_index"]
+    return points.select(*place, "site", "metric_id", "series", *_point("pair"), "fetched_at", *extra)

@@ -25,14 +25,13 @@ DEFAULT_SUMMARIES = {"grafana": "Grafana Alert", "alertmanager": "Alert"}
 def parse_deliveries(webhooks: DataFrame) -> DataFrame:
     """One row per distinct delivery, with its list of ``alerts`` or the ``reason`` why it can't be used.
 
-    The 'grafana' endpoint also accepts a single alert without a list around it. On a stream, Spark remembers the id
-    of every delivery, because a copy may come at any later time.
+    The 'grafana' endpoint also accepts a single alert without a list around it.
     """
     parsed = with_document(webhooks.dropDuplicates(["delivery_id"]), "body", BODY_SCHEMA)
     reason = (
-        F.when(~F.col("endpoint").isin(*DEFAULT_NAMES), "unknown_endpoint")
-        .when(F.isnull("body"), "no_body")
+        F.when(F.isnull("body"), "no_body")
         .when(F.isnull("document"), "unreadable_body")
+        .when(~F.col("endpoint").isin(*DEFAULT_NAMES), "unknown_endpoint")
     )
     bare_alert = "if(endpoint = 'grafana', array(struct(document.status, document.labels, document.annotations)), null)"
     return parsed.withColumn("reason", reason).selectExpr(
