@@ -61,7 +61,7 @@ class LastingTemplates:
             return with_run(clean_lines(in_range, "received_at")).join(progress, "host", "left")
 
         exported, is_new = log.exported, F.expr("nvl(run_end > read_until, true)")
-        if self._state.latest():
+        if number := self._state.next_number():
             progress = materialize(progress)
             arrivals = placed(log.arrivals())
             missed, line = arrivals.where(~is_new).where("received_at > received_until"), [*RUN, *LINE_ORDER]
@@ -77,8 +77,8 @@ class LastingTemplates:
         rows, keys = steps.to(StructType.fromDDL(_TRACE_SCHEMA)), [*RUN, "founder"]
         in_parallel(
             self._spark,
-            lambda: self.trace.append_once(rows, keys),
-            lambda: self.alerts.append_once(baseline_alerts(rows), keys),
+            lambda: self.trace.append_attempt(rows, keys, number),
+            lambda: self.alerts.append_attempt(baseline_alerts(rows), keys, number),
         )
         ends = "max(run_end) as read_until", "max(greatest(received_at, received_until)) as received_until"
         hosts = placed(exported).where(is_new).groupBy("host", F.lit("").alias("founder")).agg(*map(F.expr, ends))

@@ -120,6 +120,13 @@ class AppendTable(CommitFolder):
         """Add rows so that doing it again adds nothing: by ``batch_id`` in a stream, else by their ``keys``."""
         self.append(self.without_stored(rows, keys) if batch_id is None else rows, batch_id, partition_by)
 
+    def append_attempt(self, rows: DataFrame, keys: Sequence[str], start: int) -> None:
+        """Add the rows of a job's numbered ``start``, but for those that its earlier attempts have added."""
+        self.schema = self.schema or rows.schema
+        attempts = self._read([commit for commit in self.commits() if _number_of(commit) >= start])
+        with self.commit(start) as folder:
+            rows.join(attempts, list(keys), "anti").select(rows.columns).write.parquet(folder)
+
     def read(self, batch_ids: Sequence[int | None] = (None,)) -> DataFrame:
         """All rows, or only those of some batches of a stream."""
         return self._read([commit for batch_id in batch_ids for commit in self.commits(batch_id)])

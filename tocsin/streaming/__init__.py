@@ -3,4 +3,5 @@
 A watermark decides when a window of log lines is final, and each check's or site's own progress when its metrics are.
 What is final goes through the same operators as in batch, so a service gives the rows of its batch job, however its
 input is cut into batches and wherever it is stopped. Rows that come too late for that are kept in side tables.
+What a job learns lies in keyed state, of which a batch touches only the keys that it has rows or timers for.
 """

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from tocsin.functions.clock import HOUR
 from tocsin.scratch import materialize
 from tocsin.sinks.tables import AppendTable
-from tocsin.streaming.keyed import by_key, clocked_by
+from tocsin.streaming.keyed import by_key
 from tocsin.streaming.service import Service
 
 MEMORY_SECONDS = HOUR
@@ -38,13 +38,12 @@ class Repeats:
 
         Rows without a key all pass. Hand each batch to :meth:`settle`.
         """
-        known = rows.where(F.isnotnull(self._key))
-        timed = known.withColumn(self._time, F.unix_micros(self._time))
+        # As a plain number the time no longer counts as event time, so the watermark fires timers but drops no row.
+        timed = rows.withWatermark(self._time, "0 seconds").withColumn(self._time, F.unix_micros(self._time))
+        timed = timed.withColumn("_salt", F.when(F.isnull(self._key), F.hash(*rows.columns)))
         schema = timed.schema.toNullable().add("copies", "long").add("is_first", "boolean")
-        recent = _RecentIds(self._time, self._memory_seconds)
-        seen = by_key(clocked_by(timed, known.select(self._time)), [self._key], recent, schema, timers=True)
-        nameless = rows.where(F.isnull(self._key)).selectExpr("*", "1L as copies", "true as is_first")
-        return seen.withColumn(self._time, F.timestamp_micros(self._time)).unionByName(nameless)
+        seen = by_key(timed, [self._key, "_salt"], _RecentIds(self._time, self._memory_seconds), schema, timers=True)
+        return seen.withColumn(self._time, F.timestamp_micros(self._time)).drop("_salt")
 
     def settle(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Fill in ``is_first`` where the state couldn't, and remember the new ids."""
@@ -71,6 +70,9 @@ class _RecentIds(StatefulProcessor):
         self._handle, self._seen = handle, handle.getValueState("seen", "seen boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0] is None:
+            yield from (Row(**row.asDict(), copies=1, is_first=True) for row in rows)
+            return
         row, is_first = next(rows), None
         if self._seen.exists():
             is_first = False
