@@ -27,7 +27,7 @@ from tocsin.llm.texts import lists
 from tocsin.scratch import materialize
 
 # Pivots are picked among so many vectors. The choice affects the work, never the result.
-_PIVOT_CANDIDATES = 1024
+_PIVOT_CANDIDATES = 64
 
 # Pivot distances are rounded square roots. Bounds are lowered by this share of them, which far exceeds that error.
 _ROUNDING = 1e-12
