@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -64,15 +65,20 @@ def nearest_codes(
     copy = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     items = materialize(_one_code_per_id(items).withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
 
-    shards, blocks = items.count() // shard_rows + 1, queries.count() // block_rows + 1
+    shards, cores = items.count() // shard_rows + 1, items.sparkSession.sparkContext.defaultParallelism
+    # Only where there are fewer shards than cores does a shard have several copies, which share the queries.
+    copies = max(cores // shards, 1)
+    blocks = max(queries.count() // block_rows + 1, copies)
 
-    def packed(rows: DataFrame, count: int) -> DataFrame:
-        lots = rows.groupBy(F.pmod(F.hash("id"), F.lit(count)).alias("shard"))
-        return lots.agg(F.sort_array(F.collect_list(F.struct("id", "code"))).alias("members"))
+    def dealt(rows: DataFrame, lots: int, tasks: str, asks: bool) -> DataFrame:
+        packed = rows.groupBy(F.pmod(F.hash("id"), F.lit(lots)).alias("lot"))
+        packed = packed.agg(F.collect_list(F.struct("id", "code")).alias("members"))
+        return packed.select(F.explode(F.expr(tasks)).alias("shard"), F.lit(asks).alias("asks"), "members")
 
-    passing = packed(queries, blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    together = packed(items, shards).selectExpr("*", "false as asks").union(passing.selectExpr("*", "true"))
-    lined_up = together.repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    of_shard = f"sequence(lot % {shards} * {copies}, (lot % {shards} + 1) * {copies} - 1)"
+    of_block = f"sequence(lot % {copies}, {shards * copies - 1}, {copies})"
+    together = dealt(items, shards * copies, of_shard, asks=False).union(dealt(queries, blocks, of_block, asks=True))
+    lined_up = together.repartition(shards * copies, "shard").sortWithinPartitions("shard", "asks")
     found = lined_up.mapInArrow(partial(_search_shards, k), "query_id bigint, neighbor_id bigint, distance int")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
     return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
@@ -134,14 +140,20 @@ def _one_code_per_id(rows: DataFrame) -> DataFrame:
 
 def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index each shard, and search it with the blocks of queries that follow it."""
+
+    def unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        ids, codes = members.sort(by="id").flatten()
+        return ids.to_numpy(), codes.flatten().to_numpy().astype(np.uint16).reshape(len(ids), -1)
+
+    rows = chain.from_iterable(zip(*batch.columns) for batch in batches)
     indexed = None
-    for batch in batches:
-        for shard, asks, members in zip(batch["shard"].to_pylist(), batch["asks"].to_pylist(), batch["members"]):
-            ids, codes = members.values.flatten()
-            ids, codes = ids.to_numpy(), codes.flatten().to_numpy().astype(np.uint16).reshape(len(ids), -1)
-            if not asks:
-                indexed, item_ids, index = shard, ids, MultiIndex(codes)
-            elif shard == indexed:
+    for (shard, asks), lots in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        lots = (members.values for _, _, members in lots)
+        if not asks:
+            item_ids, codes = unpacked(pa.concat_arrays(list(lots)))
+            indexed, index = shard, MultiIndex(codes)
+        elif shard == indexed:
+            for ids, codes in map(unpacked, lots):
                 places, distances = index.search(codes, k)
                 found = {"neighbor_id": item_ids[places.ravel()], "distance": distances.ravel().astype(np.int32)}
                 yield pa.record_batch({"query_id": np.repeat(ids, places.shape[1])} | found)
