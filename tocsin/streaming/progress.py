@@ -28,7 +28,7 @@ from tocsin.sinks.tables import AppendTable, in_parallel
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.keyed import by_key, clocked_by
 from tocsin.streaming.service import BatchHandler, Service
-from tocsin.streaming.timeline import Span, Timeline
+from tocsin.streaming.timeline import Span, Timeline, merged, without
 
 # How many seconds a sender's time may jump ahead before its rows are held back.
 LEAD_SETTING = "spark.tocsin.maxLeadSeconds"
@@ -37,7 +37,8 @@ LEAD_SETTING = "spark.tocsin.maxLeadSeconds"
 _ROWS_PER_LANE = 128
 
 _SUMMARY = "lanes int, arrivals array<array<bigint>>, lane int, packed binary"
-_VERDICT = "lane int, " + ", ".join(f"{name} array<array<bigint>>" for name in ("closed", "due", "held", "finished"))
+_VERDICT_SPANS = ("due", "held", "finished")
+_VERDICT = ", ".join(["lane int", *(f"{name} array<array<bigint>>" for name in _VERDICT_SPANS)])
 _RELEASE = "role string, due_from bigint, due_until bigint"
 
 
@@ -105,18 +106,18 @@ class _Follower(StatefulProcessor):
         for row in rows:
             lanes = max(lanes, row.lanes)
             arrivals += row.arrivals
-        closed, was_waiting = timeline.finished, bool(timeline.stretches)
+        was_waiting = bool(timeline.stretches)
         due, held = timeline.take(arrivals)
         if timeline.stretches and not was_waiting:
             self._handle.registerTimer(timerValues.getCurrentWatermarkInMs() or 1)
-        return self._announce(key, timeline, lanes, closed=closed, due=due, held=held)
+        return self._announce(key, timeline, lanes, due, held)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         (timeline, lanes), promised = self._load(), timerValues.getCurrentWatermarkInMs()
-        closed, due = timeline.finished, timeline.promise(promised * 1000)
+        due = timeline.promise(promised * 1000)
         if timeline.stretches:
             self._handle.registerTimer(promised + 1)
-        return self._announce(key, timeline, lanes, closed=closed, due=due, held=[])
+        return self._announce(key, timeline, lanes, due, held=[])
 
     def _load(self) -> tuple[Timeline, int]:
         lanes, doubts = self._counts.get() or (0, 0)
@@ -125,10 +126,10 @@ class _Follower(StatefulProcessor):
             (timeline.finished if is_finished else timeline.stretches).append((low, high))
         return timeline, lanes
 
-    def _announce(self, key: tuple, timeline: Timeline, lanes: int, **changes: list[Span]) -> Iterator[Row]:
+    def _announce(self, key: tuple, timeline: Timeline, lanes: int, due: list[Span], held: list[Span]) -> Iterator[Row]:
         self._counts.update((lanes, timeline.doubts))
         self._spans.put([(*span, True) for span in timeline.finished] + [(*span, False) for span in timeline.stretches])
-        verdict = dict(zip(self._keys, key), finished=timeline.finished, **changes)
+        verdict = dict(zip(self._keys, key), due=due, held=held, finished=timeline.finished)
         return (Row(lane=lane, **verdict) for lane in range(lanes))
 
 
@@ -148,10 +149,8 @@ class _Lane(StatefulProcessor):
                 verdicts.append(row)
             else:
                 fresh.append(_read(row.packed, self._layout))
-        due = [span for verdict in verdicts for span in verdict.due]
-        # A key has two verdicts if a heartbeat follows its rows in one batch. Spans only grow, which tells their order.
-        verdicts.sort(key=lambda verdict: sum(high - low for low, high in [*verdict.closed, *verdict.finished]))
-        for role, spans in ("late", verdicts[0].closed), ("ahead", verdicts[0].held):
+        due, held, finished = (merged(span for row in verdicts for span in row[name]) for name in _VERDICT_SPANS)
+        for role, spans in ("late", without(finished, due)), ("ahead", without(held, due)):
             for part in fresh:
                 yield from _release(part, _within(part["ts"].to_numpy(), spans), role)
 
@@ -160,7 +159,7 @@ class _Lane(StatefulProcessor):
             return
         together = _one_per_time(stored + fresh) if fresh else stored[0]
         times = together["ts"].to_numpy()
-        start, finished = partial(self._memory.start, np.unique(times)), verdicts[-1].finished
+        start = partial(self._memory.start, np.unique(times))
         for low, high in due:
             if _within(times, [(low - self._memory.seconds * MICROS, high)]).any():
                 yield from _release(together, _within(times, [(start(low), high)]), "due", low, high)
