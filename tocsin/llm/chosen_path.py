@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation import no_rows
 from tocsin.llm.addresses import Addressed
 from tocsin.llm.arrays import CACHED_VALUES, merge_sets, mix, offsets_of, owners, ranges, slices
 from tocsin.llm.groups import Groups
@@ -30,6 +31,9 @@ from tocsin.scratch import materialize
 
 TOKENS = 128
 
+# First splits are prepared for the runs that this depth needs, which spares most inputs a second reading of tokens.
+_PREPARED_DEPTH = 4
+
 # Splitting stops at a mean similarity of this share of the threshold, as judged from about so many members.
 _DENSE_SHARE = 0.75
 _DENSITY_SAMPLE = 64
@@ -68,21 +72,17 @@ class ChosenPath:
 
         Each ``set_id`` of ``sets`` is the address of the row of ``embedded`` that has its ``tokens`` and ``sketch``.
         """
-        small, dense, runs, depth = [], [], range(1), 1
-        grouped = sets.selectExpr("set_id", "bigint(null) as group")
-        while runs:
-            for level, (small_here, *dense_here) in enumerate(self._descend(embedded, grouped, runs), 1):
-                small.append(small_here)
-                dense.extend(dense_here)
-                depth = max(depth, level)
-            if dense:
-                least_group = reduce(DataFrame.union, dense).groupBy("set_id").agg(F.min("group").alias("group"))
-                grouped = sets.select("set_id").join(least_group, "set_id", "left")
-            runs = range(runs.stop, self.runs_needed(depth))
-        members = reduce(DataFrame.union, small).join(embedded.select("sketch").toDF("set_id", "sketch"), "set_id")
+        splits, runs, depth = _Splits(self, embedded, sets), range(0), 1
+        while (needed := self.runs_needed(depth)) > runs.stop or splits.loose:
+            if needed > runs.stop:
+                splits.start(runs := range(runs.stop, needed if runs else 1))
+                depth = max(depth, 1 + bool(splits.loose))
+            else:
+                depth = max(depth, splits.descend())
+        members = reduce(DataFrame.union, splits.small).join(splits.sketches, "set_id")
         buckets = members.groupBy("path").agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
         close = buckets.drop("path").mapInArrow(partial(_brute_force, self.threshold), "group bigint, set_id bigint")
-        return reduce(DataFrame.union, dense, close).distinct()
+        return reduce(DataFrame.union, splits.dense, close).distinct()
 
     def runs_needed(self, depth: int) -> int:
         """How many runs reach the recall for a pair at the threshold that must stay together to this depth."""
@@ -97,58 +97,96 @@ class ChosenPath:
             raise ValueError(f"{TOKENS} tokens can't reach a recall of {self.recall} at {self.threshold}")
         return next(runs for runs in count(1) if chances @ (1 - survival) ** runs <= allowed)
 
-    def _descend(self, embedded: Addressed, sets: DataFrame, runs: range) -> Iterator[list[DataFrame]]:
-        """Split level by level. ``sets`` has the dense ``group`` that earlier runs put a set into, or null.
 
-        Each level yields the ``(path, set_id)`` of its small buckets and, if it has large ones, the ``(group, set_id)``
-        that its dense buckets add. Such a bucket joins the least group of its members, so those who are in that group
-        already cost no row. Only paths and ids are shuffled; a set that is split further is told so where it lies.
+class _Splits:
+    """The buckets of the runs so far, as lists of tables.
+
+    ``small`` and ``loose`` hold the ``(path, set_id)`` of those to be compared and of those to be split further.
+    ``dense`` holds ``(group, set_id)``. Only paths and ids are shuffled, and the tokens of all sets are read just for
+    starting runs and for each descent.
+    """
+
+    def __init__(self, join: ChosenPath, embedded: Addressed, sets: DataFrame):
+        self._join, self._embedded, self._sets = join, embedded, sets
+        self.sketches = embedded.select("sketch").toDF("set_id", "sketch")
+        self.small, self.loose, self.dense = [], [], []
+        self._prepared, self._first_paths = range(0), None
+
+    def start(self, runs: range) -> None:
+        """Make the first split of some more runs."""
+        if runs.stop > self._prepared.stop:
+            self._prepared = range(runs.start, max(runs.stop, self._join.runs_needed(_PREPARED_DEPTH)))
+            paths = F.transform(F.lit(list(self._prepared)).cast("array<bigint>"), self._children)
+            tokens = self._embedded.noted(self._sets.selectExpr("set_id as row"), "tokens")
+            self._first_paths = materialize(tokens.select(F.col("row").alias("set_id"), paths.alias("paths")))
+        paths = F.flatten(F.slice("paths", runs.start - self._prepared.start + 1, len(runs)))
+        self._sort_out(self._first_paths.withColumn("paths", paths))
+
+    def descend(self) -> int:
+        """Split the loose buckets until none is left, and return the depth that this reached."""
+        tokens, depth = self._embedded, 1
+        while self.loose:
+            members, self.loose, depth = reduce(DataFrame.union, self.loose), [], depth + 1
+            notes = members.groupBy(F.col("set_id").alias("row")).agg(F.collect_list("path").alias("paths"))
+            tokens = Addressed(materialize(tokens.noted(notes, "tokens")), "row")
+            paths = F.flatten(F.transform("paths", self._children))
+            self._sort_out(tokens.select(paths).toDF("set_id", "paths"))
+        return depth
+
+    def _children(self, path: Column) -> Column:
+        """A set's path extended by its ``tokens`` at the positions that the path samples, 1 / threshold on average."""
+
+        def child(draw: Column) -> Column:
+            position = F.pmod(F.xxhash64(path, draw), F.lit(TOKENS)).cast("int")
+            return F.xxhash64(path, draw, F.get("tokens", position))
+
+        fan_out = F.floor(1 / self._join.threshold + F.pmod(F.xxhash64(path), F.lit(1 << 30)) / (1 << 30))
+        return F.transform(F.sequence(F.lit(1), fan_out), child)
+
+    def _sort_out(self, placed: DataFrame) -> None:
+        """Tell the buckets of ``(set_id, paths)`` apart.
+
+        A dense bucket joins the least group that any of its members has. Those who are in that group already cost no
+        row, and a bucket of just them is dropped.
         """
-        notes = sets.selectExpr("set_id as row", "group", f"sequence({runs[0]}L, {runs[-1]}L) as paths")
-        is_small, is_new = F.col("members") <= self.bucket_limit, F.expr("not group <=> nvl(least_group, path)")
+        groups = reduce(DataFrame.union, self.dense, no_rows(placed.sparkSession, "group bigint, set_id bigint"))
+        placed = placed.join(groups.groupBy("set_id").agg(F.min("group").alias("group")), "set_id", "left")
+        buckets = Groups(materialize(placed.withColumn("path", F.explode("paths")).drop("paths")), ["path"], "set_id")
+        is_settled = F.expr("count(group) = count(*) and min(group) = max(group)")
+        sizes = buckets.summarize(members=F.count("*"), least_group=F.min("group"), is_settled=is_settled)
+        sizes = materialize(sizes.where("members > 1 and not is_settled").drop("is_settled"))
+
+        is_small, is_new = F.col("members") <= self._join.bucket_limit, F.expr("not group <=> nvl(least_group, path)")
         is_sampled = F.pmod(F.xxhash64("path", "set_id"), "members") < _DENSITY_SAMPLE
-        while True:
-            buckets = Groups(materialize(self._children(embedded.noted(notes, "tokens"))), ["path"], "set_id")
-            is_settled = F.expr("count(group) = count(*) and min(group) = max(group)")
-            sizes = buckets.summarize(members=F.count("*"), least_group=F.min("group"), is_settled=is_settled)
-            sizes = materialize(sizes.where("members > 1 and not is_settled").drop("is_settled"))
-            members = materialize(buckets.join(sizes).where(is_small | is_new | is_sampled))
-            small, large = members.where(is_small).select("path", "set_id"), members.where(~is_small)
-            if sizes.where(~is_small).isEmpty():
-                yield [small]
-                return
-            judged = sizes.where(~is_small).join(self._judge(embedded, large.where(is_sampled)), "path", "left")
-            judged = materialize(judged.selectExpr("path", "salts", "nvl(is_dense, false) as is_dense"))
-            joining = Groups(large.where(is_new), ["path"], "set_id").join(judged.where("is_dense"), "semi")
-            yield [small, materialize(joining.selectExpr("nvl(least_group, path) as group", "set_id").distinct())]
-            if (loose := judged.where("not is_dense")).isEmpty():
-                return
-            splitting = buckets.join(loose, "semi").groupBy(F.col("set_id").alias("row"), "group")
-            notes = splitting.agg(F.collect_list("path").alias("paths"))
-
-    def _children(self, splitting: DataFrame) -> DataFrame:
-        """Extend each of a set's ``paths`` by its tokens at the positions that it samples, 1 / threshold on average."""
-
-        def children(path: Column) -> Column:
-            def child(draw: Column) -> Column:
-                position = F.pmod(F.xxhash64(path, draw), F.lit(TOKENS)).cast("int")
-                return F.xxhash64(path, draw, F.get("tokens", position))
-
-            fan_out = F.floor(1 / self.threshold + F.pmod(F.xxhash64(path), F.lit(1 << 30)) / (1 << 30))
-            return F.transform(F.sequence(F.lit(1), fan_out), child)
-
-        path = F.explode(F.flatten(F.transform("paths", children)))
-        return splitting.select(F.col("row").alias("set_id"), "group", path.alias("path"))
-
-    def _judge(self, embedded: Addressed, sample: DataFrame) -> DataFrame:
-        """Whether each ``path`` ``is_dense``: splitting wouldn't shrink it. That decides only how it is searched."""
-        notes = sample.groupBy(F.col("set_id").alias("row")).agg(F.collect_list("path").alias("sampled_in"))
-        drawn = embedded.noted(notes, "tokens").withColumn("path", F.explode("sampled_in"))
-        line = F.expr("array_sort(collect_list(struct(xxhash64(path, row), tokens))).tokens as line")
-        shared = "size(array_intersect(line[place - 1], line[place]))"
-        total = f"if(size(line) < 2, 0, aggregate(sequence(1, size(line) - 1), 0, (sum, place) -> sum + {shared}))"
-        is_dense = f"{total} > {_DENSE_SHARE * self.threshold * TOKENS} * (size(line) - 1) as is_dense"
-        return drawn.groupBy("path").agg(line).selectExpr("path", is_dense)
+        members = materialize(buckets.join(sizes).where(is_small | is_new | is_sampled))
+        self.small.append(members.where(is_small).select("path", "set_id"))
+        if sizes.where(~is_small).isEmpty():
+            return
+        sample = members.where(~is_small & is_sampled).select("path", "set_id").join(self.sketches, "set_id")
+        threshold = self._join.threshold
+        dense = materialize(sample.groupBy("path").applyInArrow(lambda some: _if_dense(threshold, some), "path long"))
+        if not dense.isEmpty():
+            joining = Groups(members.where(~is_small & is_new), ["path"], "set_id").join(dense, "semi")
+            self.dense.append(materialize(joining.selectExpr("nvl(least_group, path) as group", "set_id").distinct()))
+        if not (loose := materialize(sizes.where(~is_small).join(dense, "path", "anti"))).isEmpty():
+            self.loose.append(buckets.join(loose, "semi").select("path", "set_id"))
+
+
+def _if_dense(threshold: float, sample: pa.Table) -> pa.Table:
+    """The path of a large bucket if splitting wouldn't shrink it. The sample decides only how it is searched."""
+    order = np.argsort(mix(sample["set_id"].to_numpy().view(np.uint64)))
+    unequal = _unequal_tokens(_sketch_words(sample["sketch"]), order[1:], order[:-1])
+    is_dense = unequal.sum() < (1 - _DENSE_SHARE * threshold) * 3 / 4 * TOKENS * len(unequal)
+    return sample.select(["path"])[: int(is_dense)]
+
+
+def _sketch_words(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, 2, TOKENS // 64).T.copy()
+
+
+def _unequal_tokens(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of sketches, in how many tokens they show a difference. They show three in four."""
+    return sum(np.bitwise_count(low[left] ^ low[right] | high[left] ^ high[right]) for low, high in words)
 
 
 def _brute_force(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,12 +197,11 @@ def _brute_force(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterato
     tolerance = np.searchsorted(np.cumsum(_binomial((1 - threshold) * 3 / 4)), 1 - _SKETCH_MISS)
     for batch in batches:
         sizes, (ids, sketches) = batch["members"].value_lengths().to_numpy(), batch["members"].flatten().flatten()
-        words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, 2, TOKENS // 64).T.copy()
-        ids, places = ids.to_numpy(), np.arange(len(ids))
+        words, ids, places = _sketch_words(sketches), ids.to_numpy(), np.arange(len(ids))
         roots, later_members = places.copy(), np.repeat(offsets_of(sizes)[1:], sizes) - places - 1
         for some in slices(later_members, CACHED_VALUES):
             left, right = some.start + owners(later_members[some]), ranges(places[some] + 1, later_members[some])
-            unequal = sum(np.bitwise_count(low[left] ^ low[right] | high[left] ^ high[right]) for low, high in words)
+            unequal = _unequal_tokens(words, left, right)
             merge_sets(roots, left[unequal <= tolerance], right[unequal <= tolerance])
         names = np.zeros(len(ids), np.int64)
         np.add.at(names, roots, mix(ids.view(np.uint64)).view(np.int64))
