@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.functions.clock import NANOS, RUN_SECONDS
+from tocsin.functions.clock import RUN_SECONDS
 from tocsin.functions.signatures import shape_of
+from tocsin.jobs.horizon import Horizon
 from tocsin.operators.baselines import baseline_alerts
 from tocsin.operators.lasting_templates import BUCKET, signature_counts, trace_groups
-from tocsin.operators.log_lines import RUN, clean_lines, select_lines, with_run
+from tocsin.operators.log_lines import RUN, Schedule, clean_lines, with_run
 from tocsin.operators.templates import LINE_ORDER
 from tocsin.scratch import materialize, scratch_scope
 from tocsin.sinks.tables import AppendTable, KeyedTable, in_parallel
@@ -36,7 +37,7 @@ class LastingTemplates:
     """The hosts' dictionaries in ``state_dir``, and the tables ``template_trace`` and ``template_alerts``."""
 
     def __init__(self, spark: SparkSession, output: str, state_dir: str):
-        self._spark, self._state = spark, KeyedTable(spark, state_dir, _STATE_SCHEMA, GROUP)
+        self._spark, self._output, self._state = spark, output, KeyedTable(spark, state_dir, _STATE_SCHEMA, GROUP)
         self.trace = AppendTable(spark, f"{output}/template_trace", _TRACE_SCHEMA)
         self.alerts = AppendTable(spark, f"{output}/template_alerts")
         self.missed_lines = AppendTable(spark, f"{output}/missed_lines")
@@ -48,28 +49,27 @@ class LastingTemplates:
         return founders.select(*GROUP, "current").join(groups, ["host", "current"])
 
     @scratch_scope()
-    def advance(self, log: GrowingLog, since: int | None = None, until: int | None = None) -> None:
-        """Take every host through its new runs between two epoch seconds. Only the groups that change are written.
+    def advance(self, log: GrowingLog, horizon: Horizon = Horizon()) -> None:
+        """Take every host through its new runs within the horizon. Only the groups that change are written.
 
         A run is taken once. Lines that are received for it afterwards are kept in ``missed_lines``. The state is saved
         last, so after a stop the same runs are gone through again, and no row is added twice.
         """
         progress = self._state.read().where("founder = ''").select("host", "read_until", "received_until")
-
-        def placed(exported: DataFrame) -> DataFrame:
-            in_range = select_lines(exported, None, since and since * NANOS, until and until * NANOS)
-            return with_run(clean_lines(in_range, "received_at")).join(progress, "host", "left")
-
-        exported, is_new = log.exported, F.expr("nvl(run_end > read_until, true)")
+        exported, reached, is_new = log.exported, None, F.expr("nvl(run_end > read_until, true)")
         if number := self._state.next_number():
             progress = materialize(progress)
-            arrivals = placed(log.arrivals())
-            missed, line = arrivals.where(~is_new).where("received_at > received_until"), [*RUN, *LINE_ORDER]
-            self.missed_lines.append_once(missed.select(*line, "received_at"), [*line, "received_at"])
-            if (reached := progress.agg(F.unix_seconds(F.max("read_until"))).first()[0]) is not None:
-                start = (F.unix_seconds(F.min("run_end")) - RUN_SECONDS).alias("start")
-                lagging = arrivals.where(is_new).groupBy("host").agg(start).where(F.col("start") < reached)
-                exported = log.since(reached, lagging)
+            reached = progress.agg(F.unix_seconds(F.max("read_until"))).first()[0]
+        within = horizon.selection(log.pending(reached), reached, Schedule(), self._output)
+
+        def placed(lines: DataFrame) -> DataFrame:
+            return with_run(clean_lines(within(lines), "received_at")).join(progress, "host", "left")
+
+        if reached is not None:
+            arrivals, line = placed(log.arrivals), [*RUN, *LINE_ORDER, "received_at"]
+            self.missed_lines.append_once(arrivals.where(~is_new).where("received_at > received_until")[line], line)
+            start = (F.unix_seconds(F.min("run_end")) - RUN_SECONDS).alias("start")
+            exported = log.since(reached, arrivals.where(is_new).groupBy("host").agg(start).where(f"start < {reached}"))
 
         counts = materialize(signature_counts(placed(spread(exported, "ts_ns")).where(is_new)))
         known = materialize(self._state.read(only=counts.select(BUCKET)))

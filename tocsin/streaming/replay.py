@@ -21,9 +21,12 @@ from tocsin.streaming.service import Service
 PORTION_ROWS_PER_CORE = 250_000
 MAX_PORTION_ROWS = 50_000_000
 
+# Every state store costs files in every batch, so a small table gets only one for so many rows.
+_LEAST_ROWS_PER_STORE = 40_000
 
-def _stage(rows: DataFrame, feed: Feed, at_least: int, ending: datetime) -> list[str]:
-    """The portions of a table that are still to be delivered, as folders in order; the last one holds a heartbeat.
+
+def _stage(rows: DataFrame, feed: Feed, at_least: int, ending: datetime) -> tuple[int, list[str]]:
+    """A table's number of rows, and the folders of the portions that are left. The last one holds a heartbeat.
 
     The first call for a feed writes them, in a single pass. Later calls must bring the same table.
     """
@@ -44,7 +47,7 @@ def _stage(rows: DataFrame, feed: Feed, at_least: int, ending: datetime) -> list
             f"{feed.table} has changed since this backfill began, and a backfill ends with its table; "
             "choose a new output folder, or run the job on an inbox to take in rows as they come"
         )
-    return files.glob(feed.spark, f"{staging.latest()}/portion=*")
+    return count, files.glob(feed.spark, f"{staging.latest()}/portion=*")
 
 
 def _catch_up(queries: list[StreamingQuery]) -> None:
@@ -61,8 +64,9 @@ def replay(
     the feeds' store must rename a folder at once, as HDFS does.
     """
     spark = service.spark
-    staged = [_stage(rows, feed, at_least, ending) for feed, rows in tables.items()]
+    counts, staged = zip(*(_stage(rows, feed, at_least, ending) for feed, rows in tables.items()))
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = min(partitions, max(math.ceil(sum(counts) / _LEAST_ROWS_PER_STORE), 2))
     # What one portion makes final comes out with the next, which saves a batch per portion.
     settings = {
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
