@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, tuples_of
 from tocsin.files import OwnFolder
-from tocsin.scratch import materialize, scratch_scope, shared_folder
+from tocsin.scratch import files_sized_for, materialize, scratch_scope, shared_folder
 from tocsin.sinks.csv import read_csv, write_csv
 from tocsin.sinks.tables import AppendTable, KeyedTable, SnapshotTable, UpsertTable, in_parallel
 
@@ -113,3 +113,14 @@ def test_a_keyed_table_writes_only_changes_but_for_an_occasional_fold(spark, tmp
     assert [spark.read.parquet(commit).count() for commit in table.commits()] == [3, 1, 1, 4, 1]
     assert tuples_of(table.read()) == [(1, 131), (2, 130), (3, 0), (4, 99)]
     assert tuples_of(table.read(before=130)) == [(1, 98), (2, 0), (3, 0), (4, 99)]
+
+
+def test_small_scratch_tables_get_few_files_even_if_spark_merges_no_partitions(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    rows = session.range(0, 1000, 1, 3 * cores)
+    with files_sized_for(rows):
+        gathered, ordered = materialize(rows), materialize(rows, keep_order=True)
+    assert gathered.count() == 1000 and len(gathered.inputFiles()) == cores
+    assert len(ordered.inputFiles()) == len(materialize(rows).inputFiles()) == 3 * cores

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_files: ContextVar[int | None] = ContextVar("scratch_files", default=None)
+
+# A file of fewer rows costs more to open than to read.
+_LEAST_FILE_ROWS = 1000
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,8 +59,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+@contextmanager
+def files_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Keep the tables stored in a block, which are about as long as ``rows``, from being many nearly empty files.
+
+    Spark sees to that itself, unless its merging of small partitions is turned off.
+    """
+    spark, files = rows.sparkSession, None
+    if any(spark.conf.get(setting) != "true" for setting in _MERGING_SETTINGS):
+        cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if cores < partitions and rows.count() < partitions * _LEAST_FILE_ROWS:
+            files = cores
+    token = _files.set(files)
+    try:
+        yield
+    finally:
+        _files.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, keep_order: bool = False) -> DataFrame:
     """Compute ``rows`` once and return them as a table scan, in session ``spark`` if one is given."""
+    if (files := _files.get()) and not keep_order:
+        rows = rows.repartition(files)
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)

@@ -15,7 +15,7 @@ from tocsin import files
 from tocsin.sinks.tables import CommitFolder
 from tocsin.sources.tables import equal_periods
 from tocsin.streaming.feeds import END_OF_TIME, Feed
-from tocsin.streaming.service import Service
+from tocsin.streaming.service import Service, restarted_if_slow
 
 # The mean size of a portion. The first figure bounds what each state store holds, and the second a whole batch.
 PORTION_ROWS_PER_CORE = 250_000
@@ -55,6 +55,7 @@ def _catch_up(queries: list[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
+@restarted_if_slow
 def replay(
     service: Service, tables: Mapping[Feed, DataFrame], at_least: int = 2, ending: datetime = END_OF_TIME
 ) -> None:

@@ -6,8 +6,10 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import wraps
 from itertools import chain
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,6 +24,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 # A query copies its session's settings when it starts. Services that change them for that moment take turns.
 _starting = threading.Lock()
 
+_START_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class SinkTable:
@@ -66,6 +70,21 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def restarted_if_slow(run: Callable[..., None]) -> Callable[..., None]:
+    """Resume from the checkpoints if the Python worker for keyed state misses the ten seconds that Spark gives it."""
+
+    @wraps(run)
+    def attempt(*arguments, **options) -> None:
+        for attempts_left in reversed(range(_START_ATTEMPTS)):
+            try:
+                return run(*arguments, **options)
+            except StreamingQueryException as error:
+                if not attempts_left or "Python worker failed to connect back" not in str(error):
+                    raise
+
+    return attempt
+
+
 class Service:
     """Collects the queries of a live job, and runs them. Running again with the same ``output`` resumes."""
 
@@ -130,6 +149,7 @@ class Service:
         """Run all queries at the interval ``every`` during a block. ``settings`` apply to these queries only."""
         return self._started(list(chain(*self._stages)), settings or {}, processingTime=every)
 
+    @restarted_if_slow
     def run(self, every: str | None = None) -> None:
         """Run for good at the interval ``every`` or, without one, until all queries have caught up.
 
