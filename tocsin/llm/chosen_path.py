@@ -111,26 +111,29 @@ class _Splits:
         self.sketches = embedded.select("sketch").toDF("set_id", "sketch")
         self.small, self.loose, self.dense = [], [], []
         self._prepared, self._first_paths = range(0), None
+        self._settled = no_rows(sets.sparkSession, "set_id bigint, group bigint")
 
     def start(self, runs: range) -> None:
-        """Make the first split of some more runs."""
+        """Make the first split of some more runs. The dense groups of the very first are settled from then on."""
         if runs.stop > self._prepared.stop:
             self._prepared = range(runs.start, max(runs.stop, self._join.runs_needed(_PREPARED_DEPTH)))
             paths = F.transform(F.lit(list(self._prepared)).cast("array<bigint>"), self._children)
             tokens = self._embedded.noted(self._sets.selectExpr("set_id as row"), "tokens")
             self._first_paths = materialize(tokens.select(F.col("row").alias("set_id"), paths.alias("paths")))
         paths = F.flatten(F.slice("paths", runs.start - self._prepared.start + 1, len(runs)))
-        self._sort_out(self._first_paths.withColumn("paths", paths))
+        self._sort_out(self._first_paths.withColumn("paths", paths).join(self._settled, "set_id", "left"))
+        if runs.start == 0 and self.dense:
+            self._settled = materialize(self.dense[0].groupBy("set_id").agg(F.min("group").alias("group")))
 
     def descend(self) -> int:
         """Split the loose buckets until none is left, and return the depth that this reached."""
         tokens, depth = self._embedded, 1
         while self.loose:
             members, self.loose, depth = reduce(DataFrame.union, self.loose), [], depth + 1
-            notes = members.groupBy(F.col("set_id").alias("row")).agg(F.collect_list("path").alias("paths"))
-            tokens = Addressed(materialize(tokens.noted(notes, "tokens")), "row")
+            notes = members.groupBy(F.col("set_id").alias("row"), "group").agg(F.collect_list("path").alias("paths"))
+            tokens = Addressed(materialize(tokens.noted(notes, "tokens"), keep_order=True), "row")
             paths = F.flatten(F.transform("paths", self._children))
-            self._sort_out(tokens.select(paths).toDF("set_id", "paths"))
+            self._sort_out(tokens.select(paths, "group").toDF("set_id", "paths", "group"))
         return depth
 
     def _children(self, path: Column) -> Column:
@@ -144,13 +147,11 @@ class _Splits:
         return F.transform(F.sequence(F.lit(1), fan_out), child)
 
     def _sort_out(self, placed: DataFrame) -> None:
-        """Tell the buckets of ``(set_id, paths)`` apart.
+        """Tell the buckets of ``(set_id, paths)`` apart. ``group`` is the settled one that a set is in, or null.
 
         A dense bucket joins the least group that any of its members has. Those who are in that group already cost no
         row, and a bucket of just them is dropped.
         """
-        groups = reduce(DataFrame.union, self.dense, no_rows(placed.sparkSession, "group bigint, set_id bigint"))
-        placed = placed.join(groups.groupBy("set_id").agg(F.min("group").alias("group")), "set_id", "left")
         buckets = Groups(materialize(placed.withColumn("path", F.explode("paths")).drop("paths")), ["path"], "set_id")
         is_settled = F.expr("count(group) = count(*) and min(group) = max(group)")
         sizes = buckets.summarize(members=F.count("*"), least_group=F.min("group"), is_settled=is_settled)
@@ -167,9 +168,9 @@ class _Splits:
         dense = materialize(sample.groupBy("path").applyInArrow(lambda some: _if_dense(threshold, some), "path long"))
         if not dense.isEmpty():
             joining = Groups(members.where(~is_small & is_new), ["path"], "set_id").join(dense, "semi")
-            self.dense.append(materialize(joining.selectExpr("nvl(least_group, path) as group", "set_id").distinct()))
+            self.dense.append(materialize(joining.selectExpr("nvl(least_group, path) as group", "set_id")))
         if not (loose := materialize(sizes.where(~is_small).join(dense, "path", "anti"))).isEmpty():
-            self.loose.append(buckets.join(loose, "semi").select("path", "set_id"))
+            self.loose.append(buckets.join(loose, "semi"))
 
 
 def _if_dense(threshold: float, sample: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from tocsin.llm.chosen_path import TOKENS, ChosenPath, embed
 from tocsin.llm.groups import Groups
 from tocsin.llm.set_comparison import Comparison, gram_sets, with_roots
 from tocsin.llm.texts import lists, over_blocks
-from tocsin.scratch import materialize
+from tocsin.scratch import files_sized_for, materialize
 
 _SUMMARY = "struct<digest: binary, size: int, tokens: array<int>, sketch: binary>"
 
@@ -63,13 +63,13 @@ def _linked_rows(
     summaries = materialize(summaries.select("row", "doc_id", "summary.*")).where("size > 0")
     rows = Groups(summaries, ["digest"], "row")
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row"))
-    sets = materialize(rows.summarize(set_id=F.min("row"), copies=F.count("*"), size=F.min("size"), first=first))
-    groups = materialize(search.candidate_groups(Addressed(summaries, "row"), sets))
-    found = find_links(Comparison(table, sets, groups, search.threshold, words))
-
-    linked = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("others")), "set_id", "left")
-    linked = with_roots(linked.withColumn("links", F.expr("nvl(others, 0) + copies - 1")).where("links > 0"), found)
-    linked = materialize(linked.select("set_id", "root", "digest", "salts", "copies", "first", "links"))
+    with files_sized_for(summaries):
+        sets = materialize(rows.summarize(set_id=F.min("row"), copies=F.count("*"), size=F.min("size"), first=first))
+        groups = materialize(search.candidate_groups(Addressed(summaries, "row"), sets))
+        found = find_links(Comparison(table, sets, groups, search.threshold, words))
+        linked = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("others")), "set_id", "left")
+        linked = with_roots(linked.withColumn("links", F.expr("nvl(others, 0) + copies - 1")).where("links > 0"), found)
+        linked = materialize(linked.select("set_id", "root", "digest", "salts", "copies", "first", "links"))
     classes = Groups(linked, ["root"], "set_id").with_summary(keeper=F.min("first"), class_size=F.sum("copies"))
     verdict = ["keeper.doc_id as class_id", "class_size", "links", "row = keeper.row as kept"]
     return rows.join(classes).selectExpr("row", *verdict)

@@ -52,7 +52,7 @@ class Comparison:
         led = led.groupBy("set_id").agg(F.min("leader").alias("leader")).join(sets, "set_id")
         self._led = materialize(led.select("set_id", "leader", "size", "copies"))
         texts = table.noted(self._led.selectExpr("set_id as row"), "text")
-        self._texts = materialize(texts.withColumnRenamed("row", "set_id"))
+        self._texts = materialize(texts.withColumnRenamed("row", "set_id"), keep_order=True)
 
     def all_links(self) -> DataFrame:
         """Every link. A tight group costs linear work; tiles grow with the square of what its pivot leaves open."""
