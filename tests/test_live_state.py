@@ -1,6 +1,7 @@
 """What live jobs remember: that wrong clocks don't spoil it, and that it grows with neither fleet nor history."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, deliver, frame, line, rows_of, sql_rows, tuples_of, write_tables
 from tocsin.sinks.tables import AppendTable
@@ -8,7 +9,7 @@ from tocsin.streaming import logs, metrics, progress
 from tocsin.streaming.clock_guard import guard_clocks
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.repeats import Repeats
-from tocsin.streaming.service import Service
+from tocsin.streaming.service import Service, restarted_if_slow
 
 DAY = 86_400
 
@@ -123,3 +124,17 @@ def test_the_guard_keeps_future_lines_from_the_jobs_behind_it_across_restarts(sp
     counts = logs.account_for_lateness(behind, Feed(spark, f"{service.output}/accepted", "log_lines"))
     behind.run()
     assert tuples_of(counts.read().groupBy().sum("on_time_lines", "late_lines")) == [(8, 0)]
+
+
+@pytest.mark.parametrize("error, starts", [("Python worker failed to connect back.", 5), ("The store is full.", 1)])
+def test_only_a_slow_worker_makes_a_service_start_again_and_not_for_ever(error, starts):
+    attempts = []
+
+    @restarted_if_slow
+    def run():
+        attempts.append(error)
+        raise StreamingQueryException(error)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert len(attempts) == starts
