@@ -152,6 +152,46 @@ def test_the_thorough_pass_meets_every_mergeable_pair_without_pairing_all_slices
     assert sum(len(own) for template, own in blocks.items() if template.startswith("rare")) < 4 * len(rows)
 
 
+def common_token_dumps(count):
+    """Dumps of 30 tokens, two fixed and the others out of 16, and pairs of them that only just reach the similarity."""
+    rng, values = random.Random(count), [f"v{letter}" for letter in "abcdefghijklmnop"]
+    rows, pairs = [["dump", "of", *rng.choices(values, k=28)] for _ in range(count)], []
+    for row in rows[:100]:
+        equal = {0, 1, *rng.sample(range(2, 30), 10)}
+        pairs.append((row, [own if at in equal else values[values.index(own) - 1] for at, own in enumerate(row)]))
+    return rows + [partner for _, partner in pairs], pairs
+
+
+@pytest.mark.parametrize("sizes, wildcards", [([2], 0), ([3], 0), ([4], 0), ([2, 3], 1)])
+def test_a_shape_of_only_common_tokens_is_pooled_by_combinations(spark, monkeypatch, sizes, wildcards):
+    monkeypatch.setattr(dictionary, "_COMBINATION_SIZES", sizes)
+    rows, pairs = common_token_dumps(500)
+    for one, other in pairs * wildcards:
+        first, second = [at for at in range(2, 30) if one[at] == other[at]][:2]
+        one[first] = other[second] = "<*>"
+    texts = frame(spark, "template string", [{"template": " ".join(row)} for row in rows])
+    pooled = dictionary._pools(texts.withColumns(shape_of("template")), limit=10, similarity=0.4)
+    pools = defaultdict(set)
+    for template, pool in tuples_of(pooled.where("seeks"), "template", "pool"):
+        pools[template].add(pool)
+
+    assert all(pools[" ".join(one)] & pools[" ".join(other)] for one, other in pairs)
+    members = Counter(itertools.chain(*pools.values()))
+    assert sum(size * (size - 1) for size in members.values()) < len(rows) ** 2 / 6
+
+
+def test_combinations_end_in_the_dictionary_of_a_single_block(spark, max_group_rows):
+    rng, values = random.Random(8), [f"v{number}" for number in range(40)]
+    rows = [["dump", *rng.choices(values, k=39)] for _ in range(400)]
+    rows += [[*row[:at], "other", *row[at + 1 :]] for at, row in enumerate(rows[:20], 1)]
+    signatures = [" ".join(row) for row in rows]
+    max_group_rows(10)
+    table = frame(spark, "signature string, line_count bigint", [{"signature": s, "line_count": 1} for s in signatures])
+    found = tuples_of(build_dictionary(table.repartition(7)), "signature", "template")
+    assert found == sorted(zip(signatures, merge_templates(signatures)))
+    assert len({template for _, template in found}) == 400
+
+
 def test_baselines_at_their_boundaries(spark):
     history = {
         "rare": [(0, 2, "learned"), (300, 10, "normal"), (600, 11, "spike")],

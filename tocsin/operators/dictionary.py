@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.evaluation import evaluate_once
 from tocsin.functions.numbers import TOLERANCE
 from tocsin.functions.signatures import SHAPE, SIMILARITY, WILDCARD, shape_of
 from tocsin.functions.text import short_hash
@@ -24,6 +25,16 @@ from tocsin.scratch import materialize
 # The most templates of one shape that are put into one block.
 BLOCK_TEMPLATES = 5000
 
+# Sending a template to one more pool takes about as long as comparing it with this share of a full block.
+_FILING_COST = 0.1
+
+# Pools may be named by so many tokens together, which are chosen within bands of a bounded number of positions.
+_COMBINATION_SIZES = [2, 3, 4, 5]
+_WIDEST_BAND = 12
+
+# A position tells templates apart if two of them agree there with at most this chance.
+_TELLING = 0.5
+
 
 def _merge_shape(rows: list[list[str]], similarity: float) -> list[str]:
     """Merge token lists of one shape as far as possible, and return the template that each ends in."""
@@ -126,9 +137,9 @@ def _quick_blocks(templates: DataFrame, limit: int) -> DataFrame:
 def _pools(templates: DataFrame, limit: int, similarity: float) -> DataFrame:
     """Put templates into pools, such that any two that can merge share a ``pool`` in which one of them ``seeks``.
 
-    Two templates with few wildcards must have many tokens in common, and so one of the rarest few of each. These
-    tokens name their pools. The other templates seek in a pool of their whole shape, and so do all of a shape whose
-    tokens are too common for that to save work.
+    Two templates with few wildcards must have many tokens in common. So they share one of the rarest few of each, and
+    also all tokens of one of the ``_combinations``. Each shape names its pools in the way that is expected to cost
+    less, or else is searched whole. Templates with more wildcards always seek in a pool of their whole shape.
     """
     needed = F.ceil(F.col("token_count") * similarity - TOLERANCE)
     few = F.least(F.percentile_approx(_wildcards("template"), 0.99), F.floor(needed / 2) - 1)
@@ -136,22 +147,70 @@ def _pools(templates: DataFrame, limit: int, similarity: float) -> DataFrame:
     rated = templates.join(shapes, SHAPE).withColumn("is_narrow", _wildcards("template") <= F.col("few"))
 
     tokens, token = _tokens(rated.where("is_narrow")), [*SHAPE, "position", "token"]
+    holders = materialize(tokens.groupBy(*token).count())
     rarity = F.row_number().over(Window.partitionBy("template").orderBy("count", "position"))
-    ranked = tokens.join(materialize(tokens.groupBy(*token).count()), token).withColumn("rarity", rarity)
+    ranked = tokens.join(holders, token).withColumn("rarity", rarity)
     rarest = ranked.where(F.col("rarity") <= F.col("token_count") - needed + F.col("few") + 1)
     rarest = materialize(rarest.where("count > 1"))
-    too_costly = f"sum(ceil(count / {limit})) > total * ceil(total / {limit}) as too_costly"
-    common = materialize(rarest.groupBy(*SHAPE, "total").agg(F.expr(too_costly)).where("too_costly").drop("total"))
 
-    by_token = rarest.join(common, SHAPE, "anti").selectExpr(*templates.columns, "xxhash64(position, token)", "true")
-    seeking = rated.join(common, SHAPE, "left").withColumn("seeks", F.expr("nvl(too_costly, not is_narrow)"))
-    return seeking.selectExpr(*templates.columns, "0L as pool", "seeks").union(by_token)
+    filing = limit * _FILING_COST
+    token_costs = shapes.join(rarest.groupBy(*SHAPE).agg(F.sum(F.col("count") + filing).alias("cost")), SHAPE, "left")
+    ways = (
+        shapes.selectExpr(*SHAPE, "'whole' as way", f"double(total + {filing}) as cost")
+        .union(token_costs.selectExpr(*SHAPE, "'rarest'", "nvl(cost, 0) / total"))
+        .unionByName(
+            _combinations(holders, shapes.withColumn("shared", needed - 2 * F.col("few")), filing),
+            allowMissingColumns=True,
+        )
+    )
+    cheapest = ways.groupBy(*SHAPE).agg(F.min(F.struct("cost", "way", "combinations")).alias("best"))
+    cheapest = materialize(cheapest.select(*SHAPE, "best.way", "best.combinations"))
+
+    by_token = rarest.join(cheapest.where("way = 'rarest'"), SHAPE, "semi")
+    by_combination = rated.where("is_narrow").join(cheapest.where("way = 'combined'"), SHAPE)
+    by_combination = evaluate_once(by_combination, "tokens", F.split("template", " "))
+    names = "transform(combinations, positions -> xxhash64(positions, transform(positions, at -> tokens[at])))"
+    return (
+        rated.join(cheapest, SHAPE)
+        .selectExpr(*templates.columns, "0L as pool", "way = 'whole' or not is_narrow as seeks")
+        .union(by_token.selectExpr(*templates.columns, "xxhash64(position, token)", "true"))
+        .union(by_combination.selectExpr(*templates.columns, f"explode({names})", "true"))
+    )
+
+
+def _combinations(holders: DataFrame, shapes: DataFrame, filing: float) -> DataFrame:
+    """Per shape and size, ``combinations`` of positions such that templates with ``shared`` equal tokens agree on one.
+
+    Positions are dealt into so few bands that some band must hold ``size`` of the equal tokens, and combinations are
+    formed within bands only. Tokens that are each common are rare together, so pools shrink geometrically with the
+    size. Positions at which most templates agree are left out, and taken to be equal. A template's ``cost`` is
+    estimated as if positions were independent; a wrong estimate costs time, but no merge.
+    """
+    chance = F.sum(F.pow(F.col("count") / F.col("total"), 2)).alias("chance")
+    positions = holders.join(shapes, SHAPE).groupBy(*SHAPE, "total", "shared", "position").agg(chance)
+    telling = positions.groupBy(*SHAPE, "total").agg(
+        F.expr(f"sort_array(collect_list(struct(chance, position)) filter (where chance <= {_TELLING})) as places"),
+        F.expr(f"min(shared) - count_if(chance > {_TELLING}) as shared"),
+    )
+    sized = telling.withColumn("size", F.explode(F.lit(_COMBINATION_SIZES)))
+    sized = sized.withColumn("bands", F.expr("(shared - 1) div (size - 1)"))
+    sized = sized.where(f"bands > 0 and size(places) <= bands * {_WIDEST_BAND}")
+    bands = "explode(transform(sequence(0, bands - 1), band -> filter(places, (_, at) -> at % bands = band))) as band"
+    masks = "explode(filter(sequence(0, shiftleft(1, size(band)) - 1), mask -> bit_count(mask) = size)) as mask"
+    chosen = sized.selectExpr(*SHAPE, "total", "size", bands).selectExpr("*", masks)
+    chosen = chosen.withColumn("chosen", F.expr("filter(band, (_, at) -> getbit(mask, at) = 1)"))
+    pool_size = F.expr("aggregate(chosen, double(total), (expected, place) -> expected * place.chance)")
+    ways = chosen.groupBy(*SHAPE, "size").agg(
+        F.sum(pool_size + filing).alias("cost"), F.collect_list("chosen.position").alias("combinations")
+    )
+    return ways.selectExpr(*SHAPE, "'combined' as way", "cost", "combinations")
 
 
 def _thorough_blocks(pooled: DataFrame, limit: int) -> DataFrame:
     """Cut each pool into slices, and give a block to every two slices of which one holds seekers."""
     slices = f"ceil(count_if(seeks) / {limit}) as seeking", f"ceil(count_if(not seeks) / {limit}) as rest"
-    sizes = materialize(pooled.groupBy(*SHAPE, "pool").agg(*map(F.expr, slices)).where("seeking > 0"))
+    sizes = pooled.groupBy(*SHAPE, "pool").agg(*map(F.expr, slices), F.count("*").alias("members"))
+    sizes = materialize(sizes.where("seeking > 0 and members > 1").drop("members"))
     sliced = pooled.join(sizes, [*SHAPE, "pool"]).selectExpr(
         "*",
         "if(seeks, pmod(xxhash64(template), seeking), seeking + pmod(xxhash64(template), rest)) as slice",
