@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tests.llm.corpus import assert_extras_survive, documents, prose, words
 from tests.support import frame, rows_of
 from tocsin.llm import decontamination
 from tocsin.llm.arrays import offsets_of
-from tocsin.llm.decontamination import decontaminate
+from tocsin.llm.decontamination import Windows, decontaminate, search_shard
 from tocsin.llm.fm_index import END, FMIndex, WaveletTree
 from tocsin.llm.tables import SCHEMAS
 
@@ -75,6 +76,17 @@ def test_shards_and_blocks_change_nothing_where_phrases_are_everywhere(spark, mo
     assert_matches_brute_force(spark, texts, [*items, (99, "a a a a a")], 4, block_bytes=block_bytes)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("ab", max_size=40), min_size=1), st.lists(st.text("abc", max_size=25)), st.integers(1, 10))
+def test_bundles_lose_no_window_of_any_length(texts, items, window):
+    texts, items = [" ".join(text) for text in texts], [(str(key), " ".join(item)) for key, item in enumerate(items)]
+    texts += [item[2 * key :][: 2 * window] for key, (_, item) in enumerate(items)]
+    block = pa.table([pa.array([item[at] for item in items], pa.string()) for at in (0, 1)], ["item", "text"])
+    for text, found in zip(texts, search_shard(Windows.of(block, window), pa.array(texts)).to_pylist()):
+        hit = sum(stop["word"] - start["word"] for start, stop in zip(found["starts"], found["stops"]))
+        assert (found["words"], hit, found["items"]) == brute_force(text, items, window)[1:]
+
+
 def test_empty_tables(spark):
     assert_matches_brute_force(spark, [], [(1, "a b")], 10)
     assert_matches_brute_force(spark, ["a b"], [], 10)

@@ -140,39 +140,55 @@ def _split(texts: pa.Array) -> _Words:
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of a block of items: where each lies in the ``words``, and its item's place among the ``names``."""
+    """The windows of a block of items, in bundles of consecutive ones that have about half their words in common.
+
+    A bundle's first window has one of the ``starts`` in the ``words``. It has so many windows as ``sizes`` says, all
+    of one of the ``lengths``, and ``items`` holds its item's place among the ``names``.
+    """
 
     words: np.ndarray
     vocabulary: pa.Array
     starts: np.ndarray
+    sizes: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
     names: pa.Array
 
     @classmethod
     def of(cls, block: pa.Table, window: int) -> Windows:
-        block = block.sort_by("item")
+        block, bundle = block.sort_by("item"), window // 2 + 1
         words = _split(block["text"].combine_chunks())
         named = block["item"].combine_chunks().dictionary_encode(null_encoding="encode")
-        sizes = np.diff(words.offsets)
-        counts = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
-        starts, lengths = ranges(words.offsets[:-1], counts), np.repeat(np.minimum(sizes, window), counts)
-        items = np.repeat(named.indices.to_numpy(), counts)
-        return cls(words.numbers, words.vocabulary, np.int32(starts), np.int32(lengths), items, named.dictionary)
+        totals = np.diff(words.offsets)
+        windows = np.maximum(totals - window + 1, np.minimum(totals, 1))
+        bundles = -(-windows // bundle)
+        item, skipped = owners(bundles), ranges(0, bundles) * bundle
+        starts, sizes = words.offsets[item] + skipped, np.minimum(windows[item] - skipped, bundle)
+        shapes = np.int32([starts, sizes, np.minimum(totals, window)[item]])
+        return cls(words.numbers, words.vocabulary, *shapes, named.indices.to_numpy()[item], named.dictionary)
+
+    def found_in(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+        """For each window that occurs: the first of its sorted suffixes, their number, its length and its item.
+
+        A bundle's windows are searched for only if the phrase that they all contain occurs, which few do.
+        """
+        symbols = (pc.index_in(self.vocabulary, vocabulary).fill_null(END - 1).to_numpy() + 1)[self.words]
+        bundles = np.flatnonzero(index.search(symbols, self.starts + self.sizes - 1, self.lengths - self.sizes + 1)[1])
+        starts, bundles = ranges(self.starts[bundles], self.sizes[bundles]), np.repeat(bundles, self.sizes[bundles])
+        firsts, counts = index.search(symbols, starts, self.lengths[bundles])
+        return tuple(values[counts > 0] for values in (firsts, counts, self.lengths[bundles], self.items[bundles]))
 
 
 def search_shard(windows: Windows, texts: pa.Array) -> pa.Array:
     """Index some texts, and give each its number of words, its merged spans and the items that it quotes."""
     words = _split(texts)
     index = FMIndex(np.insert(words.numbers + 1, words.offsets[1:], END))
-    symbols = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(END - 1).to_numpy() + 1
-    firsts, counts = index.search(symbols[windows.words], windows.starts, windows.lengths)
+    firsts, counts, lengths, items = windows.found_in(index, words.vocabulary)
 
     # Equal windows are one phrase, which is located once however many items hold it.
-    found = np.flatnonzero(counts)
-    keys = firsts[found] << 32 | windows.lengths[found]
-    found, holders = found[np.argsort(keys)], offsets_of(np.unique(keys, return_counts=True)[1])
-    firsts, counts, lengths = (values[found[holders[:-1]]] for values in (firsts, counts, windows.lengths))
+    keys = firsts << 32 | lengths
+    found, holders = np.argsort(keys), offsets_of(np.unique(keys, return_counts=True)[1])
+    firsts, counts, lengths = (values[found[holders[:-1]]] for values in (firsts, counts, lengths))
 
     text_starts = words.offsets + np.arange(len(texts) + 1)
     reach, quotes = np.zeros(text_starts[-1], np.int64), [np.zeros(0, np.int64)]
@@ -192,7 +208,7 @@ def search_shard(windows: Windows, texts: pa.Array) -> pa.Array:
         "words": np.diff(words.offsets),
         "starts": edges(starts, words.starts[starts - owner]),
         "stops": edges(stops, words.stops[stops - owner - 1]),
-        "items": _quoted_items(np.concatenate(quotes), len(texts), windows.items[found], holders, windows.names),
+        "items": _quoted_items(np.concatenate(quotes), len(texts), items[found], holders, windows.names),
     }
     return pa.record_batch(fields).to_struct_array()
 
