@@ -3,10 +3,13 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, assert_extras_survive
 from tests.support import frame, rows_of, tuples_of
+from tocsin.llm import centroids as clustering
 from tocsin.llm.centroids import PivotTable, cluster_vectors, quantize
 
 EXTRA = [*CLASHING, "_point", "_reach", "_nearest", "cluster"]
@@ -68,3 +71,21 @@ def test_pivot_bounds_spare_most_distances_where_there_are_clusters():
     everything = ((points[:, None] - centroids) ** 2).sum(axis=2)
     assert (clusters == everything.argmin(axis=1)).all() and (distances == everything.min(axis=1)).all()
     assert table.measured < everything.size / 20
+
+
+def test_one_huge_component_is_clustered_exactly_and_rounds_end_once_nothing_moves(spark, monkeypatch):
+    points, scans, means = [[size, *[1] * 63] for size in (15 * 10**8, -15 * 10**8, -7, -2)], [], clustering._means
+    monkeypatch.setattr(clustering, "_means", lambda *given: scans.append(1) or means(*given))
+    found = cluster_vectors(vectors_table(spark, enumerate(points)), F.col("vector"), 64, F.col("id"), k=2, rounds=50)
+    centroids, assigned = plain_k_means(points, 2, 50)
+    assert found.centroids.tolist() == centroids and len(scans) == 2
+    assert [row[1:] for row in tuples_of(found.rows, "id", "distance", "cluster")] == assigned
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.integers(0, 2**32), st.integers(1, 4), st.integers(1, 20), st.sampled_from([1, 10**7 + 1]))
+def test_no_bound_rules_out_the_nearest_centroid_even_among_ties(seed, dimensions, k, scale):
+    grid = np.random.default_rng(seed).integers(-3, 4, (60, dimensions)) * scale
+    table = PivotTable(grid[-3:], grid[:k])
+    clusters, distances = table.nearest(grid, table.reach_of(grid))
+    assert list(zip(distances, clusters)) == [nearest(point, grid[:k].tolist()) for point in grid.tolist()]

@@ -55,8 +55,9 @@ def cluster_vectors(
     give fewer centroids, and an empty table none. A round assigns every vector to the centroid at the least squared
     distance, on a tie the one with the lesser number. Each centroid that got any then becomes their mean, rounded
     down. Repeated rows count each time. Other columns pass through, unless they are named ``cluster`` or ``distance``.
+    Once a round moves no centroid, the remaining ones would not either, and their scans are spared.
 
-    Raises ``ValueError`` if components are so large that a squared distance might not fit 64 bits.
+    Raises ``ValueError`` if a vector is so long that a squared distance might not fit 64 bits.
     """
     if min(k, pivots, dimensions) < 1 or rounds < 0:
         raise ValueError("clustering needs at least one centroid, pivot and dimension, and no negative rounds")
@@ -73,7 +74,10 @@ def cluster_vectors(
 
     stored = materialize(usable.withColumn(reach, measure(point)))
     for _ in range(rounds):
-        table = PivotTable(table.pivots, _means(stored.select(point, reach), table))
+        means = _means(stored.select(point, reach), table)
+        if np.array_equal(means, table.centroids):
+            break
+        table = PivotTable(table.pivots, means)
 
     @F.arrow_udf("cluster int, distance bigint")
     def assign(points: pa.Array, reaches: pa.Array) -> pa.Array:
@@ -107,19 +111,29 @@ class PivotTable:
         return clusters, distances
 
     def _lower_bounds(self, reach: np.ndarray) -> np.ndarray:
-        bounds = np.zeros((len(reach), len(self.centroids)))
-        for of_points, of_centroids in zip(reach.T[:, :, None], self._reach.T):
-            np.maximum(bounds, np.abs(of_points - of_centroids) - _ROUNDING * (of_points + of_centroids), out=bounds)
-        return bounds
+        bounds, gaps = np.zeros((2, len(reach), len(self.centroids)))
+        for of_points, of_centroids in zip(reach.T[:, :, None], self._reach.T.copy()):
+            np.maximum(bounds, np.abs(np.subtract(of_points, of_centroids, out=gaps), out=gaps), out=bounds)
+        return bounds - _ROUNDING * (reach.max(axis=1, keepdims=True) + self._reach.max())
 
     def _eliminate(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Measure the centroid of the least bound. Only those that survive it are sorted, and tried in that order."""
+        clusters = bounds.argmin(axis=1)
+        distances = _squared_distances(points, self.centroids[clusters])
+        self.measured += len(points)
+        bounds[np.arange(len(points)), clusters] = np.inf
+        survives = bounds <= np.sqrt(distances)[:, None]
+        counts = survives.sum(axis=1)
+        filled = np.arange(counts.max()) < counts[:, None]
+        survivors, limits = np.zeros(filled.shape, np.int64), np.full(filled.shape, np.inf)
+        survivors[filled], limits[filled] = np.flatnonzero(survives) % bounds.shape[1], bounds[survives]
+
         searching = np.arange(len(points))
-        clusters, distances = np.zeros(len(points), np.int64), np.full(len(points), np.iinfo(np.int64).max)
-        for candidates in np.argsort(bounds, axis=1).T:
-            searching = searching[bounds[searching, candidates[searching]] <= np.sqrt(distances[searching])]
+        for places in np.argsort(limits, axis=1).T:
+            searching = searching[limits[searching, places[searching]] <= np.sqrt(distances[searching])]
             if not searching.size:
                 break
-            tried, best = candidates[searching], distances[searching]
+            tried, best = survivors[searching, places[searching]], distances[searching]
             exact = _squared_distances(points[searching], self.centroids[tried])
             self.measured += len(exact)
             better = (exact < best) | (exact == best) & (tried < clusters[searching])
@@ -131,10 +145,11 @@ def _means(stored: DataFrame, table: PivotTable) -> np.ndarray:
     """The centroids after one more round. Sums over the whole table are decimals, so they can't overflow."""
     sums = stored.mapInArrow(partial(_add_up, table), "cluster bigint, members bigint, sums array<bigint>")
     parts = sums.select("cluster", "members", F.posexplode("sums").alias("place", "part"))
-    totals = parts.groupBy("cluster", "place").agg(F.sum("members"), F.sum(F.col("part").cast("decimal(38,0)")))
+    exact = F.sum("members").alias("members"), F.sum(F.col("part").cast("decimal(38,0)")).alias("total")
+    totals = parts.groupBy("cluster", "place").agg(*exact)
+    means = totals.selectExpr("cluster", "place", "(total - pmod(total, members)) div members as mean").toArrow()
     centroids = table.centroids.copy()
-    for cluster, place, members, total in totals.take(centroids.size):
-        centroids[cluster, place] = int(total) // members
+    centroids[means["cluster"].to_numpy(), means["place"].to_numpy()] = means["mean"].to_numpy()
     return centroids
 
 
@@ -168,9 +183,10 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _points(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    points, limit = _matrix(vectors, dimensions), math.isqrt(np.iinfo(np.int64).max // dimensions) // 2
-    if points.max(initial=0) > limit or points.min(initial=0) < -limit:
-        raise ValueError(f"components beyond {limit} would overflow squared distances; quantize with a smaller scale")
+    """No mean is longer than its longest vector, but for rounding down, so no distance exceeds twice the limit."""
+    points, limit = _matrix(vectors, dimensions), math.isqrt(np.iinfo(np.int64).max) // 2 - dimensions
+    if np.linalg.norm(points, axis=1).max(initial=0) > limit:
+        raise ValueError(f"vectors longer than {limit} would overflow squared distances; quantize with a smaller scale")
     return points
 
 
