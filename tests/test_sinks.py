@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, at, frame, rows_of, tuples_of
 from tocsin.files import OwnFolder
 from tocsin.scratch import files_sized_for, materialize, scratch_scope, shared_folder
 from tocsin.sinks.csv import read_csv, write_csv
-from tocsin.sinks.tables import AppendTable, KeyedTable, SnapshotTable, UpsertTable, in_parallel
+from tocsin.sinks.tables import AppendTable, KeyedTable, LookupTable, SnapshotTable, UpsertTable, in_parallel
 
 
 class Stopped(Exception):
@@ -124,3 +124,15 @@ def test_small_scratch_tables_get_few_files_even_if_spark_merges_no_partitions(s
         gathered, ordered = materialize(rows), materialize(rows, keep_order=True)
     assert gathered.count() == 1000 and len(gathered.inputFiles()) == cores
     assert len(ordered.inputFiles()) == len(materialize(rows).inputFiles()) == 3 * cores
+
+
+def test_a_lookup_opens_packs_instead_of_old_commits_and_a_retry_packs_nothing_twice(spark, tmp_path):
+    table, batches = LookupTable(spark, f"{tmp_path}/ids", "id bigint", "id"), [0, 1, 99, 100, 350, 10_000, 10_100]
+    assert table.read_before(0).isEmpty()
+    for batch_id in batches:
+        for _ in range(2):
+            table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    for before in (1, 100, 101, 350, 10_000, 10_100, 10_101):
+        assert tuples_of(table.read_before(before)) == [(batch_id,) for batch_id in batches if batch_id < before]
+    opened = {Path(file).parent for file in table.read_before(10_101).inputFiles()}
+    assert sorted(commit.parent.name for commit in opened) == ["ids", "ids_packs", "ids_packs_packs"]

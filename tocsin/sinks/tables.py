@@ -73,6 +73,13 @@ class CommitFolder:
                 return earlier[-1]
         return None
 
+    def _last_hundred(self, before: int) -> tuple[int, list[str]]:
+        """In which hundred of numbers the last commit ``before`` some number lies, and its commits up to that one."""
+        if not (latest := self.latest(before)):
+            return 0, []
+        hundred = _number_of(latest) // 100
+        return hundred, [commit for commit in self._commits_starting(f"{hundred:08d}") if commit <= latest]
+
     def next_number(self) -> int:
         """The number that follows that of the newest finished commit."""
         return _number_of(latest) + 1 if (latest := self.latest()) else 0
@@ -138,7 +145,39 @@ class AppendTable(CommitFolder):
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows that stream batch ``batch_id`` started from, however often it is retried."""
-        return self._read([commit for commit in self.commits() if _number_of(commit) < batch_id])
+        return self.read_range(range(batch_id))
+
+    def read_range(self, numbers: range) -> DataFrame:
+        """The rows of the commits with these numbers."""
+        return self._read([commit for commit in self.commits() if _number_of(commit) in numbers])
+
+
+class LookupTable(AppendTable):
+    """What a stream's batches have added, laid out for finding a ``key`` however long the stream has run.
+
+    Every hundred commits are also packed into one that is sorted by the key, every hundred packs again, and so on.
+    A lookup opens at most a hundred commits per tier, and in a pack only the row groups that can hold its keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        filters = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        super().__init__(spark, path, schema, filters)
+        self._key = key
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Add rows. The first commit of a hundred is made only after the hundred before it has been packed."""
+        number = self.next_number() if batch_id is None else batch_id
+        hundred, commits = self._last_hundred(before=number)
+        if commits and hundred < number // 100:
+            self._packs().append(self._read(commits).repartitionByRange(self._key), hundred)
+        super().append(rows.sortWithinPartitions(self._key), number, partition_by)
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        hundred, commits = self._last_hundred(before=batch_id)
+        return self._read(commits).union(self._packs().read_before(hundred)) if hundred else self._read(commits)
+
+    def _packs(self) -> LookupTable:
+        return LookupTable(self.spark, f"{self.path}_packs", self.schema, self._key)
 
 
 class SnapshotTable(CommitFolder):
@@ -166,11 +205,14 @@ class UpsertTable(CommitFolder):
         """Merge rows into the table. ``merge`` reduces rows to one per key; a key lies in one ``epoch_hour``."""
         self.schema = self.schema or rows.schema
         rows = materialize(rows)
-        touched = rows.agg(F.collect_set(epoch_hour)).first()[0]
-        hours = self._hours()
-        stored = self._read([hours[hour] for hour in touched if hour in hours]).select(rows.columns)
+        stored = self.read_hours_of(rows, epoch_hour).select(rows.columns)
         self._write(merge(stored.unionByName(rows)).withColumn("epoch_hour", epoch_hour), None, ["epoch_hour"])
 
+    def read_hours_of(self, rows: DataFrame, epoch_hour: Column) -> DataFrame:
+        """The stored rows of the hours that some ``rows`` fall into. No other hour is opened."""
+        touched, hours = rows.agg(F.collect_set(epoch_hour)).first()[0], self._hours()
+        return self._read([hours[hour] for hour in touched if hour in hours]).drop("epoch_hour")
+
     def read(self, first_hour: int | None = None) -> DataFrame:
         """All rows, or only those from some epoch hour on."""
         folders = [folder for hour, folder in self._hours().items() if first_hour is None or hour >= first_hour]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tocsin.functions.clock import HOUR
 from tocsin.scratch import materialize
-from tocsin.sinks.tables import AppendTable
+from tocsin.sinks.tables import LookupTable
 from tocsin.streaming.keyed import by_key
 from tocsin.streaming.service import Service
 
@@ -30,8 +30,7 @@ class Repeats:
 
     def __init__(self, service: Service, name: str, key: str, time: str, memory_seconds: int = MEMORY_SECONDS):
         self._key, self._time, self._memory_seconds = key, time, memory_seconds
-        filters = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
-        self.ids = AppendTable(service.spark, f"{service.output}/{name}_ids", f"{key} bigint", filters)
+        self.ids = LookupTable(service.spark, f"{service.output}/{name}_ids", f"{key} bigint", key)
 
     def sightings(self, rows: DataFrame) -> DataFrame:
         """The stream with one row per key and batch, its number of ``copies``, and what the state knows of it.
@@ -57,8 +56,7 @@ class Repeats:
             looked_up = batch.join(stored.select(key, F.lit(True).alias("is_stored")), self._key, "left")
             settled = looked_up.withColumn("is_first", F.expr("nvl(is_first, is_stored is null)"))
             batch = materialize(settled.select(batch.columns))
-        new = batch.where(F.col("is_first") & key.isNotNull()).select(key)
-        self.ids.append(new.sortWithinPartitions(key), batch_id)
+        self.ids.append(batch.where(F.col("is_first") & key.isNotNull()).select(key), batch_id)
         return batch
 
 
