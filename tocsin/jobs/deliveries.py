@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tocsin import files
 from tocsin.functions.clock import HOUR, floor_div
+from tocsin.functions.evaluation import no_rows
 from tocsin.functions.text import lookup
 from tocsin.scratch import materialize, scratch_scope
+from tocsin.sinks import outbox
 from tocsin.sinks.tables import SnapshotTable, UpsertTable, in_parallel
+from tocsin.sources.new_files import NewFiles
 
 MESSAGE = ["channel", "message_key"]
 
@@ -24,6 +32,9 @@ _LEDGER_SCHEMA = (
     "channel string, message_key string, ts timestamp, alert_count bigint, "
     "receipts array<struct<attempt: int, is_success: boolean, status: int>>"
 )
+_UNSENT_SCHEMA = f"{outbox.SCHEMA}, attempts int, last_status int, state string, next_attempt int, is_due boolean"
+_HEAD = [*MESSAGE, "ts", "alert_count"]
+_RECEIPT = [*MESSAGE, "attempt", "status"]
 
 
 def with_delivery_state(entries: DataFrame) -> DataFrame:
@@ -46,46 +57,84 @@ def with_delivery_state(entries: DataFrame) -> DataFrame:
 
 
 class DeliveryLedger:
-    """The table ``delivery_ledger``, of which a load rewrites only the hours that it changes."""
+    """The table ``delivery_ledger``. The work of a load grows with what is new or unsent, not with what was sent."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._spark, self._entries = spark, UpsertTable(spark, f"{output}/delivery_ledger", _LEDGER_SCHEMA)
+        self._spark, self._output = spark, output
+        self._entries = UpsertTable(spark, f"{output}/delivery_ledger", _LEDGER_SCHEMA)
+        self._progress = SnapshotTable(spark, f"{output}/outbox_progress", "outbox string, next_number bigint")
         self.unmatched = SnapshotTable(spark, f"{output}/unmatched_receipts", f"{RECEIPT_SCHEMA}, reason string")
-        self.unsent = SnapshotTable(spark, f"{output}/unsent_messages")
+        self.unsent = SnapshotTable(spark, f"{output}/unsent_messages", _UNSENT_SCHEMA)
+
+    def catch_up(self, outboxes: Sequence[str], receipts_path: str) -> None:
+        """Load what the ``outboxes`` and a table of receipts, which needn't exist yet, have gained since the last time.
+
+        Progress is saved last, so after a stop the same load is made again.
+        """
+        spark, progress, messages = self._spark, dict(self._progress.read().collect()), []
+        for folder in dict.fromkeys(outboxes):
+            queue = outbox.Outbox(spark, folder)
+            numbers = range(progress.get(folder, 0), queue.next_number())
+            messages.append(queue.read(numbers))
+            progress[folder] = numbers.stop
+
+        arrived, receipts = None, no_rows(spark, RECEIPT_SCHEMA)
+        if files.exists(spark, receipts_path):
+            arrived = NewFiles(spark, receipts_path, self._output)
+            receipts = arrived.rows_of(spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path))
+        self.load(reduce(DataFrame.unionByName, messages), receipts)
+        self._progress.replace(spark.createDataFrame(progress.items(), self._progress.schema))
+        if arrived:
+            arrived.mark_seen()
 
     @scratch_scope()
     def load(self, messages: DataFrame, receipts: DataFrame) -> None:
-        """Enter the ``messages`` of outboxes and a load of ``receipts``. Repeats and order change nothing.
+        """Enter more ``messages`` and ``receipts``. Repeats and order change nothing; a key always has the same ``ts``.
 
         Receipts that are incomplete or match no message are set aside, and tried again with every load. The messages
         that aren't sent are written with all that a sender needs, and marked if their ``next_attempt`` ``is_due``.
         """
-        queued = messages.groupBy(*MESSAGE).agg(F.min("ts").alias("ts"), F.max("alert_count").alias("alert_count"))
-        queued, columns = materialize(queued), [*MESSAGE, "attempt", "status"]
-        offered = receipts.select(columns).union(self.unmatched.read().select(columns)).distinct()
-        reason = "if(nvl(attempt, 0) < 1 or status is null, 'incomplete', if(ts is null, 'no_message', null))"
-        matched = materialize(offered.join(queued, MESSAGE, "left").withColumn("reason", F.expr(reason)))
+        content = [name for name in StructType.fromDDL(outbox.SCHEMA).names if name not in MESSAGE]
+        queued = messages.groupBy(*MESSAGE).agg(F.max(F.struct(*content)).alias("content"))
+        queued, waiting = materialize(queued.select(*MESSAGE, "content.*")), self.unsent.read()
+        at_hand = queued.union(waiting.join(queued, MESSAGE, "anti").select(queued.columns))
+        matched = materialize(self._match(receipts.select(_RECEIPT), at_hand.select(_HEAD)))
 
         receipt = f"array(struct(attempt, status = {DELIVERED} as is_success, status)) as receipts"
-        news = matched.where("reason is null").selectExpr(*queued.columns, receipt)
-        news = news.unionByName(queued.withColumn("receipts", F.array()))
-        stored = self._entries.read().selectExpr(*MESSAGE, "receipts as stored")
-        news = news.join(stored, MESSAGE, "left").where("nvl(array_size(array_except(receipts, stored)), 1) > 0")
-        self._entries.upsert(news.drop("stored"), floor_div("unix_seconds(ts)", HOUR), _merge_entries)
-
-        unsent = self.read().where("state <> 'sent'").withColumn("is_due", F.expr("state <> 'failed'"))
-        unsent = unsent.join(messages.drop("ts", "alert_count"), MESSAGE).dropDuplicates(MESSAGE)
+        news = matched.where("reason is null").selectExpr(*_HEAD, receipt).union(queued.select(*_HEAD, F.array()))
+        stored = self._entries.read_hours_of(news, _epoch_hour()).join(news, MESSAGE, "semi")
+        touched = materialize(_merge_entries(news.unionByName(stored)))
+        self._entries.upsert(touched.subtract(stored.select(touched.columns)), _epoch_hour(), _merge_entries)
+
+        unsent = with_delivery_state(touched).where("state <> 'sent'").withColumn("is_due", F.expr("state <> 'failed'"))
+        unsent = unsent.join(at_hand.drop("ts", "alert_count"), MESSAGE).select(waiting.columns)
         in_parallel(
             self._spark,
-            lambda: self.unmatched.replace(matched.where("reason is not null").select(*columns, "reason")),
-            lambda: self.unsent.replace(unsent),
+            lambda: self.unmatched.replace(matched.where("reason is not null").select(*_RECEIPT, "reason")),
+            lambda: self.unsent.replace(unsent.unionByName(waiting.join(touched, MESSAGE, "anti"))),
         )
 
+    def _match(self, receipts: DataFrame, heads: DataFrame) -> DataFrame:
+        """These receipts and those set aside, each with the head of its message or with a ``reason`` why not.
+
+        The whole ledger is searched only if a receipt comes whose message is neither new nor unsent.
+        """
+        strangers = receipts.join(heads, MESSAGE, "anti")
+        if self._entries.latest() and not strangers.isEmpty():
+            heads = heads.union(self._entries.read().join(strangers, MESSAGE, "semi").select(_HEAD))
+        offered = receipts.union(self.unmatched.read().select(_RECEIPT)).distinct()
+        reason = "if(nvl(attempt, 0) < 1 or status is null, 'incomplete', if(ts is null, 'no_message', null))"
+        return offered.join(heads, MESSAGE, "left").withColumn("reason", F.expr(reason))
+
     def read(self) -> DataFrame:
         """Every message with its delivery state."""
         return with_delivery_state(self._entries.read()).drop("receipts")
 
 
+def _epoch_hour() -> Column:
+    return floor_div("unix_seconds(ts)", HOUR)
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     receipts = F.expr("sort_array(array_distinct(flatten(collect_set(receipts)))) as receipts")
     return entries.groupBy(*MESSAGE, "ts").agg(F.max("alert_count").alias("alert_count"), receipts)

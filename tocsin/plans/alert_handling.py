@@ -7,15 +7,12 @@ The jobs read their catalogues from the folder ``catalogues`` if one is given, a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin import files
-from tocsin.functions.evaluation import no_rows
 from tocsin.jobs.alert_handling import SUMMARY, AlertHandling, enrich, keyed_webhook_alerts
-from tocsin.jobs.deliveries import MESSAGE, RECEIPT_SCHEMA, DeliveryLedger
+from tocsin.jobs.deliveries import MESSAGE, DeliveryLedger
 from tocsin.operators import log_context, root_cause, status
 from tocsin.operators.cooldown import apply_cooldown
 from tocsin.operators.detectors import CHECK, flag_readings
@@ -165,13 +162,12 @@ def outbox_receipt_job(
     """Match the table ``delivery_receipts`` with queued messages, to tell which are sent and which are due again.
 
     ``outboxes`` are the output folders of the jobs that queued them. Until the table exists, there are no receipts.
+    Each start takes only the messages and the files of receipts that are new.
     """
     if not outboxes:
         raise ValueError("name at least one folder with an outbox")
-    ledger, receipts = DeliveryLedger(spark, output_folder(spark, output)), no_rows(spark, RECEIPT_SCHEMA)
-    if files.exists(spark, path := table_path(data_dir, "delivery_receipts")):
-        receipts = spark.read.schema(RECEIPT_SCHEMA).parquet(path)
-    ledger.load(reduce(DataFrame.unionByName, (Outbox(spark, folder).read() for folder in outboxes)), receipts)
+    ledger = DeliveryLedger(spark, output_folder(spark, output))
+    ledger.catch_up(outboxes, table_path(data_dir, "delivery_receipts"))
     return ledger.read().select(*MESSAGE, "alert_count", "attempts", "last_status", "state")
 
 
