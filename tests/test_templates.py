@@ -103,6 +103,15 @@ def test_merging_in_bulk_equals_merging_pair_by_pair(seed, width, words):
     assert dict(zip(signatures, merge_templates(signatures))) == merged_pair_by_pair(signatures)
 
 
+@pytest.mark.parametrize("screened_tokens", [1, 2000, 1 << 23])
+@pytest.mark.parametrize("width, words", [(12, 16), (300, 3)])
+def test_screening_seeds_together_loses_no_merge(monkeypatch, screened_tokens, width, words):
+    monkeypatch.setattr(dictionary, "_SCREENED_TOKENS", screened_tokens)
+    for rng in map(random.Random, range(20)):
+        signatures = [" ".join(["a", *map(str, rng.choices(range(words), k=width - 1))]) for _ in range(16)]
+        assert dict(zip(signatures, merge_templates(signatures))) == merged_pair_by_pair(signatures)
+
+
 def assert_is_dictionary(rows, counts):
     expected, totals = merged_pair_by_pair(counts), Counter()
     for signature, template in expected.items():

@@ -25,8 +25,11 @@ from tocsin.scratch import materialize
 # The most templates of one shape that are put into one block.
 BLOCK_TEMPLATES = 5000
 
+# About so many pairs of tokens are compared in one step.
+_SCREENED_TOKENS = 1 << 23
+
 # Sending a template to one more pool takes about as long as comparing it with this share of a full block.
-_FILING_COST = 0.1
+_FILING_COST = 0.2
 
 # Pools may be named by so many tokens together, which are chosen within bands of a bounded number of positions.
 _COMBINATION_SIZES = [2, 3, 4, 5]
@@ -36,6 +39,16 @@ _WIDEST_BAND = 12
 _TELLING = 0.5
 
 
+def _are_similar(some: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Compare each of some rows of token numbers with all others. The wildcard 0 agrees with anything."""
+    width, own, theirs = some.shape[1], some.T.copy()[:, :, None], others.T.copy()[:, None]
+    agree = (own == theirs).view(np.uint8)
+    agree |= (own == 0).view(np.uint8)
+    agree |= (theirs == 0).view(np.uint8)
+    needed = int(np.searchsorted(np.arange(width + 1) / width, similarity))
+    return agree.sum(axis=0, dtype=np.min_scalar_type(width)) >= needed
+
+
 def _merge_shape(rows: list[list[str]], similarity: float) -> list[str]:
     """Merge token lists of one shape as far as possible, and return the template that each ends in."""
     # Tokens become numbers, and the wildcard becomes 0.
@@ -48,16 +61,21 @@ def _merge_shape(rows: list[list[str]], similarity: float) -> list[str]:
     is_wild = grid == 0
     is_shared = np.column_stack([np.bincount(column)[column] > 1 for column in grid.T])
     best_case = (is_shared | is_wild).sum(axis=1) + is_wild.sum(axis=1).max()
-    for seed in np.flatnonzero(best_case / width >= similarity):
-        while alive[seed]:
-            others = np.flatnonzero(alive)
-            block = grid[others]
-            members = others[((block == grid[seed]) | (block == 0) | (grid[seed] == 0)).mean(axis=1) >= similarity]
-            if len(members) == 1:
-                break
-            grid[seed] *= (grid[members] == grid[seed]).all(axis=0)
-            alive[members] = members == seed
-            owner[~alive[owner]] = seed
+    seeds = np.flatnonzero(best_case / width >= similarity)
+    while seeds.size:
+        # Many seeds are screened at once. One without a partner is still found by any row that widens later.
+        others = np.flatnonzero(alive)
+        screened, seeds = np.split(seeds, [_SCREENED_TOKENS // (width * len(others)) + 1])
+        for seed in screened[_are_similar(grid[screened], grid[others], similarity).sum(axis=1) > 1]:
+            while alive[seed]:
+                others = np.flatnonzero(alive)
+                members = others[_are_similar(grid[[seed]], grid[others], similarity)[0]]
+                if len(members) == 1:
+                    break
+                grid[seed] *= (grid[members] == grid[seed]).all(axis=0)
+                alive[members] = members == seed
+                owner[~alive[owner]] = seed
+        seeds = seeds[alive[seeds]]
     texts = {row: " ".join(words[grid[row]]) for row in np.flatnonzero(alive).tolist()}
     return [texts[row] for row in owner.tolist()]
 
