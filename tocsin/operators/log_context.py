@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MINUTE, NANOS, floor_div, to_nanos
 from tocsin.functions.text import sql_text
+from tocsin.operators.log_lines import select_lines
 from tocsin.operators.ordering import look_back, top_rows
 from tocsin.operators.skew import max_group_rows
 from tocsin.scratch import materialize
@@ -159,7 +160,8 @@ def context_lines(
     since, until, lengths, sites = asks.selectExpr(*summary).first()
     if sites <= _MOST_BROADCAST_SITES:
         exported = exported.join(F.broadcast(asks.select("site").distinct()), "site", "semi")
-    lines = exported.where(F.col("ts_ns").between(F.lit(since), F.lit(until))).select(
+    in_reach = exported.limit(0) if since is None else select_lines(exported, since_ns=since, until_ns=until + 1)
+    lines = in_reach.select(
         "site",
         F.struct(*(F.col("labels")[label].alias(label) for label in _LABELS)).alias("label_set"),
         floor_div("ts_ns", MINUTE * NANOS).alias("minute"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
     NANOS,
@@ -101,13 +103,17 @@ def with_every_run(lines: DataFrame, schedule: Schedule) -> DataFrame:
 def select_lines(
     lines: DataFrame, host: str | None = None, since_ns: int | None = None, until_ns: int | None = None
 ) -> DataFrame:
-    """The exported or cleaned lines of one host and of the range ``[since_ns, until_ns)``, each if given."""
+    """The exported or cleaned lines of one host and of the range ``[since_ns, until_ns)``, each if given.
+
+    If the table is split into folders by the UTC ``date`` of its lines, those outside the range aren't opened.
+    """
     if host is not None:
         lines = lines.where((or_default("host") if host == UNKNOWN else F.col("host")) == host)
-    if since_ns is not None:
-        lines = lines.where(F.col("ts_ns") >= since_ns)
-    if until_ns is not None:
-        lines = lines.where(F.col("ts_ns") < until_ns)
+    for holds, nanos in (ge, since_ns), (le, None if until_ns is None else until_ns - 1):
+        if nanos is not None:
+            lines = lines.where(holds(F.col("ts_ns"), nanos))
+            if "date" in lines.columns:
+                lines = lines.where(holds(F.col("date"), F.date_from_unix_date(F.lit(nanos // (DAY * NANOS)))))
     return lines
 
 
