@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
 import math
+import os
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -58,6 +60,24 @@ def deliver(feed, rows):
     hidden.rename(hidden.with_name(hidden.name[1:]))
 
 
+@contextmanager
+def unreadable(*folders):
+    """Damage the Parquet files in some folders for a while, so that opening any fails. Their listing stays the same."""
+
+    def replace(file, content):
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {file: file.read_bytes() for folder in folders for file in folder.rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        replace(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        replace(file, content)
+
+
 def _plain(table):
     utc = pa.timestamp("us", "UTC")
     columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]

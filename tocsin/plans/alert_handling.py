@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tocsin.jobs.alert_handling import SUMMARY, AlertHandling, enrich, keyed_webhook_alerts
 from tocsin.jobs.deliveries import MESSAGE, DeliveryLedger
+from tocsin.jobs.metric_alerting import MetricAlerting
 from tocsin.operators import log_context, root_cause, status
 from tocsin.operators.cooldown import apply_cooldown
 from tocsin.operators.detectors import CHECK, flag_readings
 from tocsin.operators.log_context import TROUBLE_KEYWORDS
 from tocsin.operators.models import Model
 from tocsin.operators.routing import ON_CALL, with_recipients
-from tocsin.plans.inputs import output_folder, polls, surroundings, webhook_alerts
+from tocsin.plans.inputs import new_rows, output_folder, polls, surroundings, webhook_alerts
 from tocsin.scratch import materialize
 from tocsin.sinks.outbox import Outbox
 from tocsin.sources.tables import load, table_path
@@ -49,12 +50,18 @@ def metric_anomaly_job(
     keywords: Sequence[str] = TROUBLE_KEYWORDS,
     links: Sequence[str] = (),
 ) -> DataFrame:
-    """Test all readings with three detectors, hold back repeats, and queue an explained mail per alert."""
+    """Test all readings with three detectors, hold back repeats, and queue an explained mail per alert.
+
+    Started again with the same ``output``, it goes on with the readings that are new.
+    """
     checks = load(spark, catalogues or data_dir, "metric_checks")
-    alerts = apply_cooldown(flag_readings(polls(spark, data_dir), checks))
     job = AlertHandling(spark, output_folder(spark, output))
-    choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
-    job.handle_check_alerts(alerts, surroundings(spark, data_dir, catalogues, **choices))
+    around = surroundings(spark, data_dir, catalogues, on_call=on_call, model=model, keywords=keywords, links=links)
+    if output:
+        with new_rows(spark, data_dir, "check_readings", output, "check_alerts") as arrived:
+            MetricAlerting(job).advance(arrived, polls(spark, data_dir), checks, around)
+    else:
+        job.handle_check_alerts(apply_cooldown(flag_readings(polls(spark, data_dir), checks)), around)
     return job.alerts.read().where("delivery_id is null").selectExpr(CHECK_ALERT_REPORT)
 
 
@@ -71,9 +78,10 @@ def webhook_alert_job(
 ) -> DataFrame:
     """Queue a mail with logs and root cause for every alert that a webhook reported as firing."""
     job = AlertHandling(spark, output_folder(spark, output))
-    deliveries = parse_deliveries(load(spark, data_dir, "alert_webhooks"))
     choices = {"on_call": on_call, "model": model, "keywords": keywords, "links": links}
-    job.handle_deliveries(deliveries, surroundings(spark, data_dir, catalogues, recorded_replies=True, **choices))
+    around = surroundings(spark, data_dir, catalogues, recorded_replies=True, **choices)
+    with new_rows(spark, data_dir, "alert_webhooks", output, "webhook_alerts") as calls:
+        job.handle_deliveries(parse_deliveries(calls), around)
     return job.alerts.read().where("delivery_id is not null").selectExpr(WEBHOOK_ALERT_REPORT)
 
 

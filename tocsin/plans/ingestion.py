@@ -1,4 +1,7 @@
-"""Getting raw exports, responses and deliveries into tables."""
+"""Getting raw exports, responses and deliveries into tables.
+
+Started again with the same ``output``, a job on a table of responses or deliveries parses only the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +14,11 @@ from tocsin.jobs import ingest
 from tocsin.jobs.log_alerting import report_corrupt_states
 from tocsin.operators.status import fetch_health
 from tocsin.plans import inputs
-from tocsin.plans.inputs import output_folder
+from tocsin.plans.inputs import new_rows, output_folder
 from tocsin.sinks.tables import UpsertTable
 from tocsin.sources import log_responses, metric_responses
 from tocsin.sources.run_states import state_entries
-from tocsin.sources.tables import equal_periods, load
+from tocsin.sources.tables import equal_periods, load, spread
 
 
 def clean_log_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -27,14 +30,17 @@ def ingest_log_responses(
     spark: SparkSession, data_dir: str, *, output: str | None = None, json_files: bool = False
 ) -> DataFrame:
     """Flatten log store responses into one row per line; failed responses and bad entries go to quarantine."""
-    responses = inputs.log_responses(spark, data_dir, json_files)
-    return ingest.store_log_responses(responses, output_folder(spark, output)).read().drop("date")
+    folder = output_folder(spark, output)
+    if json_files:
+        return ingest.store_log_responses(inputs.log_responses(spark, data_dir, json_files), folder).read().drop("date")
+    with new_rows(spark, data_dir, "log_responses", output, "lines") as responses:
+        return ingest.store_log_responses(spread(responses, "response_id"), folder).read().drop("date")
 
 
 def ingest_instant_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn each instant answer of a metric store into one reading, and tell a failure from an empty answer."""
-    responses = inputs.metric_responses(spark, data_dir)
-    return ingest.store_instant_responses(responses, output_folder(spark, output)).read()
+    with new_rows(spark, data_dir, "metric_responses", output, "readings") as responses:
+        return ingest.store_instant_responses(spread(responses, "response_id"), output_folder(spark, output)).read()
 
 
 def instant_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +51,15 @@ def instant_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_range_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten range answers of a metric store into one row per point of every series."""
-    responses = inputs.metric_responses(spark, data_dir)
-    return ingest.store_range_responses(responses, output_folder(spark, output)).read().drop("fetched_at")
+    with new_rows(spark, data_dir, "metric_responses", output, "points") as responses:
+        points = ingest.store_range_responses(spread(responses, "response_id"), output_folder(spark, output))
+    return points.read().drop("fetched_at")
 
 
 def ingest_alert_webhooks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Bring the firing alerts of both webhook shapes into one table, counting a repeated delivery once."""
-    return ingest.store_webhooks(load(spark, data_dir, "alert_webhooks"), output_folder(spark, output)).read()
+    with new_rows(spark, data_dir, "alert_webhooks", output, "firing_alerts") as calls:
+        return ingest.store_webhooks(calls, output_folder(spark, output)).read()
 
 
 def load_run_states(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -65,15 +73,16 @@ def _in_loads(responses: DataFrame, loads: int) -> list[DataFrame]:
     """All responses, as so many loads that each cover an equal stretch of fetch times."""
     first, width = equal_periods(responses, "fetched_at", loads)
     edges = [F.timestamp_micros(F.lit(first + number * width)) for number in range(loads + 1)]
-    fetched_at = F.col("fetched_at")
+    responses, fetched_at = spread(responses, "response_id"), F.col("fetched_at")
     return [responses.where((start <= fetched_at) & (fetched_at < end)) for start, end in pairwise(edges)]
 
 
 def merge_log_archive(spark: SparkSession, data_dir: str, *, output: str | None = None, loads: int = 3) -> DataFrame:
     """Merge overlapping log fetches, load by load, into an archive that holds every line once."""
     archive = UpsertTable(spark, f"{output_folder(spark, output)}/log_archive")
-    for responses in _in_loads(inputs.log_responses(spark, data_dir), loads):
-        ingest.merge_into_archive(responses, archive)
+    with new_rows(spark, data_dir, "log_responses", output, "log_archive") as arrived:
+        for responses in _in_loads(arrived, loads):
+            ingest.merge_into_archive(responses, archive)
     return archive.read()
 
 
@@ -82,8 +91,9 @@ def upsert_metric_history(
 ) -> DataFrame:
     """Merge overlapping range answers, load by load, into a history in which later answers correct earlier ones."""
     history = UpsertTable(spark, f"{output_folder(spark, output)}/metric_history")
-    for responses in _in_loads(inputs.metric_responses(spark, data_dir), loads):
-        ingest.merge_into_history(responses, history)
+    with new_rows(spark, data_dir, "metric_responses", output, "metric_history") as arrived:
+        for responses in _in_loads(arrived, loads):
+            ingest.merge_into_history(responses, history)
     return history.read().select(*ingest.HISTORY_POINT, "value", "response_id", "fetched_at")
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.jobs.alert_handling import Surroundings
 from tocsin.operators.log_lines import clean_lines
 from tocsin.scratch import new_folder
-from tocsin.sources.tables import load, read_response_files, spread
+from tocsin.sources.new_files import NewFiles
+from tocsin.sources.tables import load, read_response_files, spread, table_path
 from tocsin.sources.webhooks import firing_alerts, parse_deliveries
 
 
@@ -16,6 +20,19 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
+@contextmanager
+def new_rows(spark: SparkSession, data_dir: str, table: str, output: str | None, purpose: str) -> Iterator[DataFrame]:
+    """The rows of a table's files that haven't gone into ``output`` for some purpose yet; a few perhaps again.
+
+    The files count as taken once the block has succeeded. Without an output folder, there is nothing to go on from.
+    """
+    arrived = output and NewFiles(spark, table_path(data_dir, table), f"{output}/taken/{purpose}")
+    rows = load(spark, data_dir, table)
+    yield arrived.rows_of(rows) if arrived else rows
+    if arrived:
+        arrived.mark_seen()
+
+
 def log_table(spark: SparkSession, data_dir: str, costly: bool = False) -> DataFrame:
     """The cleaned log lines; ``costly`` says that much work on each is to follow."""
     exported = load(spark, data_dir, "log_lines")
