@@ -174,7 +174,7 @@ def common_token_dumps(count):
 @pytest.mark.parametrize("sizes, wildcards", [([2], 0), ([3], 0), ([4], 0), ([2, 3], 1)])
 def test_a_shape_of_only_common_tokens_is_pooled_by_combinations(spark, monkeypatch, sizes, wildcards):
     monkeypatch.setattr(dictionary, "_COMBINATION_SIZES", sizes)
-    rows, pairs = common_token_dumps(500)
+    rows, pairs = common_token_dumps(1200)
     for one, other in pairs * wildcards:
         first, second = [at for at in range(2, 30) if one[at] == other[at]][:2]
         one[first] = other[second] = "<*>"
