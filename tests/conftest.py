@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_fleet
 from tests.support import write_tables
@@ -75,3 +76,16 @@ def service(spark, tmp_path):
 @pytest.fixture
 def feed_of(spark, tmp_path):
     return lambda table: Feed(spark, f"{tmp_path}/inbox", table)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that is written as Parquet during a test, from whichever thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
