@@ -31,6 +31,7 @@ def one_alert(tmp_path):
     "name, options",
     [
         ("alert_email_outbox", {}),
+        ("alert_log_context", {}),
     ],
 )
 def test_explaining_alerts_broadcasts_only_bounded_tables(spark, one_alert, written_plans, tmp_path, name, options):
