@@ -34,6 +34,7 @@ def one_alert(tmp_path):
         ("alert_log_context", {}),
         ("alert_rca_prompts", {}),
         ("alert_relevant_logs", {}),
+        ("metric_anomaly_job", {}),
     ],
 )
 def test_explaining_alerts_broadcasts_only_bounded_tables(spark, one_alert, written_plans, tmp_path, name, options):
