@@ -35,6 +35,7 @@ def one_alert(tmp_path):
         ("alert_rca_prompts", {}),
         ("alert_relevant_logs", {}),
         ("metric_anomaly_job", {}),
+        ("model_root_cause_analysis", {"model": str.upper}),
     ],
 )
 def test_explaining_alerts_broadcasts_only_bounded_tables(spark, one_alert, written_plans, tmp_path, name, options):
