@@ -37,6 +37,7 @@ def one_alert(tmp_path):
         ("metric_anomaly_job", {}),
         ("model_root_cause_analysis", {"model": str.upper}),
         ("stream_webhook_alert_job", {}),
+        ("webhook_alert_job", {}),
     ],
 )
 def test_explaining_alerts_broadcasts_only_bounded_tables(spark, one_alert, written_plans, tmp_path, name, options):
