@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.support import at, line, write_tables
+from tests.support import at, frame, line, write_tables
+from tocsin.jobs.deliveries import RECEIPT_SCHEMA, DeliveryLedger
 from tocsin.plans.catalogue import QUERIES
+from tocsin.sinks import outbox
 
 # The keys of the catalogues, and of the two tables that are counted before they are broadcast.
 BOUNDED_KEYS = {"metric_id", "service", "site", "site, label_set, minute"}
@@ -44,3 +46,11 @@ def test_explaining_alerts_broadcasts_only_bounded_tables(spark, one_alert, writ
     QUERIES[name](spark, one_alert, **options).write.parquet(f"{tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
     assert broadcast_keys(written_plans) <= BOUNDED_KEYS
+
+
+def test_the_ledger_broadcasts_no_messages(spark, written_plans, tmp_path):
+    ledger, key = DeliveryLedger(spark, str(tmp_path)), {"channel": "chat", "message_key": "a"}
+    receipts = frame(spark, RECEIPT_SCHEMA, [key | {"attempt": 1, "status": 503}])
+    ledger.load(frame(spark, outbox.SCHEMA, [key | {"ts": at(0), "alert_count": 1}]), receipts)
+    assert ledger.unsent.read().first().state == "retry"
+    assert not broadcast_keys(written_plans)
