@@ -111,3 +111,10 @@ def test_reading_a_long_text_in_parts_changes_no_gram(model, part_bytes):
 def test_nothing_learned_names_no_language(spark):
     verdicts = fit_languages(documents(spark, [])).identify_block(pa.array(["some words"]))
     assert verdicts.field("closest").to_pylist() == ["und"]
+
+
+def test_a_language_learns_from_all_its_text_however_many_others_there_are(spark):
+    long_text, others = "kalo mi " * 150_000, [(None, "qx", f"l{number}") for number in range(127)]
+    fitted = fit_languages(documents(spark, [(1, "zu", "aa"), (2, long_text, "aa"), *others]))
+    grams, counts = np.unique(character_grams(fitted.symbols, pa.array(["zu", long_text]))[0], return_counts=True)
+    assert fitted.models["aa"].bits(grams) == pytest.approx(KneserNey(grams, counts).bits(grams))

@@ -92,16 +92,19 @@ class LanguageModel:
 
 
 @scratch_scope()
-def fit_languages(docs: DataFrame, *, reject_rate: float = 0.005, max_bytes: int = 128 << 20) -> LanguageModel:
+def fit_languages(docs: DataFrame, *, reject_rate: float = 0.005, max_bytes: int | None = None) -> LanguageModel:
     """Learn from the whole ``text`` of rows that have a ``lang`` and a letter. Repeated rows count each time.
 
     About ``reject_rate`` of the texts in learned languages will be rejected; none, if under 200 or so are given.
-    ``max_bytes`` bounds the training texts, and with them the model. Languages share it evenly, and one with more
-    text is sampled by hash. A text that exceeds the share by itself is left out. No n-gram is ever pruned.
+    Every text is counted and no n-gram is pruned; only each language's distinct n-grams reach the driver.
+
+    For a quick trial, ``max_bytes`` bounds the training texts. Languages share it evenly, and one with more text is
+    sampled by hash. A text that exceeds the share by itself is then left out.
     """
     symbols, held = symbol_table(), F.pmod(F.xxhash64("text"), F.lit(_HELD_ASIDE_ONE_IN)) == 0
     texts = docs.select("lang", "text").dropna().withColumns({"text": F.make_valid_utf8("text"), "held": held})
-    texts = materialize(_sample_per_language(texts, max_bytes))
+    if max_bytes is not None:
+        texts = materialize(_sample_per_language(texts, max_bytes))
     counted = texts.mapInArrow(partial(_count_grams, symbols), "lang string, held boolean, gram bigint, count bigint")
     sums = F.expr("sum(count) as count"), F.expr("sum(if(held, 0, count)) as rest")
     counts = counted.groupBy("lang", "gram").agg(*sums).toArrow()
