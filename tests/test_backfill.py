@@ -17,6 +17,7 @@ def portions(feed, rows):
     "table",
     [
         "log_lines",
+        "check_readings",
     ],
 )
 def test_a_larger_fleet_gets_larger_portions_instead_of_more(spark, feed_of, monkeypatch, table):
