@@ -2,6 +2,7 @@
 
 from tests.support import at, deliver, frame, line, tuples_of
 from tocsin.streaming import logs
+from tocsin.streaming.clock_guard import guard_clocks
 
 
 def most_state_rows(service, feed, batches):
@@ -23,3 +24,12 @@ def test_log_alerting_keeps_no_line_as_state_and_counts_no_overdue_one(spark, se
     assert most_state_rows(service, feed, batches) < 10
     expected = [(at(300), "new_template", 50), (at(600), "silent_container", None)]
     assert tuples_of(alerts.read(), "run_end", "alert_type", "line_count") == expected
+
+
+def test_the_guard_keeps_no_lead_as_state_and_reports_a_window_once(service, feed_of):
+    feed = feed_of("log_lines")
+    offsets = guard_clocks(service, feed)
+    lines = [line(0, delay=delay) for delay in range(2, 52)]
+    assert most_state_rows(service, feed, [lines[:9], lines[9:], [line(1000)], [line(5, "overdue")], None]) == 0
+    expected = [(at(300), -27 * 10**6, 50), (at(1200), -(10**6), 1)]
+    assert tuples_of(offsets.read(), "window_end", "offset_us", "accepted_lines") == expected
