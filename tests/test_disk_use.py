@@ -1,7 +1,10 @@
 """How often, and how compactly, the jobs on the whole log write its lines."""
 
+import gzip
 import re
 
+import pytest
+
 from tests.support import line, tuples_of, write_tables
 from tocsin.plans.catalogue import QUERIES
 
@@ -12,3 +15,16 @@ def test_corrections_store_no_copy_of_the_lines_of_light_runs(spark, written_pla
     assert tuples_of(changes, "change_type", "line_count") == [("raised", 3), ("revised", 4)]
     (mining,) = [plan for plan in written_plans if "signature#" in plan]
     assert len(re.findall(r"\bExchange ", mining.partition("ArrowEvalPython")[2])) == 1
+
+
+@pytest.mark.parametrize(
+    "patterns",
+    [
+        {"is_fine": "ok"},
+    ],
+)
+def test_the_csv_of_all_lines_is_compressed(spark, tmp_path, patterns):
+    data = write_tables(tmp_path, log_lines=[line(0), line(1)])
+    QUERIES["detailed_log_report_job"](spark, data, output=f"{tmp_path}/report", patterns=patterns)
+    parts = [gzip.decompress(file.read_bytes()).splitlines() for file in tmp_path.rglob("*.csv.gz")]
+    assert sum(len(part) - 1 for part in parts) == 2 and all(b"is_anomaly" in part[0] for part in parts)
