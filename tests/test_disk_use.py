@@ -20,6 +20,7 @@ def test_corrections_store_no_copy_of_the_lines_of_light_runs(spark, written_pla
 @pytest.mark.parametrize(
     "patterns",
     [
+        None,
         {"is_fine": "ok"},
     ],
 )
