@@ -12,6 +12,7 @@ from tocsin.plans.catalogue import QUERIES
     "name",
     [
         "clean_log_lines",
+        "stream_forest_scoring",
     ],
 )
 def test_lines_go_into_their_folders_unsorted(spark, written_plans, tmp_path, name):
