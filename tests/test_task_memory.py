@@ -13,6 +13,7 @@ from tocsin.plans.catalogue import QUERIES
     [
         "clean_log_lines",
         "stream_forest_scoring",
+        "stream_late_lines",
     ],
 )
 def test_lines_go_into_their_folders_unsorted(spark, written_plans, tmp_path, name):
