@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import line, write_tables
+from tests.support import at, frame, line, write_tables
+from tocsin.operators import series, skew
 from tocsin.plans.catalogue import QUERIES
 
 
@@ -20,3 +21,17 @@ def test_lines_go_into_their_folders_unsorted(spark, written_plans, tmp_path, na
     assert QUERIES[name](spark, write_tables(tmp_path, log_lines=[line(0), line(7200)])).count() == 2
     (plan,) = [plan for plan in written_plans if re.search(r"\b(date|portion)#\d", plan)]
     assert "Sort " not in plan
+
+
+@pytest.mark.parametrize(
+    "summarize",
+    [
+        lambda scraped: series.counter_windows(series.finite_samples(scraped)),
+    ],
+)
+def test_more_samples_get_more_tasks(spark, monkeypatch, summarize):
+    monkeypatch.setattr(skew, "_USUAL_TASK_ROWS", 10)
+    gauge = {"site": "s1", "metric": "node_memory_MemTotal_bytes", "labels": {}, "value": 1.0}
+    for samples, tasks in (20, 3), (100, 11):
+        scraped = frame(spark, "metric_samples", [gauge | {"ts": at(60 * minute)} for minute in range(samples)])
+        assert summarize(scraped).rdd.getNumPartitions() == tasks
