@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import at, frame, line, write_tables
-from tocsin.operators import series, skew
+from tocsin.operators import raw_checks, series, skew
 from tocsin.plans.catalogue import QUERIES
 
 
@@ -27,6 +27,8 @@ def test_lines_go_into_their_folders_unsorted(spark, written_plans, tmp_path, na
     "summarize",
     [
         lambda scraped: series.counter_windows(series.finite_samples(scraped)),
+        lambda scraped: series.resample(series.finite_samples(scraped)),
+        raw_checks.used_percent,
     ],
 )
 def test_more_samples_get_more_tasks(spark, monkeypatch, summarize):
