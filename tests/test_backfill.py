@@ -23,3 +23,9 @@ def portions(feed, rows):
 def test_a_larger_fleet_gets_larger_portions_instead_of_more(spark, feed_of, monkeypatch, table):
     monkeypatch.setattr(replay, "PORTION_ROWS_PER_CORE", 1)
     assert portions(feed_of(table), 10 * spark.sparkContext.defaultParallelism) == 3
+
+
+def test_only_the_most_that_a_batch_may_hold_shortens_portions_further(feed_of, monkeypatch):
+    monkeypatch.setattr(replay, "PORTION_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(replay, "MAX_PORTION_ROWS", 40)
+    assert portions(feed_of("log_lines"), 200) == 5
