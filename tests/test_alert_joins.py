@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import at, frame, line, write_tables
 from tocsin.jobs.deliveries import RECEIPT_SCHEMA, DeliveryLedger
+from tocsin.jobs.metric_alerting import _clear_of
 from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks import outbox
 
@@ -54,3 +55,12 @@ def test_the_ledger_broadcasts_no_messages(spark, written_plans, tmp_path):
     ledger.load(frame(spark, outbox.SCHEMA, [key | {"ts": at(0), "alert_count": 1}]), receipts)
     assert ledger.unsent.read().first().state == "retry"
     assert not broadcast_keys(written_plans)
+
+
+def test_a_resumed_cooldown_broadcasts_no_earlier_alerts(spark, written_plans, tmp_path):
+    def alerts(*seconds):
+        return frame(spark, "check_readings", [{"site": "s1", "metric_id": "m", "ts": at(time)} for time in seconds])
+
+    _clear_of(alerts(899, 900), alerts(0)).write.parquet(f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").collect() == alerts(900).collect()
+    assert not broadcast_keys(written_plans)
