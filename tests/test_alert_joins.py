@@ -9,6 +9,7 @@ from tocsin.jobs.deliveries import RECEIPT_SCHEMA, DeliveryLedger
 from tocsin.jobs.metric_alerting import _clear_of
 from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks import outbox
+from tocsin.streaming import repeats
 
 # The keys of the catalogues, and of the two tables that are counted before they are broadcast.
 BOUNDED_KEYS = {"metric_id", "service", "site", "site, label_set, minute"}
@@ -64,3 +65,14 @@ def test_a_resumed_cooldown_broadcasts_no_earlier_alerts(spark, written_plans, t
     _clear_of(alerts(899, 900), alerts(0)).write.parquet(f"{tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").collect() == alerts(900).collect()
     assert not broadcast_keys(written_plans)
+
+
+def test_many_late_deliveries_broadcast_no_stored_ids(spark, service, written_plans, monkeypatch):
+    def calls(*numbers):
+        return frame(spark, "delivery_id bigint, is_first boolean", [{"delivery_id": number} for number in numbers])
+
+    monkeypatch.setattr(repeats, "_MOST_PROBES", 1)
+    deliveries = repeats.Repeats(service, "delivery", "delivery_id", "received_at")
+    deliveries.settle(calls(1, 2), 0)
+    assert dict(deliveries.settle(calls(1, 3), 1).collect()) == {1: False, 3: True}
+    assert not broadcast_keys(written_plans)
