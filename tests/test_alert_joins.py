@@ -9,6 +9,7 @@ from tocsin.jobs.deliveries import RECEIPT_SCHEMA, DeliveryLedger
 from tocsin.jobs.metric_alerting import _clear_of
 from tocsin.plans.catalogue import QUERIES
 from tocsin.sinks import outbox
+from tocsin.sinks.tables import AppendTable
 from tocsin.streaming import repeats
 
 # The keys of the catalogues, and of the two tables that are counted before they are broadcast.
@@ -76,3 +77,11 @@ def test_many_late_deliveries_broadcast_no_stored_ids(spark, service, written_pl
     deliveries.settle(calls(1, 2), 0)
     assert dict(deliveries.settle(calls(1, 3), 1).collect()) == {1: False, 3: True}
     assert not broadcast_keys(written_plans)
+
+
+def test_a_rerun_broadcasts_no_stored_keys(spark, written_plans, tmp_path):
+    table = AppendTable(spark, f"{tmp_path}/alerts")
+    table.append_once(spark.range(2), ["id"])
+    table.append_once(spark.range(3), ["id"])
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
+    assert not broadcast_keys(written_plans)
