@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -69,3 +70,16 @@ def test_a_scan_carries_its_state_across_arrow_batches_and_not_across_groups(spa
     rows = spark.range(50_000).selectExpr("id % 2 as key", "id", "1 as one").repartition(5)
     scanned = scan_in_order(rows, ["key"], ["id"], ["one"], "total bigint", running_total)
     assert scanned.where("total = id div 2 + 1").count() == 50_000
+
+
+def test_a_scan_shows_python_only_its_inputs_but_those_of_every_row(spark, capsys):
+    def counter():
+        seen = []
+        return lambda number: (seen.append(number) or len(seen),)
+
+    rows = spark.range(6).selectExpr("id % 2 as key", "id", "repeat('x', id) as text")
+    scanned = scan_in_order(rows, ["key"], ["id"], ["id"], "place int", counter).where("id > 3")
+    assert tuples_of(scanned) == [(0, 4, "xxxx", 3), (1, 5, "xxxxx", 3)]
+    scanned.explain()
+    calls = re.findall(r"scan\((.*?)\)", capsys.readouterr().out)
+    assert calls and not any("text" in arguments for arguments in calls)
