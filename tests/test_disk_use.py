@@ -17,6 +17,15 @@ def test_corrections_store_no_copy_of_the_lines_of_light_runs(spark, written_pla
     assert len(re.findall(r"\bExchange ", mining.partition("ArrowEvalPython")[2])) == 1
 
 
+def test_template_counts_reach_their_baselines_without_a_shuffle_of_their_own(spark, tmp_path, capsys):
+    prompts = QUERIES["run_explanation_prompts"](spark, write_tables(tmp_path, log_lines=[line(0), line(1), line(2)]))
+    prompts.explain()
+    above_mining = capsys.readouterr().out.partition("ArrowEvalPython [follow")[0]
+    # One shuffle each by container, by template and, for the alerts alone, by run.
+    assert len(re.findall(r"\bExchange ", above_mining)) == 3
+    assert tuples_of(prompts, "host", "alert_count") == [("h1", 1)]
+
+
 @pytest.mark.parametrize(
     "patterns",
     [
