@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, at, deliver, frame, line, rows_of, sql_rows, tuples_of, write_tables
 from tocsin.sinks.tables import AppendTable
-from tocsin.streaming import logs, metrics, progress
+from tocsin.streaming import keyed, logs, metrics, progress
 from tocsin.streaming.clock_guard import guard_clocks
 from tocsin.streaming.feeds import Feed
 from tocsin.streaming.repeats import Repeats
@@ -87,6 +87,20 @@ def test_a_batch_writes_only_the_keys_that_it_touches(service, feed_of, table):
     assert whole >= len(fleet) and 0 < single <= 3
 
 
+@pytest.mark.parametrize("capacity, all_fit", [(1 << 20, True), (200, False)])
+def test_checks_share_their_visits_to_the_state(service, feed_of, tmp_path, monkeypatch, capacity, all_fit):
+    monkeypatch.setattr(keyed, "_SHELVES", 1)
+    monkeypatch.setattr(progress, "SHELF_BYTES", capacity)
+    feed, fleet = feed_of("check_readings"), [f"s{number}" for number in range(5)]
+    scores = metrics.track_zscores(service, feed)
+    first = [row for site in fleet[:4] for row in readings(range(0, 900, 60), site)]
+    second = [row for site in fleet[1:] for row in readings(range(900, 1200, 60), site)]
+    states = pass_through(service, feed, [first, second, None])
+    data = write_tables(tmp_path / "all", check_readings=first + second)
+    assert_same_rows(rows_of(scores.read()), sql_rows("stream_metric_zscores", data))
+    assert [state.numRowsTotal == 1 for state in states[1]] == [all_fit] * 2
+
+
 def test_the_memory_of_deliveries_stays_flat_and_a_very_late_copy_still_counts_once(service, feed_of):
     feed, firsts = feed_of("alert_webhooks"), []
     repeats = Repeats(service, "delivery", "delivery_id", "received_at")
