@@ -2,9 +2,10 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
-from tests.support import at, frame, line, write_tables
+from tests.support import at, deliver, frame, line, tuples_of, write_tables
 from tocsin.operators import raw_checks, series, skew
 from tocsin.plans.catalogue import QUERIES
 
@@ -37,3 +38,16 @@ def test_more_samples_get_more_tasks(spark, monkeypatch, summarize):
     for samples, tasks in (20, 3), (100, 11):
         scraped = frame(spark, "metric_samples", [gauge | {"ts": at(60 * minute)} for minute in range(samples)])
         assert summarize(scraped).rdd.getNumPartitions() == tasks
+
+
+def test_a_live_job_hands_python_large_rows_a_few_at_a_time(service, feed_of):
+    def measure(batches):
+        return (pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]}) for batch in batches)
+
+    feed = feed_of("log_lines")
+    wide = feed.rows().selectExpr("repeat(message, 50000) as packed")
+    batches = service.append(wide.mapInArrow(measure, "rows bigint, size bigint"), "batches")
+    deliver(feed, [line(second) for second in range(200)])
+    service.run()
+    rows, sizes = zip(*tuples_of(batches.read()))
+    assert sum(rows) == 200 and max(sizes) < 3 << 20
