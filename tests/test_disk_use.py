@@ -1,7 +1,10 @@
 """How often, and how compactly, the jobs on the whole log write its lines."""
 
+import csv
 import gzip
+import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -38,3 +41,16 @@ def test_the_csv_of_all_lines_is_compressed(spark, tmp_path, patterns):
     QUERIES["detailed_log_report_job"](spark, data, output=f"{tmp_path}/report", patterns=patterns)
     parts = [gzip.decompress(file.read_bytes()).splitlines() for file in tmp_path.rglob("*.csv.gz")]
     assert sum(len(part) - 1 for part in parts) == 2 and all(b"is_anomaly" in part[0] for part in parts)
+
+
+@pytest.mark.parametrize(("limit", "slices"), [(5_000, 6), (500_000, 1)])
+def test_the_csv_keeps_similar_lines_together_and_packs_them_tightly(spark, tmp_path, max_group_rows, limit, slices):
+    max_group_rows(limit)
+    lines = [line(number / 2, container=f"app-{number % 3}") for number in range(6_000)]
+    random.Random(0).shuffle(lines)
+    QUERIES["detailed_log_report_job"](spark, write_tables(tmp_path, log_lines=lines), output=f"{tmp_path}/report")
+    parts = [file.read_bytes() for file in tmp_path.rglob("*.csv.gz")]
+    texts = [gzip.decompress(part) for part in parts]
+    rows = [(row["container"], row["ts_ns"]) for text in texts for row in csv.DictReader(text.decode().splitlines())]
+    assert len(rows) == len(lines) and sum(row > following for row, following in pairwise(rows)) < slices
+    assert sum(map(len, parts)) < 1.05 * sum(len(gzip.compress(text, compresslevel=6)) for text in texts)
