@@ -1,8 +1,10 @@
 """The number of a backfill's batches, each of which has costs that grow with the fleet."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, frame
+from tocsin.session import changed_settings
 from tocsin.streaming import replay
 from tocsin.streaming.feeds import END_OF_TIME
 
@@ -29,3 +31,13 @@ def test_only_the_most_that_a_batch_may_hold_shortens_portions_further(feed_of,
     monkeypatch.setattr(replay, "PORTION_ROWS_PER_CORE", 1)
     monkeypatch.setattr(replay, "MAX_PORTION_ROWS", 40)
     assert portions(feed_of("log_lines"), 200) == 5
+
+
+def test_a_portion_that_one_task_wrote_is_read_by_several(spark, feed_of):
+    columns = "timestamp_millis(id) as received_at", "sha2(string(id), 256) as message"
+    _, (portion,) = replay._stage(
+        spark.range(250_000, numPartitions=1).selectExpr(*columns), feed_of("log_lines"), 1, END_OF_TIME
+    )
+    with changed_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        shares = spark.read.parquet(portion, recursiveFileLookup=True).groupBy(F.spark_partition_id()).count()
+        assert shares.agg(F.max("count")).first()[0] < 200_000

@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.plain_forest import plain_scores
 from tests.support import assert_same_rows, at, deliver, line, rows_of, tuples_of, write_tables
 from tocsin.plans.live import stream_forest_refit_job
+from tocsin.session import changed_settings
 from tocsin.sinks.tables import SnapshotTable
 from tocsin.streaming.refit import RefittedScoring
 
@@ -62,3 +64,22 @@ def test_the_marked_share_recovers_from_a_drift_whatever_the_batches(spark, serv
     assert job.models.read().count() == PERIODS
     kept = SnapshotTable(spark, f"{service.output}/vector_counts").read()
     assert kept.select("model_at").distinct().count() == LOOKBACK // PERIOD + 1
+
+
+def test_a_batch_writes_its_lines_once_and_never_shuffles_them(spark, service, feed_of, written_plans, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        if "message" in writer._df.columns:
+            written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    feed = feed_of("log_lines")
+    job = RefittedScoring(service, feed, PERIOD, LOOKBACK)
+    deliver(feed, drifting_lines()[:500])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        service.run()
+    assert sum(written) == job.read().count() == 500
+    counting, scoring = [plan for plan in written_plans if "ExistingRDD" in plan]
+    assert "partial_count" in counting and "Exchange hashpartitioning" not in scoring
